@@ -5,10 +5,12 @@ Rows have all their features, and a training row has a label of 0 (stayed) or 1
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.models.features import Scaling, in_stable_order
+from tallyloom.sources import files
 from tallyloom.workspace import concurrently, materialize
 
 MODEL_TYPES = {"logistic": LogisticRegressionModel, "forest": RandomForestClassificationModel}
@@ -28,29 +31,38 @@ MODEL_TYPES = {"logistic": LogisticRegressionModel, "forest": RandomForestClassi
 FOREST_TREES = 100
 FOREST_DEPTH = 6
 
-# A fit has converged if no partial derivative of its mean loss is larger than this.
-GRADIENT_TOLERANCE = 1e-7
+# A fit has converged once a Newton step moves no coefficient further than this.
+STEP_TOLERANCE = 1e-6
+_MAX_NEWTON_STEPS = 10
 
 
-def _training_rows(df: DataFrame, scaling: Scaling, key: str, label: str) -> DataFrame:
-    # Declaring both classes saves a pass, and keeps two probabilities if only one class occurs.
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+def _training_rows(
+    df: DataFrame, scaling: Scaling, key: str, label: str
+) -> tuple[DataFrame, float | None]:
+    """The rows as MLlib takes them, and their churn rate."""
     rows = in_stable_order(df.select(key, label, *scaling.means), key, scaling.n_rows)
-    return materialize(
-        rows.select(scaling.vector(), F.col(label).cast("double").alias("label", metadata=two_classes))
-    )
+    rows = materialize(rows.select(scaling.vector(), F.col(label).cast("double").alias("label")))
+    return rows, rows.agg(F.avg("label")).first()[0]
+
+
+def _has_both_classes(churn_rate: float | None) -> bool:
+    return churn_rate is not None and 0 < churn_rate < 1
 
 
-def _ridge_logistic(n_rows: int, **solver) -> LogisticRegression:
+def _ridge_logistic(n_rows: int) -> LogisticRegression:
     # MLlib penalises the mean loss; 1 / n makes that the summed loss with C = 1.
-    return LogisticRegression(regParam=1 / n_rows, standardization=False, **solver)
+    return LogisticRegression(regParam=1 / n_rows, standardization=False)
 
 
 @dataclass(frozen=True)
 class ChurnModels:
-    """A fitted scaling and the classifiers that were trained on it, by name."""
+    """A fitted scaling, the training rows' churn rate, and the classifiers by name.
+
+    Without both classes there is nothing to learn, and so there are no classifiers.
+    """
 
     scaling: Scaling
+    churn_rate: float | None
     classifiers: Mapping[str, ProbabilisticClassificationModel]
 
     @classmethod
@@ -59,9 +71,9 @@ class ChurnModels:
     ) -> ChurnModels:
         """Fit the scaling and both classifiers on ``train`` alone."""
         scaling = Scaling.fit(train, features)
-        if not scaling.n_rows:
-            return cls(scaling, {})
-        rows = _training_rows(train, scaling, key, label)
+        rows, churn_rate = _training_rows(train, scaling, key, label)
+        if not _has_both_classes(churn_rate):
+            return cls(scaling, churn_rate, {})
         estimators = {
             "logistic": _ridge_logistic(scaling.n_rows),
             "forest": RandomForestClassifier(
@@ -72,12 +84,16 @@ class ChurnModels:
             ),
         }
         fitted = concurrently(train.sparkSession, lambda each: each.fit(rows), estimators.values())
-        return cls(scaling, dict(zip(estimators, fitted)))
+        return cls(scaling, churn_rate, dict(zip(estimators, fitted)))
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Add each model's probability of churn as ``p_<name>``; one half if nothing was learnt."""
+        """Add each model's probability of churn as ``p_<name>``.
+
+        Without classifiers this is the one outcome that was seen, or one half if there was none.
+        """
         if not self.classifiers:
-            return df.withColumns({f"p_{name}": F.lit(0.5) for name in MODEL_TYPES})
+            guess = 0.5 if self.churn_rate is None else self.churn_rate
+            return df.withColumns({f"p_{name}": F.lit(guess) for name in MODEL_TYPES})
         rows = df.select("*", self.scaling.vector())
         for name, model in self.classifiers.items():
             score = f"p_{name}"
@@ -95,15 +111,16 @@ class ChurnModels:
         concurrently(
             spark, lambda name: self.classifiers[name].save(f"{folder}/{name}"), self.classifiers
         )
-        self.scaling.save(spark, f"{folder}/scaling.json")
+        training = {"scaling": asdict(self.scaling), "churn_rate": self.churn_rate}
+        files.create_text(spark, f"{folder}/training.json", json.dumps(training))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ChurnModels:
         """Read saved models."""
-        scaling = Scaling.load(spark, f"{folder}/scaling.json")
-        names = list(MODEL_TYPES) if scaling.n_rows else []
+        training = json.loads(files.read_text(spark, f"{folder}/training.json"))
+        names = list(MODEL_TYPES) if _has_both_classes(training["churn_rate"]) else []
         loaded = concurrently(spark, lambda name: MODEL_TYPES[name].load(f"{folder}/{name}"), names)
-        return cls(scaling, dict(zip(names, loaded)))
+        return cls(Scaling(**training["scaling"]), training["churn_rate"], dict(zip(names, loaded)))
 
 
 def classification_metrics(
@@ -135,55 +152,61 @@ def classification_metrics(
 
 @dataclass(frozen=True)
 class Explanation:
-    """A logistic regression at its optimum, with the evidence that it got there."""
+    """A logistic regression's coefficients by term, with the evidence that they are optimal."""
 
     scaling: Scaling
     coefficients: dict[str, float]
-    intercept: float
     iterations: int
-    largest_gradient: float
+    last_step: float
 
     @property
     def converged(self) -> bool:
-        """Whether the loss is flat at the fitted coefficients."""
-        return self.largest_gradient <= GRADIENT_TOLERANCE
+        """Whether the coefficients had stopped moving."""
+        return self.last_step <= STEP_TOLERANCE
 
     def odds_ratios(self) -> list[tuple[str, float | None, float | None, float]]:
         """Each term's name, mean, deviation, and the odds' factor for one deviation more."""
-        terms = [
-            (name, self.scaling.means[name], self.scaling.deviations[name], math.exp(coefficient))
-            for name, coefficient in self.coefficients.items()
+        means, deviations = self.scaling.means, self.scaling.deviations
+        return [
+            (term, means.get(term), deviations.get(term), math.exp(coefficient))
+            for term, coefficient in self.coefficients.items()
         ]
-        return [*terms, ("intercept", None, None, math.exp(self.intercept))]
 
 
 def explain(df: DataFrame, key: str, features: Sequence[str], label: str) -> Explanation | None:
-    """Fit the ridge logistic regression as far as doubles allow; None without both classes."""
+    """Fit the ridge logistic regression to its optimum; None unless both classes occur.
+
+    MLlib stops when the loss is nearly flat, which can leave the coefficients of correlated
+    features wrong in their third digit. A few Newton steps, one pass each, finish the fit.
+    """
     scaling = Scaling.fit(df, features)
-    if not scaling.n_rows:
-        return None
-    rows = _training_rows(df, scaling, key, label)
-    model = _ridge_logistic(scaling.n_rows, tol=1e-15, maxIter=1000).fit(rows)
-    if math.isinf(model.intercept):
+    rows, churn_rate = _training_rows(df, scaling, key, label)
+    if not _has_both_classes(churn_rate):
         return None
-
-    # The solver also stops when it cannot go on, so the gradient is measured rather than trusted.
-    coefficients = model.coefficients.toArray().tolist()
-    errors = model.transform(rows).select(
-        vector_to_array(F.col("features")).alias("x"),
-        (vector_to_array(F.col("probability"))[1] - F.col("label")).alias("error"),
-    )
-    gradient = errors.agg(
-        F.avg("error"),
-        *[
-            F.avg(F.col("error") * F.col("x")[position]) + coefficient / scaling.n_rows
-            for position, coefficient in enumerate(coefficients)
-        ],
-    ).first()
-    return Explanation(
-        scaling,
-        dict(zip(features, coefficients)),
-        model.intercept,
-        model.summary.totalIterations,
-        max(map(abs, gradient)),
+    model = _ridge_logistic(scaling.n_rows).fit(rows)
+    weights = np.append(model.coefficients.toArray(), model.intercept)
+    steps: list[float] = []
+    while len(steps) < _MAX_NEWTON_STEPS and not (steps and steps[-1] <= STEP_TOLERANCE):
+        step = _newton_step(rows, weights)
+        weights -= step
+        steps.append(float(np.abs(step).max()))
+    coefficients = dict(zip([*features, "intercept"], weights.tolist()))
+    return Explanation(scaling, coefficients, model.summary.totalIterations + len(steps), steps[-1])
+
+
+def _newton_step(rows: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """Spark sums the loss's gradient and Hessian, a row per term; the intercept is the last."""
+    x = [F.col("x")[term] for term in range(len(weights))]
+    margin = sum(value * weight for value, weight in zip(x, weights.tolist()))
+    chance, own = F.col("chance"), F.col("own")
+    curvature = chance * (1 - chance) * own
+    sums = (
+        rows.select("label", F.array_append(vector_to_array(F.col("features")), 1.0).alias("x"))
+        .withColumn("chance", 1 / (1 + F.exp(-margin)))
+        .select("*", F.posexplode("x").alias("term", "own"))
+        .groupBy("term")
+        .agg(F.sum((chance - F.col("label")) * own), *[F.sum(curvature * other) for other in x])
     )
+    totals = np.array(sorted(sums.collect()))
+    penalty = np.diag([1.0] * (len(weights) - 1) + [0.0])
+    return np.linalg.solve(totals[:, 2:] + penalty, totals[:, 1] + penalty @ weights)

@@ -52,7 +52,7 @@ def _correlate(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     x, y = F.col("x"), F.col("y")
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     coefficient = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-    within_bounds = F.greatest(F.least(coefficient, F.lit(1.0)), F.lit(-1.0))
+    within_bounds = F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
     return (
         pairs.withColumns({"x": F.when(y.isNotNull(), x), "y": F.when(x.isNotNull(), y)})
         .groupBy(*by)

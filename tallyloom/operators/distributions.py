@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnOrName, column, stacked
 from tallyloom.functions.numeric import finite, nearest_whole, total
-from tallyloom.operators.joins import lookup_join, null_safe_join
+from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.quantiles import QUARTILES, quantiles
 from tallyloom.operators.ranking import value_frequencies
 from tallyloom.workspace import materialize
@@ -25,13 +25,6 @@ _KERNEL_REACH = 12
 _NEGLIGIBLE_DENSITY = 1e-12
 
 
-def long_values(
-    df: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str] = ()
-) -> DataFrame:
-    """One row per row and numeric column: the column's ``name`` and its ``value`` as a double."""
-    return df.select(*keep, stacked({c: column(c).cast("double") for c in columns}, name, "value"))
-
-
 def equal_width_bins(
     df: DataFrame,
     value: str,
@@ -44,9 +37,7 @@ def equal_width_bins(
     Returns ``bin_no``, its edges ``lo`` and ``hi``, the count ``n`` and the aggregates in
     ``measures``. The minimum is in bin 0, and empty bins have a row too.
     """
-    rows = df.where(finite(value).isNotNull())
-    ranges = _value_ranges(rows, value, by, widen_by=0.0)
-    return _count_in_bins(rows, value, ranges, bins, by, gt, measures or {}).drop("_width")
+    return _count_in_bins(df, value, bins, by, gt, 0.0, measures or {}).drop("density")
 
 
 def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
@@ -55,53 +46,60 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     Returns ``bin_no``, ``lo``, ``hi``, ``n`` and ``density``, under which a group's area is 1.
     A group of equal values gets a range of width 1 around them.
     """
-    rows = df.where(finite(value).isNotNull())
-    ranges = _value_ranges(rows, value, by, widen_by=0.5)
-    counts = _count_in_bins(rows, value, ranges, bins, by, ge, {})
-    share = F.col("n") / F.sum("n").over(Window.partitionBy(*by))
-    return counts.withColumn("density", F.try_divide(share, "_width")).drop("_width")
-
-
-def _value_ranges(rows: DataFrame, value: str, by: Sequence[str], widen_by: float) -> DataFrame:
-    low, high = F.min(value).cast("double"), F.max(value).cast("double")
-    margin = F.when(low == high, widen_by).otherwise(0.0)
-    ranges = rows.groupBy(*by).agg((low - margin).alias("_low"), (high + margin).alias("_high"))
-    return ranges.where(F.col("_low").isNotNull())
+    return _count_in_bins(df, value, bins, by, ge, 0.5, {})
 
 
 def _count_in_bins(
-    rows: DataFrame,
+    df: DataFrame,
     value: str,
-    ranges: DataFrame,
     bins: int,
     by: Sequence[str],
     passes_edge: Callable[[Column, Column], Column],
+    margin_if_constant: float,
     measures: Mapping[str, Column],
 ) -> DataFrame:
     if bins < 1:
         raise ValueError(f"at least one bin is needed, not {bins}")
-    low, high, width = F.col("_low"), F.col("_high"), F.col("_width")
-    ranges = materialize(ranges.withColumn("_width", (high - low) / bins))
+    x, low, high, width = column(value), F.col("_low"), F.col("_high"), F.col("_width")
+    rows = df.where(finite(x).isNotNull())
+    margin = F.when(F.min(x) == F.max(x), margin_if_constant).otherwise(0.0)
+    ranges = (
+        rows.groupBy(*by)
+        .agg(F.min(x) - margin, F.max(x) + margin, F.count(x))
+        .toDF(*by, "_low", "_high", "_n")
+        .withColumn("_width", (high - low) / bins)
+    )
 
     # Comparing with the reported edges, instead of dividing by the width, keeps a value that
     # lies exactly on an edge on the promised side of it.
-    passed = (passes_edge(column(value), low + edge * width).cast("int") for edge in range(1, bins))
+    passed = (passes_edge(x, low + edge * width).cast("int") for edge in range(1, bins))
     counts = (
         lookup_join(rows, ranges, by)
-        .groupBy(*by, sum(passed, F.lit(0)).alias("bin_no"))
+        .groupBy(*ranges.columns, sum(passed, F.lit(0)).alias("bin_no"))
         .agg(F.count("*").alias("n"), *[measure.alias(name) for name, measure in measures.items()])
     )
 
-    bin_no = F.col("bin_no")
-    all_bins = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    return null_safe_join(all_bins, counts, [*by, "bin_no"], "left").select(
+    bin_no, n = F.col("bin_no"), F.zeroifnull("n")
+    return _with_every_position(counts, ranges.columns, "bin_no", bins).select(
         *by,
         "bin_no",
         (low + bin_no * width).alias("lo"),
         F.when(bin_no == bins - 1, high).otherwise(low + (bin_no + 1) * width).alias("hi"),
-        F.zeroifnull("n").alias("n"),
+        n.alias("n"),
+        F.try_divide(n / F.col("_n"), width).alias("density"),
         *measures,
-        "_width",
+    )
+
+
+def _with_every_position(df: DataFrame, by: Sequence[str], position: str, size: int) -> DataFrame:
+    """Give each group a row for every position below ``size``; added rows have null values."""
+    values = F.struct(*df.drop(*by, position).columns)
+    return (
+        df.groupBy(*by)
+        .agg(F.map_from_entries(F.collect_list(F.struct(position, values))).alias("_rows"))
+        .withColumn(position, F.explode(F.sequence(F.lit(0), F.lit(size - 1))))
+        .withColumn("_row", F.try_element_at("_rows", position))
+        .select(*by, position, "_row.*")
     )
 
 
@@ -173,7 +171,7 @@ def kernel_density(
     if points < 2:
         raise ValueError(f"a curve needs at least two points, not {points}")
     rows = df.select(*by, finite(value).cast("double").alias("value"))
-    grids = materialize(_density_grids(rows, by, points))
+    grids = _density_grids(rows, by, points)
     start, step, bandwidth = F.col("_start"), F.col("_step"), F.col("bandwidth")
     x = start + F.col("point_no") * step
 
@@ -187,13 +185,12 @@ def kernel_density(
         lookup_join(value_frequencies(rows, "value", by), grids, by)
         .where(bandwidth.isNotNull())
         .withColumn("point_no", F.explode(nearby_points))
-        .groupBy(*by, "point_no")
+        .groupBy(*grids.columns, "point_no")
         .agg(F.sum(F.col("weight") * F.exp(-0.5 * distance * distance)).alias("height"))
     )
 
-    curve = grids.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     density = F.col("height") / (F.col("_n") * bandwidth * math.sqrt(2 * math.pi))
-    return null_safe_join(curve, heights, [*by, "point_no"], "left").select(
+    return _with_every_position(heights, grids.columns, "point_no", points).select(
         *by,
         "point_no",
         x.alias("x"),

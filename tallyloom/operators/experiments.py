@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import percent
 from tallyloom.operators.funnels import event_counts
+from tallyloom.operators.reshaping import summary_rows
 from tallyloom.operators.significance import DEFAULT_ALPHA, Proportion, proportion_test
 from tallyloom.operators.windows import share_of_total
 from tallyloom.sources.tables import literal_table
@@ -219,17 +220,16 @@ def segment_conversion_tests(
         considered = did[among] if among else F.lit(True)
         inside, outside = considered & did[event], considered & ~did[event]
         lines.append(
-            F.struct(
-                F.lit(event).alias("segment_event"),
-                F.count_if(inside).alias("n_did"),
-                F.count_if(inside & did[target]).alias("converted_did"),
-                F.count_if(outside).alias("n_not"),
-                F.count_if(outside & did[target]).alias("converted_not"),
-            )
+            {
+                "segment_event": event,
+                "n_did": F.count_if(inside),
+                "converted_did": F.count_if(inside & did[target]),
+                "n_not": F.count_if(outside),
+                "converted_not": F.count_if(outside & did[target]),
+            }
         )
-    counts = event_counts(events, names).agg(F.array(*lines).alias("lines"))
     return proportion_test(
-        counts.select(F.inline("lines")),
+        summary_rows(event_counts(events, names), lines),
         Proportion("converted_did", "n_did"),
         Proportion("converted_not", "n_not"),
         alpha,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import percent, total
 from tallyloom.operators.joins import attach
+from tallyloom.operators.reshaping import summary_rows
 from tallyloom.operators.windows import percent_of_max, step_ratios
 
 
@@ -60,22 +61,21 @@ def anchored_funnels(events: DataFrame, funnels: Mapping[str, Sequence[str]]) ->
     names = sorted({name for funnel in steps.values() for name in funnel})
     count = {name: F.col("counts")[position] for position, name in enumerate(names)}
     lines = [
-        F.struct(
-            F.lit(anchor).alias("anchor"),
-            F.lit(name).alias("event_name"),
-            total(count[name], where=count[anchor] > 0).alias("n_events"),
-            F.count_if((count[anchor] > 0) & (count[name] > 0)).alias("n_users"),
-        )
+        {
+            "anchor": anchor,
+            "event_name": name,
+            "n_events": total(count[name], where=count[anchor] > 0),
+            "n_users": F.count_if((count[anchor] > 0) & (count[name] > 0)),
+        }
         for anchor, funnel in steps.items()
         for name in funnel
     ]
     order = Window.partitionBy("anchor").orderBy(
         F.desc("n_users"), F.col("event_name") != F.col("anchor"), "event_name"
     )
+    users = event_counts(events.where(F.col("event_name").isin(names)), names)
     return (
-        event_counts(events.where(F.col("event_name").isin(names)), names)
-        .agg(F.array(*lines).alias("lines"))
-        .select(F.inline("lines"))
+        summary_rows(users, lines)
         .where(F.col("n_users") > 0)
         .select(
             "anchor",

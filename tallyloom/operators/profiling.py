@@ -10,9 +10,9 @@ from pyspark.sql.types import NumericType
 
 from tallyloom.functions.columns import ColumnOrName, column, stacked
 from tallyloom.functions.numeric import finite, percent, total
-from tallyloom.operators.distributions import long_values
 from tallyloom.operators.joins import attach, union_all
 from tallyloom.operators.quantiles import QUARTILES, quantiles
+from tallyloom.operators.reshaping import long_values, summary_rows
 from tallyloom.sources.tables import literal_table
 from tallyloom.workspace import materialize
 
@@ -174,15 +174,15 @@ def rule_impact(df: DataFrame, rules: Mapping[str, Column], weight: str | None =
     for position, (name, rule) in enumerate(rules.items(), start=1):
         passes = rule.eqNullSafe(True)
         lines.append(
-            F.struct(
-                F.lit(position).alias("rule_no"),
-                F.lit(name).alias("rule"),
-                n_rows.alias("n_rows"),
-                total(rows, where=~passes).alias("n_failed"),
-                F.try_divide(total(rows, where=passes), n_rows).alias("share_kept"),
-                total(rows, where=passed_so_far & ~passes).alias("n_removed"),
-                total(rows, where=passed_so_far & passes).alias("n_left"),
-            )
+            {
+                "rule_no": position,
+                "rule": name,
+                "n_rows": n_rows,
+                "n_failed": total(rows, where=~passes),
+                "share_kept": F.try_divide(total(rows, where=passes), n_rows),
+                "n_removed": total(rows, where=passed_so_far & ~passes),
+                "n_left": total(rows, where=passed_so_far & passes),
+            }
         )
         passed_so_far = passed_so_far & passes
-    return df.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return summary_rows(df, lines)

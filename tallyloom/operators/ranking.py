@@ -1,32 +1,22 @@
 """Exact ranks and places within groups of any size.
 
-A plain window sorts each group in one task. Numeric ranks instead reduce the rows to one per
-distinct value, and add those up inside nested value ranges (see ``cumulative_weights``).
+A plain window sorts each group in one task. Here equal values are first counted together, and the
+rest is sorted in parallel slices, each of which then only needs the weight of those before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import ColumnOrName, all_of, column, in_range, recode, stacked
+from tallyloom.functions.columns import ColumnOrName, all_of, column, in_range, recode
 from tallyloom.operators.joins import lookup_join
+from tallyloom.operators.reshaping import long_values
 from tallyloom.workspace import materialize
 
-# Every doubling of a number's size is cut into 2**31 narrow ranges, and 2**21 of these make a wide
-# range. A narrow range then holds under 3 million different doubles, a wide range about 2 million
-# narrow ones, and all doubles fit in under 5 million wide ones.
-_NARROW_RANGES_PER_DOUBLING = 2.0**31
-_NARROW_RANGES_PER_WIDE = 2.0**21
-_BELOW_SMALLEST_EXPONENT = -1075
-
-# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
-_ROW_BITS = 33
-
 
 class RankLimits(NamedTuple):
     """Percentile ranks that a value must lie strictly between; ``None`` leaves a side open."""
@@ -50,45 +40,53 @@ def value_frequencies(
     )
 
 
-def cumulative_weights(frequencies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``below``, the weight of the group's smaller values, and the group's ``total_weight``.
+def cumulative_weights(
+    rows: DataFrame, by: Sequence[str] = (), order: Sequence[ColumnOrName] = ("value",)
+) -> DataFrame:
+    """Add ``below``, the ``weight`` of the group's earlier rows, and the group's ``total_weight``.
 
-    ``frequencies`` has one row per group and non-null ``value``, with a ``weight``. Running sums
-    are taken over wide ranges, over the narrow ranges of each wide one, and over the values of
-    each narrow one, so no window holds 5 million rows whatever the data. The ranges depend on the
-    value alone: nothing is sampled, and a retried task gives the same answer.
+    No two rows of a group may tie in ``order``. The rows are cut into evenly filled ranges, so a
+    large group spans many, and no window is larger than one shuffle partition. The ranges come
+    from a sample; they are checkpointed so that a retried task cannot see different ones.
     """
-    value = F.col("value").cast("double")
-    size = F.zeroifnull(F.log2(F.abs(value)) - _BELOW_SMALLEST_EXPONENT)
-    ranged = frequencies.withColumn(
-        "_narrow", F.floor(F.signum(value) * size * _NARROW_RANGES_PER_DOUBLING)
-    ).withColumn("_wide", F.floor(F.col("_narrow") / _NARROW_RANGES_PER_WIDE))
-    return _accumulate(ranged, list(by), ["_wide", "_narrow", "value"]).drop("_wide", "_narrow")
-
-
-def _accumulate(rows: DataFrame, by: list[str], levels: list[str]) -> DataFrame:
-    *outer, inner = levels
-    siblings = Window.partitionBy(*by, *outer).orderBy(F.asc_nulls_first(inner))
-    so_far = siblings.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = F.sum("weight").over(so_far) - F.col("weight")
-    if not outer:
-        everything = siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return rows.withColumns(
-            {"below": earlier, "total_weight": F.sum("weight").over(everything)}
-        )
-
-    # Each range's starting point joins its window as an extra row, which sorts first.
-    ranges = rows.groupBy(*by, *outer).agg(F.sum("weight").alias("weight"))
-    starts = _accumulate(ranges, by, outer).drop("weight")
+    sliced = materialize(
+        rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+    )
+    if sliced.rdd.getNumPartitions() <= 1:
+        return _with_running_weight(sliced, [*by, "_slice"], order).drop("_slice")
+
+    # This window has one row per slice, however large the group is.
+    weights = sliced.groupBy(*by, "_slice").agg(F.sum("weight").alias("weight"))
+    starts = _with_running_weight(weights, by, ["_slice"]).select(
+        *by, "_slice", F.struct("below", "total_weight").alias("_start")
+    )
+    # A slice's starting point enters its window as an extra row, which saves a join.
+    start = F.first("_start", ignorenulls=True).over(_whole([*by, "_slice"], order))
+    together = sliced.unionByName(starts, allowMissingColumns=True)
     return (
-        rows.unionByName(starts, allowMissingColumns=True)
-        .withColumns(
-            {
-                "below": F.first("below").over(so_far) + earlier,
-                "total_weight": F.first("total_weight").over(so_far),
-            }
-        )
-        .where(F.col(inner).isNotNull())
+        _with_running_weight(together, [*by, "_slice"], order)
+        .withColumn("_start", start)
+        .where(F.col("weight").isNotNull())
+        .withColumn("below", F.col("below") + F.col("_start.below"))
+        .withColumn("total_weight", F.col("_start.total_weight"))
+        .drop("_slice", "_start")
+    )
+
+
+def _whole(by: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+    ordered = Window.partitionBy(*by).orderBy(*order)
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _with_running_weight(
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    whole = _whole(by, order)
+    so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.select(
+        "*",
+        (F.sum("weight").over(so_far) - F.col("weight")).alias("below"),
+        F.sum("weight").over(whole).alias("total_weight"),
     )
 
 
@@ -113,12 +111,13 @@ def rank_pct(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     return lookup_join(df, ranks, [*by, value])
 
 
-def rank_descending(df: DataFrame, value: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add each row's rank from the largest value; ties share it, and a missing value has none."""
-    ranks = value_ranks(df, value, by).select(
-        *by, F.col("value").alias(value), F.col("rank").alias(name)
-    )
-    return lookup_join(df, ranks, [*by, value])
+def rank_descending(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_rank`` from the largest value; ties share it, and a missing value has none."""
+    ranks = value_ranks(long_values(df, columns, "name"), "value", ["name"])
+    for name in columns:
+        own = ranks.where(F.col("name") == name).select("value", "rank").toDF(name, f"{name}_rank")
+        df = lookup_join(df, own, [name])
+    return df
 
 
 def rank_conditions(df: DataFrame, limits: Mapping[str, RankLimits]) -> dict[str, Column]:
@@ -127,9 +126,7 @@ def rank_conditions(df: DataFrame, limits: Mapping[str, RankLimits]) -> dict[str
     Rank rises with the value, so each condition is a plain value range, which a scan can apply
     without joining ranks to rows. Missing values fail it.
     """
-    values = df.select(
-        stacked({name: column(name).cast("double") for name in limits}, "name", "value")
-    )
+    values = long_values(df, list(limits), "name")
     within = {name: in_range("rank_pct", *pair, inclusive=False) for name, pair in limits.items()}
     extremes = (
         value_ranks(values, "value", ["name"])
@@ -152,17 +149,9 @@ def trim_by_rank(
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "place") -> DataFrame:
-    """Number all rows from 1 in an ``order`` without ties, which may involve text.
-
-    The rows are sorted in parallel and counted within each sorted slice. Only the slices' sizes
-    are collected, to shift each slice by those before it.
-    """
-    ordered = materialize(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    slice_no = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(ordered.groupBy(slice_no).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.get(F.lit(list(starts)).cast("array<bigint>"), slice_no)
-    return ordered.withColumn(name, start + F.col(name).bitwiseAND(2**_ROW_BITS - 1))
+    """Number all rows from 1 in an ``order`` without ties."""
+    counted = cumulative_weights(df.withColumn("weight", F.lit(1)), order=order)
+    return counted.select(*map(column, df.columns), (F.col("below") + 1).alias(name))
 
 
 def top_k(

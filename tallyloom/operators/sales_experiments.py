@@ -16,11 +16,10 @@ from tallyloom.functions.numeric import relative_change, total
 from tallyloom.operators.joins import align_totals, lookup_join, union_all
 from tallyloom.operators.quantiles import quantiles
 from tallyloom.operators.ranking import rank_descending
+from tallyloom.operators.reshaping import side_by_side
 from tallyloom.operators.significance import DEFAULT_ALPHA, mann_whitney
-from tallyloom.operators.summaries import side_by_side
 from tallyloom.operators.windows import running_totals
 from tallyloom.sources.tables import literal_table
-from tallyloom.workspace import materialize
 
 METRICS = ("conversion", "order_value")
 VARIANTS = ("raw", "filtered")
@@ -39,7 +38,7 @@ def prioritize(backlog: DataFrame) -> DataFrame:
             "rice": F.try_divide(benefit * F.col("reach"), "effort"),
         }
     )
-    return rank_descending(rank_descending(scored, "ice", "ice_rank"), "rice", "rice_rank")
+    return rank_descending(scored, ["ice", "rice"])
 
 
 def daily_totals(orders: DataFrame, visits: DataFrame) -> DataFrame:
@@ -149,7 +148,7 @@ def abnormal_buyers(
 def weighted_samples(
     orders: DataFrame, buyers: DataFrame, visits: DataFrame, abnormal: DataFrame
 ) -> DataFrame:
-    """The samples of a test as frequencies: a ``weight`` per metric, variant, arm and ``value``.
+    """Each metric's, variant's and arm's sample, as rows of a ``value`` and its ``weight``.
 
     'conversion' holds each buyer's order count, and a zero for each daily visitor beyond the
     buyers; 'order_value' holds each order's revenue. The 'filtered' variant leaves out the
@@ -174,11 +173,8 @@ def weighted_samples(
         F.greatest(F.col("visitors") - F.col("buyers"), F.lit(0)).alias("weight"),
     )
     variants = F.when(F.col("abnormal"), F.lit(["raw"])).otherwise(F.lit(list(VARIANTS)))
-    return (
-        union_all([flagged.withColumn("weight", F.lit(1)), zeros])
-        .withColumn("variant", F.explode(variants))
-        .groupBy("metric", "variant", "ab_group", "value")
-        .agg(F.sum("weight").alias("weight"))
+    return union_all([flagged.withColumn("weight", F.lit(1)), zeros]).select(
+        "metric", F.explode(variants).alias("variant"), "ab_group", "value", "weight"
     )
 
 
@@ -187,9 +183,7 @@ def significance_report(
 ) -> DataFrame:
     """The treatment's lift and its rank-sum test for every metric and variant of the samples."""
     keys, arm = ["metric", "variant"], F.col("ab_group")
-    tests = mann_whitney(
-        materialize(samples), "value", arm == control, arm == treatment, keys, "weight", alpha
-    )
+    tests = mann_whitney(samples, "value", arm == control, arm == treatment, keys, "weight", alpha)
     expected = literal_table(
         samples.sparkSession,
         [(metric, variant) for metric in METRICS for variant in VARIANTS],

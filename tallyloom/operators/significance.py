@@ -16,6 +16,7 @@ from tallyloom.functions.columns import ColumnOrName, column
 from tallyloom.functions.numeric import finite, total
 from tallyloom.functions.probability import normal_p_value, student_p_value
 from tallyloom.operators.ranking import cumulative_weights
+from tallyloom.operators.reshaping import summary_rows
 
 DEFAULT_ALPHA = 0.05
 
@@ -73,26 +74,17 @@ def proportion_test(
 def t_tests(df: DataFrame, value: str, comparisons: Sequence[Comparison]) -> DataFrame:
     """Student's test with pooled variance: one row per ``comparison``, all from one pass."""
 
-    def sample(rows: Column, suffix: int) -> list[Column]:
+    def sample(rows: Column, side: int) -> dict[str, Column]:
         x = F.when(rows, finite(value))
         # Merging partial variances can leave a speck above zero where all values are equal.
         squares = F.when(F.min(x) < F.max(x), F.var_pop(x) * F.count(x)).otherwise(0.0)
-        return [
-            F.count(x).alias(f"n_{suffix}"),
-            F.avg(x).alias(f"mean_{suffix}"),
-            squares.alias(f"squares_{suffix}"),
-        ]
+        return {f"n_{side}": F.count(x), f"mean_{side}": F.avg(x), f"squares_{side}": squares}
 
     lines = [
-        F.struct(
-            F.lit(name).alias("comparison"),
-            _level(alpha).alias("alpha"),
-            *sample(first, 1),
-            *sample(second, 2),
-        )
+        {"comparison": name, "alpha": _level(alpha), **sample(first, 1), **sample(second, 2)}
         for name, first, second, alpha in comparisons
     ]
-    samples = df.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    samples = summary_rows(df, lines)
 
     n_1, n_2 = F.col("n_1"), F.col("n_2")
     freedom = n_1 + n_2 - 2

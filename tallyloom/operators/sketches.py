@@ -22,7 +22,8 @@ def user_sketches(log: DataFrame, user: str, by: Sequence[ColumnOrName]) -> Data
 
 def estimate_users(sketches: DataFrame, by: Sequence[ColumnOrName]) -> DataFrame:
     """Combine summaries into ``n_rows`` and ``est_users``; a user in several counts once."""
-    return sketches.groupBy(*by).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("est_users"),
-    )
+    # A summary that was never merged estimates from its history, which depends on row order.
+    # Merging it with itself makes the estimate depend on the set of users alone.
+    combined = F.hll_union_agg("sketch")
+    estimate = F.hll_sketch_estimate(F.hll_union(combined, combined))
+    return sketches.groupBy(*by).agg(F.sum("n_rows").alias("n_rows"), estimate.alias("est_users"))

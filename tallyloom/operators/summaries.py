@@ -1,4 +1,4 @@
-"""Grouped summaries and the wide tables that reports show them in."""
+"""Grouped summaries: dispersion, class means, rates and filter options."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import ColumnOrName, column, stacked
+from tallyloom.functions.columns import column, stacked
 from tallyloom.functions.numeric import percent, relative_change
-from tallyloom.operators.distributions import long_values
+from tallyloom.operators.reshaping import long_values, summary_rows
 from tallyloom.operators.windows import with_totals
 
 
@@ -33,22 +33,14 @@ def class_means(
 ) -> DataFrame:
     """One row per ``feature``, with ``n_<class>`` and ``mean_<class>`` for each named label."""
     members = {name: column(label) == code for name, code in classes.items()}
-    lines = []
+    rows = []
     for feature in features:
-        cells = [F.lit(feature).alias("feature")]
+        row = {"feature": feature}
         for name, is_member in members.items():
             value = F.when(is_member, column(feature))
-            cells += [F.count(value).alias(f"n_{name}"), F.avg(value).alias(f"mean_{name}")]
-        lines.append(F.struct(*cells))
-    return df.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
-
-
-def factor_levels(
-    df: DataFrame, factors: Mapping[str, ColumnOrName], keep: Sequence[str], level: str
-) -> DataFrame:
-    """One row per row and ``factor`` with a non-null level, which comes as text."""
-    levels = {name: column(value).cast("string") for name, value in factors.items()}
-    return df.select(*keep, stacked(levels, "factor", level)).dropna(subset=[level])
+            row |= {f"n_{name}": F.count(value), f"mean_{name}": F.avg(value)}
+        rows.append(row)
+    return summary_rows(df, rows)
 
 
 def target_rates(counts: DataFrame, hits: str, size: str, by: Sequence[str] = ()) -> DataFrame:
@@ -61,41 +53,6 @@ def target_rates(counts: DataFrame, hits: str, size: str, by: Sequence[str] = ()
     )
 
 
-def crosstab_counts(
-    df: DataFrame,
-    by: Sequence[ColumnOrName],
-    category: str,
-    values: Sequence[str],
-    other: str | None = None,
-) -> DataFrame:
-    """Zero-filled row counts per group: a column for each of ``values``, and one for the rest."""
-    name = column(category)
-    counts = [F.count_if(name == value).alias(value) for value in values]
-    if other:
-        counts.append(F.count_if(name.isNull() | ~name.isin(list(values))).alias(other))
-    return df.groupBy(*by).agg(*counts)
-
-
-def side_by_side(
-    df: DataFrame,
-    by: Sequence[str],
-    side: str,
-    suffixes: Mapping[Any, str],
-    measures: Sequence[str],
-) -> DataFrame:
-    """Turn one row per group and ``side`` into one per group, as ``<measure>_<suffix>`` columns.
-
-    ``suffixes`` names the sides to show; a side without a row gives nulls.
-    """
-    return df.groupBy(*by).agg(
-        *[
-            F.max(F.when(column(side) == value, column(measure))).alias(f"{measure}_{suffix}")
-            for value, suffix in suffixes.items()
-            for measure in measures
-        ]
-    )
-
-
 def filter_options(df: DataFrame, columns: Sequence[str], time: str) -> DataFrame:
     """What a dashboard can be filtered by: each column's values, with their first and last time.
 

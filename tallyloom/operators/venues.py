@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import ColumnOrName, all_of, recode
 from tallyloom.functions.numeric import total
 from tallyloom.functions.text import fold_yo
-from tallyloom.operators.distributions import long_values
 from tallyloom.operators.joins import attach, union_all
 from tallyloom.operators.quantiles import quantiles
 from tallyloom.operators.ranking import top_k
+from tallyloom.operators.reshaping import long_values
 from tallyloom.workspace import materialize
 
 CHAIN = ("brand", "chain_name")

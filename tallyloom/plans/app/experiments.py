@@ -14,8 +14,8 @@ from tallyloom.operators import experiments
 from tallyloom.operators.experiments import Campaign
 from tallyloom.operators.funnels import funnel, step_reach
 from tallyloom.operators.profiling import filter_impact, quality_report, rule_impact
+from tallyloom.operators.reshaping import crosstab_counts
 from tallyloom.operators.significance import DEFAULT_ALPHA, mann_whitney
-from tallyloom.operators.summaries import crosstab_counts
 from tallyloom.plans.app.tables import COMPLETE_FROM, SHOP_STEPS, distinct_events
 from tallyloom.plans.inputs import load_distinct
 from tallyloom.sources.outputs import publish

@@ -88,7 +88,7 @@ def ingest_event_files(
 
 def _append_new_rows(table: StoredTable, rows: DataFrame) -> tuple[int, int]:
     """Append the distinct ``rows`` that the table lacks; count those written and those known."""
-    snapshot, n_known = table.snapshot(), 0
+    snapshot, n_known = table.snapshot().compacted(), 0
     if snapshot.partitions:
         stored = snapshot.read(table.partition_sizes(rows)).withColumn("known", F.lit(True))
         marked = stage(null_safe_join(rows, stored, rows.columns, "left"))

@@ -14,7 +14,8 @@ from tallyloom.operators.cleaning import Band, band_number, impute_median, requi
 from tallyloom.operators.distributions import bin_number, quantile_edges
 from tallyloom.operators.joins import align_totals
 from tallyloom.operators.profiling import COPIES, collapse_repeats, quality_report
-from tallyloom.operators.summaries import factor_levels, target_rates
+from tallyloom.operators.reshaping import factor_levels
+from tallyloom.operators.summaries import target_rates
 from tallyloom.plans.credit.purposes import PURPOSE_DICTIONARY, PURPOSE_RULES
 from tallyloom.plans.inputs import load_distinct
 from tallyloom.sources.outputs import publish

@@ -15,8 +15,8 @@ from tallyloom.operators import profiling
 from tallyloom.operators.joins import union_all
 from tallyloom.operators.profiling import COPIES, collapse_repeats, quality_report
 from tallyloom.operators.ranking import number_rows, top_k
+from tallyloom.operators.reshaping import crosstab_counts
 from tallyloom.operators.sketches import estimate_users, user_sketches
-from tallyloom.operators.summaries import crosstab_counts
 from tallyloom.sources.outputs import publish
 from tallyloom.sources.store import StoredTable
 from tallyloom.sources.tables import read_table

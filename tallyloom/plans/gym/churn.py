@@ -108,8 +108,8 @@ def churn_odds_ratios(
         ),
         "convergence": literal_table(
             spark,
-            [(fit.converged, fit.iterations, fit.largest_gradient)] if fit else [],
-            "converged boolean, iterations int, largest_gradient double",
+            [(fit.converged, fit.iterations, fit.last_step)] if fit else [],
+            "converged boolean, iterations int, last_step double",
         ),
     }
     return publish(outputs, output_dir)["odds_ratios"]

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.correlation import correlation_matrix
-from tallyloom.operators.distributions import histogram, kernel_density, long_values
+from tallyloom.operators.distributions import histogram, kernel_density
+from tallyloom.operators.reshaping import long_values
 from tallyloom.operators.summaries import class_means
 from tallyloom.plans.gym.members import FEATURES, LABEL, QUANTITIES
 from tallyloom.sources.tables import read_table

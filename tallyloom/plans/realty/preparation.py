@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.temporal import month_name, weekday_name
 from tallyloom.operators import distributions, profiling
+from tallyloom.operators.reshaping import long_values
 from tallyloom.plans.realty import features
 from tallyloom.sources.outputs import publish
 from tallyloom.sources.tables import read_table
@@ -66,7 +67,7 @@ def equal_width_bins(
 ) -> DataFrame:
     """Cut each column into equally wide bins, with the listings and their mean price in each."""
     listings = read_table(spark, data_dir, "listings")
-    values = distributions.long_values(listings, columns, "column_name", keep=["last_price"])
+    values = long_values(listings, columns, "column_name", keep=["last_price"])
     return distributions.equal_width_bins(
         values, "value", bins, ["column_name"], {"mean_price": F.avg("last_price")}
     )
@@ -77,5 +78,5 @@ def listing_outliers(
 ) -> DataFrame:
     """Box plot statistics of each column: what is usual, such as a sale's length, and what not."""
     listings = read_table(spark, data_dir, "listings")
-    values = distributions.long_values(listings, columns, "column_name")
+    values = long_values(listings, columns, "column_name")
     return distributions.box_stats(values, "value", ["column_name"])

@@ -12,7 +12,7 @@ from tallyloom.operators import correlation
 from tallyloom.operators.distributions import unit_bucket_profile
 from tallyloom.operators.profiling import rule_impact
 from tallyloom.operators.ranking import RankLimits, rank_conditions
-from tallyloom.operators.summaries import factor_levels
+from tallyloom.operators.reshaping import factor_levels
 from tallyloom.plans.realty import features
 from tallyloom.plans.realty.features import CENTRE_RADIUS_KM, MAIN_CITY
 from tallyloom.sources.outputs import publish

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import in_range
 from tallyloom.operators.billing import MEASURES, monthly_usage, record_amount, unused_services
-from tallyloom.operators.distributions import histogram, long_values
+from tallyloom.operators.distributions import histogram
 from tallyloom.operators.quantiles import approximate_percentiles
 from tallyloom.operators.ranking import rank_pct
+from tallyloom.operators.reshaping import long_values
 from tallyloom.operators.summaries import group_dispersion
 from tallyloom.sources.tables import read_table
 from tallyloom.workspace import stage

@@ -18,6 +18,8 @@ _DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

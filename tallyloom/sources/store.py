@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -21,6 +22,8 @@ from tallyloom.functions.temporal import as_utc, in_period
 from tallyloom.session import use_utc
 from tallyloom.sources import files
 
+MAX_WRITES_PER_PARTITION = 32
+
 _PARTITION = "part"
 
 
@@ -36,11 +39,22 @@ class StoredTable:
 
     def snapshot(self) -> Snapshot:
         """The latest version; an empty one if nothing was ever written."""
-        folder = f"{self.path}/versions"
-        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
+
+        # Versions have no gaps, so bisection finds the last without listing a growing folder.
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self.version_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        latest = bisect_left(range(1, beyond), True, key=is_missing)
+        if not latest:
             return Snapshot(self)
-        return Snapshot(self, **json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}")))
+        return Snapshot(self, **json.loads(files.read_text(self.spark, self.version_file(latest))))
+
+    def version_file(self, version: int) -> str:
+        """Where a version is recorded."""
+        return f"{self.path}/versions/{version:010d}.json"
 
     def read(self) -> DataFrame:
         """All rows of the latest version."""
@@ -48,7 +62,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and keep everything that is stored."""
-        self.snapshot().commit(rows)
+        self.snapshot().compacted().commit(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` belong to, and keep the others."""
@@ -121,10 +135,14 @@ class Snapshot:
             "last_write": write,
             "last_batch": self.last_batch if batch is None else batch,
         }
-        version_file = f"{table.path}/versions/{version:010d}.json"
-        files.create_text(table.spark, version_file, json.dumps(state))
+        files.create_text(table.spark, table.version_file(version), json.dumps(state))
         return Snapshot(table, **state)
 
+    def compacted(self, max_writes: int = MAX_WRITES_PER_PARTITION) -> Snapshot:
+        """The same rows, after rewriting the partitions that many appends have fragmented."""
+        crowded = [key for key, writes in self.partitions.items() if len(writes) > max_writes]
+        return self.commit(self.read(crowded), replacing=crowded) if crowded else self
+
     def _load(self, pieces: Iterable[tuple[str, str]]) -> DataFrame:
         table = self.table
         paths = [f"{table.path}/data/{write}/{_PARTITION}={key}" for write, key in pieces]

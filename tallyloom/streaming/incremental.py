@@ -40,7 +40,7 @@ def first_sightings(seen: StoredTable, rows: DataFrame, batch_no: int) -> DataFr
     """
     snapshot = seen.snapshot()
     if snapshot.last_batch < batch_no:
-        sizes = seen.partition_sizes(rows)
+        snapshot, sizes = snapshot.compacted(), seen.partition_sizes(rows)
         known = snapshot.read(sizes)
         if sum(sizes.values()) * _BYTES_PER_FINGERPRINT <= max_broadcast_bytes(rows):
             # Stored rows that cannot equal any row of a small batch are left out of the shuffle.
