@@ -20,6 +20,12 @@ from tallyloom.workspace import concurrently, materialize
 
 MAX_LEAVES = 256
 
+# On few rows a run depends far more on where it starts, and costs next to nothing.
+_FEW_ROWS, _RUNS_ON_FEW_ROWS, _RUNS = 200, 24, 3
+
+# A run has converged when no mean moves further than this, in standard deviations.
+_TOLERANCE = 0.01
+_SEGMENT_ITERATIONS = 100
 # Leaves only have to be compact, so their k-means is not run to convergence.
 _LEAF_ITERATIONS = 8
 
@@ -55,14 +61,16 @@ MERGE_SCHEMA = "node int, left int, right int, size bigint, height double"
 
 
 def kmeans_segments(
-    df: DataFrame, key: str, features: Sequence[str], k: int, seed: int, restarts: int = 3
+    df: DataFrame, key: str, features: Sequence[str], k: int, seed: int
 ) -> DataFrame:
     """Add each row's ``segment`` and its squared distance to the segment's mean, ``distance2``.
 
-    The best of ``restarts`` k-means runs is kept.
+    The best of several k-means runs is kept.
     """
-    solvers = [KMeans(k=k, seed=seed + run, maxIter=100, tol=0.01) for run in range(restarts)]
-    rows, clusters = _cluster(df, key, features, solvers)
+    scaling = Scaling.fit(df, features)
+    runs = _RUNS_ON_FEW_ROWS if scaling.n_rows < _FEW_ROWS else _RUNS
+    solvers = [_kmeans(k, seed + run, _SEGMENT_ITERATIONS) for run in range(runs)]
+    rows, clusters = _cluster(df, key, scaling, solvers)
     segments = _by_size(clusters)
     centres = F.lit([group.centre.tolist() for group in segments]).cast("array<array<double>>")
     gaps = [F.col("_point")[axis] - F.col("_centre")[axis] for axis in range(len(features))]
@@ -83,8 +91,8 @@ def ward_segments(
     """
     if k < 1:
         raise ValueError(f"at least one segment is needed, not {k}")
-    solver = KMeans(k=MAX_LEAVES, seed=seed, maxIter=_LEAF_ITERATIONS)
-    rows, clusters = _cluster(df, key, features, [solver])
+    solver = _kmeans(MAX_LEAVES, seed, _LEAF_ITERATIONS)
+    rows, clusters = _cluster(df, key, Scaling.fit(df, features), [solver])
     leaves = _by_size(clusters)
     merges = ward_tree(leaves)
     rows = _with_number(_with_number(rows, leaves, "leaf"), cut_tree(leaves, merges, k), "segment")
@@ -119,22 +127,26 @@ def cut_tree(leaves: Sequence[Group], merges: Sequence[Merge], k: int) -> list[G
     return _by_size(list(groups.values()))
 
 
+def _kmeans(k: int, seed: int, iterations: int) -> KMeans:
+    # MLlib's block solver fails if there are fewer distinct points than clusters.
+    return KMeans(k=k, seed=seed, maxIter=iterations, tol=_TOLERANCE, solver="row")
+
+
 def _cluster(
-    df: DataFrame, key: str, features: Sequence[str], solvers: Sequence[KMeans]
+    df: DataFrame, key: str, scaling: Scaling, solvers: Sequence[KMeans]
 ) -> tuple[DataFrame, list[Group]]:
     """The rows with their ``_point`` and ``_cluster`` from the best solver, and those clusters."""
-    scaling = Scaling.fit(df, features)
     points = df.withColumn("_point", scaling.standardised())
     if not scaling.n_rows:
         return points.withColumn("_cluster", F.lit(0)), []
 
-    ordered = in_stable_order(df.select(key, *features), key, scaling.n_rows)
+    ordered = in_stable_order(df.select(key, *scaling.means), key, scaling.n_rows)
     training = materialize(ordered.select(scaling.vector()))
     models = concurrently(df.sparkSession, lambda solver: solver.fit(training), solvers)
     best = min(models, key=lambda model: model.summary.trainingCost).setPredictionCol("_cluster")
     rows = best.transform(points.select("*", scaling.vector()))
 
-    centre = F.array(*[F.avg(F.col("_point")[axis]) for axis in range(len(features))])
+    centre = F.array(*[F.avg(F.col("_point")[axis]) for axis in range(len(scaling.means))])
     summaries = rows.groupBy("_cluster").agg(F.count("*"), F.min(key), centre).collect()
     return rows, [Group((no,), size, first, np.array(mean)) for no, size, first, mean in summaries]
 

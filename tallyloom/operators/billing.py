@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import any_of, stacked
+from tallyloom.functions.columns import any_of, first_match, stacked
 from tallyloom.functions.numeric import overage, total
 from tallyloom.functions.temporal import period_start
 from tallyloom.sources.tables import literal_table
@@ -97,22 +97,29 @@ def monthly_bills(usage: DataFrame, subscribers: DataFrame, plans: Sequence[Plan
     )
 
 
-def overage_report(bills: DataFrame, plans: Sequence[Plan]) -> DataFrame:
-    """Per tariff and month: who exceeds which allowance, by how much, and who should upgrade.
+def upgrade_saving(plans: Sequence[Plan]) -> Column:
+    """What a bill's subscriber would have saved on the cheapest dearer plan that covers all use.
 
-    A subscriber should upgrade if a plan with a higher fee would have covered all their use for
-    less than they paid.
+    Null if no such plan has a fee below the bill.
     """
+    upgrades = [
+        (
+            F.col("tariff").isin([cheaper.tariff for cheaper in plans if cheaper.fee < plan.fee])
+            & (F.col("bill") > plan.fee)
+            & (F.col("n_minutes") <= plan.included_minutes)
+            & (F.col("n_messages") <= plan.included_messages)
+            & (F.col("n_mb") <= plan.included_mb),
+            F.col("bill") - plan.fee,
+        )
+        for plan in sorted(plans, key=lambda plan: plan.fee)
+    ]
+    return first_match(upgrades)
+
+
+def overage_report(bills: DataFrame, plans: Sequence[Plan]) -> DataFrame:
+    """Per tariff and month: who exceeds which allowance, by how much, and who should upgrade."""
     over = {name: F.col(f"extra_{name}") > 0 for name in MEASURES}
     over_any = any_of(over.values())
-    better_off = any_of(
-        F.col("tariff").isin([cheaper.tariff for cheaper in plans if cheaper.fee < plan.fee])
-        & (F.col("bill") > plan.fee)
-        & (F.col("n_minutes") <= plan.included_minutes)
-        & (F.col("n_messages") <= plan.included_messages)
-        & (F.col("n_mb") <= plan.included_mb)
-        for plan in plans
-    )
     return (
         bills.dropna(subset=["bill"])
         .groupBy("tariff", "bill_month")
@@ -124,7 +131,7 @@ def overage_report(bills: DataFrame, plans: Sequence[Plan]) -> DataFrame:
                 F.avg(F.when(over_any, F.col(f"extra_{name}"))).alias(f"mean_extra_{name}")
                 for name in MEASURES
             ],
-            F.count_if(better_off).alias("should_upgrade"),
+            F.count(upgrade_saving(plans)).alias("should_upgrade"),
         )
     )
 

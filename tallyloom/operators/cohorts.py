@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import ColumnOrName, column
 from tallyloom.functions.temporal import period_start, periods_between
 from tallyloom.operators.windows import running_totals, with_totals
 
@@ -78,13 +79,11 @@ def lifetime_value(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_totals(cells, {"total_ltv": F.max_by("cum_ltv", "age")}, cohort)
 
 
-def revenue_per_active_buyer(orders: DataFrame, ages: int = 12) -> DataFrame:
-    """One row per monthly buyer cohort, with ``age_0`` and on: revenue per buyer of that month."""
-    per_buyer = F.col("revenue") / F.col("n_active")
+def age_matrix(cells: DataFrame, value: ColumnOrName, ages: int) -> DataFrame:
+    """Cohort cells as a heat map's table: a row per cohort, and the columns ``age_0`` and on."""
     columns = [
-        F.max(F.when(F.col("age") == age, per_buyer)).alias(f"age_{age}") for age in range(ages)
+        F.max(F.when(F.col("age") == age, column(value))).alias(f"age_{age}") for age in range(ages)
     ]
-    cells = cohort_cells(orders, "uid", "buy_ts", sums=["revenue"])
     return cells.groupBy("cohort", "cohort_size").agg(*columns)
 
 

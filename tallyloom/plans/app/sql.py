@@ -1,6 +1,13 @@
 """The app's results in DuckDB's SQL."""
 
-from tallyloom.plans.sql import normal_p_value, percent_to_tenth, pooled_z, verdict
+from tallyloom.plans.sql import (
+    box_statistics,
+    normal_p_value,
+    percent_to_tenth,
+    pooled_z,
+    rank_sum_tests,
+    verdict,
+)
 
 CANONICAL_EVENTS = """
     SELECT user_id, event_time::DATE AS event_date,
@@ -67,17 +74,11 @@ COMPLETE_PERIOD_IMPACT = f"""
         100 * kept_users / nullif(n_users, 0) AS pct_users
     FROM named"""
 
+_DAILY_COUNTS = "SELECT event_name, event_date, count(*) AS value FROM named GROUP BY ALL"
+
 DAILY_EVENT_SPREAD = f"""
-    WITH {_NAMED},
-    days AS (SELECT event_name, count(*) AS n FROM named GROUP BY event_name, event_date),
-    boxed AS (
-        SELECT *, quantile_cont(n, 0.25) OVER w AS q1, quantile_cont(n, 0.5) OVER w AS q2,
-            quantile_cont(n, 0.75) OVER w AS q3,
-            n BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
-        FROM days WINDOW w AS (PARTITION BY event_name))
-    SELECT event_name, count(*) AS n_days, q1, q2, q3, min(n) FILTER (inside) AS whisker_lo,
-        max(n) FILTER (inside) AS whisker_hi, count(*) FILTER (NOT inside) AS n_outliers
-    FROM boxed GROUP BY ALL"""
+    WITH {_NAMED}
+    SELECT * RENAME (n AS n_days) FROM ({box_statistics(_DAILY_COUNTS, "event_name")})"""
 
 
 def _reach(events: str) -> str:
@@ -194,27 +195,13 @@ RECOMMENDER_TEST_VERDICT = f"""
     SELECT * EXCLUDE (logins_a, logins_b)
     FROM ({_tested("counts", "users_a", "logins_a", "users_b", "logins_b")})"""
 
-EVENTS_PER_USER_TEST = f"""
-    WITH {_NAMED},
-    activity AS (
-        SELECT ab_test, ab_group, count(event_name) AS x
-        FROM (SELECT DISTINCT * FROM ab_participants WHERE ab_group IN ('A', 'B'))
-        LEFT JOIN named USING (user_id) GROUP BY ab_test, ab_group, user_id),
-    ranked AS (
-        SELECT *, count(*) OVER (PARTITION BY ab_test, x)::DOUBLE AS ties,
-            rank() OVER (PARTITION BY ab_test ORDER BY x) + (ties - 1) / 2 AS mid_rank
-        FROM activity),
-    sums AS (
-        SELECT ab_test, count(*) FILTER (ab_group = 'A') AS n_1,
-            count(*) FILTER (ab_group = 'B') AS n_2, avg(x) FILTER (ab_group = 'A') AS mean_1,
-            avg(x) FILTER (ab_group = 'B') AS mean_2,
-            if(n_2 > 0, sum(mid_rank) FILTER (ab_group = 'A') - n_1 * (n_1 + 1) / 2, NULL) AS u_1,
-            CASE WHEN min(x) < max(x) AND n_1 * n_2 > 0 THEN
-                greatest(abs(u_1 - n_1 * n_2 / 2) - 0.5, 0) / sqrt(n_1 * n_2 / 12
-                    * (count(*) + 1 - sum(ties * ties - 1) / count(*) / (count(*) - 1))) END AS z
-        FROM ranked GROUP BY ab_test)
-    SELECT * EXCLUDE (z, p), {verdict("p", "0.05")}
-    FROM (SELECT *, {normal_p_value("z")} AS p FROM sums)"""
+EVENTS_PER_USER_TEST = rank_sum_tests(
+    f"""
+    SELECT ab_test, ab_group, count(event_name) AS x
+    FROM (SELECT DISTINCT * FROM ab_participants WHERE ab_group IN ('A', 'B'))
+    LEFT JOIN ({CANONICAL_EVENTS}) USING (user_id) GROUP BY ab_test, ab_group, user_id""",
+    "ab_test",
+)
 
 DAILY_EVENT_CROSSTAB = f"""
     WITH {_NAMED}

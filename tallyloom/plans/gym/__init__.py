@@ -12,7 +12,11 @@ from tallyloom.plans.gym.exploration import (
     feature_density,
     feature_histograms,
 )
-from tallyloom.plans.gym.segments import hierarchical_segments, member_segmentation_job
+from tallyloom.plans.gym.segments import (
+    hierarchical_segments,
+    member_segmentation_job,
+    segment_feature_spread,
+)
 
 __all__ = [
     "churn_feature_means",
@@ -25,4 +29,5 @@ __all__ = [
     "hierarchical_segments",
     "member_segmentation_job",
     "score_members",
+    "segment_feature_spread",
 ]

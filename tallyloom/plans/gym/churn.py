@@ -10,9 +10,10 @@ from tallyloom.models.churn import MODEL_TYPES, ChurnModels, classification_metr
 from tallyloom.models.features import is_held_out
 from tallyloom.operators.joins import union_all
 from tallyloom.plans.gym.members import FEATURES, KEY, LABEL, incomplete_members
+from tallyloom.plans.inputs import load_table
 from tallyloom.sources.outputs import publish
 from tallyloom.sources.tables import literal_table, read_table
-from tallyloom.workspace import new_folder, stage
+from tallyloom.workspace import new_folder
 
 TEST_FRACTION = 0.2
 DEFAULT_SEED = 0
@@ -30,7 +31,7 @@ def churn_model_job(
 
     Delivers the ``evaluation`` and the members ``left_out`` for missing values.
     """
-    members = stage(read_table(spark, data_dir, "gym_members"))
+    members = load_table(spark, data_dir, "gym_members")
     usable = _with_split(members, test_fraction, seed)
     models = _fit(usable, seed)
     predictions = models.score(usable.where(F.col("split_name") == "test")).select(
@@ -66,7 +67,7 @@ def churn_risk_scores(
     Delivers ``scores``. ``split_name`` tells the members that the models learnt from ('train')
     from the held-out ones ('test') and those whose outcome is still open ('new').
     """
-    members = _with_split(read_table(spark, data_dir, "gym_members"), test_fraction, seed)
+    members = _with_split(load_table(spark, data_dir, "gym_members"), test_fraction, seed)
     model_dir = model_dir or new_folder(spark, "churn-models")
     _fit(members, seed).save(spark, model_dir)
     scores = ChurnModels.load(spark, model_dir).score(members).drop(*FEATURES)
@@ -98,7 +99,7 @@ def churn_odds_ratios(
     Delivers ``odds_ratios`` and the fit's ``convergence``; both are empty unless some members
     stayed and some left.
     """
-    members = read_table(spark, data_dir, "gym_members").dropna(subset=FEATURES)
+    members = load_table(spark, data_dir, "gym_members").dropna(subset=FEATURES)
     fit = explain(members.where(F.col(LABEL).isin(0, 1)), KEY, FEATURES, LABEL)
     outputs = {
         "odds_ratios": literal_table(

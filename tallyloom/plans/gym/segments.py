@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.models.segments import MERGE_SCHEMA, kmeans_segments, ward_segments
-from tallyloom.plans.gym.members import FEATURES, KEY, LABEL, incomplete_members
+from tallyloom.operators.distributions import box_stats
+from tallyloom.operators.reshaping import long_values
+from tallyloom.plans.gym.members import FEATURES, KEY, LABEL, QUANTITIES, incomplete_members
+from tallyloom.plans.inputs import load_table
 from tallyloom.sources.outputs import publish
-from tallyloom.sources.tables import literal_table, read_table
-from tallyloom.workspace import materialize, stage
+from tallyloom.sources.tables import literal_table
+from tallyloom.workspace import materialize
 
 
 def member_segmentation_job(
@@ -25,7 +28,7 @@ def member_segmentation_job(
     Delivers the ``members``, each segment's mean features in ``profiles``, and the members
     ``left_out`` for missing values.
     """
-    members = stage(read_table(spark, data_dir, "gym_members"))
+    members = load_table(spark, data_dir, "gym_members")
     assigned = kmeans_segments(members.dropna(subset=FEATURES), KEY, FEATURES, segments, seed)
     profiles = materialize(
         assigned.groupBy("segment").agg(
@@ -44,6 +47,16 @@ def member_segmentation_job(
     return publish(outputs, output_dir)["members"]
 
 
+def segment_feature_spread(
+    spark: SparkSession, data_dir: str, *, segments: int = 5, seed: int = 0
+) -> DataFrame:
+    """Box plot statistics of every non-binary feature within each k-means segment."""
+    members = load_table(spark, data_dir, "gym_members").dropna(subset=FEATURES)
+    assigned = kmeans_segments(members, KEY, FEATURES, segments, seed)
+    values = long_values(assigned, QUANTITIES, "feature", keep=["segment"])
+    return box_stats(values, "value", ["segment", "feature"])
+
+
 def hierarchical_segments(
     spark: SparkSession,
     data_dir: str,
@@ -56,7 +69,7 @@ def hierarchical_segments(
 
     Delivers the ``members`` and all ``merges``, from which a dendrogram can be drawn.
     """
-    members = read_table(spark, data_dir, "gym_members").dropna(subset=FEATURES)
+    members = load_table(spark, data_dir, "gym_members").dropna(subset=FEATURES)
     assigned, merges = ward_segments(members, KEY, FEATURES, segments, seed)
     outputs = {
         "members": assigned.select(KEY, "leaf", "segment"),

@@ -1,14 +1,20 @@
-"""Loading a job's raw inputs."""
+"""Loading the inputs of jobs that read them several times, from Parquet or delimited exports."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.profiling import collapse_repeats
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import read_table, table_format
 from tallyloom.workspace import concurrently, stage
 
 
+def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as Parquet; a delimited export is parsed once and staged."""
+    table = read_table(spark, data_dir, name)
+    return table if table_format(spark, data_dir, name) == "parquet" else stage(table)
+
+
 def load_distinct(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Each table's distinct rows with their number of ``copies``, by table name.
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tallyloom.functions.temporal import month_name, weekday_name
 from tallyloom.operators import distributions, profiling
 from tallyloom.operators.reshaping import long_values
+from tallyloom.plans.inputs import load_table
 from tallyloom.plans.realty import features
 from tallyloom.sources.outputs import publish
 from tallyloom.sources.tables import read_table
-from tallyloom.workspace import stage
 
 KEY_MEASURES = (
     "total_area",
@@ -32,7 +32,7 @@ def listing_preparation_job(
     Delivers ``prepared_listings``, each column's ``missing_values``, and the
     ``unreadable_times`` of posting.
     """
-    listings = stage(read_table(spark, data_dir, "listings"))
+    listings = load_table(spark, data_dir, "listings")
     dated = listings.withColumn("posted", features.posting_date())
     prepared = dated.select(
         "listing_id",

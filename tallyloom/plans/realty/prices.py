@@ -13,11 +13,11 @@ from tallyloom.operators.distributions import unit_bucket_profile
 from tallyloom.operators.profiling import rule_impact
 from tallyloom.operators.ranking import RankLimits, rank_conditions
 from tallyloom.operators.reshaping import factor_levels
+from tallyloom.plans.inputs import load_table
 from tallyloom.plans.realty import features
 from tallyloom.plans.realty.features import CENTRE_RADIUS_KM, MAIN_CITY
 from tallyloom.sources.outputs import publish
 from tallyloom.sources.tables import read_table
-from tallyloom.workspace import stage
 
 # Outliers are trimmed in two passes: the second ranks only the listings that the first keeps.
 AREA_LIMITS = {"total_area": RankLimits(None, 0.975)}
@@ -34,7 +34,7 @@ def listing_price_drivers_job(
 
     Delivers ``mean_prices``, and ``trimming`` with the share of listings that each rule keeps.
     """
-    listings = stage(read_table(spark, data_dir, "listings").drop("address"))
+    listings = load_table(spark, data_dir, "listings")
     rules = rank_conditions(listings, AREA_LIMITS)
     rules |= rank_conditions(listings.where(all_of(rules.values())), FURTHER_LIMITS)
     rules |= {"floors_total": F.col("floors_total") > 0, "last_price": F.isnotnull("last_price")}

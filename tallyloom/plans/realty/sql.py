@@ -1,6 +1,7 @@
 """The property market's results in DuckDB's SQL."""
 
 from tallyloom.plans.realty.features import SETTLEMENT_TYPES
+from tallyloom.plans.sql import box_statistics
 
 _PLAIN_NAME = "replace(locality_name, 'ё', 'е')"
 _WITHOUT_TYPE = " ".join(
@@ -8,10 +9,12 @@ _WITHOUT_TYPE = " ".join(
     for phrase in SETTLEMENT_TYPES
 )
 
-_FLATS = rf"""
+_TIME_PATTERN = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
+
+_FLATS = f"""
     flats AS (
         SELECT * REPLACE (if(studio, 1, rooms) AS rooms),
-            CASE WHEN regexp_full_match(first_day_exposition, '\d{{4}}(-\d\d){{2}}T\d\d(:\d\d){{2}}')
+            CASE WHEN regexp_full_match(first_day_exposition, '{_TIME_PATTERN}')
                 AND first_day_exposition >= '0001'
                 THEN try_strptime(first_day_exposition, '%Y-%m-%dT%H:%M:%S')::DATE END AS posted,
             round_even(last_price / nullif(total_area, 0), 0)::BIGINT AS price_m2,
@@ -23,15 +26,12 @@ _FLATS = rf"""
         FROM listings)"""
 
 _KEY_MEASURES = """
-    observed AS (
-        SELECT * FROM (
-            SELECT last_price,
-                unnest(['total_area', 'last_price', 'ceiling_height', 'days_exposition',
-                    'city_centers_nearest']) AS column_name,
-                unnest([total_area, last_price, ceiling_height, days_exposition,
-                    city_centers_nearest]) AS value
-            FROM listings)
-        WHERE value IS NOT NULL)"""
+    SELECT last_price,
+        unnest(['total_area', 'last_price', 'ceiling_height', 'days_exposition',
+            'city_centers_nearest']) AS column_name,
+        unnest([total_area, last_price, ceiling_height, days_exposition, city_centers_nearest])
+            AS value
+    FROM listings"""
 
 PREPARED_LISTINGS = f"""
     WITH {_FLATS}
@@ -56,7 +56,7 @@ NUMERIC_SUMMARY = """
     GROUP BY ALL"""
 
 EQUAL_WIDTH_BINS = f"""
-    WITH {_KEY_MEASURES},
+    WITH observed AS (SELECT * FROM ({_KEY_MEASURES}) WHERE value IS NOT NULL),
     ranges AS (
         SELECT column_name, min(value) AS low, max(value) AS high, (high - low) / 10 AS width
         FROM observed GROUP BY column_name),
@@ -69,17 +69,7 @@ EQUAL_WIDTH_BINS = f"""
     FROM (SELECT *, unnest(range(10)) AS bin_no FROM ranges)
     LEFT JOIN counts USING (column_name, bin_no)"""
 
-BOX_STATISTICS = f"""
-    WITH {_KEY_MEASURES},
-    boxes AS (
-        SELECT column_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS q2,
-            quantile_cont(value, 0.75) AS q3
-        FROM observed GROUP BY ALL)
-    SELECT column_name, count(*) AS n, q1, q2, q3, min(value) FILTER (inside) AS whisker_lo,
-        max(value) FILTER (inside) AS whisker_hi, count(*) FILTER (NOT inside) AS n_outliers
-    FROM (SELECT *, value BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
-        FROM observed JOIN boxes USING (column_name))
-    GROUP BY ALL"""
+BOX_STATISTICS = box_statistics(_KEY_MEASURES, "column_name")
 
 
 def _rank(value: str) -> str:

@@ -5,6 +5,7 @@ from tallyloom.plans.shop.cohorts import (
     buyer_retention,
     cohort_ltv,
     cohort_retention,
+    cohort_retention_matrix,
     cohort_revenue_matrix,
     purchase_metrics,
     retention_by_source,
@@ -50,6 +51,7 @@ __all__ = [
     "cohort_cac",
     "cohort_ltv",
     "cohort_retention",
+    "cohort_retention_matrix",
     "cohort_revenue_matrix",
     "duplicate_audit",
     "festival_demand_job",

@@ -19,6 +19,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.retention(visits, "uid", "start_ts").withColumnRenamed("period", "active_month")
 
 
+def cohort_retention_matrix(spark: SparkSession, data_dir: str, *, months: int = 12) -> DataFrame:
+    """Visitor retention with a row per cohort and a column per month of its age."""
+    return cohorts.age_matrix(cohort_retention(spark, data_dir), "retention", months)
+
+
 def retention_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly retention by the advertising source of the first visit: whose visitors come back."""
     visits = read_table(spark, data_dir, "visits").select("uid", "start_ts", "source_id")
@@ -85,4 +90,6 @@ def cohort_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_revenue_matrix(spark: SparkSession, data_dir: str, *, months: int = 12) -> DataFrame:
     """Revenue per active buyer, with a row per cohort and a column per month of its age."""
-    return cohorts.revenue_per_active_buyer(distinct_orders(spark, data_dir), months)
+    orders = distinct_orders(spark, data_dir)
+    cells = cohorts.cohort_cells(orders, "uid", "buy_ts", sums=["revenue"])
+    return cohorts.age_matrix(cells, F.col("revenue") / F.col("n_active"), months)

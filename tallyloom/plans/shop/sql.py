@@ -1,6 +1,6 @@
 """The shop's results in DuckDB's SQL."""
 
-from tallyloom.plans.sql import normal_p_value, student_p_value, verdict
+from tallyloom.plans.sql import rank_sum_tests, student_p_value, verdict
 
 _ORDERS = "sold AS (SELECT DISTINCT * FROM purchases)"
 _SESSIONS = "sessions AS (SELECT DISTINCT * FROM visits)"
@@ -11,6 +11,10 @@ def _month(time: str) -> str:
     return f"date_trunc('month', {time})::DATE"
 
 
+def _by_age(value: str) -> str:
+    return ", ".join(f"max({value}) FILTER (age = {age}) AS age_{age}" for age in range(12))
+
+
 def _credited(channel: str) -> str:
     return f"""
     {_ORDERS},
@@ -97,6 +101,9 @@ VISITOR_RETENTION = f"""
         n_active / cohort_size AS retention
     FROM cells"""
 
+VISITOR_RETENTION_MATRIX = f"""
+    SELECT cohort, cohort_size, {_by_age("retention")} FROM ({VISITOR_RETENTION}) GROUP BY ALL"""
+
 RETENTION_BY_SOURCE = f"""
     WITH cells AS (
         SELECT first_source_id AS source_id, cohort,
@@ -154,12 +161,9 @@ LIFETIME_VALUE = f"""
         sum(revenue) OVER (PARTITION BY cohort) / cohort_size AS total_ltv
     FROM cells"""
 
-_AGE_COLUMNS = ", ".join(
-    f"max(revenue / n_buyers) FILTER (age = {age}) AS age_{age}" for age in range(12)
-)
-
 REVENUE_PER_ACTIVE_BUYER = f"""
-    WITH {_BUYER_CELLS} SELECT cohort, cohort_size, {_AGE_COLUMNS} FROM cells GROUP BY ALL"""
+    WITH {_BUYER_CELLS}
+    SELECT cohort, cohort_size, {_by_age("revenue / n_buyers")} FROM cells GROUP BY ALL"""
 
 SPEND_BREAKDOWN = f"""
     SELECT ['source_month', 'source', 'month', 'total'][grouping(source_id, month_start) + 1]
@@ -285,23 +289,13 @@ RANK_SUM_VERDICT = f"""
     cases AS (
         FROM (VALUES ('conversion'), ('order_value')) m(metric),
             (VALUES ('raw'), ('filtered')) v(variant)),
-    ranked AS (
-        SELECT *, count(*) OVER (PARTITION BY metric, variant, x)::DOUBLE AS ties,
-            rank() OVER (PARTITION BY metric, variant ORDER BY x) + (ties - 1) / 2 AS mid_rank
-        FROM observations JOIN cases USING (metric)
+    kept AS (
+        SELECT * FROM observations JOIN cases USING (metric)
         WHERE variant = 'raw' OR uid IS NULL
-            OR uid NOT IN (SELECT uid FROM buyers WHERE n > 3 OR top > 30000)),
-    sums AS (
-        SELECT metric, variant, count(*) FILTER (ab_group = 'A') AS n_a,
-            count(*) FILTER (ab_group = 'B') AS n_b, avg(x) FILTER (ab_group = 'A') AS mean_a,
-            avg(x) FILTER (ab_group = 'B') AS mean_b, mean_b / nullif(mean_a, 0) - 1 AS lift,
-            if(n_b > 0, sum(mid_rank) FILTER (ab_group = 'A') - n_a * (n_a + 1) / 2, NULL) AS u_a,
-            CASE WHEN min(x) < max(x) AND n_a * n_b > 0 THEN
-                greatest(abs(u_a - n_a * n_b / 2) - 0.5, 0) / sqrt(n_a * n_b / 12
-                    * (count(*) + 1 - sum(ties * ties - 1) / count(*) / (count(*) - 1))) END AS z
-        FROM cases LEFT JOIN ranked USING (metric, variant) GROUP BY metric, variant)
-    SELECT * EXCLUDE (z, p), {verdict("p", "0.05")}
-    FROM (SELECT *, {normal_p_value("z")} AS p FROM sums)"""
+            OR uid NOT IN (SELECT uid FROM buyers WHERE n > 3 OR top > 30000))
+    SELECT metric, variant, n_1 AS n_a, n_2 AS n_b, mean_1 AS mean_a, mean_2 AS mean_b,
+        mean_2 / nullif(mean_1, 0) - 1 AS lift, u_1 AS u_a, p_value, rejected
+    FROM ({rank_sum_tests("FROM cases NATURAL LEFT JOIN kept", "metric, variant")})"""
 
 FESTIVAL_DEMAND = f"""
     WITH festivals(name, day) AS (VALUES

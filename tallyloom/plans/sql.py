@@ -63,3 +63,54 @@ def histogram(values: str, group: str, bins: int) -> str:
         coalesce(filled, 0) AS n, n / size / width AS density
     FROM (SELECT *, unnest(range({bins})) AS bin_no FROM ranges)
     LEFT JOIN counts USING ({group}, bin_no)"""
+
+
+def box_statistics(values: str, group: str) -> str:
+    """Box plot statistics of the ``value`` column of a query, per ``group``."""
+    return f"""
+    WITH observed AS (SELECT * FROM ({values}) WHERE value IS NOT NULL),
+    boxes AS (
+        SELECT {group}, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS q2,
+            quantile_cont(value, 0.75) AS q3
+        FROM observed GROUP BY ALL)
+    SELECT {group}, count(*) AS n, q1, q2, q3, min(value) FILTER (inside) AS whisker_lo,
+        max(value) FILTER (inside) AS whisker_hi, count(*) FILTER (NOT inside) AS n_outliers
+    FROM (SELECT *, value BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
+        FROM observed JOIN boxes USING ({group}))
+    GROUP BY ALL"""
+
+
+def t_tests(sides: str, levels: str) -> str:
+    """Pooled t-tests of a query's ``comparison``, ``is_first`` and ``x``, at the given levels."""
+    return f"""
+    WITH tests AS (
+        SELECT comparison, alpha, count(*) FILTER (is_first) AS n_1,
+            count(*) FILTER (NOT is_first) AS n_2, avg(x) FILTER (is_first) AS mean_1,
+            avg(x) FILTER (NOT is_first) AS mean_2, n_1 + n_2 - 2 AS freedom,
+            (mean_1 - mean_2) / sqrt((1 / n_1 + 1 / n_2) / freedom * nullif(
+                n_1 * var_pop(x) FILTER (is_first) + n_2 * var_pop(x) FILTER (NOT is_first),
+                0)) AS t_stat
+        FROM (VALUES {levels}) levels(comparison, alpha)
+        LEFT JOIN ({sides}) USING (comparison) GROUP BY comparison, alpha)
+    SELECT * EXCLUDE (alpha, freedom, p), {verdict("p", "alpha")}
+    FROM (SELECT *, {student_p_value("t_stat", "freedom")} AS p FROM tests)"""
+
+
+def rank_sum_tests(samples: str, group: str) -> str:
+    """Rank-sum tests of a query's ``x`` between the ``ab_group`` A and B, per ``group``."""
+    return f"""
+    WITH ranked AS (
+        SELECT *, count(*) OVER (PARTITION BY {group}, x)::DOUBLE AS ties,
+            rank() OVER (PARTITION BY {group} ORDER BY x) + (ties - 1) / 2 AS mid_rank
+        FROM ({samples})),
+    sums AS (
+        SELECT {group}, count(*) FILTER (ab_group = 'A') AS n_1,
+            count(*) FILTER (ab_group = 'B') AS n_2, avg(x) FILTER (ab_group = 'A') AS mean_1,
+            avg(x) FILTER (ab_group = 'B') AS mean_2,
+            if(n_2 > 0, sum(mid_rank) FILTER (ab_group = 'A') - n_1 * (n_1 + 1) / 2, NULL) AS u_1,
+            CASE WHEN min(x) < max(x) AND n_1 * n_2 > 0 THEN
+                greatest(abs(u_1 - n_1 * n_2 / 2) - 0.5, 0) / sqrt(n_1 * n_2 / 12
+                    * (count(*) + 1 - sum(ties * ties - 1) / count(*) / (count(*) - 1))) END AS z
+        FROM ranked GROUP BY {group})
+    SELECT * EXCLUDE (z, p), {verdict("p", "0.05")}
+    FROM (SELECT *, {normal_p_value("z")} AS p FROM sums)"""

@@ -2,8 +2,10 @@
 
 from tallyloom.plans.telecom.billing import (
     monthly_billing_job,
+    plan_bill_spread,
     plan_overage_report,
     plan_revenue_t_tests,
+    upgrade_candidates,
 )
 from tallyloom.plans.telecom.usage import (
     approx_usage_percentiles,
@@ -18,8 +20,10 @@ __all__ = [
     "idle_subscribers",
     "monthly_billing_job",
     "percent_ranks",
+    "plan_bill_spread",
     "plan_overage_report",
     "plan_revenue_t_tests",
     "plan_usage_histograms",
     "plan_usage_stats",
+    "upgrade_candidates",
 ]

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import billing
 from tallyloom.operators.billing import MEASURES, Plan
+from tallyloom.operators.distributions import box_stats
 from tallyloom.operators.profiling import quality_report
+from tallyloom.operators.reshaping import long_values
 from tallyloom.operators.significance import Comparison, t_tests
 from tallyloom.plans.inputs import load_distinct
 from tallyloom.sources.outputs import publish
@@ -77,6 +79,34 @@ def plan_overage_report(
     return billing.overage_report(_bills(spark, data_dir, plans), plans)
 
 
+def upgrade_candidates(
+    spark: SparkSession, data_dir: str, *, plans: Sequence[Plan] = PLANS
+) -> DataFrame:
+    """Whom to offer a bigger plan: in how many months it would have saved them, and how much."""
+    saving = billing.upgrade_saving(plans)
+    return (
+        _bills(spark, data_dir, plans)
+        .groupBy("user_id", "tariff")
+        .agg(
+            F.count("*").alias("n_months"),
+            F.avg("bill").alias("mean_bill"),
+            F.count(saving).alias("overpaid_months"),
+            F.sum(saving).alias("overpaid"),
+        )
+        .where(F.col("overpaid_months") > 0)
+    )
+
+
+def plan_bill_spread(
+    spark: SparkSession, data_dir: str, *, plans: Sequence[Plan] = PLANS
+) -> DataFrame:
+    """Box plot statistics of each plan's monthly bills, and of the use behind them."""
+    bills = _bills(spark, data_dir, plans).dropna(subset=["bill"])
+    bills = bills.withColumnsRenamed({f"n_{measure}": measure for measure in MEASURES})
+    values = long_values(bills, [*MEASURES, "bill"], "measure", keep=["tariff"])
+    return box_stats(values, "value", ["tariff", "measure"])
+
+
 def plan_revenue_t_tests(
     spark: SparkSession,
     data_dir: str,

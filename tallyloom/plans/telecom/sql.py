@@ -1,9 +1,13 @@
 """The mobile operator's results in DuckDB's SQL."""
 
-from tallyloom.plans.sql import histogram, student_p_value, verdict
+from tallyloom.plans.sql import box_statistics, histogram, t_tests
 
 _IS_USE = "kind IN ('message', 'internet') OR (kind = 'call' AND duration <> 0)"
 
+_FITS_ULTRA = """
+    tariff = 'smart' AND bill > 1950
+    AND n_minutes <= 3000 AND n_messages <= 1000 AND n_mb <= 30720"""
+
 MONTHLY_USAGE = f"""
     SELECT user_id, date_trunc('month', usage_date)::DATE AS bill_month,
         count(*) FILTER (kind = 'call') AS n_calls,
@@ -31,29 +35,31 @@ PLAN_OVERAGE = f"""
         avg(extra_minutes) FILTER (exceeds) AS mean_extra_minutes,
         avg(extra_messages) FILTER (exceeds) AS mean_extra_messages,
         avg(extra_mb) FILTER (exceeds) AS mean_extra_mb,
-        count(*) FILTER (tariff = 'smart' AND bill > 1950 AND n_minutes <= 3000
-            AND n_messages <= 1000 AND n_mb <= 30720) AS should_upgrade
+        count(*) FILTER ({_FITS_ULTRA}) AS should_upgrade
     FROM (SELECT *, extra_minutes + extra_messages + extra_mb > 0 AS exceeds FROM ({MONTHLY_BILLS}))
     WHERE bill IS NOT NULL GROUP BY ALL"""
 
-BILL_T_TESTS = f"""
-    WITH bills AS (
-        SELECT b.tariff, city, bill FROM ({MONTHLY_BILLS}) b JOIN subscribers USING (user_id)
-        WHERE bill IS NOT NULL),
-    sides AS (
-        SELECT 'tariff' AS comparison, tariff = 'smart' AS is_first, bill FROM bills
-        UNION ALL SELECT 'capital', city IS NOT DISTINCT FROM 'Orvensk', bill FROM bills),
-    tests AS (
-        SELECT comparison, alpha, count(*) FILTER (is_first) AS n_1,
-            count(*) FILTER (NOT is_first) AS n_2, avg(bill) FILTER (is_first) AS mean_1,
-            avg(bill) FILTER (NOT is_first) AS mean_2, n_1 + n_2 - 2 AS freedom,
-            (mean_1 - mean_2) / sqrt((1 / n_1 + 1 / n_2) / freedom * nullif(
-                n_1 * var_pop(bill) FILTER (is_first) + n_2 * var_pop(bill) FILTER (NOT is_first),
-                0)) AS t_stat
-        FROM (VALUES ('tariff', 0.01), ('capital', 0.05)) levels(comparison, alpha)
-        LEFT JOIN sides USING (comparison) GROUP BY comparison, alpha)
-    SELECT * EXCLUDE (alpha, freedom, p), {verdict("p", "alpha")}
-    FROM (SELECT *, {student_p_value("t_stat", "freedom")} AS p FROM tests)"""
+UPGRADE_CANDIDATES = f"""
+    SELECT user_id, tariff, count(*) AS n_months, avg(bill) AS mean_bill,
+        count(*) FILTER ({_FITS_ULTRA}) AS overpaid_months,
+        sum(bill - 1950) FILTER ({_FITS_ULTRA}) AS overpaid
+    FROM ({MONTHLY_BILLS}) GROUP BY ALL HAVING overpaid_months > 0"""
+
+BILL_SPREAD = box_statistics(
+    f"""
+    SELECT tariff, unnest(['minutes', 'messages', 'mb', 'bill']) AS measure,
+        unnest([n_minutes, n_messages, n_mb, bill]) AS value
+    FROM ({MONTHLY_BILLS}) WHERE bill IS NOT NULL""",
+    "tariff, measure",
+)
+
+BILL_T_TESTS = t_tests(
+    f"""
+    SELECT unnest(['tariff', 'capital']) AS comparison,
+        unnest([b.tariff = 'smart', city IS NOT DISTINCT FROM 'Orvensk']) AS is_first, bill AS x
+    FROM ({MONTHLY_BILLS}) b JOIN subscribers USING (user_id) WHERE bill IS NOT NULL""",
+    "('tariff', 0.01), ('capital', 0.05)",
+)
 
 _MONTHLY_TOTALS = f"""
     SELECT tariff, unnest(['minutes', 'messages', 'mb']) AS measure,

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import finite
 from tallyloom.operators import catalogue
 from tallyloom.operators.joins import attach
+from tallyloom.plans.trade.tables import located
 from tallyloom.sources.tables import read_table
 
 FULFILLED, RETURNED = "F", "R"
@@ -63,14 +64,10 @@ def top_rated_author(spark: SparkSession, data_dir: str, *, min_ratings: int = 5
     Customers are the books, their nations the authors, and ordered quantities the ratings.
     """
     rating = finite("l_quantity")
-    rating_totals = _per_customer_order(
-        spark, data_dir, "book_id", F.count(rating).alias("n_ratings"), F.sum(rating).alias("points")
-    )
-    nations = read_table(spark, data_dir, "nation")
-    books = (
-        read_table(spark, data_dir, "customer")
-        .join(nations, F.col("c_nationkey") == F.col("n_nationkey"))
-        .select(F.col("c_custkey").alias("book_id"), F.col("n_name").alias("author"))
+    totals = [F.count(rating).alias("n_ratings"), F.sum(rating).alias("points")]
+    rating_totals = _order_totals(spark, data_dir, totals).withColumnRenamed("o_custkey", "book_id")
+    books = located(spark, data_dir, "customer", "c_nationkey").select(
+        F.col("c_custkey").alias("book_id"), F.col("n_name").alias("author")
     )
     return catalogue.best_rated_authors(rating_totals, books, min_ratings)
 
@@ -80,18 +77,16 @@ def power_user_reviews(spark: SparkSession, data_dir: str, *, min_ratings: int =
 
     Customers are the readers; a line with a quantity is a rating, and a returned one a review.
     """
-    activity = _per_customer_order(
-        spark,
-        data_dir,
-        "reader_id",
+    totals = [
         F.count("l_quantity").alias("n_ratings"),
         F.count_if(F.col("l_returnflag") == RETURNED).alias("n_reviews"),
-    )
+    ]
+    activity = _order_totals(spark, data_dir, totals).withColumnRenamed("o_custkey", "reader_id")
     return catalogue.power_user_reviews(activity, min_ratings)
 
 
-def _per_customer_order(spark: SparkSession, data_dir: str, customer: str, *totals) -> DataFrame:
-    """Aggregates of each order's lines, with the order's customer under the given name."""
-    orders = read_table(spark, data_dir, "orders").withColumnRenamed("o_custkey", customer)
+def _order_totals(spark: SparkSession, data_dir: str, totals: list[Column]) -> DataFrame:
+    """The orders with aggregates of their lines, which are taken before the join."""
+    orders = read_table(spark, data_dir, "orders")
     lines = read_table(spark, data_dir, "lineitem").groupBy("l_orderkey").agg(*totals)
     return lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))

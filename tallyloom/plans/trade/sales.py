@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import all_of, stacked
@@ -14,6 +14,7 @@ from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.profiling import rule_impact
 from tallyloom.operators.ranking import top_k
 from tallyloom.operators.significance import DEFAULT_ALPHA, Comparison, t_tests
+from tallyloom.plans.trade.tables import located
 from tallyloom.sources.outputs import publish
 from tallyloom.sources.tables import read_table
 from tallyloom.workspace import materialize
@@ -96,10 +97,10 @@ def regional_leaders(spark: SparkSession, data_dir: str, *, top: int = 5) -> Dat
 
 def _regional_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines, usable or not, counted and summed by brand, type, region and what they lack."""
+    regions = F.broadcast(read_table(spark, data_dir, "region"))
     supplier_regions = (
-        read_table(spark, data_dir, "supplier")
-        .join(read_table(spark, data_dir, "nation"), F.col("s_nationkey") == F.col("n_nationkey"))
-        .join(read_table(spark, data_dir, "region"), F.col("n_regionkey") == F.col("r_regionkey"))
+        located(spark, data_dir, "supplier", "s_nationkey")
+        .join(regions, F.col("n_regionkey") == F.col("r_regionkey"))
         .select(F.col("s_suppkey").alias("supplier_id"), F.col("r_name").alias("region_name"))
     )
     sums = [F.sum("n_lines").alias("n_lines"), F.sum("amount").alias("amount")]
@@ -114,7 +115,7 @@ def _regional_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _line_rules():
+def _line_rules() -> dict[str, Column]:
     return {
         "has_amount": F.col("has_amount"),
         "has_part": F.col("has_part"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import KeywordRule
 from tallyloom.operators import flights
 from tallyloom.operators.joins import lookup_join
+from tallyloom.plans.trade.tables import located
 from tallyloom.sources.tables import read_table
 
 MODEL_FAMILIES = (KeywordRule("one", ["#1"]), KeywordRule("two", ["#2"]))
@@ -36,10 +37,8 @@ def mean_daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "lineitem").select(
         F.col("l_suppkey").alias("airport"), F.col("l_shipdate").alias("arrival")
     )
-    airports = (
-        read_table(spark, data_dir, "supplier")
-        .join(read_table(spark, data_dir, "nation"), F.col("s_nationkey") == F.col("n_nationkey"))
-        .select(F.col("s_suppkey").alias("airport"), F.col("n_name").alias("city"))
+    airports = located(spark, data_dir, "supplier", "s_nationkey").select(
+        F.col("s_suppkey").alias("airport"), F.col("n_name").alias("city")
     )
     cities = flights.mean_daily_arrivals(lookup_join(lines, airports, ["airport"]))
     return cities.withColumn("top_ten", F.col("place") <= 10)

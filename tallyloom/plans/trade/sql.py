@@ -1,6 +1,6 @@
 """The results on the wholesale tables in DuckDB's SQL."""
 
-from tallyloom.plans.sql import student_p_value, verdict
+from tallyloom.plans.sql import box_statistics, t_tests
 
 BOOK_REVIEW_STATS = """
     WITH ratings AS (SELECT * FROM lineitem WHERE l_linestatus = 'F' AND l_partkey IS NOT NULL),
@@ -94,17 +94,9 @@ _TITLES = f"""
         SELECT p_partkey, p_brand AS category, p_type, p_size, p_retailprice, {_AMOUNT} AS amount
         FROM lineitem JOIN part ON p_partkey = l_partkey GROUP BY ALL)"""
 
-CATEGORY_SALES_SPREAD = f"""
-    WITH {_TITLES},
-    boxes AS (
-        SELECT category, quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.5) AS q2,
-            quantile_cont(amount, 0.75) AS q3
-        FROM titles GROUP BY ALL)
-    SELECT category, count(*) AS n, q1, q2, q3, min(amount) FILTER (inside) AS whisker_lo,
-        max(amount) FILTER (inside) AS whisker_hi, count(*) FILTER (NOT inside) AS n_outliers
-    FROM (SELECT *, amount BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
-        FROM titles JOIN boxes USING (category))
-    GROUP BY ALL"""
+CATEGORY_SALES_SPREAD = box_statistics(
+    f"WITH {_TITLES} SELECT category, amount AS value FROM titles", "category"
+)
 
 SALES_CORRELATIONS = f"""
     WITH {_TITLES}
@@ -114,24 +106,15 @@ SALES_CORRELATIONS = f"""
         unnest([p_size, if(isfinite(p_retailprice), p_retailprice, NULL)]) AS value FROM titles)
     WHERE category IS NOT NULL GROUP BY ALL"""
 
-CATEGORY_SALES_T_TESTS = f"""
-    WITH {_TITLES},
-    sides AS (
-        SELECT 'brand' AS comparison, category = 'Brand#1' AS is_first, amount AS x
-        FROM titles WHERE category IN ('Brand#1', 'Brand#2')
-        UNION ALL
-        SELECT 'type', p_type = 'ECONOMY', amount FROM titles WHERE p_type IN ('ECONOMY', 'PROMO')),
-    tests AS (
-        SELECT comparison, count(*) FILTER (is_first) AS n_1,
-            count(*) FILTER (NOT is_first) AS n_2, avg(x) FILTER (is_first) AS mean_1,
-            avg(x) FILTER (NOT is_first) AS mean_2, n_1 + n_2 - 2 AS freedom,
-            (mean_1 - mean_2) / sqrt((1 / n_1 + 1 / n_2) / freedom * nullif(
-                n_1 * var_pop(x) FILTER (is_first) + n_2 * var_pop(x) FILTER (NOT is_first),
-                0)) AS t_stat
-        FROM (VALUES ('brand'), ('type')) comparisons(comparison)
-        LEFT JOIN sides USING (comparison) GROUP BY comparison)
-    SELECT * EXCLUDE (freedom, p), {verdict("p", "0.05")}
-    FROM (SELECT *, {student_p_value("t_stat", "freedom")} AS p FROM tests)"""
+CATEGORY_SALES_T_TESTS = t_tests(
+    f"""
+    WITH {_TITLES}
+    SELECT 'brand' AS comparison, category = 'Brand#1' AS is_first, amount AS x
+    FROM titles WHERE category IN ('Brand#1', 'Brand#2')
+    UNION ALL
+    SELECT 'type', p_type = 'ECONOMY', amount FROM titles WHERE p_type IN ('ECONOMY', 'PROMO')""",
+    "('brand', 0.05), ('type', 0.05)",
+)
 
 _REGIONAL_SALES = """
     sales AS (

@@ -25,6 +25,7 @@ from tallyloom.sources import files
 MAX_WRITES_PER_PARTITION = 32
 
 _PARTITION = "part"
+_SALTS = 8
 
 
 class StoredTable:
@@ -116,9 +117,10 @@ class Snapshot:
         folder = f"{table.path}/data/{write}"
         (
             rows.to(self._load(()).schema)
-            .select("*", table.partition_key)
-            # Few files for quiet partitions, many tasks for busy ones.
-            .hint("rebalance", _PARTITION)
+            .select("*", table.partition_key, F.pmod(F.hash("*"), _SALTS).alias("_salt"))
+            # Spark merges small pieces into few files, and splits large ones among many tasks.
+            .hint("rebalance", _PARTITION, "_salt")
+            .drop("_salt")
             .write.partitionBy(_PARTITION)
             .parquet(folder)
         )

@@ -21,12 +21,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Each may be one file or a folder of files.
     """
     use_utc(spark)
-    stem = f"{str(data_dir).rstrip('/')}/{name}"
-    if files.exists(spark, f"{stem}.parquet"):
-        return spark.read.schema(SCHEMAS[name]).parquet(f"{stem}.parquet")
-    for suffix, separator in SEPARATORS.items():
-        if files.exists(spark, f"{stem}.{suffix}"):
-            return read_delimited(spark, f"{stem}.{suffix}", SCHEMAS[name], separator)
+    suffix = table_format(spark, data_dir, name)
+    path = f"{data_dir}/{name}.{suffix}"
+    if suffix == "parquet":
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return read_delimited(spark, path, SCHEMAS[name], SEPARATORS[suffix])
+
+
+def table_format(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The first of 'parquet', 'csv' and 'tsv' in which the folder holds the table."""
+    for suffix in ("parquet", *SEPARATORS):
+        if files.exists(spark, f"{data_dir}/{name}.{suffix}"):
+            return suffix
     raise FileNotFoundError(f"no {name}.parquet, {name}.csv or {name}.tsv in {data_dir}")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,17 @@ from tallyloom.operators.joins import align_totals, max_broadcast_bytes
 from tallyloom.session import use_utc
 from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.store import StoredTable
-from tallyloom.workspace import materialize
 
 _BYTES_PER_FINGERPRINT = 16
 
 
+class NewRows(NamedTuple):
+    """Rows from one batch, and the partitions that they belong to."""
+
+    rows: DataFrame
+    partitions: Sequence[str]
+
+
 def read_stream(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -33,7 +40,7 @@ def read_stream(
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(inbox)
 
 
-def first_sightings(seen: StoredTable, rows: DataFrame, batch_no: int) -> DataFrame:
+def first_sightings(seen: StoredTable, rows: DataFrame, batch_no: int) -> NewRows:
     """The distinct ``rows`` that no earlier batch had. They are added to ``seen``.
 
     A replayed batch gets the same rows as on its first attempt.
@@ -55,7 +62,7 @@ def first_sightings(seen: StoredTable, rows: DataFrame, batch_no: int) -> DataFr
             .where(~F.col("_known"))
         )
         snapshot = snapshot.commit(fresh, batch=batch_no)
-    return snapshot.read_last_write()
+    return NewRows(snapshot.read_last_write(), snapshot.last_written_partitions())
 
 
 class StreamedTotals(ABC):
@@ -68,16 +75,15 @@ class StreamedTotals(ABC):
         self.table = table
 
     @abstractmethod
-    def increments(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """What the batch adds to the totals, with the table's columns."""
+    def increments(self, batch: DataFrame, batch_no: int) -> NewRows:
+        """What the batch adds to the totals, with the table's columns and partitions."""
 
     def add_batch(self, batch: DataFrame, batch_no: int) -> None:
         """Rewrite the partitions that the batch touches, unless it is already in the table."""
         snapshot = self.table.snapshot()
         if snapshot.last_batch >= batch_no:
             return
-        increments = materialize(self.increments(batch, batch_no))
-        touched = self.table.partition_sizes(increments)
+        increments, touched = self.increments(batch, batch_no)
         totals = align_totals([snapshot.read(touched), increments], self.keys)
         snapshot.commit(totals, replacing=touched, batch=batch_no)
 

@@ -1,4 +1,7 @@
-"""The streamed tables. Each equals its batch counterpart, whatever the batch boundaries."""
+"""The streamed tables. Each equals its batch counterpart, whatever the batch boundaries.
+
+A table of seen rows is always partitioned by the same periods as the totals that it serves.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +11,12 @@ from pyspark.sql import functions as F
 from tallyloom.functions.temporal import period_start
 from tallyloom.operators.app_log import user_days, with_canonical_names, with_install_source
 from tallyloom.operators.billing import is_use, monthly_usage
-from tallyloom.operators.joins import align_totals, union_all
+from tallyloom.operators.joins import union_all
 from tallyloom.operators.rollups import ENGAGEMENT_KEYS, VISIT_KEYS, by_minute, visits_rollup
 from tallyloom.sources.feed_store import engagement_table, visits_table
 from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.store import DailyTable, StoredTable
-from tallyloom.streaming.incremental import StreamedTotals, first_sightings
+from tallyloom.streaming.incremental import NewRows, StreamedTotals, first_sightings
 
 
 class VisitsRollup(StreamedTotals):
@@ -25,8 +28,9 @@ class VisitsRollup(StreamedTotals):
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(visits_table(spark, store_dir))
 
-    def increments(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        return visits_rollup(by_minute(batch))
+    def increments(self, batch: DataFrame, batch_no: int) -> NewRows:
+        minutes = by_minute(batch)
+        return NewRows(visits_rollup(minutes), list(self.table.partition_sizes(minutes)))
 
 
 class EngagementRollup(StreamedTotals):
@@ -42,13 +46,11 @@ class EngagementRollup(StreamedTotals):
             user_id bigint"""
         self.seen_users = DailyTable(spark, f"{store_dir}/engagement_seen_users", schema, "dt")
 
-    def increments(self, batch: DataFrame, batch_no: int) -> DataFrame:
+    def increments(self, batch: DataFrame, batch_no: int) -> NewRows:
         users = by_minute(batch).dropna(subset=self.keys).select(*self.keys, "user_id")
-        return (
-            first_sightings(self.seen_users, users, batch_no)
-            .groupBy(*self.keys)
-            .agg(F.count("user_id").alias("unique_users"))
-        )
+        new_users, days = first_sightings(self.seen_users, users, batch_no)
+        counts = new_users.groupBy(*self.keys).agg(F.count("user_id").alias("unique_users"))
+        return NewRows(counts, days)
 
 
 class DailyActivity(StreamedTotals):
@@ -73,12 +75,13 @@ class DailyActivity(StreamedTotals):
             "event_date",
         )
 
-    def increments(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        days = user_days(with_canonical_names(first_sightings(self.seen_events, batch, batch_no)))
-        new_users = first_sightings(self.seen_users, days.drop("n_events"), batch_no)
+    def increments(self, batch: DataFrame, batch_no: int) -> NewRows:
+        new_events, weeks = first_sightings(self.seen_events, batch, batch_no)
+        days = user_days(with_canonical_names(new_events))
+        new_users = first_sightings(self.seen_users, days.drop("n_events"), batch_no).rows
         per_user = union_all([days, new_users.withColumn("n_users", F.lit(1))])
         sourced = with_install_source(per_user, self.users).fillna("unknown", ["install_source"])
-        return align_totals([sourced.drop("user_id")], self.keys)
+        return NewRows(sourced.drop("user_id"), weeks)
 
 
 class UsageMeter(StreamedTotals):
@@ -99,5 +102,6 @@ class UsageMeter(StreamedTotals):
             period_start("usage_date", "month"),
         )
 
-    def increments(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        return monthly_usage(first_sightings(self.seen_records, batch.where(is_use()), batch_no))
+    def increments(self, batch: DataFrame, batch_no: int) -> NewRows:
+        records, months = first_sightings(self.seen_records, batch.where(is_use()), batch_no)
+        return NewRows(monthly_usage(records), months)

@@ -16,7 +16,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each Parquet table in the folder."""
     database = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        database.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).to_view(path.stem)
+        files = path / "*.parquet" if path.is_dir() else path
+        database.read_parquet(str(files)).to_view(path.stem)
     return database
 
 

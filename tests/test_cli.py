@@ -28,12 +28,15 @@ def test_options_take_the_types_of_the_jobs_settings(parser):
     )
     assert (dashboard.start, dashboard.sources) == (date(2020, 12, 7), ["store", "social"])
     assert dashboard.event_names == [] and "end" not in dashboard
-    refresh = parser.parse_args("refresh_feed_rollups t --store-dir s --end 2019-09-24T19:00".split())
+    refresh = parser.parse_args(
+        "refresh_feed_rollups tables --store-dir store --end 2019-09-24T19:00".split()
+    )
     assert refresh.end == datetime(2019, 9, 24, 19)
 
 
 @pytest.mark.parametrize(
-    "options", [["--start", "tuesday"], ["--begin", "2019-09-24"], ["--sta", "2019-09-24"], ["more"]]
+    "options",
+    [["--start", "tuesday"], ["--begin", "2019-09-24"], ["--sta", "2019-09-24"], ["more"]],
 )
 def test_bad_arguments_are_rejected_before_any_write(sample_dir, tmp_path, options):
     with pytest.raises(SystemExit) as stop:

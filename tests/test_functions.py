@@ -32,7 +32,8 @@ def test_column_names_are_taken_literally(table):
 def test_recode_gives_null_for_unknown_values_unless_told_otherwise(evaluate):
     values = ["car", "boat", None]
     assert evaluate(recode("x", {"car": 1}), "string", values) == [1, None, None]
-    assert evaluate(recode("x", {"car": "van"}, F.col("x")), "string", values) == ["van", *values[1:]]
+    replaced = recode("x", {"car": "van"}, F.col("x"))
+    assert evaluate(replaced, "string", values) == ["van", "boat", None]
 
 
 def test_ranges_are_false_for_null(evaluate):
@@ -43,7 +44,8 @@ def test_ranges_are_false_for_null(evaluate):
 
 def test_no_selection_passes_everything_and_an_empty_one_nothing(table):
     df = table("x string", [("a",), ("b",), (None,)])
-    assert [df.where(in_selection("x", chosen)).count() for chosen in (None, [], ["a"])] == [3, 0, 1]
+    counts = [df.where(in_selection("x", chosen)).count() for chosen in (None, [], ["a"])]
+    assert counts == [3, 0, 1]
     with pytest.raises(TypeError):
         in_selection("x", "ab")
 
@@ -140,7 +142,8 @@ def test_lemmas_replace_whole_words_only(evaluate):
 
 
 def test_the_first_rule_with_all_its_keywords_decides(evaluate):
-    category = text.keyword_category("x", [KeywordRule("both", ["a", "b"]), KeywordRule("a", ["a"])])
+    rules = [KeywordRule("both", ["a", "b"]), KeywordRule("a", ["a"])]
+    category = text.keyword_category("x", rules)
     assert evaluate(category, "string", ["ba", "a", "b", None]) == ["both", "a", None, None]
 
 

@@ -51,7 +51,8 @@ class TestFeed:
         for log, end in (([play(1), later], None), ([later], NOON)):
             folder = data_dir(feed_log=log)
             stored = feed.refresh_feed_rollups(spark, folder, store_dir=str(tmp_path), end=end)
-        assert_rows(stored.select("rollup_name", F.minute("dt")), [("visits", 1), ("engagement", 1)])
+        minutes = stored.select("rollup_name", F.minute("dt"))
+        assert_rows(minutes, [("visits", 1), ("engagement", 1)])
 
     def test_repairing_twice_equals_repairing_once(self, spark, data_dir, tmp_path):
         late, one_pm = datetime(2019, 9, 25), NOON.replace(hour=13)
@@ -65,8 +66,9 @@ class TestFeed:
     def test_the_dashboard_is_served_from_the_rollups(self, spark, data_dir, delivered, tmp_path):
         folder = data_dir(feed_log=[play(1), play(2, NOON.replace(hour=14), "cars", age="46+")])
         outputs = delivered(feed.feed_dashboard_job, folder, store_dir=str(tmp_path))
+        options = outputs["filter_options"]
         assert_rows(
-            outputs["filter_options"].select("filter", "value", F.hour("earliest"), F.hour("latest")),
+            options.select("filter", "value", F.hour("earliest"), F.hour("latest")),
             [
                 ("item_topic", "pets", 12, 12),
                 ("item_topic", "cars", 14, 14),
@@ -115,7 +117,7 @@ class TestShop:
         repeats = outputs["input_quality"].select("table_name", "n_repeated").distinct()
         assert_rows(repeats, [("visits", 0), ("purchases", 1), ("ad_costs", 1)])
 
-    def test_nothing_is_delivered_if_revenue_goes_missing(self, spark, folder, tmp_path, monkeypatch):
+    def test_nothing_is_delivered_if_sales_are_lost(self, spark, folder, tmp_path, monkeypatch):
         attribute = marketing.attribute_orders
         monkeypatch.setattr(marketing, "attribute_orders", lambda *args: attribute(*args).dropna())
         with pytest.raises(ReconciliationError):
@@ -166,10 +168,12 @@ class TestShop:
 class TestApp:
     @pytest.fixture
     def folder(self, data_dir):
+        events = [(user, DECEMBER_10, "login", None) for user in (1, 1, 2, 3, 4)]
+        events += [(1, datetime(2020, 12, 12), "search_2", "sofa")]
+        events += [(9, datetime(2020, 12, 1), "map", "")]
         return data_dir(
-            app_events=[(user, DECEMBER_10, "login", None) for user in (1, 1, 2, 3, 4)]
-            + [(1, datetime(2020, 12, 12), "search_2", "sofa"), (9, datetime(2020, 12, 1), "map", "")],
-            app_users=[(user, date(2020, 12, 20 + user), "EU", None, "store") for user in (1, 2, 4)],
+            app_events=events,
+            app_users=[(no, date(2020, 12, 20 + no), "EU", None, "store") for no in (1, 2, 4)],
             ab_participants=[(user, "banner", "A") for user in range(1, 6)]
             + [(2, "banner", "B"), (3, "menu", "A")],
         )
@@ -196,7 +200,7 @@ class TestApp:
 
     def test_funnels_follow_the_given_anchors(self, spark, folder):
         funnels = app.app_conversion_job(spark, folder, anchors={"login": ["search", "map"]})
-        assert_rows(funnels, [("login", "login", 1, 4, 4, 100.0), ("login", "search", 2, 1, 1, 25.0)])
+        assert_rows(funnels.drop("anchor"), [("login", 1, 4, 4, 100.0), ("search", 2, 1, 1, 25.0)])
 
     def test_filters_narrow_the_dashboard_but_not_its_options(self, delivered, folder):
         day = DECEMBER_10.date()
@@ -208,7 +212,8 @@ class TestApp:
         assert options == {"login", "search", "map", "store", None}
 
     def test_a_campaign_that_only_touches_a_test_does_not_overlap(self, spark, folder):
-        campaigns = [Campaign(f"from {day}", date(2020, 12, day), date(2021, 1, 1)) for day in (11, 12)]
+        finish = date(2021, 1, 1)
+        campaigns = [Campaign(f"from {day}", date(2020, 12, day), finish) for day in (11, 12)]
         overlaps = app.campaign_overlap(spark, folder, campaigns=campaigns)
         assert_rows(overlaps.select("ab_test", "campaign"), [("banner", "from 11")])
         assert_rows(app.campaign_overlap(spark, folder, campaigns=[]), [])
@@ -330,7 +335,8 @@ class TestCredit:
 
     def test_purposes_follow_the_given_dictionary_and_rules(self, spark, table, folder):
         settings = {"rules": [KeywordRule("travel", ["ship"])], "codes": {"travel": 9}}
-        for dictionary in ({"boats": "ship"}, table("form string, lemma string", [("boats", "ship")])):
+        forms = {"boats": "ship"}
+        for dictionary in (forms, table("form string, lemma string", forms.items())):
             assert_rows(
                 credit.purpose_categories(spark, folder, dictionary=dictionary, **settings),
                 [("Boats", "ship", "travel", 9, 3), ("a hat", "a hat", None, None, 1)],
@@ -340,8 +346,9 @@ class TestCredit:
 class TestTradeAndOverview:
     def test_lines_left_out_and_the_wide_table_are_delivered(self, data_dir, delivered):
         lines = [(1, 1, 30.0), (2, 1, 10.0), (1, 1, float("nan")), (9, 1, 5.0), (1, 9, 5.0)]
+        columns = ("l_partkey", "l_suppkey", "l_extendedprice")
         folder = data_dir(
-            lineitem=[dict(zip(("l_partkey", "l_suppkey", "l_extendedprice"), l)) for l in lines],
+            lineitem=[dict(zip(columns, line)) for line in lines],
             part=[{"p_partkey": 1, "p_brand": "a.b"}, {"p_partkey": 2, "p_brand": "A.B"}],
             supplier=[(1, None, 0, None)],
             nation=[(0, "Aland", 0)],

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.models.churn import classification_metrics
 from tallyloom.models.features import is_held_out
 from tallyloom.plans import gym
-from tallyloom.plans.gym.members import FEATURES
+from tallyloom.plans.gym.members import FEATURES, QUANTITIES
 from tests.support import brute_force
 from tests.support.compare import assert_rows
 
@@ -53,7 +54,8 @@ def test_the_split_depends_on_key_and_seed_alone(spark):
 
 
 def test_metrics_come_from_the_confusion_counts(table):
-    rows = [("a", 1, 0.9), ("a", 1, 0.5), ("a", 1, 0.1), ("a", 0, 0.6), ("a", 0, 0.2), ("b", 0, 0.1)]
+    rows = [("a", 1, 0.9), ("a", 1, 0.5), ("a", 1, 0.1), ("a", 0, 0.6), ("a", 0, 0.2)]
+    rows += [("b", 0, 0.1)]
     assert_rows(
         classification_metrics(table("m string, y int, p double", rows), "y", "p", ["m"]),
         [("a", 1, 1, 2, 1, 0.4, 0.5, 1 / 3), ("b", 0, 0, 0, 1, 1.0, None, None)],
@@ -117,7 +119,14 @@ def test_odds_ratios_are_those_of_the_optimum(request, delivered, tables):
     assert outputs["convergence"].first().converged
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "rough_dir"])
+@pytest.fixture
+def few_members_dir(sample_dir, tmp_path):
+    members = pq.read_table(f"{sample_dir}/gym_members.parquet").drop_null()
+    pq.write_table(members.slice(0, 14), tmp_path / "gym_members.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "rough_dir", "few_members_dir"])
 def test_kmeans_segments_are_near_the_best_of_ten_runs(request, delivered, tables):
     folder = request.getfixturevalue(tables)
     outputs = delivered(gym.member_segmentation_job, folder)
@@ -141,6 +150,17 @@ def test_kmeans_segments_are_near_the_best_of_ten_runs(request, delivered, table
     assert outputs["left_out"].count() == len(all_members(folder)) - len(members)
 
 
+def test_feature_boxes_describe_the_segments_of_the_same_seed(spark, rough_dir):
+    segments = by_member(gym.member_segmentation_job(spark, rough_dir)).segment
+    expected = [
+        (segment, feature, len(members), *members[feature].quantile([0.25, 0.5, 0.75]))
+        for segment, members in complete_members(rough_dir).groupby(segments)
+        for feature in QUANTITIES
+    ]
+    boxes = gym.segment_feature_spread(spark, rough_dir)
+    assert_rows(boxes.select("segment", "feature", "n", "q1", "q2", "q3"), expected)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "rough_dir"])
 def test_ward_segments_are_near_those_from_single_members(request, delivered, tables):
     folder = request.getfixturevalue(tables)
@@ -162,12 +182,14 @@ def test_ward_segments_are_near_those_from_single_members(request, delivered, ta
 
 
 @pytest.mark.parametrize("job", [gym.member_segmentation_job, gym.hierarchical_segments])
-@pytest.mark.parametrize("rare_ages", [[], [30, 40], [30, 40, 41, 9000]])
-def test_each_of_few_distinct_points_is_a_segment(spark, data_dir, job, rare_ages):
-    ages = [20] * 500 + rare_ages
+@pytest.mark.parametrize(
+    ("n_alike", "rare_ages"), [(1, []), (500, []), (2, [30, 40]), (500, [30, 40, 41, 9000])]
+)
+def test_each_of_few_distinct_points_is_a_segment(spark, data_dir, job, n_alike, rare_ages):
+    ages = [20] * n_alike + rare_ages
     folder = data_dir(gym_members=[member(number, age=age) for number, age in enumerate(ages)])
     segments = by_member(job(spark, folder)).segment
-    assert list(segments) == [0] * 500 + list(range(1, len(rare_ages) + 1))
+    assert list(segments) == [0] * n_alike + list(range(1, len(rare_ages) + 1))
 
 
 @pytest.mark.parametrize(
@@ -176,6 +198,7 @@ def test_each_of_few_distinct_points_is_a_segment(spark, data_dir, job, rare_age
         gym.churn_risk_scores,
         gym.churn_odds_ratios,
         gym.member_segmentation_job,
+        gym.segment_feature_spread,
         gym.hierarchical_segments,
     ],
 )
@@ -185,4 +208,5 @@ def test_no_members_give_no_rows(spark, empty_dir, job):
 
 def test_no_members_give_an_evaluation_of_zeros(spark, empty_dir):
     nothing = [0] * 7 + [None] * 3
-    assert_rows(gym.churn_model_job(spark, empty_dir), [("logistic", *nothing), ("forest", *nothing)])
+    evaluation = gym.churn_model_job(spark, empty_dir)
+    assert_rows(evaluation, [("logistic", *nothing), ("forest", *nothing)])

@@ -38,6 +38,7 @@ STATEMENTS = {
     shop.metrics_by_source: shop_sql.METRICS_BY_SOURCE,
     shop.first_visit_upsert: shop_sql.VISITORS,
     shop.cohort_retention: shop_sql.VISITOR_RETENTION,
+    shop.cohort_retention_matrix: shop_sql.VISITOR_RETENTION_MATRIX,
     shop.retention_by_source: shop_sql.RETENTION_BY_SOURCE,
     shop.buyer_retention: shop_sql.BUYER_RETENTION,
     shop.buyer_cohorts: shop_sql.BUYER_COHORTS,
@@ -78,6 +79,8 @@ STATEMENTS = {
     app.campaign_overlap: app_sql.CAMPAIGN_OVERLAP,
     telecom.monthly_billing_job: telecom_sql.MONTHLY_BILLS,
     telecom.plan_overage_report: telecom_sql.PLAN_OVERAGE,
+    telecom.upgrade_candidates: telecom_sql.UPGRADE_CANDIDATES,
+    telecom.plan_bill_spread: telecom_sql.BILL_SPREAD,
     telecom.plan_revenue_t_tests: telecom_sql.BILL_T_TESTS,
     telecom.plan_usage_stats: telecom_sql.USAGE_DISPERSION,
     telecom.plan_usage_histograms: telecom_sql.USAGE_HISTOGRAMS,

@@ -82,7 +82,8 @@ def test_ties_share_a_descending_rank(any_size_table):
 def test_rows_are_numbered_by_count_and_then_code_point(any_size_table):
     names = [f"{letter}{number}" for letter in "aBяﬁ😀" for number in range(40)]
     rows = [(name, len(name) % 2) for name in names]
-    numbered = ranking.number_rows(any_size_table("name string, n int", rows), [F.desc("n"), "name"])
+    df = any_size_table("name string, n int", rows)
+    numbered = ranking.number_rows(df, [F.desc("n"), "name"])
     expected = sorted(rows, key=lambda row: (-row[1], row[0]))
     assert_rows(numbered, [(*row, place) for place, row in enumerate(expected, start=1)])
 
@@ -109,7 +110,8 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
 
 
 def test_every_tied_mode_is_returned(table):
-    assert_rows(modes(table("x int", zip([1, 1, 2, 2, 3, None, None, None])), "x"), [(1, 2), (2, 2)])
+    df = table("x int", zip([1, 1, 2, 2, 3, None, None, None]))
+    assert_rows(modes(df, "x"), [(1, 2), (2, 2)])
 
 
 def test_estimated_percentiles_keep_their_rank_error(spark):

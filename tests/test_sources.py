@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -28,7 +29,7 @@ TRICKY_TEXT = st.none() | st.text("a ,\t\n\r\"\\'#N\ufeff\u2028\x00я😀", max_
 @pytest.mark.parametrize("separator", SEPARATORS.values())
 def test_any_text_survives_a_delimited_file(spark, table, tmp_path_factory, separator, rows):
     path, schema = f"{tmp_path_factory.mktemp('text')}/rows", "a string, b string"
-    rows = rows + [(a, b) for a in AWKWARD_TEXTS for b in AWKWARD_TEXTS] + [("long " * 30_000, None)]
+    rows = [*rows, *product(AWKWARD_TEXTS, repeat=2), ("long " * 30_000, '"\x00')]
     write_delimited(table(schema, rows), path, separator)
     assert_rows(read_delimited(spark, path, schema, separator), rows)
 

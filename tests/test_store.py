@@ -41,7 +41,7 @@ def test_a_new_table_is_empty_but_has_its_columns(stored):
 
 
 def test_a_range_is_replaced_even_where_no_new_rows_come(stored, notes):
-    stored.append(notes(before=(1, 9), on_start=(1, 10), between=(2, 0), on_end=(3, 5), after=(3, 6)))
+    stored.append(notes(before=(1, 9), first=(1, 10), between=(2, 0), last=(3, 5), after=(3, 6)))
     start, end = datetime(2020, 1, 1, 10), datetime(2020, 1, 3, 5)
     for _ in range(2):
         stored.replace_range(notes(new=(1, 12), outside=(9, 0)), start, end)
