@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,6 +132,17 @@ def _kmeans(k: int, seed: int, iterations: int) -> KMeans:
     return KMeans(k=k, seed=seed, maxIter=iterations, tol=_TOLERANCE, solver="row")
 
 
+def _fit(solver: KMeans, training: DataFrame) -> KMeansModel:
+    """Fit a model, and seed it again for longer while far outliers leave it short of clusters."""
+    model = solver.fit(training)
+    while len(model.clusterCenters()) < solver.getK():
+        retry = solver.setInitSteps(4 * solver.getInitSteps()).fit(training)
+        if len(retry.clusterCenters()) <= len(model.clusterCenters()):
+            break
+        model = retry
+    return model
+
+
 def _cluster(
     df: DataFrame, key: str, scaling: Scaling, solvers: Sequence[KMeans]
 ) -> tuple[DataFrame, list[Group]]:
@@ -142,7 +153,7 @@ def _cluster(
 
     ordered = in_stable_order(df.select(key, *scaling.means), key, scaling.n_rows)
     training = materialize(ordered.select(scaling.vector()))
-    models = concurrently(df.sparkSession, lambda solver: solver.fit(training), solvers)
+    models = concurrently(df.sparkSession, lambda solver: _fit(solver, training), solvers)
     best = min(models, key=lambda model: model.summary.trainingCost).setPredictionCol("_cluster")
     rows = best.transform(points.select("*", scaling.vector()))
 

@@ -41,55 +41,66 @@ def value_frequencies(
 
 
 def cumulative_weights(
-    rows: DataFrame, by: Sequence[str] = (), order: Sequence[ColumnOrName] = ("value",)
+    rows: DataFrame,
+    by: Sequence[str] = (),
+    order: Sequence[ColumnOrName] = ("value",),
+    weight: ColumnOrName = "weight",
 ) -> DataFrame:
-    """Add ``below``, the ``weight`` of the group's earlier rows, and the group's ``total_weight``.
+    """Add ``below``, the weight of the group's earlier rows, and the group's ``total_weight``.
 
     No two rows of a group may tie in ``order``. The rows are cut into evenly filled ranges, so a
     large group spans many, and no window is larger than one shuffle partition. The ranges come
     from a sample; they are checkpointed so that a retried task cannot see different ones.
     """
     sliced = materialize(
-        rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+        rows.repartitionByRange(*by, *order).withColumns(
+            {"_table": F.lit(0), "_slice": F.spark_partition_id(), "_weight": column(weight)}
+        )
     )
-    if sliced.rdd.getNumPartitions() <= 1:
-        return _with_running_weight(sliced, [*by, "_slice"], order).drop("_slice")
+    group = list(by) or ["_table"]
+    if sliced.rdd.getNumPartitions() > 1:
+        summed = _sum_across_slices(sliced, group, order)
+    else:
+        summed = _sum_in_windows(sliced, group, order)
+    return summed.drop("_table", "_slice", "_weight")
+
 
+def _sum_across_slices(
+    sliced: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    piece = [*group, "_slice"]
     # This window has one row per slice, however large the group is.
-    weights = sliced.groupBy(*by, "_slice").agg(F.sum("weight").alias("weight"))
-    starts = _with_running_weight(weights, by, ["_slice"]).select(
-        *by, "_slice", F.struct("below", "total_weight").alias("_start")
+    weights = sliced.groupBy(*piece).agg(F.sum("_weight").alias("_weight"))
+    starts = _sum_in_windows(weights, group, ["_slice"]).select(
+        *piece, F.struct("below", "total_weight").alias("_start")
     )
     # A slice's starting point enters its window as an extra row, which saves a join.
-    start = F.first("_start", ignorenulls=True).over(_whole([*by, "_slice"], order))
     together = sliced.unionByName(starts, allowMissingColumns=True)
     return (
-        _with_running_weight(together, [*by, "_slice"], order)
-        .withColumn("_start", start)
-        .where(F.col("weight").isNotNull())
+        _sum_in_windows(together, piece, order)
+        .withColumn("_start", F.first("_start", ignorenulls=True).over(_whole(piece, order)))
+        .where(F.col("_weight").isNotNull())
         .withColumn("below", F.col("below") + F.col("_start.below"))
         .withColumn("total_weight", F.col("_start.total_weight"))
-        .drop("_slice", "_start")
+        .drop("_start")
     )
 
 
-def _whole(by: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
-    ordered = Window.partitionBy(*by).orderBy(*order)
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def _with_running_weight(
-    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]
-) -> DataFrame:
+def _sum_in_windows(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     whole = _whole(by, order)
     so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.select(
         "*",
-        (F.sum("weight").over(so_far) - F.col("weight")).alias("below"),
-        F.sum("weight").over(whole).alias("total_weight"),
+        (F.sum("_weight").over(so_far) - F.col("_weight")).alias("below"),
+        F.sum("_weight").over(whole).alias("total_weight"),
     )
 
 
+def _whole(by: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+    ordered = Window.partitionBy(*by).orderBy(*order)
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def value_ranks(df: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct ``value``, with two kinds of rank.
 
@@ -150,7 +161,7 @@ def trim_by_rank(
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "place") -> DataFrame:
     """Number all rows from 1 in an ``order`` without ties."""
-    counted = cumulative_weights(df.withColumn("weight", F.lit(1)), order=order)
+    counted = cumulative_weights(df, order=order, weight=F.lit(1))
     return counted.select(*map(column, df.columns), (F.col("below") + 1).alias(name))
 
 
@@ -166,6 +177,7 @@ def top_k(
     Spark keeps only ``k`` rows per group in each task before it shuffles.
     """
     if not by:
-        df = df.orderBy(*order).limit(k)
+        leaders = number_rows(df.orderBy(*order).limit(k), order, name)
+        return leaders.withColumn(name, F.col(name).cast("int"))
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return df.withColumn(name, place).where(F.col(name) <= k)

@@ -8,15 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.temporal import check_period
+from tallyloom.functions.temporal import TimeRange, check_period
 from tallyloom.operators.joins import union_all
 from tallyloom.operators.rollups import VISIT_KEYS, by_minute, engagement_rollup, visits_rollup
 from tallyloom.sources.feed_store import engagement_table, visits_table
 from tallyloom.sources.tables import read_table
 from tallyloom.workspace import concurrently, new_folder
 
-TimeRange = tuple[datetime | None, datetime | None]
-
 PEAK_START = datetime(2019, 9, 24, 18)
 PEAK_END = datetime(2019, 9, 24, 19)
 BACKFILL_RANGES = ((None, PEAK_END), (PEAK_START, None), (PEAK_START, PEAK_END))

@@ -1,5 +1,9 @@
 """Reports that span several lines of business."""
 
-from tallyloom.plans.overview.reports import table_profile, user_activity_distribution
+from tallyloom.plans.overview.reports import (
+    page_table_cells,
+    table_profile,
+    user_activity_distribution,
+)
 
-__all__ = ["table_profile", "user_activity_distribution"]
+__all__ = ["page_table_cells", "table_profile", "user_activity_distribution"]

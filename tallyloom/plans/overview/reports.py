@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.activity import activity_distribution
 from tallyloom.operators.joins import union_all
 from tallyloom.operators.profiling import profile_columns
+from tallyloom.sources.html import html_table_cells
 from tallyloom.sources.outputs import publish
 from tallyloom.sources.tables import read_table
 
@@ -46,3 +47,10 @@ def user_activity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     return activity_distribution(log, "user_id", ["measure"])
+
+
+def page_table_cells(
+    spark: SparkSession, data_dir: str, *, table_id: str | None = None
+) -> DataFrame:
+    """The table with a given id in each stored web page, as a header and a value per cell."""
+    return html_table_cells(read_table(spark, data_dir, "pages"), ["page_id"], table_id=table_id)

@@ -36,6 +36,7 @@ from tallyloom.plans.shop.traffic import (
     metrics_by_device,
     metrics_by_source,
     session_length_stats,
+    update_visitors,
 )
 
 __all__ = [
@@ -68,4 +69,5 @@ __all__ = [
     "source_cac",
     "spend_breakdown",
     "time_to_first_purchase",
+    "update_visitors",
 ]

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import recode
-from tallyloom.functions.temporal import GRAINS, calendar_periods, in_period, period_label
+from tallyloom.functions.temporal import (
+    GRAINS,
+    TimeRange,
+    calendar_periods,
+    in_period,
+    period_label,
+)
 from tallyloom.operators import activity
 from tallyloom.operators.marketing import channel_metrics
 from tallyloom.operators.profiling import duplicate_rows
@@ -73,33 +79,38 @@ def metrics_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_metrics(visits, distinct_orders(spark, data_dir), "source_id")
 
 
-def upsert_visitors(visits: DataFrame, store_dir: str) -> None:
-    """Merge one batch of visits into the stored visitor table, in a step that can be repeated."""
-    table = _visitor_table(visits.sparkSession, store_dir)
+def update_visitors(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str,
+    start: datetime | None = None,
+    before: datetime | None = None,
+) -> DataFrame:
+    """Merge one batch of visits into the stored table of visitors' first and latest activity.
+
+    The batch is the visits that begin at ``start`` or later, and ``before`` the other time. The
+    table changes in one step, so after a failure the same call is simply made again.
+    """
+    last = before and before - timedelta(microseconds=1)
+    visits = read_table(spark, data_dir, "visits").where(in_period("start_ts", start, last))
+    bucket = F.pmod(F.xxhash64("uid"), VISITOR_BUCKETS)
+    table = StoredTable(spark, f"{store_dir}/visitors", VISITOR_SCHEMA, bucket)
     snapshot, touched = table.snapshot(), table.partition_sizes(visits)
-    snapshot.commit(merge_visits(snapshot.read(touched), visits), replacing=touched)
+    return snapshot.commit(merge_visits(snapshot.read(touched), visits), replacing=touched).read()
 
 
 def first_visit_upsert(
     spark: SparkSession,
     data_dir: str,
     *,
-    batches: Sequence[tuple[datetime | None, datetime | None]] = VISIT_BATCHES,
+    batches: Sequence[TimeRange] = VISIT_BATCHES,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Keep the table of each visitor's first and latest activity current, batch by batch.
-
-    A batch is the visits that start from one time to before another. Batches may come in any
-    order, or twice.
-    """
+    """Backfill the stored visitor table batch by batch; batches may come in any order, or twice."""
+    if not batches:
+        raise ValueError("a backfill needs at least one batch")
     store_dir = store_dir or new_folder(spark, "visitors")
-    visits = read_table(spark, data_dir, "visits")
-    for start, end in batches:
-        last = end and end - timedelta(microseconds=1)
-        upsert_visitors(visits.where(in_period("start_ts", start, last)), store_dir)
-    return _visitor_table(spark, store_dir).read()
-
-
-def _visitor_table(spark: SparkSession, store_dir: str) -> StoredTable:
-    bucket = F.pmod(F.xxhash64("uid"), F.lit(VISITOR_BUCKETS))
-    return StoredTable(spark, f"{store_dir}/visitors", VISITOR_SCHEMA, bucket)
+    for start, before in batches:
+        stored = update_visitors(spark, data_dir, store_dir=store_dir, start=start, before=before)
+    return stored

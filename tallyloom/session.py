@@ -15,7 +15,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the call site of every expression triples the time it takes to build a plan.
+    # Beyond this many groups, a task sorts all its rows to build their distinct-count sketches.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Recording the call site of every expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",

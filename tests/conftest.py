@@ -17,7 +17,7 @@ from tests.support.rough_tables import write_rough_tables, write_rows
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tallyloom tests", "local[*]", settings)

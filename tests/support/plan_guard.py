@@ -11,8 +11,7 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 FORBIDDEN = {
     "Python in the plan": r"EvalPython|InPandas|InArrow",
     "a cross join": r"CartesianProduct|BroadcastNestedLoopJoin",
-    # The one exception has a single row for each slice of a parallel sort.
-    "a whole table sorted in one task": r"Sort \[(?!_slice).*\n.*Exchange SinglePartition",
+    "a whole table sorted in one task": r"Sort \[.*\n.*Exchange SinglePartition",
 }
 
 

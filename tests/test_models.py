@@ -192,6 +192,12 @@ def test_each_of_few_distinct_points_is_a_segment(spark, data_dir, job, n_alike,
     assert list(segments) == [0] * n_alike + list(range(1, len(rare_ages) + 1))
 
 
+def test_far_outliers_do_not_use_up_the_leaves(spark, data_dir):
+    members = [member(no, avg_additional_charges_total=1.15**no) for no in range(256)]
+    leaves = gym.hierarchical_segments(spark, data_dir(gym_members=members)).select("leaf")
+    assert leaves.distinct().count() >= 100
+
+
 @pytest.mark.parametrize(
     "job",
     [

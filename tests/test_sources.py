@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.temporal import epoch_millis
 from tallyloom.plans.feed.extract import extract_feed_log
+from tallyloom.plans.overview import page_table_cells
 from tallyloom.sources import database
 from tallyloom.sources.delimited import SEPARATORS, read_delimited, write_delimited
 from tallyloom.sources.html import html_table_cells
@@ -50,7 +51,7 @@ def test_a_single_file_with_windows_line_ends_is_read(spark, tmp_path):
     assert inferred.dtypes[:2] == [("source_id", "int"), ("dt", "date")]
 
 
-# Both files are deliberately broken: one has swapped columns, the other a word for a number.
+# Broken files made up for the test: one has swapped columns, the other a word for a number.
 @pytest.mark.parametrize(
     "content", ["costs,dt,source_id\n1,2018-01-02,3\n", "source_id,dt,costs\n1,2018-01-02,much\n"]
 )
@@ -102,6 +103,24 @@ def test_a_query_runs_in_the_database_and_sees_every_append(spark, connection):
     assert_rows(result, [(0, 2), (1, 2), (2, 2)])
 
 
+def test_a_range_of_a_database_table_is_replaced_whole_or_not_at_all(spark, table, connection):
+    def rows(*cells, schema="dt timestamp, n int"):
+        return table(schema, [(datetime(2020, 1, day), n) for day, n in cells])
+
+    def replace(new_rows):
+        bounds = datetime(2020, 1, 2), datetime(2020, 1, 4)
+        database.replace_database_range(new_rows, connection, "daily", "dt", *bounds)
+
+    database.append_to_database(rows(*[(day, 0) for day in range(1, 6)]), connection, "daily")
+    replace(rows((3, 7), (9, 7)))
+    with pytest.raises(Exception, match="unknown_column"):
+        replace(rows((3, 8), schema="dt timestamp, unknown_column int"))
+    stored = database.read_database_table(spark, connection, "daily")
+    assert_rows(stored.select(F.day("dt"), "n"), [(1, 0), (3, 7), (5, 0)])
+    leftovers = "SELECT tablename FROM sys.systables WHERE tablename LIKE 'DAILY_%'"
+    assert_rows(database.read_sql(spark, connection, leftovers), [])
+
+
 # A made-up page with decoy tables in a comment, in a script and under a longer id.
 PAGE = """
     <table id="fairs"><tr><th>Old</th></tr><tr><td>replaced</td></tr></table>
@@ -115,10 +134,10 @@ PAGE = """
     <table id="fairs-2" data-id="fairs"><tr><th>Last</th></tr><tr><td></td></tr></table>"""
 
 
-def test_the_last_table_with_the_id_is_extracted(table):
-    pages = table("page int, html string", [(1, PAGE), (2, "<p>no table</p>"), (3, None)])
+def test_the_last_table_with_the_id_is_extracted(spark, data_dir):
+    folder = data_dir(pages=[(1, None, PAGE), (2, None, "<p>no table</p>"), (3, None, None)])
     assert_rows(
-        html_table_cells(pages, ["page"], table_id="fairs"),
+        page_table_cells(spark, folder, table_id="fairs"),
         [
             (1, 1, "Name", "Rock & Roll"),
             (1, 1, "City", " Köln! "),
@@ -126,7 +145,7 @@ def test_the_last_table_with_the_id_is_extracted(table):
             (1, 2, "City", None),
         ],
     )
-    assert_rows(html_table_cells(pages, ["page"]), [(1, 1, "Last", "")])
+    assert_rows(page_table_cells(spark, folder), [(1, 1, "Last", "")])
 
 
 def test_a_long_table_is_read_to_its_end(table):
