@@ -29,6 +29,7 @@ from tallyloom.workspace import concurrently, materialize
 MODEL_TYPES = {"logistic": LogisticRegressionModel, "forest": RandomForestClassificationModel}
 
 FOREST_TREES = 100
+# Each further level takes another pass over the rows and doubles the size of the forest.
 FOREST_DEPTH = 6
 
 # A fit has converged once a Newton step moves no coefficient further than this.
@@ -67,7 +68,13 @@ class ChurnModels:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, key: str, features: Sequence[str], label: str, seed: int
+        cls,
+        train: DataFrame,
+        key: str,
+        features: Sequence[str],
+        label: str,
+        seed: int,
+        forest_depth: int = FOREST_DEPTH,
     ) -> ChurnModels:
         """Fit the scaling and both classifiers on ``train`` alone."""
         scaling = Scaling.fit(train, features)
@@ -78,7 +85,7 @@ class ChurnModels:
             "logistic": _ridge_logistic(scaling.n_rows),
             "forest": RandomForestClassifier(
                 numTrees=FOREST_TREES,
-                maxDepth=FOREST_DEPTH,
+                maxDepth=forest_depth,
                 featureSubsetStrategy="sqrt",
                 seed=seed,
             ),

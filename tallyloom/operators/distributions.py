@@ -70,16 +70,19 @@ def _count_in_bins(
         .withColumn("_width", (high - low) / bins)
     )
 
-    # Comparing with the reported edges, instead of dividing by the width, keeps a value that
-    # lies exactly on an edge on the promised side of it.
-    passed = (passes_edge(x, low + edge * width).cast("int") for edge in range(1, bins))
-    counts = (
-        lookup_join(rows, ranges, by)
-        .groupBy(*ranges.columns, sum(passed, F.lit(0)).alias("bin_no"))
-        .agg(F.count("*").alias("n"), *[measure.alias(name) for name, measure in measures.items()])
+    # Dividing by the width could put a value that lies exactly on an edge on its wrong side, so
+    # the bin is found by a binary search over the very edges that are reported.
+    bin_no = F.col("bin_no")
+    binned = lookup_join(rows, ranges, by).withColumn("bin_no", F.lit(0))
+    for bit in reversed(range(bins.bit_length())):
+        edge = bin_no + 2**bit
+        passes = (edge < bins) & passes_edge(x, low + edge * width)
+        binned = binned.withColumn("bin_no", F.when(passes, edge).otherwise(bin_no))
+    counts = binned.groupBy(*ranges.columns, "bin_no").agg(
+        F.count("*").alias("n"), *[measure.alias(name) for name, measure in measures.items()]
     )
 
-    bin_no, n = F.col("bin_no"), F.zeroifnull("n")
+    n = F.zeroifnull("n")
     return _with_every_position(counts, ranges.columns, "bin_no", bins).select(
         *by,
         "bin_no",

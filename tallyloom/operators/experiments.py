@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import percent
 from tallyloom.operators.funnels import event_counts
+from tallyloom.operators.ranking import number_rows
 from tallyloom.operators.reshaping import summary_rows
 from tallyloom.operators.significance import DEFAULT_ALPHA, Proportion, proportion_test
 from tallyloom.operators.windows import share_of_total
@@ -108,43 +109,35 @@ def arm_balance(participants: DataFrame) -> DataFrame:
 
 
 def arm_overlap(participants: DataFrame) -> DataFrame:
-    """The sizes of every two arms, within and across tests, and the users that they share.
+    """The sizes of every two arms, within and across tests, and the users that they share."""
+    arms = number_rows(arm_balance(participants), ["ab_test", "ab_group"])
+    first = arms.toDF("test_1", "group_1", "users_1", "share_1", "place_1")
+    second = arms.toDF("test_2", "group_2", "users_2", "share_2", "place_2")
+    pair = ["test_1", "group_1", "test_2", "group_2"]
+    return (
+        second.withColumn("place_1", F.explode(F.sequence(F.lit(0), F.col("place_2") - 1)))
+        .join(first, "place_1")
+        .join(_shared_users(participants).toDF(*pair, "shared_users"), pair, "left")
+        .select(*pair, "users_1", "users_2", "share_1", "share_2", "shared_users")
+        .fillna(0, ["shared_users"])
+    )
 
-    Users are first counted by their combination of arms, so only arms are paired, never users.
-    The list of arms is the square root of the result in size.
-    """
-    arm = F.struct("ab_test", "ab_group")
+
+def _shared_users(participants: DataFrame) -> DataFrame:
+    # Users are first counted by their combination of arms, so only arms are ever paired.
     combinations = (
         participants.groupBy("user_id")
-        .agg(F.sort_array(F.collect_set(arm)).alias("arms"))
+        .agg(F.sort_array(F.collect_set(F.struct("ab_test", "ab_group"))).alias("arms"))
         .groupBy("arms")
         .count()
     )
-    shared = _arm_pairs(combinations).groupBy("first", "second").agg(F.sum("count").alias("shared"))
-
-    described = F.struct(arm.alias("arm"), "users", "share")
-    all_arms = arm_balance(participants).agg(F.sort_array(F.collect_list(described)).alias("arms"))
-    pairs = _arm_pairs(all_arms).withColumnsRenamed({"first": "one", "second": "two"})
-    same_pair = (F.col("one.arm") == F.col("first")) & (F.col("two.arm") == F.col("second"))
-    return pairs.join(shared, same_pair, "left").select(
-        F.col("one.arm.ab_test").alias("test_1"),
-        F.col("one.arm.ab_group").alias("group_1"),
-        F.col("two.arm.ab_test").alias("test_2"),
-        F.col("two.arm.ab_group").alias("group_2"),
-        F.col("one.users").alias("users_1"),
-        F.col("two.users").alias("users_2"),
-        F.col("one.share").alias("share_1"),
-        F.col("two.share").alias("share_2"),
-        F.zeroifnull("shared").alias("shared_users"),
-    )
-
-
-def _arm_pairs(df: DataFrame) -> DataFrame:
     later_arms = F.slice("arms", F.col("position") + 2, F.size("arms"))
     return (
-        df.select("*", F.posexplode("arms").alias("position", "first"))
+        combinations.select("*", F.posexplode("arms").alias("position", "first"))
         .withColumn("second", F.explode(later_arms))
-        .drop("arms", "position")
+        .groupBy("first", "second")
+        .agg(F.sum("count").alias("users"))
+        .select("first.*", "second.*", "users")
     )
 
 

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import first_match, stacked
-from tallyloom.models.churn import MODEL_TYPES, ChurnModels, classification_metrics, explain
+from tallyloom.models.churn import (
+    FOREST_DEPTH,
+    MODEL_TYPES,
+    ChurnModels,
+    classification_metrics,
+    explain,
+)
 from tallyloom.models.features import is_held_out
 from tallyloom.operators.joins import union_all
 from tallyloom.plans.gym.members import FEATURES, KEY, LABEL, incomplete_members
@@ -25,6 +31,7 @@ def churn_model_job(
     *,
     seed: int = DEFAULT_SEED,
     test_fraction: float = TEST_FRACTION,
+    forest_depth: int = FOREST_DEPTH,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Fit a logistic regression and a random forest, and compare them on held-out members.
@@ -33,7 +40,7 @@ def churn_model_job(
     """
     members = load_table(spark, data_dir, "gym_members")
     usable = _with_split(members, test_fraction, seed)
-    models = _fit(usable, seed)
+    models = _fit(usable, seed, forest_depth)
     predictions = models.score(usable.where(F.col("split_name") == "test")).select(
         LABEL, stacked({name: f"p_{name}" for name in MODEL_TYPES}, "model", "p")
     )
@@ -59,6 +66,7 @@ def churn_risk_scores(
     *,
     seed: int = DEFAULT_SEED,
     test_fraction: float = TEST_FRACTION,
+    forest_depth: int = FOREST_DEPTH,
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -69,7 +77,7 @@ def churn_risk_scores(
     """
     members = _with_split(load_table(spark, data_dir, "gym_members"), test_fraction, seed)
     model_dir = model_dir or new_folder(spark, "churn-models")
-    _fit(members, seed).save(spark, model_dir)
+    _fit(members, seed, forest_depth).save(spark, model_dir)
     scores = ChurnModels.load(spark, model_dir).score(members).drop(*FEATURES)
     return publish({"scores": scores}, output_dir)["scores"]
 
@@ -86,9 +94,9 @@ def _with_split(members: DataFrame, test_fraction: float, seed: int) -> DataFram
     return members.dropna(subset=FEATURES).withColumn("split_name", first_match(splits, "new"))
 
 
-def _fit(members: DataFrame, seed: int) -> ChurnModels:
+def _fit(members: DataFrame, seed: int, forest_depth: int) -> ChurnModels:
     train = members.where(F.col("split_name") == "train")
-    return ChurnModels.fit(train, KEY, FEATURES, LABEL, seed)
+    return ChurnModels.fit(train, KEY, FEATURES, LABEL, seed, forest_depth)
 
 
 def churn_odds_ratios(

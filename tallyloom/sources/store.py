@@ -17,6 +17,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.functions.temporal import as_utc, in_period
 from tallyloom.session import use_utc
@@ -35,7 +36,7 @@ class StoredTable:
         use_utc(spark)
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self.partition_key = partition_by.cast("string").alias(_PARTITION)
 
     def snapshot(self) -> Snapshot:
@@ -58,8 +59,8 @@ class StoredTable:
         return f"{self.path}/versions/{version:010d}.json"
 
     def read(self) -> DataFrame:
-        """All rows of the latest version."""
-        return self.snapshot().read()
+        """All rows of the latest version. A table that was never written is an error."""
+        return self._written_snapshot().read()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and keep everything that is stored."""
@@ -79,6 +80,12 @@ class StoredTable:
         writes = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{write}" for write in writes if write not in used]
 
+    def _written_snapshot(self) -> Snapshot:
+        snapshot = self.snapshot()
+        if not snapshot.version:
+            raise FileNotFoundError(f"no stored table in {self.path}")
+        return snapshot
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -116,7 +123,7 @@ class Snapshot:
         write = f"{version:010d}-{uuid.uuid4().hex}"
         folder = f"{table.path}/data/{write}"
         (
-            rows.to(self._load(()).schema)
+            rows.to(table.schema)
             .select("*", table.partition_key, F.pmod(F.hash("*"), _SALTS).alias("_salt"))
             # Spark merges small pieces into few files, and splits large ones among many tasks.
             .hint("rebalance", _PARTITION, "_salt")
@@ -149,7 +156,7 @@ class Snapshot:
         table = self.table
         paths = [f"{table.path}/data/{write}/{_PARTITION}={key}" for write, key in pieces]
         if not paths:
-            nothing = F.lit(None).cast(f"struct<{table.schema}>").alias("row")
+            nothing = F.lit(None).cast(table.schema).alias("row")
             return table.spark.range(1).select(nothing).select("row.*").limit(0)
         return table.spark.read.schema(table.schema).parquet(*paths)
 
@@ -163,7 +170,7 @@ class DailyTable(StoredTable):
 
     def read_range(self, start: datetime | None, end: datetime | None) -> DataFrame:
         """The rows of an inclusive time range; ``None`` leaves a side open."""
-        snapshot = self.snapshot()
+        snapshot = self._written_snapshot()
         days = _days_between(snapshot, start, end)
         return snapshot.read(days).where(in_period(self.time, start, end))
 

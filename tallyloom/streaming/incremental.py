@@ -22,6 +22,7 @@ from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.store import StoredTable
 
 _BYTES_PER_FINGERPRINT = 16
+_WORTHWHILE_RATIO = 4
 
 
 class NewRows(NamedTuple):
@@ -45,15 +46,10 @@ def first_sightings(seen: StoredTable, rows: DataFrame, batch_no: int) -> NewRow
 
     A replayed batch gets the same rows as on its first attempt.
     """
-    snapshot = seen.snapshot()
+    snapshot, rows = seen.snapshot(), rows.to(seen.schema)
     if snapshot.last_batch < batch_no:
         snapshot, sizes = snapshot.compacted(), seen.partition_sizes(rows)
-        known = snapshot.read(sizes)
-        if sum(sizes.values()) * _BYTES_PER_FINGERPRINT <= max_broadcast_bytes(rows):
-            # Stored rows that cannot equal any row of a small batch are left out of the shuffle.
-            fingerprint = F.xxhash64(*rows.columns)
-            wanted = F.broadcast(rows.select(fingerprint.alias("_fingerprint")))
-            known = known.join(wanted, fingerprint == F.col("_fingerprint"), "left_semi")
+        known = _possible_matches(snapshot.read(sizes), rows, sum(sizes.values()))
         fresh = (
             known.withColumn("_known", F.lit(True))
             .unionByName(rows.withColumn("_known", F.lit(False)))
@@ -65,6 +61,16 @@ def first_sightings(seen: StoredTable, rows: DataFrame, batch_no: int) -> NewRow
     return NewRows(snapshot.read_last_write(), snapshot.last_written_partitions())
 
 
+def _possible_matches(stored: DataFrame, rows: DataFrame, n_rows: int) -> DataFrame:
+    """Spare a small batch the shuffle of the many stored rows that cannot equal any of its own."""
+    fits = n_rows * _BYTES_PER_FINGERPRINT <= max_broadcast_bytes(rows)
+    if not fits or stored.count() < _WORTHWHILE_RATIO * n_rows:
+        return stored
+    fingerprint = F.xxhash64(*rows.columns)
+    wanted = F.broadcast(rows.select(fingerprint.alias("_fingerprint")))
+    return stored.join(wanted, fingerprint == F.col("_fingerprint"), "left_semi")
+
+
 class StreamedTotals(ABC):
     """A stored table of sums per key, to which each batch of a stream adds its increments."""
 
@@ -81,7 +87,9 @@ class StreamedTotals(ABC):
     def add_batch(self, batch: DataFrame, batch_no: int) -> None:
         """Rewrite the partitions that the batch touches, unless it is already in the table."""
         snapshot = self.table.snapshot()
-        if snapshot.last_batch >= batch_no:
+        if snapshot.last_batch > batch_no:
+            raise RuntimeError(f"{self.table.path} is ahead of its stream's saved progress")
+        if snapshot.last_batch == batch_no:
             return
         increments, touched = self.increments(batch, batch_no)
         totals = align_totals([snapshot.read(touched), increments], self.keys)
@@ -105,4 +113,4 @@ class StreamedTotals(ABC):
         """Take in the files that are new in ``inbox``, and return the updated table."""
         stream = read_stream(self.table.spark, inbox, self.source, files_per_batch)
         self.start(stream).awaitTermination()
-        return self.table.read()
+        return self.table.snapshot().read()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -22,6 +24,11 @@ def test_every_job_explains_itself(parser, capsys):
         assert "--output-dir" in capsys.readouterr().out
 
 
+def test_the_documentation_lists_exactly_the_jobs():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(JOBS)
+
+
 def test_options_take_the_types_of_the_jobs_settings(parser):
     dashboard = parser.parse_args(
         "app_dashboard_job tables --start 2020-12-07 --sources store social --event-names".split()

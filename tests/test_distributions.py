@@ -30,14 +30,16 @@ def test_equal_width_bins_close_on_the_right_and_keep_empty_bins(table):
     )
 
 
-@pytest.mark.parametrize("values", [ON_THE_EDGES, [4.0, 4.0]])
-def test_histograms_agree_with_numpy(any_size_table, values):
-    counts, edges = np.histogram(values, 10)
-    densities, _ = np.histogram(values, 10, density=True)
+@pytest.mark.parametrize(
+    ("values", "bins"), [(ON_THE_EDGES, 1), (ON_THE_EDGES, 10), (ON_THE_EDGES, 1000), ([4.0], 8)]
+)
+def test_histograms_agree_with_numpy(any_size_table, values, bins):
+    counts, edges = np.histogram(values, bins)
+    densities, _ = np.histogram(values, bins, density=True)
     df = any_size_table("g string, x double", [(None, x) for x in [*values, None, math.nan]])
     assert_rows(
-        distributions.histogram(df, "x", 10, ["g"]).drop("g"),
-        zip(range(10), edges, edges[1:], counts.tolist(), densities),
+        distributions.histogram(df, "x", bins, ["g"]).drop("g"),
+        zip(range(bins), edges, edges[1:], counts.tolist(), densities),
     )
 
 

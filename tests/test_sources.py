@@ -6,8 +6,6 @@ from datetime import date, datetime
 from itertools import product
 
 import pytest
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyloom.functions.temporal import epoch_millis
@@ -22,15 +20,14 @@ from tests.support.compare import assert_rows
 from tests.support.plan_guard import physical_plan
 from tests.support.rough_tables import AWKWARD_TEXTS
 
-TRICKY_TEXT = st.none() | st.text("a ,\t\n\r\"\\'#N\ufeff\u2028\x00я😀", max_size=6)
+TRICKY_CHARACTERS = "a ,\t\n\r\"\\'#N\ufeff\u2028\x00я😀"
 
 
-@settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
-@given(rows=st.lists(st.tuples(TRICKY_TEXT, TRICKY_TEXT), min_size=60, max_size=120))
 @pytest.mark.parametrize("separator", SEPARATORS.values())
-def test_any_text_survives_a_delimited_file(spark, table, tmp_path_factory, separator, rows):
-    path, schema = f"{tmp_path_factory.mktemp('text')}/rows", "a string, b string"
-    rows = [*rows, *product(AWKWARD_TEXTS, repeat=2), ("long " * 30_000, '"\x00')]
+def test_any_text_survives_a_delimited_file(spark, table, tmp_path, separator):
+    texts = ["".join(text) for size in range(5) for text in product(TRICKY_CHARACTERS, repeat=size)]
+    rows = [*zip(texts, texts), *product(AWKWARD_TEXTS, repeat=2), ("long " * 30_000, None)]
+    path, schema = f"{tmp_path}/rows", "a string, b string"
     write_delimited(table(schema, rows), path, separator)
     assert_rows(read_delimited(spark, path, schema, separator), rows)
 

@@ -35,7 +35,10 @@ def contents(rows):
     return sorted(row.note for row in rows.collect())
 
 
-def test_a_new_table_is_empty_but_has_its_columns(stored):
+def test_an_empty_table_differs_from_a_missing_one(stored, notes):
+    with pytest.raises(FileNotFoundError):
+        stored.read()
+    stored.append(notes())
     assert stored.read().dtypes == [("at", "timestamp"), ("note", "string")]
     assert_rows(stored.read(), [])
 

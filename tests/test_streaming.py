@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,12 +15,13 @@ from tallyloom import streaming
 from tallyloom.operators.app_log import user_days, with_install_source
 from tallyloom.plans import feed
 from tallyloom.plans.app.tables import canonical_events
-from tallyloom.plans.feed.sql import ENGAGEMENT_ROLLUP, VISITS_ROLLUP
+from tallyloom.plans.feed.sql import DASHBOARD_CHARTS, ENGAGEMENT_ROLLUP, VISITS_ROLLUP
 from tallyloom.plans.telecom.sql import MONTHLY_USAGE
 from tallyloom.sources import files
+from tallyloom.sources.store import StoredTable
 from tallyloom.sources.tables import read_table
-from tallyloom.streaming.incremental import read_stream
-from tallyloom.streaming.tables import EngagementRollup
+from tallyloom.streaming.incremental import first_sightings, read_stream
+from tallyloom.streaming.tables import EngagementRollup, VisitsRollup
 from tests.support.compare import assert_matches_sql, assert_rows
 
 
@@ -43,7 +45,22 @@ def test_late_visits_reach_minutes_already_written(spark, rough_dir, deliver, tm
         streaming.stream_visits_rollup(spark, inbox, store_dir=str(tmp_path))
     without_news = streaming.stream_visits_rollup(spark, inbox, store_dir=str(tmp_path))
     assert_matches_sql(without_news, VISITS_ROLLUP, rough_dir)
-    assert not feed.feed_charts(spark, str(tmp_path)).isEmpty()
+
+
+def test_streamed_rollups_serve_the_dashboard(spark, rough_dir, deliver, tmp_path):
+    for half in (0, 1):
+        inbox = deliver("feed_log", half)
+    for job in (streaming.stream_visits_rollup, streaming.stream_engagement_rollup):
+        job(spark, inbox, store_dir=str(tmp_path))
+    charts = feed.feed_charts(
+        spark,
+        str(tmp_path),
+        topics=["gadgets", "pets", "hiphop", "Рукоделие"],
+        age_segments=["18-25", "26-30", "31-35"],
+        start=datetime(2019, 9, 24),
+        end=datetime(2019, 9, 29),
+    )
+    assert_matches_sql(charts, DASHBOARD_CHARTS, rough_dir)
 
 
 @pytest.mark.parametrize("session", ["spark", "large_data_spark"])
@@ -95,6 +112,23 @@ def test_a_restart_after_a_failure_loses_and_doubles_nothing(
     assert_matches_sql(restarted, ENGAGEMENT_ROLLUP, rough_dir)
 
 
+def test_a_small_batch_is_checked_against_a_long_history(spark, table, tmp_path):
+    seen = StoredTable(spark, str(tmp_path), "n bigint, note string", F.col("n") % 2)
+    first_sightings(seen, table("n int, note string", [(n, None) for n in range(100)]), 0)
+    batch = table("n int, note string", [(4, None), (4, ""), (200, None), (200, None)])
+    for _ in range(2):
+        fresh, partitions = first_sightings(seen, batch, 1)
+        assert_rows(fresh, [(4, ""), (200, None)])
+        assert partitions == ["0"]
+
+
+def test_a_stream_that_lost_its_progress_stops_instead_of_skipping(spark, rough_dir, tmp_path):
+    rollup, log = VisitsRollup(spark, str(tmp_path)), read_table(spark, rough_dir, "feed_log")
+    rollup.add_batch(log, 5)
+    with pytest.raises(RuntimeError, match="saved progress"):
+        rollup.add_batch(log, 0)
+
+
 def test_a_running_stream_follows_new_files_and_holds_no_state(spark, rough_dir, deliver, tmp_path):
     rollup = EngagementRollup(spark, str(tmp_path))
     query = rollup.start(read_stream(spark, deliver("feed_log", 0), "feed_log"), "100 milliseconds")
