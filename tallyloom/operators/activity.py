@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.temporal import GRAINS, calendar_periods, elapsed_seconds
 from tallyloom.operators.joins import attach
-from tallyloom.operators.quantiles import QUARTILES, modes, quantiles
-from tallyloom.operators.ranking import value_frequencies
+from tallyloom.operators.quantiles import QUARTILES, modes, quantile_columns
+from tallyloom.operators.ranking import cumulative_weights, value_frequencies
 from tallyloom.operators.windows import share_of_total, with_totals
-from tallyloom.workspace import materialize
 
 
 def active_users(
@@ -42,24 +41,17 @@ def session_length_stats(
     sessions: DataFrame, start: str, end: str, wrap_day: bool = False
 ) -> DataFrame:
     """One row per most frequent length in seconds, with statistics of all lengths beside it."""
-    lengths = materialize(value_frequencies(sessions, elapsed_seconds(start, end, wrap_day)))
+    lengths = cumulative_weights(value_frequencies(sessions, elapsed_seconds(start, end, wrap_day)))
     seconds, weight = F.col("value"), F.col("weight")
-    moments = lengths.agg(
+    summary = lengths.agg(
         F.sum(weight).alias("n_sessions"),
         (F.sum(seconds.cast("double") * weight) / F.sum(weight)).alias("mean_seconds"),
         F.min(seconds).alias("min_seconds"),
+        *quantile_columns(QUARTILES),
         F.max(seconds).alias("max_seconds"),
     )
-    quartiles = quantiles(lengths, "value", QUARTILES, weight="weight")
-    return attach(attach(modes(lengths, "value", "weight"), moments), quartiles).select(
-        seconds.alias("mode_seconds"),
-        weight.alias("mode_sessions"),
-        "n_sessions",
-        "mean_seconds",
-        "min_seconds",
-        *QUARTILES,
-        "max_seconds",
-    )
+    commonest = modes(lengths.select(seconds, weight)).toDF("mode_seconds", "mode_sessions")
+    return attach(commonest, summary)
 
 
 def activity_distribution(log: DataFrame, user: str, by: Sequence[str] = ()) -> DataFrame:

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import ColumnOrName, column
 from tallyloom.functions.numeric import finite, nearest_whole, total
 from tallyloom.operators.joins import lookup_join
-from tallyloom.operators.quantiles import QUARTILES, quantiles
-from tallyloom.operators.ranking import value_frequencies
-from tallyloom.workspace import materialize
+from tallyloom.operators.quantiles import QUARTILES, quantile_columns, quantiles
+from tallyloom.operators.ranking import cumulative_weights, value_frequencies
 
 WHISKER_REACH = 1.5
 
@@ -148,9 +147,9 @@ def box_stats(
             }
         )
     else:
-        frequencies = materialize(frequencies)
-        quartiles = quantiles(frequencies, "value", QUARTILES, by, "weight")
-        boxed = lookup_join(frequencies, quartiles, by)
+        positions = cumulative_weights(frequencies, by)
+        quartiles = positions.groupBy(*by).agg(*quantile_columns(QUARTILES))
+        boxed = lookup_join(positions, quartiles, by)
 
     reach = (F.col("q3") - F.col("q1")) * WHISKER_REACH
     inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)

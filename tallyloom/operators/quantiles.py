@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnOrName, column
 from tallyloom.operators.ranking import cumulative_weights, value_frequencies
-from tallyloom.operators.windows import with_totals
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
@@ -27,9 +26,12 @@ def quantiles(
     own ``percentile`` gives the same numbers, but holds a group's distinct values in one task.
     """
     positions = cumulative_weights(value_frequencies(df, value, by, weight), by)
-    return positions.groupBy(*by).agg(
-        *[_quantile(probability).alias(name) for name, probability in probabilities.items()]
-    )
+    return positions.groupBy(*by).agg(*quantile_columns(probabilities))
+
+
+def quantile_columns(probabilities: Mapping[str, float]) -> list[Column]:
+    """The same quantiles as aggregates over ``cumulative_weights`` of value frequencies."""
+    return [_quantile(probability).alias(name) for name, probability in probabilities.items()]
 
 
 def _quantile(probability: float) -> Column:
@@ -69,11 +71,6 @@ def approximate_percentiles(
     )
 
 
-def modes(df: DataFrame, value: ColumnOrName, weight: str | None = None) -> DataFrame:
-    """All most frequent numbers, as ``value`` and ``weight``; ties give several rows."""
-    frequencies = value_frequencies(df, value, weight=weight)
-    return (
-        with_totals(frequencies, {"highest": F.max("weight")})
-        .where(F.col("weight") == F.col("highest"))
-        .drop("highest")
-    )
+def modes(frequencies: DataFrame) -> DataFrame:
+    """The rows of ``value_frequencies`` with the highest weight; ties give several."""
+    return frequencies.where(F.col("weight") == frequencies.agg(F.max("weight")).scalar())

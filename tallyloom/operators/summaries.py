@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import column, stacked
 from tallyloom.functions.numeric import percent, relative_change
+from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.reshaping import long_values, summary_rows
-from tallyloom.operators.windows import with_totals
+from tallyloom.workspace import materialize
 
 
 def group_dispersion(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -45,9 +46,9 @@ def class_means(
 
 def target_rates(counts: DataFrame, hits: str, size: str, by: Sequence[str] = ()) -> DataFrame:
     """Add each segment's ``pct`` of hits, and its ``excess`` over its group's lowest rate."""
-    rates = counts.withColumn("pct", percent(hits, size))
+    rates = materialize(counts.withColumn("pct", percent(hits, size)))
     return (
-        with_totals(rates, {"_lowest": F.min("pct")}, by)
+        lookup_join(rates, rates.groupBy(*by).agg(F.min("pct").alias("_lowest")), by)
         .withColumn("excess", relative_change("pct", "_lowest"))
         .drop("_lowest")
     )

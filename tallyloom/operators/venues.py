@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnOrName, all_of, recode
-from tallyloom.functions.numeric import total
+from tallyloom.functions.numeric import finite, total
 from tallyloom.functions.text import fold_yo
 from tallyloom.operators.joins import attach, union_all
-from tallyloom.operators.quantiles import quantiles
-from tallyloom.operators.ranking import top_k
+from tallyloom.operators.quantiles import QUARTILES, quantile_columns, quantiles
+from tallyloom.operators.ranking import cumulative_weights, top_k
 from tallyloom.operators.reshaping import long_values
 from tallyloom.workspace import materialize
 
@@ -69,18 +69,16 @@ def chain_profile(venues: DataFrame) -> DataFrame:
     )
 
 
-def street_density(
-    objects: DataFrame, street: Sequence[str], size: str, quartile_names: Sequence[str], k: int
-) -> DataFrame:
+def street_density(objects: DataFrame, street: Sequence[str], size: str, k: int) -> DataFrame:
     """Per ``street``: its ``n`` objects, the quartiles of their ``size``, and its standing.
 
     ``top_place`` is set for the ``k`` densest streets, and ``is_single`` marks those with one.
     """
-    sizes = materialize(objects.groupBy(*street, size).count()).dropna(subset=list(street))
-    counts = sizes.groupBy(*street).agg(F.sum("count").alias("n"))
-    quartiles = quantiles(
-        sizes, size, dict(zip(quartile_names, (0.25, 0.5, 0.75), strict=True)), street, "count"
-    )
+    sizes = objects.groupBy(*street, finite(size).alias("value")).agg(F.count("*").alias("weight"))
+    sizes = materialize(sizes).dropna(subset=list(street))
+    counts = sizes.groupBy(*street).agg(F.sum("weight").alias("n"))
+    positions = cumulative_weights(sizes.dropna(), street)
+    quartiles = positions.groupBy(*street).agg(*quantile_columns(QUARTILES))
     densest = top_k(counts, [F.desc("n"), *street], k, name="top_place").drop("n")
     return (
         counts.join(quartiles, list(street), "left")

@@ -64,14 +64,13 @@ def locality_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def street_density(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
     """Listings and their sizes per street, marking the densest streets and those with only one."""
     listings = read_table(spark, data_dir, "listings").dropna(subset=["locality_name"])
+    street = piece_with_word("address", list(STREET_TYPES.values()))
     streets = venues.street_density(
-        listings.withColumn("street", piece_with_word("address", list(STREET_TYPES.values()))),
-        ["locality_name", "street"],
-        "total_area",
-        ["area_q1", "area_median", "area_q3"],
-        top,
+        listings.withColumn("street", street), ["locality_name", "street"], "total_area", top
+    )
+    return streets.withColumnsRenamed(
+        {"n": "n_listings", "q1": "area_q1", "q2": "area_median", "q3": "area_q3"}
     )
-    return streets.withColumnRenamed("n", "n_listings")
 
 
 def street_districts(

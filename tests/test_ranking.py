@@ -111,7 +111,7 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
 
 def test_every_tied_mode_is_returned(table):
     df = table("x int", zip([1, 1, 2, 2, 3, None, None, None]))
-    assert_rows(modes(df, "x"), [(1, 2), (2, 2)])
+    assert_rows(modes(ranking.value_frequencies(df, "x")), [(1, 2), (2, 2)])
 
 
 def test_estimated_percentiles_keep_their_rank_error(spark):
