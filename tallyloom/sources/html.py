@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_NOT_SHOWN = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
+_NOT_SHOWN = r"(?is)<(?:!--.*?-->|(script|style)\b.*?</\1\s*>)"
 _TABLE_BODY = r"(?is)^(.*?)(?:</table\s*>|\z)"
 _TAG = r"<[/!a-zA-Z][^>]*>"
 # Closing tags of rows and cells are optional in HTML, so each also ends where the next begins.
@@ -26,6 +26,7 @@ def html_table_cells(
     Returns ``keys``, ``row_no`` from 1, ``header`` and ``cell``; a short row has null cells.
     """
     pieces = F.split(F.regexp_replace(html, _NOT_SHOWN, ""), _opening_tag(table_id))
+    # The one-row generator keeps Spark from searching each page a second time for the filter.
     tables = (
         pages.select(*keys, F.explode(F.array(pieces)).alias("pieces"))
         .where(F.size("pieces") > 1)

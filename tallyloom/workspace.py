@@ -49,7 +49,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage. Best for aggregates that are read in full."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # A checkpoint keeps its columns' identities, and Spark may then fail to join it with a table
+    # from the same source. Naming the columns anew gives them identities of their own.
+    return df.toDF(*df.columns).checkpoint()
 
 
 def stage(df: DataFrame) -> DataFrame:

@@ -90,10 +90,10 @@ POOLS = {
     "ad_costs": [
         [1, 2, 3, *range(40, 50)],
         [moment.date() for moment in _SHOP_TIMES[15:]],
-        [None, None, 0.0, 5.0, -5.0, 2.5],
+        [None, None, 0.0, 5.0, -5.0, 2.5, 40_000.0],
     ],
     "app_events": [
-        _USERS,
+        [*_USERS, *range(30, 80)],
         _APP_TIMES,
         ["login", "product_page", "product_cart", "purchase", "purchase", "tips_show"] * 3
         + ["search_1", "search_2", "research", "Search_1", "advert_open", "tips_click", "map"]
@@ -108,7 +108,7 @@ POOLS = {
         ["store", "social", "unknown", "", None],
     ],
     "ab_participants": [
-        range(-2, 34),
+        range(-2, 90),
         ["fonts", "fonts", "recommender", "recommender", "recommender", "Fonts"],
         ["246", "247", "248", "A", "A", "B", "B", "pooled"],
     ],
@@ -237,7 +237,13 @@ _FIXED_ROWS = {
 }
 _REPEATING = {"visits", "purchases", "ad_costs", "app_events", "ab_participants", "usage_records"}
 _REPEATING |= {"borrowers", "lineitem"}
-_RELATIVE_SIZES = {"ab_participants": 0.2, "ad_costs": 0.5, "feed_log": 3, "lineitem": 3}
+_RELATIVE_SIZES = {
+    "ab_participants": 0.4,
+    "ad_costs": 0.5,
+    "app_events": 3,
+    "feed_log": 3,
+    "lineitem": 3,
+}
 
 
 def write_rows(folder: Path, table: str, rows: list) -> None:

@@ -33,6 +33,16 @@ def test_a_huge_group_of_copies_is_numbered_by_several_tasks(spark):
     assert copies.select("task").distinct().count() > 1
 
 
+def test_a_summary_needs_no_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    numbers = session.range(1, 4).withColumn("missing", F.lit(None).cast("int"))
+    assert_rows(
+        profiling.describe_numeric(numbers),
+        [("id", 3, 6, 2, 1, 1, 1.5, 2, 2.5, 3), ("missing", 0, *[None] * 8)],
+    )
+
+
 def test_value_counts_include_null_and_absent_candidates(table):
     df = table("genre string", zip(["hip", "hip", None, ""]))
     counts = profiling.value_counts(df, "genre", ["hip", "hop"])
