@@ -30,6 +30,19 @@ def small_batches(
             yield batch[rows]
 
 
+def rebatched(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``rows``, and a last smaller one."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) >= rows:
+            together = pa.concat_batches(held)
+            yield together[:rows]
+            held = [together[rows:]]
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Batches sorted by ``key``, cut anew so that no group is divided between two."""
     held: list[pa.RecordBatch] = []

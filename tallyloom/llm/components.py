@@ -9,9 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import whole_groups
+from tallyloom.llm.batches import rebatched, whole_groups
 from tallyloom.llm.corpus import settle
 
+_LINK_SCHEMA = "node bigint, root bigint"
+
 # Takes rows sorted by ``tile``, and yields arrays of row numbers: left and right ends of links.
 Matcher = Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray]]]
 
@@ -35,29 +37,43 @@ def link_within_buckets(members: DataFrame, matcher: Matcher, tile_load: int) ->
 
     def spanning_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
-            nodes, index = np.unique(batch["node"].to_numpy(), return_inverse=True)
-            roots = np.arange(len(nodes))
-            for left, right in matcher(batch):
-                roots = _united(roots, index[left], index[right])
-            linked = nodes[roots] != nodes
-            yield pa.record_batch({"node": nodes[linked], "root": nodes[roots][linked]})
+            yield _stars(batch["node"].to_numpy(), matcher(batch))
 
     dealt = tiles.repartition("tile").sortWithinPartitions("tile")
-    return dealt.mapInArrow(spanning_links, "node bigint, root bigint")
+    return dealt.mapInArrow(spanning_links, _LINK_SCHEMA)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 2**19) -> DataFrame:
     """Each linked ``node`` with its component's smallest node as ``root``; roots have no row.
 
-    ``links`` has the two ends as ``node`` and ``root``. Large-star and small-star steps (Kiveris
-    et al. 2014, "Connected Components in MapReduce and Beyond") alternate until only stars are
-    left. They are partial aggregates and joins, so no task needs all neighbours of a node.
+    ``links`` has the two ends as ``node`` and ``root``. In each round, every task first contracts
+    its own share of the links. Unless only stars are left, a large-star and a small-star step
+    follow (Kiveris et al. 2014, "Connected Components in MapReduce and Beyond"). Those are partial
+    aggregates and joins, so no task ever needs all neighbours of a node or all of a component.
     """
-    ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
-    edges = settle(links.where(F.col("node") != F.col("root")).select(*ends).distinct())
-    while not _only_stars(edges):
-        edges = settle(_small_star(_large_star(edges)))
-    return edges
+
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatched(batches, links_per_task):
+            ends = np.concatenate([batch["node"].to_numpy(), batch["root"].to_numpy()])
+            yield _stars(ends, [np.split(np.arange(len(ends)), 2)])
+
+    while True:
+        links = settle(links.select("node", "root").dropna())
+        tasks = links.count() // links_per_task + 1
+        edges = settle(links.coalesce(tasks).mapInArrow(contract, _LINK_SCHEMA))
+        if _only_stars(edges):
+            return edges
+        links = _small_star(_large_star(edges))
+
+
+def _stars(row_nodes: np.ndarray, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """A link from each node to the smallest one that pairs of rows connect it with."""
+    nodes, index = np.unique(row_nodes, return_inverse=True)
+    roots = np.arange(len(nodes))
+    for left, right in pairs:
+        roots = _united(roots, index[left], index[right])
+    linked = nodes[roots] != nodes
+    return pa.record_batch({"node": nodes[linked], "root": nodes[roots][linked]})
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
