@@ -10,8 +10,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import bpe, licenses, mixing, quality, search, simhash
+from tallyloom.llm import (
+    bpe,
+    exact_repeats,
+    licenses,
+    main_text,
+    mixing,
+    paragraphs,
+    quality,
+    search,
+    simhash,
+)
 from tallyloom.llm.corpus import read_corpus_table
+from tallyloom.llm.spans import covered_bytes
 from tallyloom.operators.joins import lookup_join
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -96,3 +107,34 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, query_step: int = 100
     """The ten best matches among all embeddings for each whose id ``query_step`` divides."""
     vectors = search.quantize(read_corpus_table(spark, data_dir, "embeddings"))
     return search.exact_top_k(vectors, vectors.where(F.col("vec_id") % query_step == 0))
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the paragraphs and passages that came before, and what it lost."""
+    return paragraphs.find_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        (F.size("spans") > 0).alias("has_repeats"),
+        covered_bytes(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        "spans",
+        "text",
+    )
+
+
+def exact_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of every document repeat earlier text, and a checksum of the others."""
+    cut = exact_repeats.remove_exact_repeats(read_corpus_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        covered_bytes(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every stored web page as plain text."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = main_text.extract_main_text(pages, main_text.fit_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
