@@ -36,7 +36,7 @@ from tallyloom.llm.batches import (
     true_runs,
 )
 from tallyloom.llm.corpus import one_row_per_id, settle, text_or_empty
-from tallyloom.llm.hashing import eight_bytes, mix, window_hashes, window_minima, window_starts
+from tallyloom.llm.hashing import eight_bytes, minimum_runs, mix, window_hashes, window_starts
 from tallyloom.llm.spans import KeyedSpans
 from tallyloom.llm.suffix_array import MAX_SHARD_BYTES, MergedWindows, first_windows
 
@@ -188,15 +188,10 @@ def _anchored_runs(
     last_resort = frequent.value.take(hashes.view(np.int64) & _FREQUENT_SLOTS - 1)
     hashes >>= 1
     hashes[last_resort] |= np.uint64(2**63)
-    anchors = window_minima(hashes, length - width + 1)[starts]
-
-    begins = np.append(run_starts(anchors, starts - np.arange(len(starts))), True)
-    begins[np.searchsorted(starts, bounds)] = True
-    edges = np.flatnonzero(begins)
-    first, last = starts[edges[:-1]], starts[edges[1:] - 1]
+    anchors, first, last = minimum_runs(hashes, length - width + 1, starts, bounds)
     stretch = np.searchsorted(bounds, first, "right") - 1
     origin = bounds[stretch]
-    return KeyedSpans(anchors[edges[:-1]], stretch, first - origin, last + length - origin)
+    return KeyedSpans(anchors, stretch, first - origin, last + length - origin)
 
 
 def _all_anchored_runs(length: int, frequent: Broadcast, texts: pa.Array) -> KeyedSpans:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyloom.llm.batches import flat_bytes, ranges, true_runs
+from tallyloom.llm.batches import flat_bytes, ranges, run_starts, true_runs
 
 # 2**64 divided by the golden ratio. It is odd, so multiplying by it loses nothing.
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -62,9 +62,23 @@ def window_hashes(hashes: np.ndarray, width: int, covered: int = 1) -> np.ndarra
     return _by_doubling(hashes, covered, width, lambda left, right: mix(left) + right)
 
 
-def window_minima(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of each ``width`` consecutive values."""
-    return _by_doubling(values, 1, width, np.minimum)
+def minimum_runs(
+    hashes: np.ndarray, count: int, starts: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows with the same least hash: that hash, first and last start.
+
+    A window is ``count`` hashes from one of the sorted ``starts``. No run crosses a bound. Of two
+    equal windows, each lies in a run whose hash another run has too.
+    """
+    minima = _by_doubling(hashes, 1, count, np.minimum)[starts]
+    begins = np.append(run_starts(minima, starts - np.arange(len(starts))), True)
+    begins[np.searchsorted(starts, bounds)] = True
+    # In periodic text one run holds equal windows, so it is cut where its minimum first drops out.
+    leaving = np.flatnonzero(hashes[starts] == minima)
+    run = np.searchsorted(np.flatnonzero(begins), leaving, "right")
+    begins[leaving[run_starts(run)] + 1] = True
+    edges = np.flatnonzero(begins)
+    return minima[edges[:-1]], starts[edges[:-1]], starts[edges[1:] - 1]
 
 
 def window_starts(bounds: np.ndarray, width: int) -> np.ndarray:

@@ -29,10 +29,10 @@ from tallyloom.llm.components import connected_components, link_within_buckets
 from tallyloom.llm.corpus import as_records, one_row_per_id, settle
 from tallyloom.llm.hashing import (
     Words,
+    minimum_runs,
     mix,
     split_words,
     window_hashes,
-    window_minima,
     window_starts,
 )
 from tallyloom.llm.spans import KeyedSpans
@@ -221,9 +221,9 @@ def _window_bands(width: int, texts: pa.Array) -> KeyedSpans:
     """Runs of windows with the same MinHash over shingles of half their width."""
     words, shingle = split_words(texts), (width + 1) // 2
     starts = window_starts(words.bounds, width)
-    bands = window_minima(window_hashes(words.hashes, shingle), width - shingle + 1)[starts]
-    edges = np.append(np.flatnonzero(run_starts(bands, words.text[starts])), len(starts))
-    return _word_spans(words, bands[edges[:-1]], starts[edges[:-1]], starts[edges[1:] - 1] + width)
+    hashes = window_hashes(words.hashes, shingle)
+    bands, first, last = minimum_runs(hashes, width - shingle + 1, starts, words.bounds)
+    return _word_spans(words, bands, first, last + width)
 
 
 def _window_contents(width: int, texts: pa.Array) -> KeyedSpans:

@@ -89,16 +89,12 @@ class MergedWindows:
         self._length = length
         self._data = np.zeros(0, np.uint8)
         self._order = np.zeros(0, np.int64)
+        self._heads = np.zeros(0, np.uint64)
 
     def add(self, data: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """Merge in a shard's ``first_windows``, and return those that no earlier shard had."""
-        places, new = np.zeros(len(firsts), np.int64), np.ones(len(firsts), bool)
-        if len(self._order):
-            known, offered = self._windows(self._data), self._windows(data)
-            for some in portions(np.full(len(firsts), self._length), _KEY_BYTES_AT_ONCE):
-                wanted = offered[firsts[some]]
-                places[some] = np.searchsorted(known, wanted, sorter=self._order)
-                new[some] = known[self._order.take(places[some], mode="clip")] != wanted
+        heads = eight_bytes(data, ">")[firsts] >> 8 * max(8 - self._length, 0)
+        places, new = self._search(self._windows(data), firsts, heads)
 
         added = firsts[new]
         coverage = np.zeros(len(data) + 1, np.int32)
@@ -107,9 +103,27 @@ class MergedWindows:
         needed = np.cumsum(coverage[:-1]) > 0
         moved = np.cumsum(needed)[added] - 1 + len(self._data)
         self._order = np.insert(self._order, places[new], moved)
+        self._heads = np.insert(self._heads, places[new], heads[new])
         self._data = np.concatenate([self._data, data[needed]])
         return added
 
+    def _search(
+        self, offered: np.ndarray, starts: np.ndarray, heads: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Where each window belongs and whether it is new: by its first bytes, then by all."""
+        known, new = self._windows(self._data), np.ones(len(starts), bool)
+        low, high = (np.searchsorted(self._heads, heads, side) for side in ("left", "right"))
+        undecided = np.flatnonzero(low < high)
+        for some in portions(np.full(len(undecided), self._length), _KEY_BYTES_AT_ONCE):
+            going = undecided[some]
+            while len(going):
+                middle = (low[going] + high[going]) // 2
+                met, wanted = known[self._order[middle]], offered[starts[going]]
+                below, new[going] = met < wanted, met != wanted
+                low[going[below]], high[going[~below]] = middle[below] + 1, middle[~below]
+                going = going[new[going] & (low[going] < high[going])]
+        return low, new
+
     def _windows(self, data: np.ndarray) -> np.ndarray:
         """Every window as a fixed-length string, without a copy."""
         count = max(len(data) - self._length + 1, 0)
