@@ -48,12 +48,15 @@ _MARKER_OF = {name: number for number, role in enumerate(ROLES) for name in SPEA
 _ENDINGS = {".": 1, "!": 1, "?": 2, ":": 3}
 _FEATURES, _VALUES = 4, 12
 
-# A line is a marker by itself, a turn's first or a further line, or blank within or after a turn.
-_HEADS, _OPENS, _CONTINUES, _PAUSES, _ENDED = _FUNCTIONS = range(5)
+# A line is a marker by itself, a turn's first or a further line, or a blank one before, within or
+# after the turn's content.
+_HEADS, _OPENS, _CONTINUES, _WAITS, _PAUSES, _ENDED = _FUNCTIONS = range(6)
 _BEFORE_TURNS = len(ROLES) * len(_FUNCTIONS)
 _STATES = _BEFORE_TURNS + 1
 _ROLE, _FUNCTION = np.divmod(np.arange(_STATES), len(_FUNCTIONS))
 _FUNCTION[_BEFORE_TURNS] = _ENDED
+_CONTENT_FOLLOWS = np.isin(_FUNCTION, (_WAITS, _PAUSES))
+_NO_CONTENT_YET = np.isin(_FUNCTION, (_HEADS, _WAITS))
 
 _CHAT_SCHEMA = "struct<text: string, turns: array<struct<role: string, start: int, end: int>>>"
 
@@ -102,7 +105,8 @@ def format_chats(transcripts: DataFrame, model: TranscriptModel, part_size: int
 
     A part covers ``part_size`` positions, so most conversations are one row; the texts of a longer
     one give the whole when put together in order. ``turns`` has the ``role`` and the ``start`` and
-    ``end`` in code points of each content in the text, for loss masks.
+    ``end`` in code points of each content in the text, for loss masks. The size of parts matters
+    only between readings that score exactly alike; reruns always agree.
 
     A null text is a blank line, a null position is 0, and rows without a ``conv_id`` form one
     conversation. Fragments at one position follow in text order, and equal ones count once. A
@@ -154,7 +158,7 @@ def viterbi(
         came_from.append(options.argmax(axis=0).astype(np.uint8).tobytes())
         scores = options.max(axis=0)
     if last is None:
-        last = int(np.where(_FUNCTION == _PAUSES, -np.inf, scores).argmax())
+        last = int(np.where(_CONTENT_FOLLOWS, -np.inf, scores).argmax())
     path = []
     for best in reversed(came_from):
         path.append(last)
@@ -193,15 +197,17 @@ def _read_line(text: str) -> _Line:
 def _count_part(turns: Sequence[dict], counts: np.ndarray) -> None:
     before = _BEFORE_TURNS
     for turn in turns:
-        lines = _lines([turn["text"]])
+        lines = _lines([turn["text"].lstrip()])
         filled = [number for number, line in enumerate(lines) if line.body.strip()]
         if turn["role"] not in ROLES or not filled:
             continue
         for number, line in enumerate(lines):
             if line.body.strip():
                 function = _CONTINUES if number else _OPENS
+            elif number < filled[0]:
+                function = _WAITS if number else _HEADS
             else:
-                function = _HEADS if number < filled[0] else _PAUSES + (number > filled[-1])
+                function = _PAUSES if number < filled[-1] else _ENDED
             state = ROLES.index(turn["role"]) * len(_FUNCTIONS) + function
             counts[before, state] += 1
             for feature, value in enumerate(line.features):
@@ -211,23 +217,25 @@ def _count_part(turns: Sequence[dict], counts: np.ndarray) -> None:
 
 def _transition_prior() -> np.ndarray:
     """Counts to start from. Steps with none are impossible, such as continuing an ended turn."""
-    same_role, function = _ROLE[:, None] == _ROLE, _FUNCTION[:, None]
-    new_turn = np.isin(_FUNCTION, (_HEADS, _OPENS)) & (function != _PAUSES)
-    goes_on = np.isin(_FUNCTION, (_CONTINUES, _PAUSES)) & (function != _ENDED)
-    ends = (_FUNCTION == _ENDED) & (function != _PAUSES)
+    within_turn = np.zeros((len(_FUNCTIONS), len(_FUNCTIONS)), bool)
+    within_turn[np.ix_((_HEADS, _WAITS), (_WAITS, _CONTINUES))] = True
+    within_turn[np.ix_((_OPENS, _CONTINUES, _PAUSES), (_CONTINUES, _PAUSES))] = True
+    within_turn[(_HEADS, _OPENS, _CONTINUES, _ENDED), _ENDED] = True
+    goes_on = within_turn[np.ix_(_FUNCTION, _FUNCTION)] & (_ROLE[:, None] == _ROLE)
+    new_turn = (_FUNCTION <= _OPENS) & ~_CONTENT_FOLLOWS[:, None]
     user, assistant = ROLES.index("user"), ROLES.index("assistant")
     in_turn = _ROLE == np.where(_ROLE == user, assistant, user)[:, None]
-    return np.where(new_turn, np.where(in_turn, 1.0, 0.1), 2.0 * (same_role & (goes_on | ends)))
+    return np.where(new_turn, np.where(in_turn, 1.0, 0.1), 2.0 * goes_on)
 
 
 def _emission_prior() -> np.ndarray:
     """Counts to start from: what markers mean, and which states are blank lines."""
     prior = np.ones((_STATES, _FEATURES, _VALUES))
     markers, lengths = prior[:, 0], prior[:, 1]
-    starts, blank = np.flatnonzero(_FUNCTION <= _OPENS), _FUNCTION >= _PAUSES
+    starts, blank = np.flatnonzero(_FUNCTION <= _OPENS), _FUNCTION >= _WAITS
     markers[:] = 1e-4
     markers[starts, _ROLE[starts]], markers[starts, _UNKNOWN_NAME] = 10, 3
-    markers[starts, _NO_MARKER] = np.where(_FUNCTION[starts] == _OPENS, 0.1, 0.01)
+    markers[starts, _NO_MARKER] = np.where(_FUNCTION[starts] == _OPENS, 0.1, 0)
     markers[_FUNCTION == _CONTINUES, _UNKNOWN_NAME] = 0.1
     markers[blank] = 0
     markers[_FUNCTION >= _CONTINUES, _NO_MARKER] = 10
@@ -265,13 +273,12 @@ def _format_part(model: TranscriptModel, fragments: list[str], entry: int, last:
     pieces, turns, size, before = [], [], 0, entry
     for line, state in zip(lines, viterbi(_steps(model, lines), entry, last)):
         function, frame, content = _FUNCTION[state], "", ""
-        waits = state == before and not line.text.strip()
-        if function <= _OPENS and not waits:
+        if function <= _OPENS:
             closing = "" if before == _BEFORE_TURNS else f"{TURN_END}\n"
             frame = f"{closing}{TURN_START}{ROLES[_ROLE[state]]}\n"
             content = line.body if function == _OPENS else ""
         elif function in (_CONTINUES, _PAUSES):
-            content = line.text if _FUNCTION[before] == _HEADS else f"\n{line.text}"
+            content = line.text if _NO_CONTENT_YET[before] else f"\n{line.text}"
         content = _CONTROL.sub(r"<\1>", content)
         if frame or (content and not turns):
             turns.append({"role": ROLES[_ROLE[state]], "start": size + len(frame)})
