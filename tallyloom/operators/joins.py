@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -41,6 +41,34 @@ def align_totals(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[total(name).alias(name) for name in measures])
 
 
+def summed_by(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """The step that adds up the measures of rows with equal keys."""
+    return lambda rows: align_totals([rows], keys)
+
+
+def join_coverage(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """One row: the keys that two tables share, and the rows that a join would lose or multiply.
+
+    It comes from each key's two row counts, so the join itself is never made. A null key matches
+    nothing. ``is_safe`` means that every left row has exactly one partner.
+    """
+    sides = [
+        table.select(column(key).alias("key"), F.lit(1).alias(side))
+        for side, table in (("left", left), ("right", right))
+    ]
+    known, rows = F.col("key").isNotNull(), F.col("left")
+    partners = F.when(known, F.col("right")).otherwise(0)
+    return align_totals(sides, ["key"]).agg(
+        total(rows).alias("left_rows"),
+        F.count_if(known & (rows > 0)).alias("left_keys"),
+        F.count_if(partners > 0).alias("right_keys"),
+        F.count_if((rows > 0) & (partners > 0)).alias("shared_keys"),
+        total(rows, where=partners == 0).alias("unmatched_rows"),
+        total(rows * partners).alias("joined_rows"),
+        (total(rows, where=partners != 1) == 0).alias("is_safe"),
+    )
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -50,17 +78,19 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], settled: bool = False
+) -> DataFrame:
     """Give each fact row the columns of the ``lookup`` row with its key, or nulls.
 
     ``lookup`` has at most one row per key, and null is a key like any other. The lookup is
     measured first. If it fits ``spark.tallyloom.maxBroadcastBytes`` it is broadcast, and the
     facts do not move. Otherwise only the rows for hot keys are broadcast, and the remaining
-    facts, which no key dominates, are shuffled.
+    facts, which no key dominates, are shuffled. Pass ``settled`` for a checkpointed lookup.
     """
     if not on:
         return attach(facts, lookup)
-    lookup = materialize(lookup)
+    lookup = lookup if settled else materialize(lookup)
     if _measured_bytes(lookup) <= max_broadcast_bytes(facts):
         return null_safe_join(facts, F.broadcast(lookup), on, "left")
 

@@ -15,12 +15,8 @@ VISITOR_SCHEMA = """
 _FIRST_VISIT = ("first_ts", "first_source_id", "first_device")
 
 
-def merge_visits(visitors: DataFrame, visits: DataFrame) -> DataFrame:
-    """Bring ``visits`` into a table of ``visitors``, adding new ones and updating known ones.
-
-    The merge takes only minima and maxima, so the order of batches and their repeats do not
-    matter. Simultaneous first visits go to the smallest source, then the smallest device.
-    """
+def visitors_of(visits: DataFrame) -> DataFrame:
+    """Each visitor of some visits, with their first and latest activity among those."""
     sightings = visits.select(
         "uid",
         F.col("start_ts").alias("first_ts"),
@@ -28,9 +24,17 @@ def merge_visits(visitors: DataFrame, visits: DataFrame) -> DataFrame:
         F.col("device").alias("first_device"),
         F.col("start_ts").alias("last_ts"),
     )
+    return merge_visitors(sightings)
+
+
+def merge_visitors(visitors: DataFrame) -> DataFrame:
+    """Make one row of all that describe the same visitor.
+
+    The merge takes only minima and maxima, so the order of batches and their repeats do not
+    matter. Simultaneous first visits go to the smallest source, then the smallest device.
+    """
     return (
-        sightings.unionByName(visitors.drop("cohort"))
-        .groupBy("uid")
+        visitors.groupBy("uid")
         .agg(earliest(*_FIRST_VISIT).alias("first"), F.max("last_ts").alias("last_ts"))
         .select(
             "uid",

@@ -20,14 +20,14 @@ from tallyloom.operators import activity
 from tallyloom.operators.marketing import channel_metrics
 from tallyloom.operators.profiling import duplicate_rows
 from tallyloom.operators.sketches import estimate_users, user_sketches
-from tallyloom.operators.visitors import VISITOR_SCHEMA, merge_visits
+from tallyloom.operators.visitors import VISITOR_SCHEMA, merge_visitors, visitors_of
 from tallyloom.plans.shop.tables import distinct_orders
 from tallyloom.sources.outputs import publish
 from tallyloom.sources.store import StoredTable
 from tallyloom.sources.tables import read_table
 from tallyloom.workspace import materialize, new_folder
 
-# A small batch rewrites only the buckets of its visitors. A table keeps this number for life.
+# The visitor table is compacted bucket by bucket. A table keeps this number for life.
 VISITOR_BUCKETS = 16
 
 _OCTOBER, _FEBRUARY = datetime(2017, 10, 1), datetime(2018, 2, 1)
@@ -89,15 +89,15 @@ def update_visitors(
 ) -> DataFrame:
     """Merge one batch of visits into the stored table of visitors' first and latest activity.
 
-    The batch is the visits that begin at ``start`` or later, and ``before`` the other time. The
-    table changes in one step, so after a failure the same call is simply made again.
+    The batch is the visits that begin at ``start`` or later, and ``before`` the other time. Only
+    its own visitors are written, in one step, so after a failure the same call is made again.
     """
     last = before and before - timedelta(microseconds=1)
     visits = read_table(spark, data_dir, "visits").where(in_period("start_ts", start, last))
     bucket = F.pmod(F.xxhash64("uid"), VISITOR_BUCKETS)
-    table = StoredTable(spark, f"{store_dir}/visitors", VISITOR_SCHEMA, bucket)
-    snapshot, touched = table.snapshot(), table.partition_sizes(visits)
-    return snapshot.commit(merge_visits(snapshot.read(touched), visits), replacing=touched).read()
+    table = StoredTable(spark, f"{store_dir}/visitors", VISITOR_SCHEMA, bucket, merge_visitors)
+    table.append(visitors_of(visits))
+    return table.read()
 
 
 def first_visit_upsert(

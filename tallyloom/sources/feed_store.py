@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from tallyloom.operators.joins import summed_by
+from tallyloom.operators.rollups import ENGAGEMENT_KEYS, VISIT_KEYS
 from tallyloom.sources.store import DailyTable
 
 
@@ -12,12 +14,12 @@ def visits_table(spark: SparkSession, store_dir: str) -> DailyTable:
     schema = """
         item_topic string, source_topic string, age_segment string, dt timestamp,
         n_visits bigint"""
-    return DailyTable(spark, f"{store_dir}/visits", schema, "dt")
+    return DailyTable(spark, f"{store_dir}/visits", schema, "dt", summed_by(VISIT_KEYS))
 
 
 def engagement_table(spark: SparkSession, store_dir: str) -> DailyTable:
-    """Distinct users per item topic, age segment, minute and event."""
+    """Distinct users per item topic, age segment, minute and event. A write adds only new users."""
     schema = """
         item_topic string, age_segment string, dt timestamp, event_name string,
         unique_users bigint"""
-    return DailyTable(spark, f"{store_dir}/engagement", schema, "dt")
+    return DailyTable(spark, f"{store_dir}/engagement", schema, "dt", summed_by(ENGAGEMENT_KEYS))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -26,12 +27,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder that must not exist yet, and have it cleared when the application ends."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def make_own_folder(spark: SparkSession, path: str) -> Callable[[], bool]:
+    """Make a folder that must not exist yet, and return the call that removes it again."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
+    return lambda: system.delete(location, True)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that must not exist yet, and have it cleared when the application ends."""
+    make_own_folder(spark, path)
+    system, location = _locate(spark, path)
     system.deleteOnExit(location)
 
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,21 +24,47 @@ from tallyloom.functions.temporal import as_utc, in_period
 from tallyloom.session import use_utc
 from tallyloom.sources import files
 
-MAX_WRITES_PER_PARTITION = 32
+MAX_WRITES_PER_PARTITION = 16
+
+# A replaced write stays for so many further versions, so that its readers can finish.
+GRACE_VERSIONS = 8
+
+Fold = Callable[[DataFrame], DataFrame]
 
 _PARTITION = "part"
 _SALTS = 8
 
 
-class StoredTable:
-    """A table in ``path`` whose rows are partitioned by a date or number that is never null."""
+class Batch(NamedTuple):
+    """A micro-batch: the id of its stream's saved progress, and its number there."""
+
+    stream: str
+    number: int
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Column):
+
+class StoredTable:
+    """A table in ``path`` whose rows are partitioned by a date or number that is never null.
+
+    With ``fold``, which merges the rows that share a key, an update appends only what changes.
+    Readers and compaction then fold a partition's writes, each of which has a key at most once.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Column,
+        fold: Fold | None = None,
+    ):
         use_utc(spark)
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.partition_key = partition_by.cast("string").alias(_PARTITION)
+        self.fold = fold
+        self._removers: dict[str, Callable[[], bool]] = {}
+        self._unused_since: dict[str, int] = {}
 
     def snapshot(self) -> Snapshot:
         """The latest version; an empty one if nothing was ever written."""
@@ -66,20 +93,31 @@ class StoredTable:
         """Add rows and keep everything that is stored."""
         self.snapshot().compacted().commit(rows)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` belong to, and keep the others."""
-        self.snapshot().commit(rows, replacing=None)
-
     def partition_sizes(self, rows: DataFrame) -> dict[str, int]:
         """How many of ``rows`` belong to each partition of this table."""
         return dict(rows.groupBy(self.partition_key).count().collect())
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, for a retention policy to expire."""
-        used = {write for writes in self.snapshot().partitions.values() for write in writes}
+        used = self.snapshot().writes()
         writes = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{write}" for write in writes if write not in used]
 
+    def new_write(self, version: int) -> str:
+        """Make the folder for a version's rows, and return its name."""
+        write = f"{version:010d}-{uuid.uuid4().hex}"
+        self._removers[write] = files.make_own_folder(self.spark, f"{self.path}/data/{write}")
+        return write
+
+    def expire_own_writes(self) -> None:
+        """Remove the folders that this very object wrote, once they are long replaced."""
+        snapshot = self.snapshot()
+        for write in self._removers.keys() - snapshot.writes():
+            since = self._unused_since.setdefault(write, snapshot.version)
+            if snapshot.version - since >= GRACE_VERSIONS:
+                self._removers.pop(write)()
+                del self._unused_since[write]
+
     def _written_snapshot(self) -> Snapshot:
         snapshot = self.snapshot()
         if not snapshot.version:
@@ -96,31 +134,38 @@ class Snapshot:
     partitions: dict[str, list[str]] = field(default_factory=dict)
     last_write: str | None = None
     last_batch: int = -1
+    stream: str | None = None
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of some partitions, or of all. Other partitions are not even listed."""
         keys = self.partitions if partitions is None else partitions
-        return self._load((write, key) for key in keys for write in self.partitions.get(key, ()))
+        return self._folded({key: self.partitions.get(key, []) for key in keys})
+
+    def writes(self) -> set[str]:
+        """The writes that this version reads."""
+        return {write for writes in self.partitions.values() for write in writes}
+
+    def holds(self, batch: Batch) -> bool:
+        """Whether a batch is already in the table. Lost progress is an error, not a replay."""
+        if self.stream not in (None, batch.stream) or self.last_batch > batch.number:
+            raise RuntimeError(f"{self.table.path} is ahead of its stream's saved progress")
+        return self.last_batch == batch.number
 
     def read_last_write(self) -> DataFrame:
         """The rows that this version added."""
-        return self._load((self.last_write, key) for key in self.last_written_partitions())
-
-    def last_written_partitions(self) -> list[str]:
-        """The partitions that this version added rows to."""
-        return [key for key, writes in self.partitions.items() if self.last_write in writes]
+        last = self.last_write
+        return self._load({key: [last] for key, held in self.partitions.items() if last in held})
 
     def commit(
-        self, rows: DataFrame, replacing: Iterable[str] | None = (), batch: int | None = None
+        self, rows: DataFrame, replacing: Iterable[str] = (), batch: Batch | None = None
     ) -> Snapshot:
         """Make the next version: drop the partitions in ``replacing``, then add ``rows``.
 
-        ``replacing=None`` drops the partitions that get new rows. ``batch`` records a stream's
-        batch number with the rows, so a replay can be recognised. Raises ``FileExistsError`` if
-        another writer has made that version first.
+        ``batch`` records a stream's micro-batch with the rows, so a replay can be recognised.
+        Raises ``FileExistsError`` if another writer has made that version first.
         """
         table, version = self.table, self.version + 1
-        write = f"{version:010d}-{uuid.uuid4().hex}"
+        write = table.new_write(version)
         folder = f"{table.path}/data/{write}"
         (
             rows.to(table.schema)
@@ -129,12 +174,12 @@ class Snapshot:
             .hint("rebalance", _PARTITION, "_salt")
             .drop("_salt")
             .write.partitionBy(_PARTITION)
-            .parquet(folder)
+            .parquet(folder, mode="append")
         )
 
         names = files.list_names(table.spark, folder)
         written = [name.partition("=")[2] for name in names if name.startswith(f"{_PARTITION}=")]
-        dropped = set(written if replacing is None else replacing)
+        dropped = set(replacing)
         partitions = {key: writes for key, writes in self.partitions.items() if key not in dropped}
         for key in written:
             partitions[key] = [*partitions.get(key, ()), write]
@@ -142,19 +187,41 @@ class Snapshot:
             "version": version,
             "partitions": partitions,
             "last_write": write,
-            "last_batch": self.last_batch if batch is None else batch,
+            "last_batch": batch.number if batch else self.last_batch,
+            "stream": batch.stream if batch else self.stream,
         }
         files.create_text(table.spark, table.version_file(version), json.dumps(state))
         return Snapshot(table, **state)
 
     def compacted(self, max_writes: int = MAX_WRITES_PER_PARTITION) -> Snapshot:
-        """The same rows, after rewriting the partitions that many appends have fragmented."""
-        crowded = [key for key, writes in self.partitions.items() if len(writes) > max_writes]
-        return self.commit(self.read(crowded), replacing=crowded) if crowded else self
+        """The same rows, after merging the writes of partitions that appends have fragmented.
 
-    def _load(self, pieces: Iterable[tuple[str, str]]) -> DataFrame:
+        An old write is left alone while it is larger than all later ones together, so a row is
+        rewritten only a few times, however many small batches follow it.
+        """
+        kept, merged = dict(self.partitions), {}
+        for key, writes in self.partitions.items():
+            if len(writes) > max_writes:
+                sizes = [files.size(self.table.spark, self._path(write, key)) for write in writes]
+                large = 0
+                while large < max_writes // 2 and sizes[large] > sum(sizes[large + 1 :]):
+                    large += 1
+                kept[key], merged[key] = writes[:large], writes[large:]
+        return replace(self, partitions=kept).commit(self._folded(merged)) if merged else self
+
+    def _path(self, write: str, key: str) -> str:
+        return f"{self.table.path}/data/{write}/{_PARTITION}={key}"
+
+    def _folded(self, pieces: dict[str, list[str]]) -> DataFrame:
+        layered = {key: writes for key, writes in pieces.items() if len(writes) > 1}
+        if not (self.table.fold and layered):
+            return self._load(pieces)
+        plain = self._load({key: writes for key, writes in pieces.items() if key not in layered})
+        return plain.unionByName(self.table.fold(self._load(layered)))
+
+    def _load(self, pieces: dict[str, list[str]]) -> DataFrame:
         table = self.table
-        paths = [f"{table.path}/data/{write}/{_PARTITION}={key}" for write, key in pieces]
+        paths = [self._path(write, key) for key, writes in pieces.items() for write in writes]
         if not paths:
             nothing = F.lit(None).cast(table.schema).alias("row")
             return table.spark.range(1).select(nothing).select("row.*").limit(0)
@@ -164,8 +231,10 @@ class Snapshot:
 class DailyTable(StoredTable):
     """A stored table partitioned by the day of one time column."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
-        super().__init__(spark, path, schema, F.to_date(time))
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time: str, fold: Fold | None = None
+    ):
+        super().__init__(spark, path, schema, F.to_date(time), fold)
         self.time = time
 
     def read_range(self, start: datetime | None, end: datetime | None) -> DataFrame:

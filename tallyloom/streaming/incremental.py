@@ -2,36 +2,29 @@
 
 A watermark bounds Spark's state only by dropping late rows, and these tables must count every
 row. So the streams hold no state at all. What has to be remembered is kept in partitioned tables,
-of which a batch reads only the periods that it touches. Every commit records its batch number, so
-a batch that Spark replays after a failure skips the steps that it had finished.
+of which a batch reads only the days that it touches, and to which it writes only what it adds.
+Every commit records its batch, so one that Spark replays skips the steps that it had finished.
 """
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.operators.joins import align_totals, max_broadcast_bytes
+from tallyloom.operators.joins import max_broadcast_bytes
 from tallyloom.session import use_utc
+from tallyloom.sources import files
 from tallyloom.sources.schemas import SCHEMAS
-from tallyloom.sources.store import StoredTable
+from tallyloom.sources.store import Batch, StoredTable
 
 _BYTES_PER_FINGERPRINT = 16
 _WORTHWHILE_RATIO = 4
 
 
-class NewRows(NamedTuple):
-    """Rows from one batch, and the partitions that they belong to."""
-
-    rows: DataFrame
-    partitions: Sequence[str]
-
-
 def read_stream(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -41,13 +34,13 @@ def read_stream(
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(inbox)
 
 
-def first_sightings(seen: StoredTable, rows: DataFrame, batch_no: int) -> NewRows:
+def first_sightings(seen: StoredTable, rows: DataFrame, batch: Batch) -> DataFrame:
     """The distinct ``rows`` that no earlier batch had. They are added to ``seen``.
 
     A replayed batch gets the same rows as on its first attempt.
     """
     snapshot, rows = seen.snapshot(), rows.to(seen.schema)
-    if snapshot.last_batch < batch_no:
+    if not snapshot.holds(batch):
         snapshot, sizes = snapshot.compacted(), seen.partition_sizes(rows)
         known = _possible_matches(snapshot.read(sizes), rows, sum(sizes.values()))
         fresh = (
@@ -57,8 +50,9 @@ def first_sightings(seen: StoredTable, rows: DataFrame, batch_no: int) -> NewRow
             .agg(F.bool_or("_known").alias("_known"))
             .where(~F.col("_known"))
         )
-        snapshot = snapshot.commit(fresh, batch=batch_no)
-    return NewRows(snapshot.read_last_write(), snapshot.last_written_partitions())
+        snapshot = snapshot.commit(fresh, batch=batch)
+        seen.expire_own_writes()
+    return snapshot.read_last_write()
 
 
 def _possible_matches(stored: DataFrame, rows: DataFrame, n_rows: int) -> DataFrame:
@@ -75,25 +69,20 @@ class StreamedTotals(ABC):
     """A stored table of sums per key, to which each batch of a stream adds its increments."""
 
     source: str
-    keys: Sequence[str]
 
     def __init__(self, table: StoredTable):
         self.table = table
 
     @abstractmethod
-    def increments(self, batch: DataFrame, batch_no: int) -> NewRows:
-        """What the batch adds to the totals, with the table's columns and partitions."""
+    def increments(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """What the batch's rows add to the totals: one row per key, with the table's columns."""
 
-    def add_batch(self, batch: DataFrame, batch_no: int) -> None:
-        """Rewrite the partitions that the batch touches, unless it is already in the table."""
+    def add_batch(self, rows: DataFrame, batch: Batch) -> None:
+        """Append the batch's increments, unless it is already in the table."""
         snapshot = self.table.snapshot()
-        if snapshot.last_batch > batch_no:
-            raise RuntimeError(f"{self.table.path} is ahead of its stream's saved progress")
-        if snapshot.last_batch == batch_no:
-            return
-        increments, touched = self.increments(batch, batch_no)
-        totals = align_totals([snapshot.read(touched), increments], self.keys)
-        snapshot.commit(totals, replacing=touched, batch=batch_no)
+        if not snapshot.holds(batch):
+            snapshot.compacted().commit(self.increments(rows, batch), batch=batch)
+            self.table.expire_own_writes()
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow ``stream`` from the saved progress, which is kept with the table.
@@ -102,9 +91,16 @@ class StreamedTotals(ABC):
         it has taken in everything that has arrived.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        progress = f"{self.table.path}/progress"
+
+        def add(rows: DataFrame, number: int) -> None:
+            # Spark gives a stream a new id whenever it finds no saved progress.
+            identity = json.loads(files.read_text(self.table.spark, f"{progress}/metadata"))
+            self.add_batch(rows, Batch(identity["id"], number))
+
         return (
-            stream.writeStream.foreachBatch(self.add_batch)
-            .option("checkpointLocation", f"{self.table.path}/progress")
+            stream.writeStream.foreachBatch(add)
+            .option("checkpointLocation", progress)
             .trigger(**trigger)
             .start()
         )

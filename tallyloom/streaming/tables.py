@@ -1,7 +1,4 @@
-"""The streamed tables. Each equals its batch counterpart, whatever the batch boundaries.
-
-A table of seen rows is always partitioned by the same periods as the totals that it serves.
-"""
+"""The streamed tables. Each equals its batch counterpart, whatever the batch boundaries."""
 
 from __future__ import annotations
 
@@ -11,33 +8,30 @@ from pyspark.sql import functions as F
 from tallyloom.functions.temporal import period_start
 from tallyloom.operators.app_log import user_days, with_canonical_names, with_install_source
 from tallyloom.operators.billing import is_use, monthly_usage
-from tallyloom.operators.joins import union_all
-from tallyloom.operators.rollups import ENGAGEMENT_KEYS, VISIT_KEYS, by_minute, visits_rollup
+from tallyloom.operators.joins import summed_by, union_all
+from tallyloom.operators.rollups import ENGAGEMENT_KEYS, by_minute, visits_rollup
 from tallyloom.sources.feed_store import engagement_table, visits_table
 from tallyloom.sources.schemas import SCHEMAS
-from tallyloom.sources.store import DailyTable, StoredTable
-from tallyloom.streaming.incremental import NewRows, StreamedTotals, first_sightings
+from tallyloom.sources.store import Batch, DailyTable, StoredTable
+from tallyloom.streaming.incremental import StreamedTotals, first_sightings
 
 
 class VisitsRollup(StreamedTotals):
     """The feed's visits per minute. Counts add up, so a late row just raises its minute."""
 
     source = "feed_log"
-    keys = VISIT_KEYS
 
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(visits_table(spark, store_dir))
 
-    def increments(self, batch: DataFrame, batch_no: int) -> NewRows:
-        minutes = by_minute(batch)
-        return NewRows(visits_rollup(minutes), list(self.table.partition_sizes(minutes)))
+    def increments(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        return visits_rollup(by_minute(rows))
 
 
 class EngagementRollup(StreamedTotals):
     """The feed's exact distinct users per minute: a user raises a cell only when new to it."""
 
     source = "feed_log"
-    keys = ENGAGEMENT_KEYS
 
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(engagement_table(spark, store_dir))
@@ -46,62 +40,50 @@ class EngagementRollup(StreamedTotals):
             user_id bigint"""
         self.seen_users = DailyTable(spark, f"{store_dir}/engagement_seen_users", schema, "dt")
 
-    def increments(self, batch: DataFrame, batch_no: int) -> NewRows:
-        users = by_minute(batch).dropna(subset=self.keys).select(*self.keys, "user_id")
-        new_users, days = first_sightings(self.seen_users, users, batch_no)
-        counts = new_users.groupBy(*self.keys).agg(F.count("user_id").alias("unique_users"))
-        return NewRows(counts, days)
+    def increments(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        users = by_minute(rows).dropna(subset=ENGAGEMENT_KEYS).select(*ENGAGEMENT_KEYS, "user_id")
+        new_users = first_sightings(self.seen_users, users, batch)
+        return new_users.groupBy(*ENGAGEMENT_KEYS).agg(F.count("user_id").alias("unique_users"))
 
 
 class DailyActivity(StreamedTotals):
     """The app's events and exact users per day, event and install source, without redeliveries."""
 
     source = "app_events"
-    keys = ("event_date", "event_name", "install_source")
 
     def __init__(self, spark: SparkSession, store_dir: str, users: DataFrame):
-        def weekly(name: str, schema: str, time: str) -> StoredTable:
-            return StoredTable(spark, f"{store_dir}/{name}", schema, period_start(time, "week"))
-
+        path = f"{store_dir}/daily_activity"
         totals = """
             event_date date, event_name string, install_source string, n_events bigint,
             n_users bigint"""
-        super().__init__(weekly("daily_activity", totals, "event_date"))
+        fold = summed_by(["event_date", "event_name", "install_source"])
+        super().__init__(StoredTable(spark, path, totals, period_start("event_date", "week"), fold))
         self.users = users
-        self.seen_events = weekly("daily_activity_seen_events", SCHEMAS[self.source], "event_time")
-        self.seen_users = weekly(
-            "daily_activity_seen_users",
-            "user_id bigint, event_date date, event_name string",
-            "event_date",
-        )
-
-    def increments(self, batch: DataFrame, batch_no: int) -> NewRows:
-        new_events, weeks = first_sightings(self.seen_events, batch, batch_no)
-        days = user_days(with_canonical_names(new_events))
-        new_users = first_sightings(self.seen_users, days.drop("n_events"), batch_no).rows
+        event, user_day = SCHEMAS[self.source], "user_id bigint, event_date date, event_name string"
+        self.seen_events = DailyTable(spark, f"{path}_seen_events", event, "event_time")
+        self.seen_users = DailyTable(spark, f"{path}_seen_users", user_day, "event_date")
+
+    def increments(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        days = user_days(with_canonical_names(first_sightings(self.seen_events, rows, batch)))
+        new_users = first_sightings(self.seen_users, days.drop("n_events"), batch)
         per_user = union_all([days, new_users.withColumn("n_users", F.lit(1))])
         sourced = with_install_source(per_user, self.users).fillna("unknown", ["install_source"])
-        return NewRows(sourced.drop("user_id"), weeks)
+        return self.table.fold(sourced.drop("user_id"))
 
 
 class UsageMeter(StreamedTotals):
     """Each subscriber's monthly usage, ready for billing. A redelivered record counts once."""
 
     source = "usage_records"
-    keys = ("user_id", "bill_month")
 
     def __init__(self, spark: SparkSession, store_dir: str):
+        path, record = f"{store_dir}/usage", SCHEMAS[self.source]
         totals = """
             user_id bigint, bill_month date, n_calls bigint, n_minutes bigint, n_messages bigint,
             n_mb bigint"""
-        super().__init__(StoredTable(spark, f"{store_dir}/usage", totals, F.col("bill_month")))
-        self.seen_records = StoredTable(
-            spark,
-            f"{store_dir}/usage_seen_records",
-            SCHEMAS[self.source],
-            period_start("usage_date", "month"),
-        )
-
-    def increments(self, batch: DataFrame, batch_no: int) -> NewRows:
-        records, months = first_sightings(self.seen_records, batch.where(is_use()), batch_no)
-        return NewRows(monthly_usage(records), months)
+        fold = summed_by(["user_id", "bill_month"])
+        super().__init__(StoredTable(spark, path, totals, F.col("bill_month"), fold))
+        self.seen_records = DailyTable(spark, f"{path}_seen_records", record, "usage_date")
+
+    def increments(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        return monthly_usage(first_sightings(self.seen_records, rows.where(is_use()), batch))

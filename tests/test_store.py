@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom import workspace
-from tallyloom.sources.store import DailyTable
+from tallyloom.operators.joins import summed_by
+from tallyloom.sources.store import Batch, DailyTable
 from tests.support.compare import assert_rows
 
 SCHEMA = "at timestamp, note string"
@@ -59,10 +60,14 @@ def test_days_outside_a_range_keep_their_files(stored, notes):
     assert stored.read_range(None, datetime(2020, 1, 2)).inputFiles() == before
 
 
-def test_only_partitions_with_new_rows_are_replaced(stored, notes):
-    stored.append(notes(kept=(1, 0), replaced=(2, 0)))
-    stored.replace_partitions(notes(new=(2, 7)))
-    assert contents(stored.read()) == ["kept", "new"]
+def test_appended_increments_are_folded_for_readers_and_replaced_as_one(spark, table, tmp_path):
+    schema, day = "at timestamp, n bigint", datetime(2020, 1, 1)
+    totals = DailyTable(spark, str(tmp_path), schema, "at", summed_by(["at"]))
+    totals.append(table(schema, [(day, 1), (day.replace(hour=5), 1), (day.replace(day=2), 7)]))
+    totals.append(table(schema, [(day, 2), (day.replace(hour=5), 4)]))
+    assert_rows(totals.read().select("n"), [(3,), (5,), (7,)])
+    totals.replace_range(table(schema, [(day, 10)]), day, day)
+    assert_rows(totals.read().select("n"), [(10,), (5,), (7,)])
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(stored, notes):
@@ -92,7 +97,7 @@ def test_the_second_of_two_racing_writers_is_refused(stored, notes):
 
 def test_compaction_keeps_the_rows_and_the_batch_number(stored, notes):
     for batch in range(5):
-        stored.snapshot().commit(notes(row=(1, batch)), batch=batch)
+        stored.snapshot().commit(notes(row=(1, batch)), batch=Batch("notes", batch))
         assert stored.snapshot().version == batch + 1
     compact = stored.snapshot().compacted(max_writes=4)
     assert (len(compact.partitions["2020-01-01"]), compact.last_batch) == (1, 4)
@@ -113,5 +118,6 @@ def test_only_a_single_machine_may_leave_the_shared_folder_unset(monkeypatch, tm
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     folder = workspace.shared_folder(session_without_shared_folder("local[2]"))
     assert Path(folder).parent == tmp_path
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(session_without_shared_folder("yarn"))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            workspace.shared_folder(session_without_shared_folder(master))

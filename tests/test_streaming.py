@@ -18,12 +18,14 @@ from tallyloom.plans.app.tables import canonical_events
 from tallyloom.plans.feed.sql import DASHBOARD_CHARTS, ENGAGEMENT_ROLLUP, VISITS_ROLLUP
 from tallyloom.plans.telecom.sql import MONTHLY_USAGE
 from tallyloom.sources import files
-from tallyloom.sources.store import StoredTable
+from tallyloom.sources.store import GRACE_VERSIONS, MAX_WRITES_PER_PARTITION, Batch, StoredTable
 from tallyloom.sources.tables import read_table
 from tallyloom.streaming.incremental import first_sightings, read_stream
-from tallyloom.streaming.tables import EngagementRollup, VisitsRollup
+from tallyloom.streaming.tables import EngagementRollup, UsageMeter, VisitsRollup
 from tests.support.compare import assert_matches_sql, assert_rows
 
+FIRST = Batch("test", 0)
+
 
 @pytest.fixture
 def deliver(rough_dir, tmp_path_factory):
@@ -114,19 +116,53 @@ def test_a_restart_after_a_failure_loses_and_doubles_nothing(
 
 def test_a_small_batch_is_checked_against_a_long_history(spark, table, tmp_path):
     seen = StoredTable(spark, str(tmp_path), "n bigint, note string", F.col("n") % 2)
-    first_sightings(seen, table("n int, note string", [(n, None) for n in range(100)]), 0)
+    first_sightings(seen, table("n int, note string", [(n, None) for n in range(100)]), FIRST)
     batch = table("n int, note string", [(4, None), (4, ""), (200, None), (200, None)])
     for _ in range(2):
-        fresh, partitions = first_sightings(seen, batch, 1)
-        assert_rows(fresh, [(4, ""), (200, None)])
-        assert partitions == ["0"]
+        assert_rows(first_sightings(seen, batch, Batch("test", 1)), [(4, ""), (200, None)])
+        assert len(seen.snapshot().partitions["1"]) == 1
 
 
 def test_a_stream_that_lost_its_progress_stops_instead_of_skipping(spark, rough_dir, tmp_path):
     rollup, log = VisitsRollup(spark, str(tmp_path)), read_table(spark, rough_dir, "feed_log")
-    rollup.add_batch(log, 5)
+    rollup.add_batch(log, Batch("test", 5))
     with pytest.raises(RuntimeError, match="saved progress"):
-        rollup.add_batch(log, 0)
+        rollup.add_batch(log, FIRST)
+
+
+def test_progress_lost_after_the_first_batch_is_no_replay(spark, rough_dir, deliver, tmp_path):
+    VisitsRollup(spark, str(tmp_path)).add_batch(read_table(spark, rough_dir, "feed_log"), FIRST)
+    with pytest.raises(StreamingQueryException, match="saved progress"):
+        streaming.stream_visits_rollup(spark, deliver("feed_log", 0), store_dir=str(tmp_path))
+
+
+def test_one_new_record_writes_one_row(spark, rough_dir, tmp_path):
+    meter, records = UsageMeter(spark, str(tmp_path)), read_table(spark, rough_dir, "usage_records")
+    meter.add_batch(records, FIRST)
+    message = records.where("kind = 'message'").limit(1).withColumn("record_id", F.lit(-1))
+    meter.add_batch(message, Batch("test", 1))
+    for table in (meter.table, meter.seen_records):
+        assert table.snapshot().read_last_write().count() == 1 < table.read().count()
+
+
+def test_many_batches_leave_few_folders_and_spare_those_of_other_runs(spark, data_dir, tmp_path):
+    def log(topics):
+        rows = [(1, 0, 1, "show", f"topic {no}", "news", "46+", None) for no in range(topics)]
+        return read_table(spark, data_dir(feed_log=rows), "feed_log")
+
+    earlier_run, one_visit = VisitsRollup(spark, str(tmp_path)), log(1)
+    earlier_run.add_batch(log(20_000), FIRST)
+    earlier_run.add_batch(one_visit, Batch("test", 1))
+    large, small = earlier_run.table.snapshot().partitions["1970-01-01"]
+
+    rollup = VisitsRollup(spark, str(tmp_path))
+    for number in range(2, 52):
+        rollup.add_batch(one_visit, Batch("test", number))
+    folders = {path.name for path in (tmp_path / "visits" / "data").iterdir()}
+    assert {large, small} <= folders
+    assert len(folders) <= 2 * MAX_WRITES_PER_PARTITION + GRACE_VERSIONS
+    assert rollup.table.snapshot().writes() & {large, small} == {large}
+    assert_rows(rollup.table.read().groupBy("n_visits").count(), [(52, 1), (1, 19_999)])
 
 
 def test_a_running_stream_follows_new_files_and_holds_no_state(spark, rough_dir, deliver, tmp_path):
