@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnOrName
@@ -13,10 +13,12 @@ from tallyloom.functions.columns import ColumnOrName
 SKETCH_BITS = 14
 
 
-def user_sketches(log: DataFrame, user: str, by: Sequence[ColumnOrName]) -> DataFrame:
-    """Each group's exact ``n_rows`` and a ``sketch`` of its users. No user id is shuffled."""
+def user_sketches(
+    log: DataFrame, user: str, by: Sequence[ColumnOrName], *more: Column
+) -> DataFrame:
+    """Each group's exact ``n_rows``, a ``sketch`` of its users and any ``more`` aggregates."""
     return log.groupBy(*by).agg(
-        F.count("*").alias("n_rows"), F.hll_sketch_agg(user, SKETCH_BITS).alias("sketch")
+        F.count("*").alias("n_rows"), F.hll_sketch_agg(user, SKETCH_BITS).alias("sketch"), *more
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import in_range, recode
 from tallyloom.functions.temporal import WEEKDAYS, from_epoch, weekday_name
 from tallyloom.operators import profiling
-from tallyloom.operators.joins import union_all
+from tallyloom.operators.joins import lookup_join, union_all
 from tallyloom.operators.profiling import COPIES, collapse_repeats, quality_report
 from tallyloom.operators.ranking import number_rows, top_k
 from tallyloom.operators.reshaping import crosstab_counts
@@ -126,15 +126,23 @@ def approx_topic_reach(
 ) -> DataFrame:
     """Store a small summary of each day's readers per topic and event, and estimate reach.
 
-    Days in the log replace their stored summaries; other days stay. The result has a row for every
-    stored day, and one with a null ``event_date`` for all days together.
+    The log is merged into the stored summaries, so a late row can only raise a day's reach. A row
+    counts as new if it was loaded after all rows of its summary, so loads may overlap or repeat.
+    The result has a row for every stored day, and one with a null ``event_date`` for all days.
     """
     store_dir = store_dir or new_folder(spark, "topic-reach")
+    table, keys = _reach_table(spark, store_dir), [*_REACH_KEYS, "event_date"]
     log = read_table(spark, data_dir, "feed_log").dropna(subset=[*_REACH_KEYS, "user_id"])
-    table = _reach_table(spark, store_dir)
-    table.replace_partitions(user_sketches(log, "user_id", [*_REACH_KEYS, _event_date()]))
-    daily = estimate_users(table.read(), [*_REACH_KEYS, "event_date"])
-    return union_all([daily, topic_reach(spark, store_dir)])
+    marks = table.snapshot().read().select(*keys, F.col("loaded_at").alias("counted_to"))
+    summaries = user_sketches(
+        lookup_join(log.select("*", _event_date()), marks, keys),
+        "user_id",
+        keys,
+        F.count_if(F.col("loaded_at") <= F.col("counted_to")).alias("n_counted"),
+        F.max("loaded_at").alias("loaded_at"),
+    )
+    table.append(summaries.withColumn("n_rows", F.col("n_rows") - F.col("n_counted")))
+    return union_all([estimate_users(table.read(), keys), topic_reach(spark, store_dir)])
 
 
 def topic_reach(
@@ -146,8 +154,17 @@ def topic_reach(
 
 
 def _reach_table(spark: SparkSession, store_dir: str) -> StoredTable:
-    schema = "item_topic string, event_name string, event_date date, n_rows bigint, sketch binary"
-    return StoredTable(spark, f"{store_dir}/topic_reach", schema, F.col("event_date"))
+    def merged(summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy(*_REACH_KEYS, "event_date").agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.hll_union_agg("sketch").alias("sketch"),
+            F.max("loaded_at").alias("loaded_at"),
+        )
+
+    schema = """
+        item_topic string, event_name string, event_date date, n_rows bigint, sketch binary,
+        loaded_at timestamp"""
+    return StoredTable(spark, f"{store_dir}/topic_reach", schema, F.col("event_date"), merged)
 
 
 def _event_date() -> Column:

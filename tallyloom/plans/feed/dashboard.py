@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import in_selection
 from tallyloom.functions.temporal import check_period
 from tallyloom.operators.joins import union_all
-from tallyloom.operators.rollups import engagement_depth, source_breakdown, topic_history
+from tallyloom.operators.rollups import by_minute, engagement_depth, source_breakdown, topic_history
 from tallyloom.operators.summaries import filter_options
 from tallyloom.plans.feed.rollups import refresh_feed_rollups
 from tallyloom.sources.feed_store import engagement_table, visits_table
 from tallyloom.sources.outputs import publish
+from tallyloom.sources.tables import read_table
 from tallyloom.workspace import new_folder
 
 
@@ -65,13 +66,29 @@ def feed_dashboard_job(
 ) -> DataFrame:
     """Roll the feed log up, then serve one view of the dashboard from the rollups.
 
+    A new store takes in the whole log. One that exists changes only in the viewed minutes that lie
+    within the log's own span, so history that has left the log stays.
+
     Delivers ``charts`` and ``filter_options``. Further views need only ``feed_charts``.
     """
     check_period(start, end)
     store_dir = store_dir or new_folder(spark, "feed-rollups")
-    refresh_feed_rollups(spark, data_dir, store_dir=store_dir)
+    tables = visits_table(spark, store_dir), engagement_table(spark, store_dir)
+    if not any(table.snapshot().version for table in tables):
+        refresh_feed_rollups(spark, data_dir, store_dir=store_dir)
+    elif span := _logged_minutes(spark, data_dir, start, end):
+        refresh_feed_rollups(spark, data_dir, store_dir=store_dir, start=span[0], end=span[1])
     charts = feed_charts(
         spark, store_dir, topics=topics, age_segments=age_segments, start=start, end=end
     )
     outputs = {"charts": charts, "filter_options": feed_filter_options(spark, store_dir)}
     return publish(outputs, output_dir)["charts"]
+
+
+def _logged_minutes(
+    spark: SparkSession, data_dir: str, start: datetime | None, end: datetime | None
+) -> list[datetime]:
+    """The first and last minute of a range that the log has rows for; nothing if it has none."""
+    minutes = by_minute(read_table(spark, data_dir, "feed_log"), start, end)
+    span = minutes.agg(F.unix_seconds(F.min("dt")), F.unix_seconds(F.max("dt"))).first()
+    return [datetime.fromtimestamp(second, timezone.utc) for second in span if second is not None]
