@@ -19,6 +19,7 @@ from tallyloom import streaming
 from tallyloom.plans import app, credit, feed, gym, overview, realty, shop, telecom, trade
 from tallyloom.session import build_session
 from tallyloom.sources.outputs import publish
+from tallyloom.sources.tables import SINGLE_LINE_SETTING
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name)
@@ -48,6 +49,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("folder", metavar=folder.name.upper())
         command.add_argument("--output-dir", help="new folder for the result and any side reports")
         command.add_argument("--show", type=int, default=20, help="number of rows to print")
+        command.add_argument(
+            "--single-line",
+            nargs="+",
+            metavar="TABLE",
+            help="delimited tables without line breaks in their fields, whose files can be split",
+        )
         hints = get_type_hints(job)
         for setting in settings:
             form = _option_form(hints[setting.name])
@@ -87,7 +94,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig()
     logging.getLogger("tallyloom").setLevel(logging.INFO)
-    result = job(build_session(f"tallyloom {name}"), folder, **settings)
+    spark = build_session(f"tallyloom {name}")
+    if single_line := settings.pop("single_line"):
+        spark.conf.set(SINGLE_LINE_SETTING, ",".join(single_line))
+    result = job(spark, folder, **settings)
     if output_dir:
         result = publish({name: result}, output_dir)[name]
     if shown:

@@ -18,6 +18,7 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _TICKS_PER_SECOND = {"s": 1, "ms": 1000}
 _ISO_SECONDS = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_FULL_TIME = r"\A\s*\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?\s*\z"
 
 
 def _check_grain(grain: str) -> None:
@@ -74,6 +75,15 @@ def parse_iso_timestamp(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_ISO_SECONDS), text.try_cast("timestamp"))
 
 
+def parse_full_timestamp(text: ColumnOrName) -> Column:
+    """A real date with its time to the second or finer, and perhaps an offset; else null.
+
+    A plain cast would complete ``08:00`` with today's date, and ``2020`` with the first of January.
+    """
+    text = column(text)
+    return F.when(text.rlike(_FULL_TIME), text.try_cast("timestamp"))
+
+
 def from_epoch(ticks: ColumnOrName, unit: str = "ms") -> Column:
     """The time of an epoch value in ``s`` or ``ms``, without fractions of a second."""
     return F.timestamp_seconds(F.floor(column(ticks) / _TICKS_PER_SECOND[unit]))

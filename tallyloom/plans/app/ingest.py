@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import parse_amount, total
-from tallyloom.functions.temporal import period_start
+from tallyloom.functions.temporal import parse_full_timestamp, period_start
 from tallyloom.operators.cleaning import require_balance
 from tallyloom.operators.joins import null_safe_join
 from tallyloom.operators.profiling import COPIES, collapse_repeats
 from tallyloom.sources.delimited import read_delimited
 from tallyloom.sources.store import StoredTable
+from tallyloom.sources.tables import may_hold_line_breaks
 from tallyloom.workspace import concurrently, stage
 
 log = logging.getLogger(__name__)
 
 # Everything is read as text, so that one bad value sets its row aside and does not stop the load.
-RAW_SCHEMA = "`user.id` string, `event time` string, `event.name` string, details string"
+# The last column is not in the files: it holds a line that has too many or too few fields.
+RAW_SCHEMA = """
+    `user.id` string, `event time` string, `event.name` string, details string,
+    unreadable_line string"""
 
 # A purchase whose amount is still to be determined is stored as -1, and one without any as 0.
 AMOUNT_CODES = {"tbd": -1.0}
@@ -27,14 +31,14 @@ NO_AMOUNT = 0.0
 
 _STORED_SCHEMA = """
     user_id bigint, event_time timestamp, event_name string, details string, event_date date,
-    amount double, unreadable_user_id string, unreadable_time string"""
+    amount double, unreadable_user_id string, unreadable_time string, unreadable_line string"""
 
 
 def parse_events(raw: DataFrame) -> DataFrame:
-    """Type the four text columns of raw events, and mark the rows that can be ``accepted``."""
-    raw = raw.toDF("raw_user_id", "raw_time", "event_name", "details")
+    """Type the text columns of raw events, and mark the rows that can be ``accepted``."""
+    raw = raw.toDF("raw_user_id", "raw_time", "event_name", "details", "unreadable_line")
     user_id = F.col("raw_user_id").try_cast("bigint")
-    time = F.col("raw_time").try_cast("timestamp")
+    time = parse_full_timestamp("raw_time")
     is_purchase = F.col("event_name") == "purchase"
     events = raw.select(
         user_id.alias("user_id"),
@@ -45,9 +49,11 @@ def parse_events(raw: DataFrame) -> DataFrame:
         F.when(is_purchase, parse_amount("details", AMOUNT_CODES, NO_AMOUNT)).alias("amount"),
         F.when(user_id.isNull(), F.col("raw_user_id")).alias("unreadable_user_id"),
         F.when(time.isNull(), F.col("raw_time")).alias("unreadable_time"),
+        F.rtrim("unreadable_line", F.lit("\r\n")).alias("unreadable_line"),
     )
     readable = (
-        F.col("user_id").isNotNull()
+        F.col("unreadable_line").isNull()
+        & F.col("user_id").isNotNull()
         & F.col("event_time").isNotNull()
         & F.col("event_name").isNotNull()
         & (~is_purchase | F.col("amount").isNotNull())
@@ -61,9 +67,11 @@ def ingest_event_files(
     """Load delimited event files: append readable rows to ``events``, the rest to ``quarantine``.
 
     A row that repeats another, in these files or in the tables, is dropped, so loading the same
-    files twice changes nothing. Returns both tables, told apart by ``accepted``.
+    files twice changes nothing. Returns both tables, told apart by ``accepted``. Large files are
+    split among tasks if ``app_events`` is declared a single-line table.
     """
-    raw = read_delimited(spark, files, RAW_SCHEMA, separator)
+    multiline = may_hold_line_breaks(spark, "app_events")
+    raw = read_delimited(spark, files, RAW_SCHEMA, separator, multiline, "unreadable_line")
     events = stage(collapse_repeats(parse_events(raw)))
     week = F.coalesce(period_start("event_date", "week").cast("string"), F.lit("undated"))
     tables = {
@@ -83,7 +91,7 @@ def ingest_event_files(
     log.info("read %d rows from %s: %s", n_read, files, outcome)
 
     good, bad = (table.read().withColumn("accepted", F.lit(ok)) for ok, table in tables.items())
-    return good.unionByName(bad).drop("unreadable_user_id", "unreadable_time")
+    return good.unionByName(bad).drop("unreadable_user_id", "unreadable_time", "unreadable_line")
 
 
 def _append_new_rows(table: StoredTable, rows: DataFrame) -> tuple[int, int]:

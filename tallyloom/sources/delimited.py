@@ -35,12 +35,13 @@ def read_delimited(
     schema: StructType | str | None = None,
     separator: str = ",",
     multiline: bool = True,
+    bad_line: str | None = None,
 ) -> DataFrame:
     """Read files with a header; types are inferred only if no ``schema`` is given.
 
-    A header or a value that does not fit the schema stops the read. Fields may hold line breaks,
-    so each file is one task: deliver large exports as many files, or pass ``multiline=False``
-    to let Spark split files that have no such fields.
+    A header that does not fit the schema stops the read. So does such a line, unless ``bad_line``
+    names a further text column of the schema, which then holds it. While fields may hold line
+    breaks, each file is one task; ``multiline=False`` lets Spark split files without such fields.
     """
     use_utc(spark)
     return spark.read.options(**_DIALECT).csv(
@@ -51,7 +52,8 @@ def read_delimited(
         nullValue=_NULL_MARKER,
         inferSchema=schema is None,
         enforceSchema=False,
-        mode="FAILFAST",
+        mode="PERMISSIVE" if bad_line else "FAILFAST",
+        columnNameOfCorruptRecord=bad_line,
     )
 
 

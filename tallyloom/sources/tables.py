@@ -14,18 +14,31 @@ from tallyloom.sources import files
 from tallyloom.sources.delimited import SEPARATORS, read_delimited
 from tallyloom.sources.schemas import SCHEMAS
 
+SINGLE_LINE_SETTING = "spark.tallyloom.singleLineTables"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``name.parquet``, ``name.csv`` or ``name.tsv`` with the table's declared schema.
 
-    Each may be one file or a folder of files.
+    Each may be one file or a folder of files. A large delimited file is split among tasks unless
+    its table ``may_hold_line_breaks``.
     """
     use_utc(spark)
     suffix = table_format(spark, data_dir, name)
     path = f"{data_dir}/{name}.{suffix}"
     if suffix == "parquet":
         return spark.read.schema(SCHEMAS[name]).parquet(path)
-    return read_delimited(spark, path, SCHEMAS[name], SEPARATORS[suffix])
+    multiline = may_hold_line_breaks(spark, name)
+    return read_delimited(spark, path, SCHEMAS[name], SEPARATORS[suffix], multiline)
+
+
+def may_hold_line_breaks(spark: SparkSession, name: str) -> bool:
+    """Whether a table has text columns, and is not declared free of line breaks within fields.
+
+    The setting ``spark.tallyloom.singleLineTables`` lists the declared tables, joined by commas.
+    """
+    declared = spark.conf.get(SINGLE_LINE_SETTING, "").replace(",", " ").split()
+    return name not in declared and "string" in SCHEMAS[name].replace(",", " ").split()
 
 
 def table_format(spark: SparkSession, data_dir: str, name: str) -> str:

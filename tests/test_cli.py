@@ -39,6 +39,8 @@ def test_options_take_the_types_of_the_jobs_settings(parser):
         "refresh_feed_rollups tables --store-dir store --end 2019-09-24T19:00".split()
     )
     assert refresh.end == datetime(2019, 9, 24, 19)
+    declared = parser.parse_args("cohort_ltv tables --single-line visits purchases".split())
+    assert declared.single_line == ["visits", "purchases"]
 
 
 @pytest.mark.parametrize(
