@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.functions.temporal import epoch_millis
-from tallyloom.plans.feed.extract import extract_feed_log
+from tallyloom.operators.rollups import by_minute, engagement_rollup, visits_rollup
+from tallyloom.plans.feed.extract import extract_feed_log, refresh_database_rollups
 from tallyloom.plans.overview import page_table_cells
 from tallyloom.sources import database
 from tallyloom.sources.delimited import SEPARATORS, read_delimited, write_delimited
 from tallyloom.sources.html import html_table_cells
 from tallyloom.sources.outputs import publish
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import SINGLE_LINE_SETTING, read_table
 from tests.support.compare import assert_rows
 from tests.support.plan_guard import physical_plan
 from tests.support.rough_tables import AWKWARD_TEXTS
@@ -58,6 +59,23 @@ def test_a_file_that_does_not_fit_its_schema_stops_the_read(spark, tmp_path, con
         read_table(spark, str(tmp_path), "ad_costs").collect()
 
 
+def test_one_large_file_is_split_unless_it_may_hold_line_breaks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    (tmp_path / "ad_costs.csv").write_text("source_id,dt,costs\n" + "1,2018-01-02,3\n" * 2000)
+    (tmp_path / "region.csv").write_text("r_regionkey,r_name\n" + '1,"a, ""b"""\n' * 2000)
+
+    def tasks(name, row):
+        rows = read_table(session, str(tmp_path), name)
+        assert_rows(rows, [row] * 2000)
+        return rows.rdd.getNumPartitions()
+
+    assert tasks("ad_costs", (1, date(2018, 1, 2), 3.0)) > 1
+    assert tasks("region", (1, 'a, "b"')) == 1
+    session.conf.set(SINGLE_LINE_SETTING, "visits, region")
+    assert tasks("region", (1, 'a, "b"')) > 1
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="visits"):
         read_table(spark, str(tmp_path), "visits")
@@ -118,6 +136,17 @@ def test_a_range_of_a_database_table_is_replaced_whole_or_not_at_all(spark, tabl
     assert_rows(database.read_sql(spark, connection, leftovers), [])
 
 
+def test_rollups_go_from_the_database_back_into_it(spark, rough_dir, connection):
+    start, end = datetime(2019, 9, 24, 18), datetime(2019, 9, 24, 19)
+    minutes = by_minute(read_table(spark, rough_dir, "feed_log"), start, end)
+    rollups = {"feed_visits": visits_rollup(minutes), "feed_engagement": engagement_rollup(minutes)}
+    for name, rows in rollups.items():
+        database.append_to_database(rows.limit(3), connection, name)
+    refresh_database_rollups(spark, connection, start, end)
+    for name, rows in rollups.items():
+        assert_rows(database.read_database_table(spark, connection, name), rows.collect())
+
+
 # A made-up page with decoy tables in a comment, in a script and under a longer id.
 PAGE = """
     <table id="fairs"><tr><th>Old</th></tr><tr><td>replaced</td></tr></table>
