@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +25,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str]
         rows = rows.union(df.sparkSession.range(0, 1, 1, 1).select(blank))
 
     i, j = F.col("i"), F.col("j")
-    upper_triangle = (
-        rows.select(*by, "values", F.posexplode("values").alias("i", "x"))
-        .select(*by, "i", "x", F.posexplode("values").alias("j", "y"))
-        .where(i <= j)
+    places = combinations_with_replacement(range(len(columns)), 2)
+    triangle = F.array(*[F.struct(F.lit(a).alias("i"), F.lit(b).alias("j")) for a, b in places])
+    upper_triangle = rows.select(*by, "values", F.inline(triangle)).withColumns(
+        {"x": F.get("values", i), "y": F.get("values", j)}
     )
     cells = _correlate(upper_triangle, [*by, "i", "j"])
 

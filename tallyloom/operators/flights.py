@@ -21,17 +21,23 @@ class Festival(NamedTuple):
     day: date
 
 
-def departures_by_model(flights: DataFrame, families: Sequence[KeywordRule]) -> DataFrame:
+def departures_by_model(
+    flights: DataFrame, fleet: DataFrame, families: Sequence[KeywordRule]
+) -> DataFrame:
     """Monthly ``departures`` per ``model``, with subtotals per family and per month.
 
-    ``flights`` have ``model`` and ``departure``. A model that fits no family is 'other'.
+    ``flights`` have ``aircraft`` and ``departure``, and the ``fleet`` gives each aircraft's model.
+    A model that fits no family is 'other'. An aircraft brings one row a month to the join.
     """
     keys = ["month_start", "family", "model"]
     kinds = {0: "model", 1: "family", 3: "total"}
     return (
-        flights.dropna(subset=["model", "departure"])
-        .groupBy(period_start("departure", "month").alias("month_start"), "model")
+        flights.dropna(subset=["departure"])
+        .groupBy("aircraft", period_start("departure", "month").alias("month_start"))
         .count()
+        .join(fleet.dropna(subset=["model"]), "aircraft")
+        .groupBy("month_start", "model")
+        .agg(F.sum("count").alias("count"))
         .withColumn("family", keyword_category("model", families, otherwise="other"))
         .groupingSets([keys, keys[:2], keys[:1]], *keys)
         .agg(recode(F.grouping_id(), kinds).alias("row_kind"), F.sum("count").alias("departures"))
@@ -39,13 +45,19 @@ def departures_by_model(flights: DataFrame, families: Sequence[KeywordRule]) ->
     )
 
 
-def mean_daily_arrivals(flights: DataFrame) -> DataFrame:
-    """Each ``city``'s arrivals per day with an ``arrival``, and its ``place``, in every month."""
+def mean_daily_arrivals(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Each ``city``'s arrivals per day with an ``arrival``, and its ``place``, in every month.
+
+    ``airports`` gives the city of each flight's ``airport``, which is joined once per day.
+    """
     busiest = Window.partitionBy("month_start").orderBy(F.desc("mean_arrivals"), "city")
     return (
-        flights.dropna(subset=["city", "arrival"])
-        .groupBy("city", F.to_date("arrival").alias("day"))
+        flights.dropna(subset=["arrival"])
+        .groupBy("airport", F.to_date("arrival").alias("day"))
         .count()
+        .join(airports.dropna(subset=["city"]), "airport")
+        .groupBy("city", "day")
+        .agg(F.sum("count").alias("count"))
         .groupBy(period_start("day", "month").alias("month_start"), "city")
         .agg(F.sum("count").alias("arrivals"), F.count("*").alias("n_days"))
         .withColumn("mean_arrivals", F.col("arrivals") / F.col("n_days"))

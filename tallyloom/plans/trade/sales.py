@@ -17,7 +17,7 @@ from tallyloom.operators.significance import DEFAULT_ALPHA, Comparison, t_tests
 from tallyloom.plans.trade.tables import located
 from tallyloom.sources.outputs import publish
 from tallyloom.sources.tables import read_table
-from tallyloom.workspace import materialize
+from tallyloom.workspace import materialize, stage
 
 # The ways to divide the market, and the column of the part table behind each.
 DIMENSIONS = {"brand": "p_brand", "type": "p_type"}
@@ -104,9 +104,15 @@ def _regional_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("s_suppkey").alias("supplier_id"), F.col("r_name").alias("region_name"))
     )
     sums = [F.sum("n_lines").alias("n_lines"), F.sum("amount").alias("amount")]
-    return (
-        lookup_join(_sales(spark, data_dir).drop("sold_at"), supplier_regions, ["supplier_id"])
+    # The lines are read once. Only their totals are read again to find the busiest suppliers.
+    offers = stage(
+        _sales(spark, data_dir)
         .withColumns({"has_amount": F.isnotnull("amount"), "n_lines": F.lit(1)})
+        .groupBy("title_id", "supplier_id", "has_amount")
+        .agg(*sums)
+    )
+    return (
+        lookup_join(offers, supplier_regions, ["supplier_id"])
         .groupBy("title_id", "region_name", "has_amount")
         .agg(*sums)
         .join(_parts(spark, data_dir).withColumn("has_part", F.lit(True)), "title_id", "left")

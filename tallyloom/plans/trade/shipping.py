@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import KeywordRule
 from tallyloom.operators import flights
-from tallyloom.operators.joins import lookup_join
 from tallyloom.plans.trade.tables import located
 from tallyloom.sources.tables import read_table
 
@@ -26,7 +25,7 @@ def flights_by_model(
     fleet = read_table(spark, data_dir, "part").select(
         F.col("p_partkey").alias("aircraft"), F.col("p_brand").alias("model")
     )
-    return flights.departures_by_model(lookup_join(lines, fleet, ["aircraft"]), families)
+    return flights.departures_by_model(lines, fleet, families)
 
 
 def mean_daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,5 +39,5 @@ def mean_daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     airports = located(spark, data_dir, "supplier", "s_nationkey").select(
         F.col("s_suppkey").alias("airport"), F.col("n_name").alias("city")
     )
-    cities = flights.mean_daily_arrivals(lookup_join(lines, airports, ["airport"]))
+    cities = flights.mean_daily_arrivals(lines, airports)
     return cities.withColumn("top_ten", F.col("place") <= 10)
