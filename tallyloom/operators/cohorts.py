@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import ColumnOrName, column
 from tallyloom.functions.temporal import period_start, periods_between
 from tallyloom.operators.windows import running_totals, with_totals
+from tallyloom.workspace import materialize
 
 
 def first_seen(log: DataFrame, user: str, time: str, name: str) -> DataFrame:
@@ -79,12 +80,29 @@ def lifetime_value(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_totals(cells, {"total_ltv": F.max_by("cum_ltv", "age")}, cohort)
 
 
-def age_matrix(cells: DataFrame, value: ColumnOrName, ages: int) -> DataFrame:
-    """Cohort cells as a heat map's table: a row per cohort, and the columns ``age_0`` and on."""
-    columns = [
-        F.max(F.when(F.col("age") == age, column(value))).alias(f"age_{age}") for age in range(ages)
-    ]
-    return cells.groupBy("cohort", "cohort_size").agg(*columns)
+def age_matrix(
+    cells: DataFrame,
+    value: ColumnOrName,
+    keys: Sequence[str] = ("cohort", "cohort_size"),
+    ages: int | None = None,
+) -> DataFrame:
+    """Cohort cells as a heat map's table: a row per key, and the columns ``age_0`` and on.
+
+    They run without gaps to the largest age of any cell, unless a number of ``ages`` is asked for.
+    """
+    cells = cells.select(*keys, "age", column(value).alias("cell"))
+    if ages is None:
+        cells = materialize(cells)
+        ages = cells.agg(F.max("age") + 1).first()[0] or 0
+    wide = cells.groupBy(*keys).pivot("age", list(range(ages))).max("cell")
+    return wide.toDF(*keys, *[f"age_{age}" for age in range(ages)])
+
+
+def matrix_cells(matrix: DataFrame) -> DataFrame:
+    """An ``age_matrix`` with one row per ``age`` and ``cell`` again, the empty cells too."""
+    ages = [name for name in matrix.columns if name.startswith("age_")]
+    cells = F.posexplode(F.array(*ages).cast("array<double>")).alias("age", "cell")
+    return matrix.select(*matrix.drop(*ages).columns, cells)
 
 
 def buyer_retention(visits: DataFrame, orders: DataFrame) -> DataFrame:

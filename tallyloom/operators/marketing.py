@@ -16,8 +16,9 @@ from tallyloom.functions.numeric import total
 from tallyloom.functions.temporal import period_start
 from tallyloom.operators.cleaning import first_per_key
 from tallyloom.operators.cohorts import lifetime_value
-from tallyloom.operators.joins import align_totals
+from tallyloom.operators.joins import align_totals, lookup_join, union_all
 from tallyloom.operators.windows import running_totals, with_totals
+from tallyloom.workspace import materialize
 
 BREAK_EVEN = 1.0
 
@@ -26,17 +27,22 @@ def attribute_orders(orders: DataFrame, visits: DataFrame, channel: str) -> Data
     """Credit orders to the ``channel`` of the buyer's earliest visit that day which has one.
 
     Returns ``n_orders`` and ``revenue`` per ``uid`` and day (``buy_ts``), with a null channel if
-    there is no such visit. Both sides have one row per buyer and day before they meet, so revenue
-    is neither doubled nor lost, and the busiest visitor cannot skew the join.
+    there is no such visit. Each buyer's day gets one visit at most, so revenue is neither doubled
+    nor lost. Visits on other days, which are most, are dropped before any are sorted.
     """
-    buyer_days = orders.groupBy("uid", F.to_date("buy_ts").alias("buy_ts")).agg(
-        F.count("*").alias("n_orders"), F.sum("revenue").alias("revenue")
+    day = ["uid", "buy_ts"]
+    buyer_days = materialize(
+        orders.groupBy("uid", F.to_date("buy_ts").alias("buy_ts")).agg(
+            F.count("*").alias("n_orders"), F.sum("revenue").alias("revenue")
+        )
     )
     touches = visits.where(F.col(channel).isNotNull()).select(
         "uid", F.to_date("start_ts").alias("buy_ts"), "start_ts", channel
     )
-    first_touches = first_per_key(touches, ["uid", "buy_ts"], ["start_ts", channel])
-    return buyer_days.join(first_touches.drop("start_ts"), ["uid", "buy_ts"], "left")
+    on_buyer_days = lookup_join(touches, buyer_days, day, settled=True).dropna(subset=["n_orders"])
+    # A day's own row has no time, so it comes first only if the day has no visit.
+    candidates = union_all([buyer_days, on_buyer_days])
+    return first_per_key(candidates, day, ["start_ts", channel]).drop("start_ts")
 
 
 def monthly_sales(credited: DataFrame, channel: str) -> DataFrame:
@@ -93,8 +99,13 @@ def cohort_spend(costs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def acquisition_cost(orders: DataFrame, costs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Spend per new buyer in each month that has both, and over all those months (null cohort)."""
+def acquisition_cost(
+    orders: DataFrame, costs: DataFrame, by: Sequence[str] = (), all_spend: bool = False
+) -> DataFrame:
+    """Spend per new buyer in each month that has both, and over all those months (null cohort).
+
+    ``all_spend`` also counts the months that won nobody: they have 0 buyers and a null ``cac``.
+    """
     new_buyers = (
         orders.groupBy(*by, "uid")
         .agg(period_start(F.min("buy_ts"), "month").alias("cohort"))
@@ -102,11 +113,12 @@ def acquisition_cost(orders: DataFrame, costs: DataFrame, by: Sequence[str] = ()
         .agg(F.count("*").alias("new_buyers"))
     )
     return (
-        new_buyers.join(cohort_spend(costs, by), [*by, "cohort"])
+        cohort_spend(costs, by)
+        .join(new_buyers, [*by, "cohort"], "left" if all_spend else "inner")
         .withColumn("cohort", F.explode(F.array("cohort", F.lit(None))))
         .groupBy(*by, "cohort")
-        .agg(F.sum("new_buyers").alias("new_buyers"), F.sum("spend").alias("spend"))
-        .withColumn("cac", F.col("spend") / F.col("new_buyers"))
+        .agg(total("new_buyers").alias("new_buyers"), F.sum("spend").alias("spend"))
+        .withColumn("cac", F.try_divide("spend", "new_buyers"))
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.profiling import collapse_repeats
@@ -9,9 +11,11 @@ from tallyloom.sources.tables import read_table, table_format
 from tallyloom.workspace import concurrently, stage
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as Parquet; a delimited export is parsed once and staged."""
-    table = read_table(spark, data_dir, name)
+def load_table(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """A table, or some of its columns, as Parquet; a delimited export is parsed once and staged."""
+    table = read_table(spark, data_dir, name).select(*columns)
     return table if table_format(spark, data_dir, name) == "parquet" else stage(table)
 
 

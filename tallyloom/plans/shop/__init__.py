@@ -22,6 +22,7 @@ from tallyloom.plans.shop.experiments import (
 from tallyloom.plans.shop.marketing import (
     blended_romi,
     cohort_cac,
+    cohort_matrices_job,
     marketing_romi_job,
     payback_curve,
     revenue_by_source,
@@ -68,6 +69,7 @@ __all__ = [
     "session_length_stats",
     "source_cac",
     "spend_breakdown",
+    "cohort_matrices_job",
     "time_to_first_purchase",
     "update_visitors",
 ]

@@ -19,9 +19,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.retention(visits, "uid", "start_ts").withColumnRenamed("period", "active_month")
 
 
-def cohort_retention_matrix(spark: SparkSession, data_dir: str, *, months: int = 12) -> DataFrame:
-    """Visitor retention with a row per cohort and a column per month of its age."""
-    return cohorts.age_matrix(cohort_retention(spark, data_dir), "retention", months)
+def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitor retention with a row per cohort and a column for every month of age."""
+    return cohorts.age_matrix(cohort_retention(spark, data_dir), "retention")
 
 
 def retention_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,4 +92,4 @@ def cohort_revenue_matrix(spark: SparkSession, data_dir: str, *, months: int = 1
     """Revenue per active buyer, with a row per cohort and a column per month of its age."""
     orders = distinct_orders(spark, data_dir)
     cells = cohorts.cohort_cells(orders, "uid", "buy_ts", sums=["revenue"])
-    return cohorts.age_matrix(cells, F.col("revenue") / F.col("n_active"), months)
+    return cohorts.age_matrix(cells, F.col("revenue") / F.col("n_active"), ages=months)

@@ -79,7 +79,7 @@ def ab_significance_job(
     in_test = F.col("ab_group").isin(control, treatment)
     orders = materialize(distinct_orders(spark, data_dir).where(in_test))
     visits = read_table(spark, data_dir, "visits").where(in_test)
-    buyers = experiments.arm_buyers(orders)
+    buyers = materialize(experiments.arm_buyers(orders))
     abnormal = experiments.abnormal_buyers(buyers, order_limit, revenue_limit)
     samples = experiments.weighted_samples(orders, buyers, visits, abnormal)
     outputs = {

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import total
-from tallyloom.operators import marketing
+from tallyloom.operators import cohorts, marketing
 from tallyloom.operators.cleaning import require_balance
+from tallyloom.operators.joins import union_all
 from tallyloom.operators.profiling import COPIES, quality_report
-from tallyloom.plans.inputs import load_distinct
+from tallyloom.plans.inputs import load_distinct, load_table
 from tallyloom.plans.shop.tables import distinct_orders
 from tallyloom.sources.outputs import publish
 from tallyloom.sources.tables import read_table
-from tallyloom.workspace import materialize
+from tallyloom.workspace import materialize, stage
 
 
 def spend_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +30,12 @@ def cohort_cac(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_cac(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cost of acquiring a buyer through each source, per month and overall (null cohort)."""
-    costs = read_table(spark, data_dir, "ad_costs")
-    return marketing.acquisition_cost(_credited_orders(spark, data_dir), costs, by=["source_id"])
+    """The cost of acquiring a buyer through each source, per month and overall (null cohort).
+
+    All spend counts. A month in which a source won nobody has 0 buyers and a null ``cac``.
+    """
+    orders, costs = _credited_orders(spark, data_dir), read_table(spark, data_dir, "ad_costs")
+    return marketing.acquisition_cost(orders, costs, by=["source_id"], all_spend=True)
 
 
 def blended_romi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +80,31 @@ def marketing_romi_job(
     return publish(outputs, output_dir)["romi"]
 
 
+def cohort_matrices_job(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Three heat maps' tables, each with a row per cohort and a column for every month of age.
+
+    Delivers cumulative ``ltv``, each source's cumulative ``romi`` and ``buyer_retention``. A month
+    without orders stays empty. Returns all cells of the written tables, told apart by ``matrix``.
+    """
+    visits = load_table(spark, data_dir, "visits", ["uid", "start_ts", "source_id"])
+    orders = stage(distinct_orders(spark, data_dir))
+    credited = marketing.attribute_orders(orders, visits, "source_id")
+    romi = marketing.romi_by_source(credited, read_table(spark, data_dir, "ad_costs"))
+    retention = cohorts.buyer_retention(visits, orders)
+    matrices = {
+        "ltv": cohorts.age_matrix(cohorts.lifetime_value(orders), "cum_ltv", ["cohort"]),
+        "romi": cohorts.age_matrix(romi, "cum_romi", ["source_id", "cohort"]),
+        "buyer_retention": cohorts.age_matrix(retention, "retention", ["cohort"]),
+    }
+    cells = [
+        cohorts.matrix_cells(matrix).withColumn("matrix", F.lit(name))
+        for name, matrix in publish(matrices, output_dir).items()
+    ]
+    return union_all(cells).select("matrix", "source_id", "cohort", "age", "cell")
+
+
 def _check_attribution(orders: DataFrame, credited: DataFrame) -> None:
     n_orders, revenue = orders.agg(F.count("*"), total("revenue")).first()
     side = F.when(F.col("source_id").isNull(), "uncredited").otherwise("credited")

@@ -15,6 +15,15 @@ def _by_age(value: str) -> str:
     return ", ".join(f"max({value}) FILTER (age = {age}) AS age_{age}" for age in range(12))
 
 
+def _every_age(cells: str, keys: str, value: str) -> str:
+    return f"""
+    WITH filled AS ({cells})
+    SELECT {keys}, age::INT AS age, {value} AS cell
+    FROM (SELECT DISTINCT {keys}, unnest(range((SELECT max(age) + 1 FROM filled))) AS age
+        FROM filled)
+    LEFT JOIN filled USING ({keys}, age)"""
+
+
 def _credited(channel: str) -> str:
     return f"""
     {_ORDERS},
@@ -102,7 +111,8 @@ VISITOR_RETENTION = f"""
     FROM cells"""
 
 VISITOR_RETENTION_MATRIX = f"""
-    SELECT cohort, cohort_size, {_by_age("retention")} FROM ({VISITOR_RETENTION}) GROUP BY ALL"""
+    PIVOT ({_every_age(VISITOR_RETENTION, "cohort, cohort_size", "retention")})
+    ON 'age_' || age USING max(cell) GROUP BY cohort, cohort_size"""
 
 RETENTION_BY_SOURCE = f"""
     WITH cells AS (
@@ -208,9 +218,16 @@ ROMI_BY_SOURCE = f"""
     WINDOW w AS (PARTITION BY source_id, cohort ORDER BY age)"""
 
 ACQUISITION_COST_BY_SOURCE = f"""
-    SELECT source_id, cohort, sum(buyers)::BIGINT AS new_buyers, sum(cac * buyers) AS spend,
-        sum(cac * buyers) / sum(buyers) AS cac
-    FROM ({ROMI_BY_SOURCE}) WHERE age = 0 GROUP BY source_id, ROLLUP (cohort)"""
+    WITH won AS (SELECT * FROM ({ROMI_BY_SOURCE}) WHERE age = 0), {_SPEND}
+    SELECT source_id, cohort, coalesce(sum(buyers), 0)::BIGINT AS new_buyers, sum(spend) AS spend,
+        sum(spend) / sum(buyers) AS cac
+    FROM spend LEFT JOIN won USING (source_id, cohort) GROUP BY source_id, ROLLUP (cohort)"""
+
+MATRIX_CELLS = f"""
+    SELECT 'romi' AS matrix, * FROM ({_every_age(ROMI_BY_SOURCE, "source_id, cohort", "cum_romi")})
+    UNION ALL SELECT 'ltv', NULL, * FROM ({_every_age(LIFETIME_VALUE, "cohort", "cum_ltv")})
+    UNION ALL SELECT 'buyer_retention', NULL, *
+    FROM ({_every_age(BUYER_RETENTION, "cohort", "retention")})"""
 
 PAYBACK_CURVE = f"""
     SELECT *, min(age) FILTER (mean_cum_romi >= 1) OVER (PARTITION BY source_id) AS payback_age
