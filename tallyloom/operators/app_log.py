@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import stacked
+from tallyloom.functions.columns import in_selection, stacked
+from tallyloom.functions.numeric import total
+from tallyloom.functions.temporal import in_period
 from tallyloom.functions.text import canonical_name
+from tallyloom.operators.distributions import box_stats
+from tallyloom.operators.joins import attach, union_all
 
 # Names that the app logs in more than one way: an exact alias, and the numbered search events.
 EVENT_ALIASES = {"show_contacts": "contacts_show"}
@@ -18,6 +24,38 @@ EVENT_FAMILIES = ("search",)
 SPLITS = {"event": "event_name", "source": "install_source"}
 
 
+@dataclass(frozen=True)
+class View:
+    """A dashboard's filters: an inclusive range of dates, canonical event names and sources.
+
+    A filter of ``None`` lets everything pass, and an empty list selects nothing.
+    """
+
+    start: date | None = None
+    end: date | None = None
+    event_names: Sequence[str] | None = None
+    sources: Sequence[str] | None = None
+
+    def __post_init__(self):
+        if self.start and self.end and self.start > self.end:
+            raise ValueError(f"the range starts on {self.start}, after its end {self.end}")
+
+    def user_days(self, log: DataFrame, users: DataFrame | None) -> DataFrame:
+        """The ``user_days`` of the raw log that pass; repeated events count once.
+
+        Dates and names are filtered in the scan, so a narrow view shuffles only its own rows.
+        Sources are added and filtered only if ``users`` are given.
+        """
+        first = self.start and datetime.combine(self.start, time.min)
+        last = self.end and datetime.combine(self.end, time.max)
+        name = canonical_name("event_name", EVENT_ALIASES, EVENT_FAMILIES)
+        shown = in_period("event_time", first, last) & in_selection(name, self.event_names)
+        days = user_days(with_canonical_names(log.where(shown).distinct()))
+        if users is None:
+            return days
+        return with_install_source(days, users).where(in_selection("install_source", self.sources))
+
+
 def with_canonical_names(events: DataFrame) -> DataFrame:
     """Merge the spellings of each ``event_name``."""
     name = canonical_name("event_name", EVENT_ALIASES, EVENT_FAMILIES)
@@ -47,3 +85,24 @@ def daily_activity(days: DataFrame, splits: Sequence[str]) -> DataFrame:
         .groupBy("dimension", "event_date", "label")
         .agg(F.sum("n_events").alias("n_events"), F.count_distinct("user_id").alias("n_users"))
     )
+
+
+def daily_spread(days: DataFrame) -> DataFrame:
+    """Box plot statistics of each event name's daily counts, from ``user_days``."""
+    daily = days.groupBy("event_name", "event_date").agg(F.sum("n_events").alias("n_events"))
+    boxes = box_stats(daily, "n_events", ["event_name"], bounded_groups=True)
+    return boxes.withColumnRenamed("n", "n_days")
+
+
+def activity_panels(days: DataFrame) -> DataFrame:
+    """Events, users and share of events per ``label`` of each split, and in a 'total' panel."""
+    counts = [total("n_events").alias("n_events"), F.count_distinct("user_id").alias("n_users")]
+    labelled = days.select("user_id", "n_events", stacked(SPLITS, "panel", "label"))
+    panels = union_all(
+        [
+            labelled.dropna(subset=["label"]).groupBy("panel", "label").agg(*counts),
+            days.agg(F.lit("total").alias("panel"), *counts),
+        ]
+    )
+    with_total = attach(panels, days.agg(F.sum("n_events").alias("share")))
+    return with_total.withColumn("share", F.try_divide("n_events", "share"))

@@ -3,12 +3,11 @@
 from tallyloom.plans.app.activity import (
     app_active_users,
     complete_period_impact,
-    daily_event_spread,
     log_completeness,
     most_active_users,
     weekly_retention,
 )
-from tallyloom.plans.app.dashboard import app_dashboard_job
+from tallyloom.plans.app.dashboard import app_dashboard_job, app_overview_job, daily_event_spread
 from tallyloom.plans.app.experiments import (
     aab_funnel_test_job,
     arm_balance_overlap,
@@ -32,12 +31,13 @@ __all__ = [
     "app_active_users",
     "app_conversion_job",
     "app_dashboard_job",
+    "app_overview_job",
+    "daily_event_spread",
     "arm_balance_overlap",
     "audience_coverage",
     "campaign_overlap",
     "complete_period_impact",
     "daily_event_crosstab",
-    "daily_event_spread",
     "event_reach",
     "events_per_user_test",
     "exclusion_funnel",

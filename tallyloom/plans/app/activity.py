@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tallyloom.functions.temporal import in_period
 from tallyloom.operators.activity import active_users
 from tallyloom.operators.cohorts import retention
-from tallyloom.operators.distributions import box_stats
+from tallyloom.operators.joins import align_totals
 from tallyloom.operators.profiling import filter_impact
 from tallyloom.operators.ranking import top_k
 from tallyloom.operators.windows import with_totals
-from tallyloom.plans.app.tables import COMPLETE_FROM, canonical_events, distinct_events
+from tallyloom.plans.app.tables import COMPLETE_FROM, distinct_events
 from tallyloom.sources.tables import read_table
+from tallyloom.workspace import materialize
 
 
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,18 +44,25 @@ def most_active_users(spark: SparkSession, data_dir: str, *, top: int = 10) -> D
 
 
 def log_completeness(spark: SparkSession, data_dir: str, *, threshold: float = 0.5) -> DataFrame:
-    """Events per day, and the days from which the log can be trusted.
+    """Events on every day of the log's span, and the day from which the log can be trusted.
 
-    The log counts as complete from its first day with ``threshold`` times the median day's events.
+    The yardstick is the size of the day on which the median event falls, which sparse days hardly
+    move, however many they are. A day below ``threshold`` times that ``is_sparse``, and the log
+    counts as complete from its first day that is not.
     """
-    days = (
+    counts = materialize(
         distinct_events(spark, data_dir)
         .groupBy(F.to_date("event_time").alias("event_date"))
         .agg(F.count("*").alias("n_events"))
     )
-    days = with_totals(days, {"median_events": F.median("n_events")})
-    full_day = F.when(F.col("n_events") >= threshold * F.col("median_events"), F.col("event_date"))
-    return with_totals(days, {"complete_from": F.min(full_day)}).withColumn(
+    span = counts.agg(F.sequence(F.min("event_date"), F.max("event_date")).alias("dates"))
+    calendar = span.select(F.explode("dates").alias("event_date"))
+    days = with_totals(
+        align_totals([counts, calendar], ["event_date"]),
+        {"median_events": F.percentile("n_events", 0.5, F.col("n_events"))},
+    ).withColumn("is_sparse", F.col("n_events") < threshold * F.col("median_events"))
+    first_full_day = F.min(F.when(~F.col("is_sparse"), F.col("event_date")))
+    return with_totals(days, {"complete_from": first_full_day}).withColumn(
         "is_complete", F.col("event_date") >= F.col("complete_from")
     )
 
@@ -65,10 +73,3 @@ def complete_period_impact(
     """How many events and users remain when the log is cut to its complete period."""
     complete = in_period("event_time", complete_from, None)
     return filter_impact(distinct_events(spark, data_dir), complete, "user_id")
-
-
-def daily_event_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box plot statistics of each event type's daily counts."""
-    daily = canonical_events(spark, data_dir).groupBy("event_name", F.to_date("event_time")).count()
-    boxes = box_stats(daily, "count", ["event_name"], bounded_groups=True)
-    return boxes.withColumnRenamed("n", "n_days")

@@ -1,4 +1,7 @@
-"""The data behind the app's activity dashboard."""
+"""The data behind the app's activity dashboard.
+
+Date ranges are inclusive. A filter of ``None`` lets everything pass, and an empty list nothing.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +9,21 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import in_range, in_selection
-from tallyloom.operators.app_log import SPLITS, daily_activity, user_days, with_install_source
+from tallyloom.operators import app_log
+from tallyloom.operators.app_log import SPLITS, View
+from tallyloom.operators.joins import union_all
 from tallyloom.operators.summaries import filter_options
-from tallyloom.plans.app.tables import canonical_events
+from tallyloom.plans.inputs import load_table
 from tallyloom.sources.outputs import publish
 from tallyloom.sources.tables import read_table
 from tallyloom.workspace import stage
 
+# The overview's usual view: the way from a search to a seller, for users who were brought in.
+CONTACT_EVENTS = ("search", "advert_open", "tips_click", "contacts_show", "contacts_call")
+CAMPAIGN_SOURCES = ("search_ads", "social", "referral")
+
 
 def app_dashboard_job(
     spark: SparkSession,
@@ -32,17 +41,55 @@ def app_dashboard_job(
     The date range is inclusive. A filter of ``None`` lets everything pass, and an empty list
     selects nothing. Delivers ``daily_activity`` and the unfiltered ``filter_options``.
     """
-    if start and end and start > end:
-        raise ValueError(f"the range starts on {start}, after its end {end}")
-    shown = (
-        in_range("event_date", start, end)
-        & in_selection("event_name", event_names)
-        & in_selection("install_source", sources)
-    )
-    users = read_table(spark, data_dir, "app_users")
-    days = stage(with_install_source(user_days(canonical_events(spark, data_dir)), users))
+    view = View(start, end, event_names, sources)
+    log, users = (load_table(spark, data_dir, name) for name in ("app_events", "app_users"))
     outputs = {
-        "daily_activity": daily_activity(days.where(shown), splits),
-        "filter_options": filter_options(days, list(SPLITS.values()), "event_date"),
+        "daily_activity": app_log.daily_activity(view.user_days(log, users), splits),
+        "filter_options": _filter_options(log, users),
     }
     return publish(outputs, output_dir)["daily_activity"]
+
+
+def app_overview_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date | None = date(2020, 12, 7),
+    end: date | None = date(2020, 12, 27),
+    event_names: Sequence[str] | None = CONTACT_EVENTS,
+    sources: Sequence[str] | None = CAMPAIGN_SOURCES,
+) -> DataFrame:
+    """One view's events and users by event type, by install source and in total.
+
+    Rows of the panel 'event' also have box plot statistics of that event's daily counts. The date
+    range is inclusive. A filter of ``None`` lets everything pass, and an empty list nothing.
+    """
+    view = View(start, end, event_names, sources)
+    log, users = (read_table(spark, data_dir, name) for name in ("app_events", "app_users"))
+    days = stage(view.user_days(log, users))
+    boxes = app_log.daily_spread(days).withColumnRenamed("event_name", "label")
+    event_boxes = boxes.withColumn("panel", F.lit("event"))
+    return app_log.activity_panels(days).join(event_boxes, ["panel", "label"], "left")
+
+
+def daily_event_spread(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+    event_names: Sequence[str] | None = None,
+    sources: Sequence[str] | None = None,
+) -> DataFrame:
+    """Box plot statistics of each event type's daily counts, under the dashboard's filters."""
+    view = View(start, end, event_names, sources)
+    users = None if sources is None else read_table(spark, data_dir, "app_users")
+    return app_log.daily_spread(view.user_days(read_table(spark, data_dir, "app_events"), users))
+
+
+def _filter_options(log: DataFrame, users: DataFrame) -> DataFrame:
+    """Names and dates from two columns of the log, and sources from the users, with no join."""
+    dated = app_log.with_canonical_names(log).withColumn("event_date", F.to_date("event_time"))
+    sources = users.select(F.lit("install_source"), "install_source").toDF("filter", "value")
+    names = filter_options(dated, ["event_name"], "event_date")
+    return union_all([names, sources.dropna().distinct()])

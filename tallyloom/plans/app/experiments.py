@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import all_of
+from tallyloom.functions.numeric import total
 from tallyloom.functions.temporal import in_period
 from tallyloom.operators import experiments
 from tallyloom.operators.experiments import Campaign
@@ -20,6 +21,7 @@ from tallyloom.plans.app.tables import COMPLETE_FROM, SHOP_STEPS, distinct_event
 from tallyloom.plans.inputs import load_distinct
 from tallyloom.sources.outputs import publish
 from tallyloom.sources.tables import read_table
+from tallyloom.workspace import materialize
 
 # The font test has two control groups, which are also pooled, and one treatment.
 FONT_TEST = "fonts"
@@ -135,29 +137,38 @@ def experiment_audit_job(
 
 
 def events_per_user_test(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    control: str = "A",
-    treatment: str = "B",
-    alpha: float = DEFAULT_ALPHA,
+    spark: SparkSession, data_dir: str, *, alpha: float = DEFAULT_ALPHA
 ) -> DataFrame:
-    """For every test with these arms: a rank-sum test of whether their users are equally active.
+    """For every two arms of each test: a rank-sum test of whether their users are equally active.
 
-    A participant without events counts with 0.
+    A participant without events counts with 0. The samples must be independent, so users who are
+    listed in several arms of the test are left out, and counted in ``n_in_several_arms``.
     """
-    arm = F.col("ab_group")
     counts = distinct_events(spark, data_dir).groupBy("user_id").count()
-    activity = (
+    activity = materialize(
         read_table(spark, data_dir, "ab_participants")
-        .where(arm.isin(control, treatment))
-        .distinct()
+        .groupBy("ab_test", "user_id")
+        .agg(F.sort_array(F.collect_set("ab_group")).alias("arms"))
         .join(counts, "user_id", "left")
-        .fillna(0, ["count"])
+        .groupBy("ab_test", "arms", F.zeroifnull("count").alias("n_events"))
+        .agg(F.count("*").alias("n_users"))
     )
-    return mann_whitney(
-        activity, "count", arm == control, arm == treatment, by=["ab_test"], alpha=alpha
+    arms, in_several = F.col("arms"), F.size("arms") > 1
+    pairs = (
+        activity.groupBy("ab_test")
+        .agg(
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set(arms)))).alias("all"),
+            total("n_users", where=in_several).alias("n_in_several_arms"),
+        )
+        .withColumn("group_1", F.explode("all"))
+        .withColumn("group_2", F.explode(F.filter("all", lambda arm: arm > F.col("group_1"))))
+        .select("ab_test", "group_1", "group_2", "n_in_several_arms")
     )
+    pair = ["ab_test", "group_1", "group_2"]
+    first, second = (arms[0] == F.col(side) for side in pair[1:])
+    samples = activity.where(~in_several).join(pairs, "ab_test")
+    tests = mann_whitney(samples, "n_events", first, second, pair, "n_users", alpha)
+    return pairs.join(tests, pair, "left").fillna({"n_1": 0, "n_2": 0, "rejected": False})
 
 
 def daily_event_crosstab(

@@ -59,13 +59,36 @@ MOST_ACTIVE_USERS = f"""
 
 LOG_COMPLETENESS = f"""
     WITH {_NAMED},
+    sized AS (SELECT event_date, count(*) OVER (PARTITION BY event_date) AS n FROM named),
     days AS (
-        SELECT event_date, count(*) AS n_events, median(count(*)) OVER () AS median_events
-        FROM named GROUP BY event_date)
-    SELECT *, min(event_date) FILTER (n_events >= median_events / 2) OVER () AS complete_from,
+        SELECT event_date, coalesce(n, 0) AS n_events,
+            (SELECT median(n) FROM sized) AS median_events,
+            coalesce(n, 0) < (SELECT median(n) FROM sized) / 2 AS is_sparse
+        FROM (SELECT unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE
+            AS event_date FROM named)
+        LEFT JOIN (SELECT DISTINCT * FROM sized) USING (event_date))
+    SELECT *, min(event_date) FILTER (NOT is_sparse) OVER () AS complete_from,
         event_date >= complete_from AS is_complete
     FROM days"""
 
+_DAILY_COUNTS = "SELECT event_name AS label, count(*) AS value FROM shown GROUP BY 1, event_date"
+
+OVERVIEW_PANELS = f"""
+    WITH {_NAMED},
+    shown AS (
+        SELECT * FROM named JOIN app_users USING (user_id)
+        WHERE event_date BETWEEN '2020-12-07' AND '2020-12-27'
+            AND install_source IN ('search_ads', 'social', 'referral') AND event_name
+            IN ('search', 'advert_open', 'tips_click', 'contacts_show', 'contacts_call'))
+    SELECT * FROM (
+        SELECT ['event', 'source', 'total'][grouping(event_name, install_source)] AS panel,
+            coalesce(event_name, install_source) AS label, count(*) AS n_events,
+            count(DISTINCT user_id) AS n_users,
+            count(*) / (SELECT nullif(count(*), 0) FROM shown) AS share
+        FROM shown GROUP BY GROUPING SETS (event_name, install_source, ()))
+    LEFT JOIN (SELECT 'event' AS panel, * RENAME (n AS n_days)
+        FROM ({box_statistics(_DAILY_COUNTS, "label")})) USING (panel, label)"""
+
 COMPLETE_PERIOD_IMPACT = f"""
     WITH {_NAMED}
     SELECT count(*) AS n_events, count(*) FILTER (event_date >= '2020-12-07') AS kept_events,
@@ -195,13 +218,26 @@ RECOMMENDER_TEST_VERDICT = f"""
     SELECT * EXCLUDE (logins_a, logins_b)
     FROM ({_tested("counts", "users_a", "logins_a", "users_b", "logins_b")})"""
 
-EVENTS_PER_USER_TEST = rank_sum_tests(
-    f"""
-    SELECT ab_test, ab_group, count(event_name) AS x
-    FROM (SELECT DISTINCT * FROM ab_participants WHERE ab_group IN ('A', 'B'))
-    LEFT JOIN ({CANONICAL_EVENTS}) USING (user_id) GROUP BY ab_test, ab_group, user_id""",
-    "ab_test",
-)
+_PAIRED_SAMPLES = """
+    SELECT ab_test, group_1, group_2, if(arm = group_1, 'A', 'B') AS ab_group, x
+    FROM members JOIN pairs USING (ab_test) WHERE n_arms = 1 AND arm IN (group_1, group_2)"""
+
+EVENTS_PER_USER_TEST = f"""
+    WITH {_NAMED},
+    members AS (
+        SELECT ab_test, min(ab_group) AS arm, count(DISTINCT ab_group) AS n_arms,
+            (SELECT count(*) FROM named WHERE named.user_id = p.user_id) AS x
+        FROM ab_participants p GROUP BY ab_test, user_id),
+    arms AS (SELECT DISTINCT ab_test, ab_group FROM ab_participants),
+    pairs AS (
+        SELECT ab_test, a.ab_group AS group_1, b.ab_group AS group_2,
+            (SELECT count(*) FROM members m WHERE m.ab_test = a.ab_test AND n_arms > 1)
+                AS n_in_several_arms
+        FROM arms a JOIN arms b USING (ab_test) WHERE group_1 < group_2)
+    SELECT * REPLACE (
+        coalesce(n_1, 0) AS n_1, coalesce(n_2, 0) AS n_2, coalesce(rejected, false) AS rejected)
+    FROM pairs LEFT JOIN ({rank_sum_tests(_PAIRED_SAMPLES, "ab_test, group_1, group_2")})
+        USING (ab_test, group_1, group_2)"""
 
 DAILY_EVENT_CROSSTAB = f"""
     WITH {_NAMED}
