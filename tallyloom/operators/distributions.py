@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnOrName, column
 from tallyloom.functions.numeric import finite, nearest_whole, total
-from tallyloom.operators.joins import lookup_join
+from tallyloom.operators.joins import lookup_join, union_all
 from tallyloom.operators.quantiles import QUARTILES, quantile_columns, quantiles
 from tallyloom.operators.ranking import cumulative_weights, value_frequencies
+from tallyloom.operators.windows import with_totals
 
 WHISKER_REACH = 1.5
 
@@ -39,13 +40,52 @@ def equal_width_bins(
     return _count_in_bins(df, value, bins, by, gt, 0.0, measures or {}).drop("density")
 
 
-def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
+def histogram(
+    df: DataFrame,
+    value: str,
+    bins: int,
+    by: Sequence[str] = (),
+    group_bins: Column | None = None,
+) -> DataFrame:
     """Equally wide bins that are closed on the left; the last also holds the maximum.
 
     Returns ``bin_no``, ``lo``, ``hi``, ``n`` and ``density``, under which a group's area is 1.
-    A group of equal values gets a range of width 1 around them.
+    A group of equal values gets a range of width 1 around them. ``group_bins``, an expression of
+    the ``by`` columns, gives each group its own number of bins, up to ``bins``.
+    """
+    return _count_in_bins(df, value, bins, by, ge, 0.5, {}, group_bins)
+
+
+def histogram_with_overflow(
+    df: DataFrame, value: str, bins: int, end_at: float, by: Sequence[str] = ()
+) -> DataFrame:
+    """A ``histogram`` that outliers cannot stretch: it covers the values up to a quantile.
+
+    One more bin, marked ``is_overflow``, counts all larger values and reaches to the maximum.
     """
-    return _count_in_bins(df, value, bins, by, ge, 0.5, {})
+    x = finite(value)
+    rows = lookup_join(df.where(x.isNotNull()), quantiles(df, x, {"_end": end_at}, by), by)
+    beyond = x > F.col("_end")
+    overflow = rows.groupBy(*by, F.lit(bins).alias("bin_no")).agg(
+        F.max(x).cast("double").alias("hi"), F.count_if(beyond).alias("n")
+    )
+    is_overflow = F.col("bin_no") == bins
+    together = with_totals(
+        union_all([histogram(rows.where(~beyond), value, bins, by), overflow]),
+        {"_n": F.sum("n"), "_edge": F.max(F.when(~is_overflow, F.col("hi")))},
+        by,
+    )
+    low = F.coalesce("lo", "_edge")
+    high = F.greatest("hi", low)
+    return together.select(
+        *by,
+        "bin_no",
+        low.alias("lo"),
+        high.alias("hi"),
+        "n",
+        F.zeroifnull(F.try_divide(F.col("n") / F.col("_n"), high - low)).alias("density"),
+        is_overflow.alias("is_overflow"),
+    )
 
 
 def _count_in_bins(
@@ -56,9 +96,11 @@ def _count_in_bins(
     passes_edge: Callable[[Column, Column], Column],
     margin_if_constant: float,
     measures: Mapping[str, Column],
+    group_bins: Column | None = None,
 ) -> DataFrame:
     if bins < 1:
         raise ValueError(f"at least one bin is needed, not {bins}")
+    own_bins = F.lit(bins) if group_bins is None else F.least(group_bins, F.lit(bins))
     x, low, high, width = column(value), F.col("_low"), F.col("_high"), F.col("_width")
     rows = df.where(finite(x).isNotNull())
     margin = F.when(F.min(x) == F.max(x), margin_if_constant).otherwise(0.0)
@@ -66,7 +108,7 @@ def _count_in_bins(
         rows.groupBy(*by)
         .agg(F.min(x) - margin, F.max(x) + margin, F.count(x))
         .toDF(*by, "_low", "_high", "_n")
-        .withColumn("_width", (high - low) / bins)
+        .withColumn("_width", (high - low) / own_bins)
     )
 
     # Dividing by the width could put a value that lies exactly on an edge on its wrong side, so
@@ -75,25 +117,27 @@ def _count_in_bins(
     binned = lookup_join(rows, ranges, by).withColumn("bin_no", F.lit(0))
     for bit in reversed(range(bins.bit_length())):
         edge = bin_no + 2**bit
-        passes = (edge < bins) & passes_edge(x, low + edge * width)
+        passes = (edge < own_bins) & passes_edge(x, low + edge * width)
         binned = binned.withColumn("bin_no", F.when(passes, edge).otherwise(bin_no))
     counts = binned.groupBy(*ranges.columns, "bin_no").agg(
         F.count("*").alias("n"), *[measure.alias(name) for name, measure in measures.items()]
     )
 
     n = F.zeroifnull("n")
-    return _with_every_position(counts, ranges.columns, "bin_no", bins).select(
+    return _with_every_position(counts, ranges.columns, "bin_no", own_bins).select(
         *by,
         "bin_no",
         (low + bin_no * width).alias("lo"),
-        F.when(bin_no == bins - 1, high).otherwise(low + (bin_no + 1) * width).alias("hi"),
+        F.when(bin_no == own_bins - 1, high).otherwise(low + (bin_no + 1) * width).alias("hi"),
         n.alias("n"),
         F.try_divide(n / F.col("_n"), width).alias("density"),
         *measures,
     )
 
 
-def _with_every_position(df: DataFrame, by: Sequence[str], position: str, size: int) -> DataFrame:
+def _with_every_position(
+    df: DataFrame, by: Sequence[str], position: str, size: int | Column
+) -> DataFrame:
     """Give each group a row for every position below ``size``; added rows have null values."""
     values = F.struct(*df.drop(*by, position).columns)
     return (

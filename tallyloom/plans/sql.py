@@ -45,7 +45,7 @@ def verdict(p: str, alpha: str) -> str:
         coalesce({p} < {alpha}, false) AS rejected"""
 
 
-def histogram(values: str, group: str, bins: int) -> str:
+def histogram(values: str, group: str, bins: int | str) -> str:
     """Left-closed density histograms of the ``value`` column of a query, per ``group``."""
     return f"""
     WITH observed AS (SELECT * FROM ({values}) WHERE value IS NOT NULL),
@@ -59,7 +59,7 @@ def histogram(values: str, group: str, bins: int) -> str:
             count(*) AS filled
         FROM observed JOIN ranges USING ({group}) GROUP BY ALL)
     SELECT {group}, bin_no::INT AS bin_no, low + bin_no * width AS lo,
-        if(bin_no = {bins - 1}, high, low + (bin_no + 1) * width) AS hi,
+        if(bin_no = {bins} - 1, high, low + (bin_no + 1) * width) AS hi,
         coalesce(filled, 0) AS n, n / size / width AS density
     FROM (SELECT *, unnest(range({bins})) AS bin_no FROM ranges)
     LEFT JOIN counts USING ({group}, bin_no)"""

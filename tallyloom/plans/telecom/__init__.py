@@ -1,6 +1,7 @@
 """A mobile operator: usage, bills and the fit of its plans."""
 
 from tallyloom.plans.telecom.billing import (
+    billing_histograms,
     monthly_billing_job,
     plan_bill_spread,
     plan_overage_report,
@@ -26,4 +27,5 @@ __all__ = [
     "plan_usage_histograms",
     "plan_usage_stats",
     "upgrade_candidates",
+    "billing_histograms",
 ]

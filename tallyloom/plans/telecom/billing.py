@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import first_match, recode
 from tallyloom.operators import billing
 from tallyloom.operators.billing import MEASURES, Plan
-from tallyloom.operators.distributions import box_stats
+from tallyloom.operators.distributions import box_stats, histogram
 from tallyloom.operators.profiling import quality_report
 from tallyloom.operators.reshaping import long_values
 from tallyloom.operators.significance import Comparison, t_tests
 from tallyloom.plans.inputs import load_distinct
 from tallyloom.sources.outputs import publish
 from tallyloom.sources.tables import read_table
-from tallyloom.workspace import materialize
+from tallyloom.workspace import stage
 
 # Tariff, fee; included minutes, messages and MB; price of an extra minute, message and GB.
 PLANS = (
@@ -26,6 +27,10 @@ PLANS = (
 
 CAPITAL = "Orvensk"
 
+# Bins per measure, and for the tariffs that need another number.
+HISTOGRAM_BINS = {"bill": 40, "minutes": 50, "messages": 20, "mb": 20}
+TARIFF_BINS = {("ultra", "mb"): 50}
+
 
 def monthly_billing_job(
     spark: SparkSession,
@@ -42,8 +47,8 @@ def monthly_billing_job(
     tables = load_distinct(spark, data_dir, "usage_records", "subscribers")
     records = tables["usage_records"]
     bills = billing.monthly_bills(billing.monthly_usage(records), tables["subscribers"], plans)
-    bills = materialize(
-        bills.select(
+    outputs = {
+        "bills": bills.select(
             "user_id",
             "bill_month",
             "tariff",
@@ -51,15 +56,14 @@ def monthly_billing_job(
             *[f"n_{measure}" for measure in MEASURES],
             *[f"extra_{measure}" for measure in MEASURES],
             "bill",
-        )
-    )
-    outputs = {
-        "bills": bills,
-        "unpriced_months": bills.where(F.isnull("bill")).select("user_id", "bill_month", "tariff"),
+        ),
         "empty_calls": _empty_calls(records),
         "input_quality": quality_report(tables),
     }
-    return publish(outputs, output_dir)["bills"]
+    written = publish(outputs, output_dir)["bills"]
+    unpriced = written.where(F.isnull("bill")).select("user_id", "bill_month", "tariff")
+    publish({"unpriced_months": unpriced}, output_dir)
+    return written
 
 
 def _empty_calls(records: DataFrame) -> DataFrame:
@@ -101,10 +105,38 @@ def plan_bill_spread(
     spark: SparkSession, data_dir: str, *, plans: Sequence[Plan] = PLANS
 ) -> DataFrame:
     """Box plot statistics of each plan's monthly bills, and of the use behind them."""
+    return box_stats(_billed_values(spark, data_dir, plans), "value", ["tariff", "measure"])
+
+
+def billing_histograms(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    plans: Sequence[Plan] = PLANS,
+    bins: Mapping[str, int] = HISTOGRAM_BINS,
+    tariff_bins: Mapping[tuple[str, str], int] = TARIFF_BINS,
+) -> DataFrame:
+    """Histograms of each tariff's monthly bills, and of each service in the months that used it.
+
+    ``zero_months`` counts the billed months that a service's histogram leaves out as unused.
+    """
+    tariff, measure, value = F.col("tariff"), F.col("measure"), F.col("value")
+    keys = ["tariff", "measure"]
+    values = stage(_billed_values(spark, data_dir, plans).withColumn("value", F.round(value, 2)))
+    unused = (measure != "bill") & (value == 0)
+    zeros = values.groupBy(*keys).agg(F.count_if(unused).alias("zero_months"))
+
+    special = [((tariff == key[0]) & (measure == key[1]), n) for key, n in tariff_bins.items()]
+    own_bins = first_match(special, recode(measure, bins))
+    most = max([*bins.values(), *tariff_bins.values()])
+    counts = histogram(values.where(~unused), "value", most, keys, own_bins)
+    return counts.drop("density").join(zeros, keys)
+
+
+def _billed_values(spark: SparkSession, data_dir: str, plans: Sequence[Plan]) -> DataFrame:
     bills = _bills(spark, data_dir, plans).dropna(subset=["bill"])
     bills = bills.withColumnsRenamed({f"n_{measure}": measure for measure in MEASURES})
-    values = long_values(bills, [*MEASURES, "bill"], "measure", keep=["tariff"])
-    return box_stats(values, "value", ["tariff", "measure"])
+    return long_values(bills, [*MEASURES, "bill"], "measure", keep=["tariff"])
 
 
 def plan_revenue_t_tests(

@@ -45,13 +45,24 @@ UPGRADE_CANDIDATES = f"""
         sum(bill - 1950) FILTER ({_FITS_ULTRA}) AS overpaid
     FROM ({MONTHLY_BILLS}) GROUP BY ALL HAVING overpaid_months > 0"""
 
-BILL_SPREAD = box_statistics(
-    f"""
+_BILLED_VALUES = f"""
     SELECT tariff, unnest(['minutes', 'messages', 'mb', 'bill']) AS measure,
         unnest([n_minutes, n_messages, n_mb, bill]) AS value
-    FROM ({MONTHLY_BILLS}) WHERE bill IS NOT NULL""",
-    "tariff, measure",
-)
+    FROM ({MONTHLY_BILLS}) WHERE bill IS NOT NULL"""
+
+BILL_SPREAD = box_statistics(_BILLED_VALUES, "tariff, measure")
+
+_USED_MONTHS = f"""
+    SELECT tariff, measure, round(value, 2) AS value, value = 0 AND measure <> 'bill' AS unused,
+        count(*) FILTER (unused) OVER (PARTITION BY tariff, measure) AS zero_months,
+        CASE WHEN measure = 'bill' THEN 40
+            WHEN measure = 'minutes' OR (measure = 'mb' AND tariff = 'ultra') THEN 50
+            ELSE 20 END AS bins
+    FROM ({_BILLED_VALUES}) QUALIFY NOT unused"""
+
+BILLING_HISTOGRAMS = f"""
+    SELECT * EXCLUDE (bins, density)
+    FROM ({histogram(_USED_MONTHS, "tariff, measure, zero_months, bins", "bins")})"""
 
 BILL_T_TESTS = t_tests(
     f"""
@@ -71,7 +82,18 @@ USAGE_DISPERSION = f"""
         stddev_samp(value) AS deviation
     FROM ({_MONTHLY_TOTALS}) GROUP BY ALL"""
 
-USAGE_HISTOGRAMS = histogram(_MONTHLY_TOTALS, "tariff, measure", bins=20)
+USAGE_HISTOGRAMS = f"""
+    WITH months AS (
+        SELECT *, value > quantile_cont(value, 0.99) OVER (PARTITION BY tariff, measure) AS beyond
+        FROM ({_MONTHLY_TOTALS})),
+    usual AS ({histogram("SELECT * FROM months WHERE NOT beyond", "tariff, measure", 20)})
+    SELECT *, bin_no = 20 AS is_overflow,
+        coalesce(n / sum(n) OVER (PARTITION BY tariff, measure) / nullif(hi - lo, 0), 0) AS density
+    FROM (
+        SELECT * EXCLUDE (density) FROM usual
+        UNION ALL
+        SELECT tariff, measure, 20, hi, greatest(hi, max(value)), count(*) FILTER (beyond)
+        FROM usual JOIN months USING (tariff, measure) WHERE bin_no = 19 GROUP BY 1, 2, hi)"""
 
 UNUSED_SERVICES = f"""
     SELECT user_id, kind, tariff, reg_date, churn_date

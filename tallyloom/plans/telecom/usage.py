@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import in_range
 from tallyloom.operators.billing import MEASURES, monthly_usage, record_amount, unused_services
-from tallyloom.operators.distributions import histogram
+from tallyloom.operators.distributions import histogram_with_overflow
 from tallyloom.operators.quantiles import approximate_percentiles
 from tallyloom.operators.ranking import rank_pct
 from tallyloom.operators.reshaping import long_values
@@ -24,11 +24,16 @@ def plan_usage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.withColumnRenamed("n", "n_months")
 
 
-def plan_usage_histograms(spark: SparkSession, data_dir: str, *, bins: int = 20) -> DataFrame:
-    """Histograms of a subscriber's monthly minutes, messages and megabytes, per tariff."""
+def plan_usage_histograms(
+    spark: SparkSession, data_dir: str, *, bins: int = 20, end_at: float = 0.99
+) -> DataFrame:
+    """Histograms of a subscriber's monthly minutes, messages and megabytes, per tariff.
+
+    The bins end at the quantile ``end_at``, and an overflow bin counts the months beyond it.
+    """
     months = stage(_months_by_tariff(spark, data_dir))
     totals = long_values(months, MEASURES, "measure", keep=["tariff"])
-    return histogram(totals, "value", bins, ["tariff", "measure"])
+    return histogram_with_overflow(totals, "value", bins, end_at, ["tariff", "measure"])
 
 
 def _months_by_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
