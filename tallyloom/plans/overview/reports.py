@@ -8,12 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.activity import activity_distribution
-from tallyloom.operators.joins import union_all
+from tallyloom.operators.joins import join_coverage, union_all
 from tallyloom.operators.profiling import profile_columns
 from tallyloom.sources.html import html_table_cells
 from tallyloom.sources.outputs import publish
 from tallyloom.sources.tables import read_table
 
+# The merges that the reports make: left table, right table and key.
+MERGES = (
+    ("app_events", "app_users", "user_id"),
+    ("ab_participants", "app_users", "user_id"),
+    ("usage_records", "subscribers", "user_id"),
+    ("purchases", "visits", "uid"),
+    ("visits", "ad_costs", "source_id"),
+)
+
 
 def table_profile(
     spark: SparkSession,
@@ -36,6 +45,19 @@ def table_profile(
     return publish({"profile": union_all(profiles), **previews}, output_dir)["profile"]
 
 
+def join_coverage_audit(
+    spark: SparkSession, data_dir: str, *, merges: Sequence[tuple[str, str, str]] = MERGES
+) -> DataFrame:
+    """Before tables are merged: the keys that they share, and the rows lost or multiplied."""
+
+    def audit(left: str, right: str, key: str) -> DataFrame:
+        names = F.lit(left).alias("left_table"), F.lit(right).alias("right_table")
+        tables = (read_table(spark, data_dir, name) for name in (left, right))
+        return join_coverage(*tables, key).select(*names, "*")
+
+    return union_all([audit(*merge) for merge in merges])
+
+
 def user_activity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many app users have each number of events, and how many buyers each number of orders."""
     events = read_table(spark, data_dir, "app_events").distinct()

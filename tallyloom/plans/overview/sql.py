@@ -1,5 +1,7 @@
 """The overview's results in DuckDB's SQL."""
 
+from tallyloom.plans.overview.reports import MERGES
+
 
 def _profile(table: str) -> str:
     return f"""
@@ -14,6 +16,18 @@ def _profile(table: str) -> str:
     JOIN information_schema.columns USING (column_name) WHERE columns.table_name = '{table}'"""
 
 
+def _coverage(left: str, right: str, key: str) -> str:
+    return f"""
+    SELECT '{left}' AS left_table, '{right}' AS right_table, count(*) AS left_rows,
+        count(DISTINCT {key}) AS left_keys,
+        (SELECT count(DISTINCT {key}) FROM {right}) AS right_keys,
+        count(DISTINCT {key}) FILTER (n > 0) AS shared_keys, count(*) - count(n) AS unmatched_rows,
+        coalesce(sum(n), 0)::BIGINT AS joined_rows, count(*) = count(*) FILTER (n = 1) AS is_safe
+    FROM {left} LEFT JOIN (SELECT {key}, count(*) AS n FROM {right} GROUP BY ALL) USING ({key})"""
+
+
+JOIN_COVERAGE = " UNION ALL ".join(_coverage(*merge) for merge in MERGES)
+
 TABLE_PROFILE = " UNION ALL ".join(
     map(_profile, ("listings", "borrowers", "gym_members", "usage_records"))
 )

@@ -15,6 +15,7 @@ from tallyloom.plans.realty.preparation import (
 from tallyloom.plans.realty.prices import (
     correlation_of_means,
     distance_price_profile,
+    listing_price_bins_job,
     listing_price_drivers_job,
     price_correlations,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "locality_names",
     "locality_prices",
     "price_correlations",
+    "listing_price_bins_job",
     "street_density",
     "street_districts",
 ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import all_of
 from tallyloom.operators import correlation
-from tallyloom.operators.distributions import unit_bucket_profile
+from tallyloom.operators.distributions import equal_width_bins, unit_bucket_profile
 from tallyloom.operators.profiling import rule_impact
 from tallyloom.operators.ranking import RankLimits, rank_conditions
 from tallyloom.operators.reshaping import factor_levels
@@ -35,10 +35,7 @@ def listing_price_drivers_job(
     Delivers ``mean_prices``, and ``trimming`` with the share of listings that each rule keeps.
     """
     listings = load_table(spark, data_dir, "listings")
-    rules = rank_conditions(listings, AREA_LIMITS)
-    rules |= rank_conditions(listings.where(all_of(rules.values())), FURTHER_LIMITS)
-    rules |= {"floors_total": F.col("floors_total") > 0, "last_price": F.isnotnull("last_price")}
-
+    rules = _trimming_rules(listings)
     kept = listings.where(all_of(rules.values())).withColumn("posted", features.posting_date())
     factors = {
         "rooms": features.rooms(),
@@ -57,6 +54,56 @@ def listing_price_drivers_job(
     return publish(outputs, output_dir)["mean_prices"]
 
 
+def listing_price_bins_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    city: str = MAIN_CITY,
+    bins: int = 10,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Price curves without outliers: mean price and unit price in equally wide bins of a column.
+
+    The sample 'usual_area' leaves out only the largest flats, 'trimmed' all outliers, and 'centre'
+    is the central part of that. Each is cut over its own range of values. Delivers ``price_bins``,
+    and ``trimming`` with the share of listings that each rule keeps.
+    """
+    listings = load_table(spark, data_dir, "listings")
+    rules = _trimming_rules(listings)
+    trimmed = all_of(rules.values())
+    samples = {
+        "usual_area": (rules["total_area"], ["total_area", "last_price"]),
+        "trimmed": (trimmed, ["city_centers_nearest"]),
+        "centre": (trimmed & features.is_central(city), ["total_area", "last_price", "floor_no"]),
+    }
+    cuts = [
+        F.struct(
+            F.lit(sample).alias("sample_name"),
+            F.lit(name).alias("column_name"),
+            F.when(belongs, F.col(name).cast("double")).alias("value"),
+        )
+        for sample, (belongs, columns) in samples.items()
+        for name in columns
+    ]
+    values = listings.select(
+        "last_price", features.price_per_m2().alias("price_m2"), F.inline(F.array(*cuts))
+    )
+    means = {"mean_price": F.avg("last_price"), "mean_price_m2": F.avg("price_m2")}
+    curves = equal_width_bins(values, "value", bins, ["sample_name", "column_name"], means)
+    outputs = {
+        "price_bins": curves.withColumnRenamed("n", "n_listings"),
+        "trimming": rule_impact(listings, rules),
+    }
+    return publish(outputs, output_dir)["price_bins"]
+
+
+def _trimming_rules(listings: DataFrame) -> dict[str, Column]:
+    rules = rank_conditions(listings, AREA_LIMITS)
+    rules |= rank_conditions(listings.where(all_of(rules.values())), FURTHER_LIMITS)
+    rules |= {"floors_total": F.col("floors_total") > 0, "last_price": F.isnotnull("last_price")}
+    return rules
+
+
 def _zones(city: str) -> Column:
     central = F.when(features.is_central(city), F.lit(["all", "centre"]))
     return F.explode(central.otherwise(F.lit(["all"])))

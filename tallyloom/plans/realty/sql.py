@@ -55,19 +55,24 @@ NUMERIC_SUMMARY = """
     LEFT JOIN (FROM numbers UNPIVOT (value FOR column_name IN (COLUMNS(*)))) USING (column_name)
     GROUP BY ALL"""
 
-EQUAL_WIDTH_BINS = f"""
-    WITH observed AS (SELECT * FROM ({_KEY_MEASURES}) WHERE value IS NOT NULL),
+
+def _ten_bins(values: str, group: str, means: str) -> str:
+    return f"""
+    WITH observed AS (SELECT * FROM ({values}) WHERE value IS NOT NULL),
     ranges AS (
-        SELECT column_name, min(value) AS low, max(value) AS high, (high - low) / 10 AS width
-        FROM observed GROUP BY column_name),
+        SELECT {group}, min(value) AS low, max(value) AS high, (high - low) / 10 AS width
+        FROM observed GROUP BY {group}),
     counts AS (
-        SELECT column_name, len([i FOR i IN range(1, 10) IF low + i * width < value]) AS bin_no,
-            count(*) AS n, avg(last_price) AS mean_price
-        FROM observed JOIN ranges USING (column_name) GROUP BY ALL)
-    SELECT column_name, bin_no::INT AS bin_no, low + bin_no * width AS lo,
-        if(bin_no = 9, high, low + (bin_no + 1) * width) AS hi, coalesce(n, 0) AS n, mean_price
-    FROM (SELECT *, unnest(range(10)) AS bin_no FROM ranges)
-    LEFT JOIN counts USING (column_name, bin_no)"""
+        SELECT {group}, len([i FOR i IN range(1, 10) IF low + i * width < value])::INT AS bin_no,
+            count(*) AS filled, {means}
+        FROM observed JOIN ranges USING ({group}) GROUP BY ALL)
+    SELECT * EXCLUDE (low, high, width, filled), low + bin_no * width AS lo,
+        if(bin_no = 9, high, low + (bin_no + 1) * width) AS hi, coalesce(filled, 0) AS n
+    FROM (SELECT *, unnest(range(10))::INT AS bin_no FROM ranges)
+    LEFT JOIN counts USING ({group}, bin_no)"""
+
+
+EQUAL_WIDTH_BINS = _ten_bins(_KEY_MEASURES, "column_name", "avg(last_price) AS mean_price")
 
 BOX_STATISTICS = box_statistics(_KEY_MEASURES, "column_name")
 
@@ -81,15 +86,36 @@ def _rank(value: str) -> str:
 
 _ZONES = "unnest(if(central, ['all', 'centre'], ['all'])) AS zone_name"
 
-MEAN_PRICE_BY_FACTOR = f"""
-    WITH {_FLATS},
+_TRIMMED = f"""
+    {_FLATS},
     ranked AS (
         SELECT *, {_rank("ceiling_height")} AS ceiling_rank, {_rank("days_exposition")} AS days_rank
         FROM (SELECT * FROM flats QUALIFY {_rank("total_area")} < 0.975)),
     kept AS (
         SELECT *, {_ZONES} FROM ranked
         WHERE ceiling_rank > 0.01 AND ceiling_rank < 0.99 AND days_rank > 0.1 AND days_rank < 0.975
-            AND floors_total > 0 AND last_price IS NOT NULL)
+            AND floors_total > 0 AND last_price IS NOT NULL)"""
+
+_CUTS = """
+    SELECT 'usual_area' AS sample_name, unnest(['total_area', 'last_price']) AS column_name,
+        unnest([total_area, last_price]) AS value, last_price, price_m2 FROM ranked
+    UNION ALL
+    SELECT 'trimmed', 'city_centers_nearest', city_centers_nearest, last_price, price_m2
+    FROM kept WHERE zone_name = 'all'
+    UNION ALL
+    SELECT 'centre', unnest(['total_area', 'last_price', 'floor_no']),
+        unnest([total_area, last_price, floor_no]), last_price, price_m2
+    FROM kept WHERE zone_name = 'centre'"""
+
+_MEAN_PRICES = "avg(last_price) AS mean_price, avg(price_m2) AS mean_price_m2"
+
+PRICE_CURVES = f"""
+    WITH {_TRIMMED}
+    SELECT * RENAME (n AS n_listings)
+    FROM ({_ten_bins(_CUTS, "sample_name, column_name", _MEAN_PRICES)})"""
+
+MEAN_PRICE_BY_FACTOR = f"""
+    WITH {_TRIMMED}
     SELECT zone_name, factor, factor_level, count(*) AS n_listings, avg(last_price) AS mean_price
     FROM (
         SELECT *, unnest(['rooms', 'floor', 'weekday', 'month', 'year']) AS factor,
