@@ -20,21 +20,23 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def check_plan(df: DataFrame) -> None:
-    """The plan has none of the forbidden steps."""
+def checked_plan(df: DataFrame) -> str:
+    """The plan, which has none of the forbidden steps."""
     plan = physical_plan(df)
     for problem, pattern in FORBIDDEN.items():
         assert not re.search(pattern, plan), f"{problem}:\n{plan}"
+    return plan
 
 
-def guard_actions(patch: pytest.MonkeyPatch) -> None:
-    """Check the plan of everything that is collected, checkpointed or written from now on."""
+def guard_actions(patch: pytest.MonkeyPatch) -> list[str]:
+    """Check and list the plan of all that is collected, checkpointed or written from now on."""
+    plans = []
 
     def guard(owner, method, frame_of):
         original = getattr(owner, method)
 
         def checked(self, *arguments, **settings):
-            check_plan(frame_of(self))
+            plans.append(checked_plan(frame_of(self)))
             return original(self, *arguments, **settings)
 
         patch.setattr(owner, method, checked)
@@ -42,3 +44,4 @@ def guard_actions(patch: pytest.MonkeyPatch) -> None:
     guard(ClassicDataFrame, "collect", lambda df: df)
     guard(ClassicDataFrame, "checkpoint", lambda df: df)
     guard(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return plans

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import shutil
 from datetime import date, datetime, time
 
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.temporal import epoch_millis
 from tallyloom.functions.text import KeywordRule
 from tallyloom.operators import marketing
+from tallyloom.operators.app_log import View
 from tallyloom.operators.billing import Plan
 from tallyloom.operators.cleaning import ReconciliationError
 from tallyloom.operators.experiments import Campaign
@@ -17,9 +20,10 @@ from tallyloom.operators.flights import Festival
 from tallyloom.operators.rollups import by_minute
 from tallyloom.plans import app, credit, feed, overview, realty, shop, telecom, trade
 from tallyloom.plans.feed.audience import TimeSlot
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.delimited import write_delimited
+from tallyloom.sources.tables import SINGLE_LINE_SETTING, read_table
 from tests.support.compare import assert_rows
-from tests.support.plan_guard import physical_plan
+from tests.support.plan_guard import guard_actions, physical_plan
 
 NOON = datetime(2019, 9, 23, 12)
 DECEMBER_10 = datetime(2020, 12, 10)
@@ -81,6 +85,29 @@ class TestFeed:
         assert_rows(without_topics, [("depth", "show", None, 1.0, 100.0)])
         assert_rows(feed.feed_charts(spark, str(tmp_path), age_segments=[]), [])
 
+    def test_a_view_leaves_the_other_stored_days_alone(self, spark, data_dir, tmp_path):
+        def view(log, **period):
+            folder = data_dir(feed_log=log)
+            feed.feed_dashboard_job(spark, folder, store_dir=str(tmp_path), **period)
+            history = feed.feed_charts(spark, str(tmp_path)).where("chart = 'history'")
+            return history.select(F.day("dt"), "amount")
+
+        next_day = NOON.replace(day=24)
+        view([play(1), play(2, next_day)])
+        grown = [play(3), play(4), play(2, next_day), play(5, next_day)]
+        assert_rows(view(grown, start=next_day, end=next_day), [(23, 1.0), (24, 2.0)])
+        only_next_day = [*grown[2:], play(6, next_day)]
+        assert_rows(view(only_next_day, start=None, end=None), [(23, 1.0), (24, 3.0)])
+
+    def test_late_and_repeated_loads_never_lower_a_days_reach(self, spark, data_dir, tmp_path):
+        def reader(user, loaded_at):
+            return (user, epoch_millis(NOON), user, "show", "pets", "news", "46+", loaded_at)
+
+        day, late = [reader(user, NOON) for user in range(100)], [reader(100, DECEMBER_10)]
+        for log, readers in ((day, 100), (late, 101), (day + late, 101)):
+            reach = feed.approx_topic_reach(spark, data_dir(feed_log=log), store_dir=str(tmp_path))
+            assert_rows(reach.select("n_rows", "est_users"), [(readers, readers)] * 2)
+
     def test_tastes_follow_the_given_slots_and_aliases(self, data_dir, delivered):
         log = [play(1), play(2), play(3, source=None), play(4, source="unknown"), play(5, age=None)]
         outputs = delivered(
@@ -154,15 +181,15 @@ class TestShop:
             [(1, 1, 2), (2, 1, 3), (3, 3, 1), (4, None, None)],
         )
 
-    def test_a_small_batch_rewrites_only_its_visitors_bucket(self, spark, data_dir, tmp_path):
+    def test_a_small_batch_writes_only_its_own_visitors(self, spark, data_dir, tmp_path):
         def merge(uids):
             folder = data_dir(visits=[(uid, NOON, None, None, None, None) for uid in uids])
             settings = {"batches": [(None, None)], "store_dir": str(tmp_path)}
             return shop.first_visit_upsert(spark, folder, **settings)
 
         before, after = merge(range(200)), merge([7])
-        assert len(set(after.inputFiles()) - set(before.inputFiles())) == 1
-        assert after.count() == 200
+        (new_file,) = set(after.inputFiles()) - set(before.inputFiles())
+        assert (spark.read.parquet(new_file).count(), after.count()) == (1, 200)
 
 
 class TestApp:
@@ -243,6 +270,28 @@ class TestApp:
         again = load(*self.EVENT_LINES, "7;2020-12-10 09:00:00;purchase;tbd")
         assert_rows(again, [*expected, (7, "tbd", -1.0, True)])
 
+    @pytest.mark.parametrize("single_line", ["", "app_events"])
+    def test_partial_times_and_broken_lines_are_quarantined(self, spark, tmp_path, single_line):
+        # Made-up event lines, all but the first and last deliberately corrupted.
+        broken = ["4;2020-12-10 08:00:00;login;a;fifth", "5;2020-12-10 08:00:00;login"]
+        lines = ["2;08:00;login;", "3;2020;login;", *broken * 2, "6;2020-12-10T09:00:00+01:00;map;"]
+        (tmp_path / "events.txt").write_text("\n".join([*self.EVENT_LINES[:2], *lines]))
+        session = spark.newSession()
+        session.conf.set(SINGLE_LINE_SETTING, single_line)
+        settings = {"store_dir": f"{tmp_path}/store", "separator": ";"}
+        loaded = app.ingest_event_files(session, f"{tmp_path}/events.txt", **settings)
+        set_aside = [(2, None, False), (3, None, False), (4, 8, False), (5, 8, False)]
+        outcome = loaded.select("user_id", F.hour("event_time"), "accepted")
+        assert_rows(outcome, [(1, 8, True), *set_aside, (6, 8, True)])
+        quarantine = spark.read.parquet(f"{tmp_path}/store/quarantine/data/*")
+        assert_rows(quarantine.select("unreadable_line").dropna(), zip(broken))
+
+    def test_a_views_dates_are_filtered_in_the_scan(self, spark, folder):
+        day = DECEMBER_10.date()
+        tables = (read_table(spark, folder, name) for name in ("app_events", "app_users"))
+        scan = re.search("PushedFilters: .*", physical_plan(View(day, day).user_days(*tables)))
+        assert "GreaterThanOrEqual(event_time" in scan[0]
+
 
 class TestTelecom:
     def test_bills_follow_the_given_plans(self, data_dir, delivered):
@@ -359,6 +408,20 @@ class TestTradeAndOverview:
         assert outputs["running_shares"].columns == ["region_name", "brand 1 a.b", "brand 2 A.B"]
         assert_rows(outputs["running_shares"], [("EAST", 0.75, 1.0), ("WEST", None, None)])
 
+    @pytest.mark.parametrize(
+        "job", [trade.regional_sales_job, trade.flights_by_model, trade.mean_daily_arrivals]
+    )
+    def test_a_large_export_of_lines_is_parsed_once(
+        self, large_data_spark, rough_dir, tmp_path, monkeypatch, job
+    ):
+        for name in ("part", "supplier", "nation", "region"):
+            shutil.copy(f"{rough_dir}/{name}.parquet", tmp_path)
+        lines = read_table(large_data_spark, rough_dir, "lineitem")
+        write_delimited(lines, f"{tmp_path}/lineitem.csv")
+        plans = guard_actions(monkeypatch)
+        job(large_data_spark, str(tmp_path)).collect()
+        assert "".join(plans).count("FileScan csv") == 1
+
     def test_previews_are_short_but_the_profile_counts_every_row(self, delivered, rough_dir):
         outputs = delivered(overview.table_profile, rough_dir, tables=["subscribers"])
         assert outputs["subscribers_preview"].count() == 10

@@ -53,6 +53,7 @@ STATEMENTS = {
     shop.revenue_by_source: shop_sql.REVENUE_BY_SOURCE,
     shop.payback_curve: shop_sql.PAYBACK_CURVE,
     shop.marketing_romi_job: shop_sql.ROMI_BY_SOURCE,
+    shop.cohort_matrices_job: shop_sql.MATRIX_CELLS,
     shop.ab_cumulative_metrics: shop_sql.CUMULATIVE_TEST_METRICS,
     shop.ab_daily_ledger: shop_sql.DAILY_TEST_LEDGER,
     shop.abnormal_buyers: shop_sql.ABNORMAL_BUYERS,
@@ -65,6 +66,7 @@ STATEMENTS = {
     app.complete_period_impact: app_sql.COMPLETE_PERIOD_IMPACT,
     app.daily_event_spread: app_sql.DAILY_EVENT_SPREAD,
     app.app_dashboard_job: app_sql.DASHBOARD_ACTIVITY,
+    app.app_overview_job: app_sql.OVERVIEW_PANELS,
     app.event_reach: app_sql.EVENT_REACH,
     app.exclusion_funnel: app_sql.EXCLUSION_FUNNEL,
     app.app_conversion_job: app_sql.CONTACT_FUNNELS,
@@ -81,6 +83,7 @@ STATEMENTS = {
     telecom.plan_overage_report: telecom_sql.PLAN_OVERAGE,
     telecom.upgrade_candidates: telecom_sql.UPGRADE_CANDIDATES,
     telecom.plan_bill_spread: telecom_sql.BILL_SPREAD,
+    telecom.billing_histograms: telecom_sql.BILLING_HISTOGRAMS,
     telecom.plan_revenue_t_tests: telecom_sql.BILL_T_TESTS,
     telecom.plan_usage_stats: telecom_sql.USAGE_DISPERSION,
     telecom.plan_usage_histograms: telecom_sql.USAGE_HISTOGRAMS,
@@ -95,6 +98,7 @@ STATEMENTS = {
     realty.equal_width_bins: realty_sql.EQUAL_WIDTH_BINS,
     realty.listing_outliers: realty_sql.BOX_STATISTICS,
     realty.listing_price_drivers_job: realty_sql.MEAN_PRICE_BY_FACTOR,
+    realty.listing_price_bins_job: realty_sql.PRICE_CURVES,
     realty.price_correlations: realty_sql.PRICE_CORRELATIONS,
     realty.distance_price_profile: realty_sql.PRICE_BY_DISTANCE,
     realty.correlation_of_means: realty_sql.CORRELATION_OF_MEANS,
@@ -121,6 +125,7 @@ STATEMENTS = {
     trade.venue_market_job: trade_sql.VENUE_MIX,
     trade.chain_profile: trade_sql.CHAIN_PROFILE,
     overview.table_profile: overview_sql.TABLE_PROFILE,
+    overview.join_coverage_audit: overview_sql.JOIN_COVERAGE,
     overview.user_activity_distribution: overview_sql.ACTIVITY_DISTRIBUTION,
 }
 
