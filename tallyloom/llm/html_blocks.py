@@ -33,11 +33,11 @@ ENDS = {
 }
 # Tags, and words in classes, ids and roles, by which sites mark what surrounds an article.
 CLUTTER_NAMES = set(
-    """ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer
-    form gdpr login masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo recommended related replies reply search share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus
+    foot footer form gdpr login masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo recommended related replies reply search share sharing side sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # The same for the article itself.
 CONTENT_NAMES = set("article articlebody content entry main post story".split())
@@ -51,6 +51,7 @@ _TAG_NUMBER = {tag: number for number, tag in enumerate(BLOCK_TAGS)}
 _PATH_BITS = _MARKS + len(BLOCK_TAGS) + NAME_SLOTS
 _PATH_BYTES = -(-(_PATH_BITS + len(BLOCK_TAGS)) // 8)
 _LAYOUT_MEASURES = 15
+_WRAPPER_SHARE = 0.7
 VECTOR_SIZE = 8 * _PATH_BYTES + WORD_SLOTS + _LAYOUT_MEASURES
 
 _MARKUP = re.compile(
@@ -67,18 +68,23 @@ _STYLED_AWAY = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Block(NamedTuple):
-    """A leaf of text. ``boxes`` numbers its element and the nearest block elements around it."""
+    """A leaf of text.
+
+    ``boxes`` numbers its element and the nearest block elements around it, and ``clutter`` the two
+    outermost that are named as clutter.
+    """
 
     text: str
     tag: str
     path: int
     boxes: tuple[int, int, int, int]
     depth: int
+    clutter: tuple[int, ...]
     link_share: float
 
 
 class _Element(NamedTuple):
-    """An open element. An inline one repeats the last four fields of the block around it."""
+    """An open element. An inline one repeats the last five fields of the block around it."""
 
     name: str
     marks: int
@@ -86,6 +92,7 @@ class _Element(NamedTuple):
     path: int
     boxes: tuple[int, int, int, int]
     depth: int
+    clutter: tuple[int, ...]
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -93,7 +100,7 @@ def page_blocks(html: str) -> list[Block]:
 
     Broken markup is no error: stray end tags are ignored, and open elements end with their parent.
     """
-    stack, open_count = [_Element("", 0, "body", 0, (0, 0, 0, 0), 0)], Counter()
+    stack, open_count = [_Element("", 0, "body", 0, (0, 0, 0, 0), 0, ())], Counter()
     blocks: list[Block] = []
     leaves: list[tuple[str, int]] = []
 
@@ -112,26 +119,27 @@ def page_blocks(html: str) -> list[Block]:
             if closed == name:
                 return
 
-    parts = [*_MARKUP.split(html.removeprefix("﻿")), None, None, None, None]
+    parts = [*_MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}")), None, None, None, None]
     for number, (text, _, slash, name, attributes) in enumerate(zip(*[iter(parts)] * 5), 1):
-        if text and not stack[-1].marks & _UNSEEN:
+        seen = not stack[-1].marks & _UNSEEN
+        if text and seen:
             leaves.append((unescape(text), stack[-1].marks))
         if not name:
             continue
         name = name.lower()
-        if leaves and (name in _TAG_NUMBER or name in ("br", "hr")) and not stack[-1].marks & _UNSEEN:
+        if leaves and seen and (name in _TAG_NUMBER or name in ("br", "hr")):
             end_block()
         if slash:
             if open_count[name]:
                 close(name)
         elif name not in EMPTY_TAGS and not (name in UNSEEN_TAGS and attributes.endswith("/")):
-            if name in _TAG_NUMBER and not stack[-1].marks & _UNSEEN:
+            if seen and name in _TAG_NUMBER:
                 while stack[-1].tag == "p" or stack[-1].tag in ENDS.get(name, ()):
                     close(stack[-1].tag)
             stack.append(_element(stack[-1], name, attributes, number))
             open_count[name] += 1
     end_block()
-    return blocks
+    return _in_context(blocks)
 
 
 def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
@@ -162,19 +170,42 @@ def _element(parent: _Element, name: str, attributes: str, number: int) -> _Elem
     if name not in _TAG_NUMBER:
         return _Element(name, marks, *parent[2:])
 
-    path = parent.path | 1 << _MARKS + _TAG_NUMBER[name]
+    path, clutter = parent.path | 1 << _MARKS + _TAG_NUMBER[name], parent.clutter
     if name != "body":
         for word in names:
             path |= 1 << _MARKS + len(BLOCK_TAGS) + zlib.crc32(word.encode()) % NAME_SLOTS
         names.add(name)
         if names & CLUTTER_NAMES or ("header" in names and not path & (ARTICLE | CONTENT)):
-            path |= CLUTTER
+            clutter = (*clutter, number)[:2]
         elif names & CONTENT_NAMES:
             path |= CONTENT
     if name == "main":
-        path = path & ~CLUTTER | MAIN
+        path, clutter = path | MAIN, ()
     path |= ARTICLE * (name == "article")
-    return _Element(name, marks, name, path, (number, *parent.boxes[:3]), parent.depth + 1)
+    return _Element(name, marks, name, path, (number, *parent.boxes[:3]), parent.depth + 1, clutter)
+
+
+def _in_context(blocks: list[Block]) -> list[Block]:
+    """Settle what only the whole page shows.
+
+    An element that holds the title and most of the prose is no clutter, whatever its name. And
+    loose text beside other blocks counts as a child of its element, just as they do.
+    """
+    prose = Counter()
+    for block in blocks:
+        prose[block.clutter[:1]] += len(block.text) * (1 - block.link_share)
+    titled = {block.clutter[:1] for block in blocks if block.tag == "h1"}
+    harmless = {()}
+    if () not in titled:
+        harmless |= {outer for outer in titled if prose[outer] > _WRAPPER_SHARE * prose.total()}
+    holders = Counter(box for block in blocks for box in block.boxes[:2])
+
+    def settled(block: Block) -> Block:
+        if holders[block.boxes[0]] > 1 and block.tag != "p":
+            block = block._replace(boxes=(block.boxes[0], *block.boxes[:3]), depth=block.depth + 1)
+        return block if block.clutter in harmless else block._replace(path=block.path | CLUTTER)
+
+    return list(map(settled, blocks))
 
 
 def _layout(page: Sequence[Block]) -> list[tuple[float, ...]]:

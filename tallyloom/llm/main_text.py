@@ -40,16 +40,17 @@ def fit_labeller(
     sample = hash_sample(pages.where(F.col("page_id").isNotNull()), F.col("page_id"), sample_pages)
     sample = sample.where(F.octet_length("html") <= max_page_bytes).select("html").distinct()
     drawn = sample.orderBy(F.xxhash64("html")).limit(2 * sample_pages).collect()
-    labelled = [(blocks, labels_from_markup(blocks)) for blocks in (page_blocks(r.html) for r in drawn)]
+    parsed = [page_blocks(row.html) for row in drawn]
+    labelled = [(blocks, labels_from_markup(blocks)) for blocks in parsed]
 
     rng = random.Random(seed)
-    texts = [block.text for blocks, _ in labelled for block in blocks] or ["lorem ipsum dolor"]
+    texts = [block.text for blocks in parsed for block in blocks] or ["lorem ipsum dolor"]
     words = " ".join(rng.sample(texts, min(len(texts), 500))).split()
     for _ in range(invented_pages):
         page = InventedPage(words, rng)
         blocks = page_blocks(page.html)
         labelled.append((blocks, [block.text in page.article for block in blocks]))
-    examples = [(block_vectors([blocks]), np.float32(labels)) for blocks, labels in labelled if blocks]
+    examples = [(block_vectors([page]), np.float32(labels)) for page, labels in labelled if page]
     return lstm.train(examples, epochs, seed=seed)
 
 

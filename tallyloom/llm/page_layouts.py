@@ -35,6 +35,10 @@ PARTS = {
     "article": ("article", ("post", "entry-content", "story", "article-body", "text")),
 }
 
+# What stands between an article's paragraphs, as nested tags. Common ones are listed twice.
+INSERTS = """h2 h2 h3 h4 ul>li ul>li ol>li blockquote blockquote>p pre table>tr>td table>tbody>tr>th
+figure>figcaption dl>dd section>p""".split()
+
 
 class InventedPage:
     """A random page as ``html``, with the texts of the blocks that are its ``article``."""
@@ -42,6 +46,7 @@ class InventedPage:
     def __init__(self, words: Sequence[str], rng: random.Random):
         self._words, self._rng = words, rng
         self._style = rng.choice(("semantic", "classes", "anonymous", "mixed"))
+        self._in_tables = self._chance(0.15)
         self.article: set[str] = set()
 
         middle = self._some(0.2, self._menu, self._advert) + self._article()
@@ -57,7 +62,8 @@ class InventedPage:
         if self._chance(0.03):
             return ""
         title = self._kept(self._rng.choice(("h1", "h1", "h1", "h2")), self._text(1, 12))
-        tag = "p" if self._chance(0.85) else "div"
+        title = title if self._chance(0.9) else ""
+        tag = "p" if self._chance(0.75) else self._rng.choice(("div", "br"))
         body = ""
         for _ in range(self._rng.choice((1, 2, 3, 4, 6, 9, 14))):
             body += self._kept(tag, self._text(1, 8) if self._chance(0.2) else self._text(8, 110))
@@ -74,12 +80,7 @@ class InventedPage:
 
     def _insert(self) -> str:
         """A subheading, list, quotation, table or the like within the article."""
-        *outer, tag = self._rng.choice(
-            (
-                "h2", "h2", "h3", "h4", "ul li", "ul li", "ol li", "blockquote", "blockquote p", "pre",
-                "table tr td", "table tbody tr th", "figure figcaption", "dl dd", "section p",
-            )
-        ).split()
+        *outer, tag = self._rng.choice(INSERTS).split(">")
         count = self._rng.randint(2, 4) if tag in ("li", "td", "th", "dd") else 1
         inner = "".join(self._kept(tag, self._text(1, 14)) for _ in range(count))
         for around in reversed(outer):
@@ -93,7 +94,8 @@ class InventedPage:
             first = self._rng.randrange(len(words))
             last = first + self._rng.randint(1, 1 + len(words) // 2)
             words[first:last] = [f"<a>{' '.join(words[first:last])}</a>"]
-        return self._box(" ".join(words), tag, named=0.1)
+        content = " ".join(words)
+        return f"{content}<br><br>" if tag == "br" else self._box(content, tag, named=0.1)
 
     def _header(self) -> str:
         name = self._link() if self._chance(0.6) else self._line(1, 3)
@@ -125,9 +127,8 @@ class InventedPage:
         return self._part("sidebar", self._some(0.7, self._heading) + inner)
 
     def _comments(self) -> str:
-        author_tag, linked, signed = self._rng.choice(("div", "p", "h4", "b")), *map(
-            self._chance, (0.5, 0.8)
-        )
+        author_tag = self._rng.choice(("div", "p", "h4", "b"))
+        linked, signed = self._chance(0.5), self._chance(0.8)
         inner = self._some(0.7, self._heading)
         for _ in range(self._rng.randint(1, 5)):
             author = self._box(self._link() if linked else self._line(1, 4), author_tag)
@@ -162,6 +163,8 @@ class InventedPage:
         style = self._style
         if style == "mixed":
             style = self._rng.choice(("semantic", "semantic", "classes", "classes", "anonymous"))
+        if style == "anonymous" and self._in_tables:
+            return f"<table><tr>{self._box(inner, 'td')}</tr></table>"
         if style == "anonymous":
             return self._box(inner)
         if style == "semantic" and tag not in ("div", "section") and self._chance(0.7):
@@ -183,7 +186,8 @@ class InventedPage:
 
     def _some(self, share: float, *makers) -> str:
         """Each of these parts with the given chance, in random order."""
-        return "".join(make() for make in self._rng.sample(makers, len(makers)) if self._chance(share))
+        shuffled = self._rng.sample(makers, len(makers))
+        return "".join(make() for make in shuffled if self._chance(share))
 
     def _chance(self, share: float) -> bool:
         return self._rng.random() < share

@@ -24,7 +24,7 @@ ARTICLE = [
 ]
 BODY = "<h1>{}</h1><p>{}</p><h2>{}</h2><p>{}</p><p>{}</p>".format(*map(html.escape, ARTICLE))
 LINKS = '<ul><li><a href="/">Start</a><li><a href="/a">World</a><li><a href="/b">Sport</a></ul>'
-REMARK = "<p>I have lived by the sea for forty years and never once thought about it. Thank you!</p>"
+REMARK = "<p>I have lived by the sea for forty years and never thought about it. Thank you!</p>"
 SITES = {
     "semantic": f"""<header><h1>The Daily Shore</h1><nav>{LINKS}</nav></header><main><article>{BODY}
         <footer>Filed under nature</footer></article><section id="comments"><h2>3 remarks</h2>
@@ -37,6 +37,10 @@ SITES = {
     "anonymous": f"""<div class="x1">{LINKS}</div><div class="x2"><div class="x3">{BODY}</div>
         <div class="x4"><h3>More</h3>{LINKS}</div></div><div class="x5"><h3>Comments</h3>
         <div><div><a href="/u">gull</a></div>{REMARK}</div></div><div>© 2020 Shore</div>""",
+    "wrapped": f"""<form id="page"><nav>{LINKS}</nav><div class="text">{BODY}</div>
+        <div class="sidebar">{REMARK}</div></form>""",
+    "table": f"""<table><tr><td>{LINKS}<td><h1>{ARTICLE[0]}</h1>{"<br><br>".join(ARTICLE[1:])}
+        <tr><td>© 2020 Shore <a href="/c">Contact</a></table>""",
     "bare": BODY,
 }
 
@@ -55,8 +59,10 @@ def labeller(pages):
     ("markup", "texts"),
     [
         ("<title>t</title><script>a='</p>'</script><!-- <p>x --><STYLE>p{}</STYLE>seen", ["seen"]),
-        ("<p>in<b>line</b>\n\t &lt;i&gt;&nbsp;&#233;&amp;amp;<p><i>open<br>two", ["inline <i> é&amp;", "open", "two"]),
-        ("<a title='a>b' href=x>1 < 2</a></span></p><div>a<div>b</div>c</div>", ["1 < 2", "a", "b", "c"]),
+        ("<p>in<b>line</b>\n\t &lt;i&gt;&nbsp;&#233;&amp;amp;", ["inline <i> é&amp;"]),
+        ("<p>one<p><i>open<br>two", ["one", "open", "two"]),
+        ("<a title='a>b' href=x>1 < 2</a></span></p>", ["1 < 2"]),
+        ("<div>a<div>b</div>c</div>", ["a", "b", "c"]),
         ("<p hidden>x</p><p style='display: none'>y</p><svg/><noscript><p>z</noscript>w", ["w"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d<p class='", ["a", "b", "c", "d"]),
     ],
