@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import total
-from tallyloom.llm.corpus import WORD, as_records, let, one_row_per_id, settle, text_or_empty
+from tallyloom.llm.corpus import (
+    WORD,
+    as_records,
+    let,
+    one_row_per_id,
+    other_columns,
+    settle,
+    text_or_empty,
+)
 from tallyloom.operators.joins import lookup_join, null_safe_join
 from tallyloom.operators.ranking import cumulative_weights, number_rows
 from tallyloom.workspace import materialize
@@ -100,6 +108,25 @@ def in_training_order(docs: DataFrame, readings: DataFrame) -> DataFrame:
     return ordered.select("record.*")
 
 
+def with_reading_numbers(docs: DataFrame) -> DataFrame:
+    """Add ``reading_no`` from 0 to documents that were written ``in_training_order`` and read back.
+
+    Spark takes files in any order, so whatever is made of them needs this number to be put right.
+    """
+    split = F.struct(F.input_file_name().alias("file"), F.input_file_block_start().alias("start"))
+    rows = docs.select(
+        F.struct(*other_columns(docs, ["reading_no"])).alias("record"),
+        split.alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        F.spark_partition_id().alias("task"),
+    )
+    sizes = rows.groupBy("split", "task").agg(F.count("*").alias("n"), F.min("row").alias("first"))
+    starts = cumulative_weights(sizes, order=["split", "task"], weight="n")
+    number = F.col("below") + F.col("row") - F.col("first")
+    placed = lookup_join(rows, starts, ["split", "task"])
+    return placed.select("record.*", number.alias("reading_no"))
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs, prefer=("text", "source"))
 

@@ -76,6 +76,15 @@ def test_documents_come_out_unchanged_in_training_order(table):
     assert mixing.in_training_order(docs, readings).collect() == [rows[0]] * 2 + [rows[1]] * 2
 
 
+def test_the_written_order_can_be_numbered_after_reading(spark, tmp_path):
+    # Later files are larger, so Spark reads them first.
+    docs = spark.range(0, 40, 1, 4).selectExpr("id", "sequence(0, id * 99) row", "0 reading_no")
+    docs.write.parquet(f"{tmp_path}/docs")
+    for rows in (spark.read.parquet(f"{tmp_path}/docs"), docs):
+        numbered = mixing.with_reading_numbers(rows).select("id", "reading_no")
+        assert sorted(numbered.collect()) == [(number, number) for number in range(40)]
+
+
 def test_no_documents_give_no_readings(table):
     sizes = table(SIZES, [])
     targets = mixing.source_targets(sizes, mixing.cycle_schedules(sizes, [(1, 1)]))
