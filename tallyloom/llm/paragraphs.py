@@ -168,11 +168,8 @@ def _colliding(distinct: DataFrame, rules: RepeatRules) -> DataFrame:
     load = F.least(F.greatest(size, F.lit(rules.tile_bytes // 1024)), F.lit(rules.tile_bytes // 4))
     banded = distinct.select("node", load.alias("load"), F.explode("bands").alias("band"))
     # Naming a bucket after its members merges the many bands that hold the same paragraphs.
-    buckets = (
-        banded.groupBy("band")
-        .agg(F.count("*").alias("n"), F.bit_xor("node").alias("bucket"), F.sum("load").alias("load"))
-        .where(F.col("n") > 1)
-    )
+    name = F.when(F.count("*") > 1, F.bit_xor("node")).alias("bucket")
+    buckets = banded.groupBy("band").agg(name, F.sum("load").alias("load")).dropna()
     memberships = (
         banded.drop("load")
         .join(buckets, "band")

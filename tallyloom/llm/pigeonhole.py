@@ -183,8 +183,8 @@ def _entries(
     """Each code stored under its value in every part, and asking at the values within its radii."""
 
     def rows(part: int, keys: np.ndarray, nodes: np.ndarray, stored, asks) -> pa.RecordBatch:
-        columns = np.broadcast_arrays(np.int32(part), keys, nodes, stored, asks)
-        return pa.record_batch(list(map(np.ravel, columns)), ["part", "key", "node", "stored", "asks"])
+        columns = map(np.ravel, np.broadcast_arrays(np.int32(part), keys, nodes, stored, asks))
+        return pa.record_batch(list(columns), ["part", "key", "node", "stored", "asks"])
 
     for batch in batches:
         codes = batch["node"].to_numpy()

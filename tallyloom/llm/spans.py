@@ -93,7 +93,7 @@ def pieces_between(text: Column, spans: Column) -> Column:
     def pieces(data: Column) -> Column:
         starts = F.array_prepend(spans["end"], 0)
         ends = F.array_append(spans["start"], F.length(data))
-        return F.zip_with(starts, ends, lambda start, end: _between(data, start, end).cast("string"))
+        return F.zip_with(starts, ends, lambda a, b: _between(data, a, b).cast("string"))
 
     return let(text.cast("binary"), pieces)
 
@@ -124,6 +124,8 @@ def _combined(
 
     recurs, again = np.zeros((2, len(key)), bool)
     recurs[crowd], again[later] = True, True
-    key[later] = mix(mix(doc_id[later].view(np.uint64) + key[later]) + start[later].astype(np.uint64))
+    # A settled span gets a key of its own.
+    own = mix(doc_id[later].view(np.uint64) + key[later])
+    key[later] = mix(own + start[later].astype(np.uint64))
     columns = [key.view(np.int64), doc_id, start, end, again, recurs]
     return pa.record_batch(columns, ["key", "doc_id", "start", "end", "again", "recurs"])

@@ -77,8 +77,8 @@ class _Line(NamedTuple):
 def fit_model(turns: DataFrame, max_turns: int = 200_000, part_size: int = 4096) -> TranscriptModel:
     """Count the model from transcripts in which each fragment is one turn with a known ``role``.
 
-    Whole parts of conversations are drawn by hash, about ``max_turns`` turns in all. Turns of a null
-    or unknown role are skipped. Without any turn, the model knows just what the markers mean.
+    Whole parts of conversations are drawn by hash, about ``max_turns`` turns in all. Turns of a
+    null or unknown role are skipped. Without any turn, the model knows just what markers mean.
     """
     fragments = _fragments(turns, part_size, "role")
     sample = hash_sample(fragments, F.struct("conv_id", "part"), max_turns)
@@ -100,7 +100,9 @@ def fit_model(turns: DataFrame, max_turns: int = 200_000, part_size: int = 4096)
     )
 
 
-def format_chats(transcripts: DataFrame, model: TranscriptModel, part_size: int = 4096) -> DataFrame:
+def format_chats(
+    transcripts: DataFrame, model: TranscriptModel, part_size: int = 4096
+) -> DataFrame:
     """Conversations in ChatML, as ``conv_id``, ``part``, ``text`` and ``turns``.
 
     A part covers ``part_size`` positions, so most conversations are one row; the texts of a longer
@@ -120,8 +122,9 @@ def format_chats(transcripts: DataFrame, model: TranscriptModel, part_size: int
 
     @F.arrow_udf("array<int>")
     def last_states(chains: pa.Array) -> pa.Array:
-        tables = (chain.values.flatten().to_numpy().reshape(-1, _STATES, _STATES) for chain in chains)
-        return pa.array(map(viterbi, tables), pa.list_(pa.int32()))
+        scores = (chain.values.flatten().to_numpy() for chain in chains)
+        paths = (viterbi(tables.reshape(-1, _STATES, _STATES)) for tables in scores)
+        return pa.array(paths, pa.list_(pa.int32()))
 
     @F.arrow_udf(_CHAT_SCHEMA)
     def chat(parts: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
@@ -268,8 +271,8 @@ def _score_table(model: TranscriptModel, lines: Sequence[_Line]) -> np.ndarray:
     return table
 
 
-def _format_part(model: TranscriptModel, fragments: list[str], entry: int, last: int | None) -> dict:
-    lines = _lines(fragments)
+def _format_part(model: TranscriptModel, texts: list[str], entry: int, last: int | None) -> dict:
+    lines = _lines(texts)
     pieces, turns, size, before = [], [], 0, entry
     for line, state in zip(lines, viterbi(_steps(model, lines), entry, last)):
         function, frame, content = _FUNCTION[state], "", ""

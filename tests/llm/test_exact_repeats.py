@@ -57,7 +57,8 @@ def test_merging_shards_finds_the_first_of_each_window(shards, length):
     merged, seen = MergedWindows(length), {}
     for number, text in enumerate(shards):
         data, starts = np.frombuffer(text, np.uint8), np.arange(len(text) - length + 1)
-        new = [s for s in starts if seen.setdefault(text[s : s + length], (number, s)) == (number, s)]
+        firsts = [seen.setdefault(text[s : s + length], (number, s)) for s in starts]
+        new = sorted({start for shard, start in firsts if shard == number})
         assert sorted(merged.add(data, first_windows(data, starts, length))) == new
 
 
@@ -91,7 +92,8 @@ def test_repeats_across_many_shards_and_buckets_match_brute_force(scattered, pro
 def test_short_windows_in_a_small_alphabet_match_brute_force(table, length):
     rng = random.Random(length)
     rows = [(i, "".join(rng.choices("aé", k=rng.randrange(60)))) for i in range(40)]
-    assert outcome(remove_exact_repeats(table(DOCS, rows), length, 200)) == brute_force(rows, length)
+    found = remove_exact_repeats(table(DOCS, rows), length, shard_bytes=200)
+    assert outcome(found) == brute_force(rows, length)
 
 
 def test_odd_rows_have_defined_results_and_text_keeps_whole_characters(table):

@@ -54,9 +54,9 @@ def test_phrases_are_counted_and_reworded_notices_are_labelled(table, prose):
 
 
 def test_rows_with_null_or_shared_ids_keep_their_own_results(table):
-    rows = [(1, "cc by nc", 0, 0), (1, "cc by nc", 0, 0), (1, "none", 0, 0), (None, "CC BY-SA", 0, 0)]
+    rows = [*[(1, "cc by nc", 0, 0)] * 2, (1, "none", 0, 0), (None, "CC BY-SA", 0, 0)]
     found = scan_licenses(table(f"{DOCS}, row int, labels int", rows)).select("labels", "doc_id")
-    assert sorted(found.collect()) == [("", 1), ("cc-by-nc", 1), ("cc-by-nc", 1), ("cc-by-sa", None)]
+    assert sorted(found.collect()) == [("", 1), *[("cc-by-nc", 1)] * 2, ("cc-by-sa", None)]
 
 
 def test_no_documents_give_no_rows(table):

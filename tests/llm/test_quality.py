@@ -78,7 +78,8 @@ def test_without_trusted_documents_only_the_base_rules_decide(table, prose):
     ratios = quality.fit_log_ratios(docs, table("doc_id bigint", []), buckets=64)
     assert ratios == [0] * 64
     assert quality.keep_good(docs, ratios).collect() == [good, good]
-    assert [row.kept for row in quality.judge_quality(docs, ratios).collect()] == [True, True, False]
+    judged = quality.judge_quality(docs, ratios).collect()
+    assert [row.kept for row in judged] == [True, True, False]
 
 
 def test_no_documents_give_no_rows(table):

@@ -64,7 +64,7 @@ def test_roles_behind_personal_names_are_recovered_on_held_out_chats(spark, tabl
 
 def test_a_word_before_a_colon_is_no_speaker_where_speakers_are_roles(table):
     lesson = ["User: What now?", "Assistant: Go on.\nNote: be careful.\nSteps:\n- one"]
-    rows = [(c, i, lesson[i % 2], transcripts.ROLES[1 + i % 2]) for c in range(20) for i in range(4)]
+    rows = [(i // 4, i % 4, lesson[i % 2], transcripts.ROLES[1 + i % 2]) for i in range(80)]
     model = transcripts.fit_model(table(TURNS, [*rows, (99, 0, "Who: me", None)]))
     raw = [(1, 0, "User: Is it far?\nAssistant: No.\nWarning: it is steep.\nRoute:\n- left")]
     assert contents(transcripts.format_chats(table(FRAGMENTS, raw), model).first()) == [
