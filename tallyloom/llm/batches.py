@@ -12,7 +12,7 @@ PORTION_BYTES = 2**19
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive slices of items whose sizes add up to at most ``limit``, or of one larger item."""
+    """Consecutive slices of items with sizes of at most ``limit`` in all, or of one item."""
     ends = np.cumsum(sizes, dtype=np.int64)
     first = 0
     while first < len(ends):
@@ -22,11 +22,12 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def small_batches(
-    batches: Iterable[pa.RecordBatch], text: str, limit: int = PORTION_BYTES
+    batches: Iterable[pa.RecordBatch], name: str, limit: int = PORTION_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``limit`` bytes of ``text``, or of one longer text."""
+    """The same rows in batches of at most ``limit`` bytes or items of a column, or of one row."""
     for batch in batches:
-        for rows in portions(pc.binary_length(batch[text]).fill_null(0).to_numpy(), limit):
+        length = pc.list_value_length if pa.types.is_list(batch[name].type) else pc.binary_length
+        for rows in portions(length(batch[name]).fill_null(0).to_numpy(), limit):
             yield batch[rows]
 
 
@@ -58,7 +59,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of texts without nulls, end to end, and the offsets of their starts and last end."""
+    """The bytes of texts without nulls, end to end, with their starts and the last end."""
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)

@@ -8,30 +8,32 @@ Nothing is trained, and nothing is shuffled.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Mapping
+import codecs
+import hashlib
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from tallyloom.llm.batches import PORTION_BYTES, binary_array, bounds_of, flat_bytes, portions
-from tallyloom.llm.corpus import text_or_empty
+from tallyloom.llm.batches import binary_array, bounds_of, flat_bytes
+from tallyloom.llm.corpus import with_computed_columns
 
 # The split into pre-tokens that goes with the common 50,000-token byte vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Byte b is the letter U+0100 + b, none of which SentencePiece treats in a special way.
-_TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
-_TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
+_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
+_TO_BYTES = {ord(letter): byte for byte, letter in enumerate(_LETTERS)}
 
-# A task remembers the ids of so many pre-tokens, of at most so many characters.
-_REMEMBERED, _REMEMBERED_LENGTH = 400_000, 40
+# A task forgets the pre-tokens that it has merged once they have so many letters together.
+_REMEMBERED_LETTERS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -71,71 +73,86 @@ def serialize_model(ranks: Mapping[bytes, int]) -> bytes:
     return model.SerializeToString()
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, output: str = "token_ids") -> DataFrame:
-    """Add the ids of each row's ``text`` as ``output``, which replaces a column of that name.
+def encode(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> DataFrame:
+    """Add the ids of each row's ``text`` as ``token_ids``. There are no special tokens.
 
-    There are no special tokens. A null or empty text has no ids. Rows are encoded one by one and
-    whole, whatever their length or their other columns.
+    ``round_trip`` also adds what a check of the ids needs, in the same pass: their ``decoded``
+    bytes, and ``ids_sha256``, the checksum of the ids as little-endian 32-bit numbers.
+
+    A null or empty text has no ids. Rows are encoded one by one and whole, whatever their length
+    or their ids. Input columns with the names of the new ones are replaced.
     """
     model = docs.sparkSession.sparkContext.broadcast(tokenizer.model)
     pattern = tokenizer.pattern
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of, split = _PreTokenIds(model.value).__getitem__, regex.compile(pattern).findall
-        for texts in batches:
-            packed = [b"".join(map(ids_of, split(text.as_py()))) for text in texts]
+    def start_task() -> Callable[[pa.Array], list[pa.Array]]:
+        processor = SentencePieceProcessor(model_proto=model.value)
+        encoder = _Encoder(processor, pattern)
+        table = _bytes_by_rank(processor) if round_trip else None
+
+        def encoded(texts: pa.Array) -> list[pa.Array]:
+            packed = encoder.packed_ids(texts.to_pylist())
             bounds = bounds_of([len(ids) // 4 for ids in packed]).astype(np.int32)
-            yield pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
+            lists = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), "<i4"))
+            if not round_trip:
+                return [lists]
+            checksums = pa.array([hashlib.sha256(ids).hexdigest() for ids in packed])
+            return [lists, _joined_tokens(lists, table), checksums]
+
+        return encoded
 
-    # Spark would repeat a function that it knows to be deterministic for each use of its result.
-    return docs.withColumn(output, token_ids.asNondeterministic()(text_or_empty()))
+    added = "token_ids array<int>" + ", decoded binary, ids_sha256 string" * round_trip
+    return with_computed_columns(docs, "text", start_task, added)
 
 
-def decode(
-    encoded: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids", output: str = "decoded"
-) -> DataFrame:
-    """Add the bytes that each row's ``ids`` stand for as ``output``.
+def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add the bytes that each row's ``token_ids`` stand for as ``decoded``.
 
     They are bytes because a slice of ids may end inside a character; cast them to get a text.
     Null ids, and ids that the vocabulary lacks, stand for nothing, and so does a null array.
     """
     model = encoded.sparkSession.sparkContext.broadcast(tokenizer.model)
 
-    @F.arrow_udf("binary")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def start_task() -> Callable[[pa.Array], list[pa.Array]]:
         table = _bytes_by_rank(SentencePieceProcessor(model_proto=model.value))
-        for lists in batches:
-            parts = portions(lists.value_lengths().fill_null(0).to_numpy(), PORTION_BYTES)
-            yield pa.concat_arrays([_joined_tokens(lists[rows], table) for rows in parts])
+        return lambda lists: [_joined_tokens(lists, table)]
 
-    return encoded.withColumn(output, decoded(ids))
+    return with_computed_columns(encoded, "token_ids", start_task, "decoded binary")
 
 
-class _PreTokenIds(dict):
-    """Maps a pre-token to its packed 32-bit ids, and remembers a bounded number of answers."""
+class _Encoder:
+    """Turns texts into packed 32-bit ids. A pre-token is merged once while it is remembered."""
 
-    def __init__(self, model: bytes):
-        super().__init__()
-        self._processor = SentencePieceProcessor(model_proto=model)
-        self._unknown = self._processor.unk_id()
-        self._packed = [rank.tobytes() for rank in _ranks(self._processor)]
+    def __init__(self, processor: SentencePieceProcessor, pattern: str):
+        self._processor, self._split = processor, regex.compile(pattern).findall
+        self._packed = [rank.to_bytes(4, "little") for rank in _ranks(processor).tolist()]
+        self._whole = dict(zip(_pieces(processor), self._packed))
+        self._known: dict[str, bytes] = {}
+        self._known_letters = 0
 
-    def __missing__(self, pre_token: str) -> bytes:
-        letters = _as_letters(pre_token.encode())
+    def packed_ids(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of each text."""
+        if self._known_letters > _REMEMBERED_LETTERS:
+            self._known, self._known_letters = {}, 0
+        split = [self._split(text or "") for text in texts]
+        self._learn(list(set(chain.from_iterable(split)).difference(self._known)))
+        return [b"".join(map(self._known.__getitem__, pre_tokens)) for pre_tokens in split]
+
+    def _learn(self, pre_tokens: list[str]) -> None:
+        spelled = list(map(_as_letters, map(str.encode, pre_tokens)))
+        merged = self._processor.encode(spelled, num_threads=1)
+        packed = [b"".join(map(self._packed.__getitem__, pieces)) for pieces in merged]
         # A pre-token that is itself in the vocabulary is one token, even if no merges lead to it.
-        whole = self._processor.piece_to_id(letters)
-        pieces = self._processor.encode(letters) if whole == self._unknown else [whole]
-        ids = b"".join(map(self._packed.__getitem__, pieces))
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        if len(pre_token) <= _REMEMBERED_LENGTH:
-            self[pre_token] = ids
-        return ids
+        self._known.update(zip(pre_tokens, map(self._whole.get, spelled, packed)))
+        self._known_letters += sum(map(len, spelled))
 
 
 def _as_letters(data: bytes) -> str:
-    return data.decode("latin-1").translate(_TO_LETTERS)
+    return codecs.charmap_decode(data, "strict", _LETTERS)[0]
+
+
+def _pieces(processor: SentencePieceProcessor) -> list[str]:
+    return processor.id_to_piece(list(range(processor.unk_id())))
 
 
 def _ranks(processor: SentencePieceProcessor) -> np.ndarray:
@@ -146,7 +163,7 @@ def _bytes_by_rank(processor: SentencePieceProcessor) -> pa.Array:
     """Each rank's piece mapped back to bytes, and a last, empty entry for all other ids."""
     ranks = _ranks(processor)
     table = [b""] * (ranks.max() + 2)
-    for rank, piece in zip(ranks, processor.id_to_piece(list(range(len(ranks))))):
+    for rank, piece in zip(ranks, _pieces(processor)):
         table[rank] = piece.translate(_TO_BYTES).encode("latin-1")
     return pa.array(table, pa.large_binary())
 

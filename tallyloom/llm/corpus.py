@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.functions.columns import column
+from tallyloom.llm.batches import small_batches
 from tallyloom.workspace import new_folder
 
 # A word is a run of anything but ASCII white space.
@@ -50,6 +53,29 @@ def other_columns(df: DataFrame, replaced: Iterable[str]) -> list[Column]:
     return [column(name) for name in df.columns if name.lower() not in names]
 
 
+def with_computed_columns(
+    df: DataFrame,
+    source: str,
+    start_task: Callable[[], Callable[[pa.Array], list[pa.Array]]],
+    schema: str,
+) -> DataFrame:
+    """Add or replace the columns of ``schema``, computed in Python from the column ``source``.
+
+    ``start_task`` makes the function for a task, which then gets small portions of the column.
+    """
+    added = StructType.fromDDL(schema)
+    kept = other_columns(df, added.names)
+    result = StructType([*df.select(kept).schema, *added])
+
+    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function = start_task()
+        for batch in small_batches(batches, added.names[0]):
+            *others, values = batch.columns
+            yield pa.record_batch([*others, *function(values)], result.names)
+
+    return df.select(*kept, column(source).alias(added.names[0])).mapInArrow(compute, result)
+
+
 def one_row_per_id(docs: DataFrame, prefer: Iterable[str] = ("text",)) -> DataFrame:
     """The documents that can be told apart by ``doc_id``.
 

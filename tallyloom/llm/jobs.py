@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,18 +50,11 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_report(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Every document's number of tokens, with checksums of its ids and of their decoding."""
-
-    @F.arrow_udf("string")
-    def checksum(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    tokenizer = default_tokenizer(rank_file)
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.encode(docs, default_tokenizer(rank_file), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        checksum("token_ids").alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -137,4 +128,5 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every stored web page as plain text."""
     pages = read_corpus_table(spark, data_dir, "pages")
     extracted = main_text.extract_main_text(pages, main_text.fit_labeller(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)

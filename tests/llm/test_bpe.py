@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import random
+import struct
 from pathlib import Path
 
 import pytest
@@ -24,9 +26,12 @@ def reference_encoder(ranks):
 
 def assert_like_reference(table, texts, tokenizer, ranks):
     docs = table("doc_id bigint, text string", enumerate(texts))
-    rows = sorted(bpe.decode(bpe.encode(docs, tokenizer), tokenizer).collect())
+    rows = sorted(bpe.encode(docs, tokenizer, round_trip=True).collect())
     assert [row.token_ids for row in rows] == list(map(reference_encoder(ranks), texts))
     assert [row.decoded for row in rows] == [(text or "").encode() for text in texts]
+    for row in rows:
+        packed = struct.pack(f"<{len(row.token_ids)}I", *row.token_ids)
+        assert row.ids_sha256 == hashlib.sha256(packed).hexdigest()
 
 
 def test_a_public_vocabulary_gives_the_ids_of_tiktoken(scattered, prose):
