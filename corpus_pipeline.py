@@ -37,10 +37,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, and whether decoding them gives its text back; null counts as empty."""
-    tokenizer = jobs.default_tokenizer()
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    """Each row's place in training, its token ids, and whether they decode to its text."""
+    numbered = mixing.with_reading_numbers(docs)
+    return bpe.encode(numbered, jobs.default_tokenizer(), round_trip=True).select(
         "doc_id",
+        "reading_no",
         "lang",
         "source",
         "token_ids",
