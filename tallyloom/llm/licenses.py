@@ -173,7 +173,9 @@ def _blocks(words: Column, vocabulary: Sequence[str], stride: int) -> Column:
     """Blocks with the template words in them; no other word can add to a containment."""
 
     def block(start: Column) -> Column:
-        found = F.array_intersect(_strings(vocabulary), F.slice(words, start + 1, 2 * stride))
+        # Spark's ``slice`` would copy all the text's words for every block.
+        own = F.transform(F.sequence(start, start + 2 * stride - 1), lambda i: F.get(words, i))
+        found = F.array_intersect(_strings(vocabulary), own)
         return F.struct(start.cast("bigint").alias("block_start"), found.alias("tokens"))
 
     last_start = F.greatest(F.size(words) - stride - 1, F.lit(0))
