@@ -40,7 +40,12 @@ def fit_labeller(
     sample = hash_sample(pages.where(F.col("page_id").isNotNull()), F.col("page_id"), sample_pages)
     sample = sample.where(F.octet_length("html") <= max_page_bytes).select("html").distinct()
     drawn = sample.orderBy(F.xxhash64("html")).limit(2 * sample_pages).collect()
-    parsed = [page_blocks(row.html) for row in drawn]
+    return train_on([row.html for row in drawn], invented_pages, epochs, seed)
+
+
+def train_on(htmls: Sequence[str], invented_pages: int, epochs: int, seed: int) -> lstm.Weights:
+    """Train on a few real pages, and on invented ones that are filled with their words."""
+    parsed = list(map(page_blocks, htmls))
     labelled = [(blocks, labels_from_markup(blocks)) for blocks in parsed]
 
     rng = random.Random(seed)

@@ -17,17 +17,17 @@ from tallyloom.llm import bpe, jobs
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
-def reference_encoder(ranks):
+def tiktoken_encoder(ranks):
     encoding = tiktoken.Encoding(
         "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
-def assert_like_reference(table, texts, tokenizer, ranks):
+def assert_like_tiktoken(table, texts, tokenizer, ranks):
     docs = table("doc_id bigint, text string", enumerate(texts))
     rows = sorted(bpe.encode(docs, tokenizer, round_trip=True).collect())
-    assert [row.token_ids for row in rows] == list(map(reference_encoder(ranks), texts))
+    assert [row.token_ids for row in rows] == list(map(tiktoken_encoder(ranks), texts))
     assert [row.decoded for row in rows] == [(text or "").encode() for text in texts]
     for row in rows:
         packed = struct.pack(f"<{len(row.token_ids)}I", *row.token_ids)
@@ -48,13 +48,13 @@ def test_a_public_vocabulary_gives_the_ids_of_tiktoken(scattered, prose):
         prose(20_000),
         *["".join(rng.choices(characters + [" "] * 200, k=200)) for _ in range(60)],
     ]
-    assert_like_reference(scattered, texts, jobs.default_tokenizer(), ranks)
+    assert_like_tiktoken(scattered, texts, jobs.default_tokenizer(), ranks)
 
 
 def test_merges_follow_the_ranks_and_unreachable_tokens_count_when_whole(table):
     ranks = BYTES | {b"bc": 300, b"ab": 301, b"aa": 302, b"abc": 400, b"xyz": 401}
     tokenizer = bpe.Tokenizer(bpe.serialize_model(ranks))
-    assert_like_reference(table, ["abcab", "aaaaa", "xyz", "xyzxyz"], tokenizer, ranks)
+    assert_like_tiktoken(table, ["abcab", "aaaaa", "xyz", "xyzxyz"], tokenizer, ranks)
 
 
 def test_other_columns_and_repeated_rows_pass_and_unknown_ids_decode_to_nothing(table):
