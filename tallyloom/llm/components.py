@@ -6,11 +6,11 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import rebatched, whole_groups
-from tallyloom.llm.corpus import settle
+from tallyloom.llm.corpus import join_totals, settle
 
 _LINK_SCHEMA = "node bigint, root bigint"
 
@@ -22,25 +22,31 @@ def link_within_buckets(members: DataFrame, matcher: Matcher, tile_load: int) ->
     """Links ``node, root`` that connect all nodes which share a bucket and match.
 
     ``members`` has ``bucket``, ``node``, the bucket's total ``load`` and whatever the matcher
-    reads. A bucket with more than ``tile_load`` is cut into chunks, and each pair of chunks is a
-    tile of its own. So all members still meet, while no task holds more than two chunks of a
-    bucket. A tile gives one link per member at most, however many of its pairs match.
+    reads. A bucket with more than ``tile_load`` is cut into chunks, and a task compares one tile
+    of two chunks at a time. A tile gives one link per member at most, however many pairs match.
+
+    Neighbouring chunks come first, which connects a crowd of near copies in linear time. Only the
+    members that this leaves outside their bucket's largest component then meet all other chunks.
     """
-    chunks = F.ceil(F.col("load") / tile_load)
-    own, other = F.pmod(F.xxhash64("node"), chunks), F.col("other")
-    tiles = (
-        members.withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        .where((other != own) | (chunks == 1))
-        .withColumn("tile", F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
-        .drop("bucket", "load", "other")
-    )
+    chunks = F.col("chunks")
+    members = settle(members.withColumn("chunks", F.ceil(F.col("load") / tile_load)))
+    own = _chunk(chunks)
+    first, last = (F.greatest(pair, F.lit(0)) for pair in (own - 1, F.least(own, chunks - 2)))
+    tiles = members.withColumn("pair", F.explode(F.sequence(first, last)))
+    links = _tile_links(tiles, F.xxhash64("bucket", "pair"), members.columns, matcher)
 
-    def spanning_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "tile"):
-            yield _stars(batch["node"].to_numpy(), matcher(batch))
+    crowded = members.where(chunks > 2)
+    if crowded.isEmpty():
+        return links
+    stars = connected_components(links)
+    tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    more = _tile_links(_remaining_tiles(crowded, stars), tile, members.columns, matcher)
+    return stars.union(more)
 
-    dealt = tiles.repartition("tile").sortWithinPartitions("tile")
-    return dealt.mapInArrow(spanning_links, _LINK_SCHEMA)
+
+def with_roots(df: DataFrame, stars: DataFrame) -> DataFrame:
+    """Add the ``root`` of each row's ``node`` from ``connected_components``, or itself."""
+    return df.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def connected_components(links: DataFrame, links_per_task: int = 2**19) -> DataFrame:
@@ -66,6 +72,40 @@ def connected_components(links: DataFrame, links_per_task: int = 2**19) -> DataF
         links = _small_star(_large_star(edges))
 
 
+def _chunk(chunks: Column) -> Column:
+    return F.pmod(F.xxhash64("node", "bucket"), chunks)
+
+
+def _remaining_tiles(crowded: DataFrame, stars: DataFrame) -> DataFrame:
+    """Each member with its ``own`` chunk, once for every ``other`` chunk that it has yet to meet.
+
+    A bucket's loose members fill the first chunks. Those of its core need not meet each other.
+    """
+    rooted = with_roots(crowded, stars)
+    sizes = rooted.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    cores = sizes.groupBy("bucket").agg(
+        F.max(F.struct("n", "root"))["root"].alias("core"), (F.max("n") / F.sum("n")).alias("share")
+    )
+    in_core, share = F.col("root") == F.col("core"), F.col("share")
+    loose, tight = (F.ceil(F.col("chunks") * part) for part in (1 - share, share))
+    to_meet = F.when(in_core, loose).otherwise(loose + tight)
+    return (
+        join_totals(rooted, cores.where(share < 1), "bucket")
+        .withColumn("own", F.when(in_core, loose + _chunk(tight)).otherwise(_chunk(loose)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), to_meet - 1)))
+        .where(F.col("own") != F.col("other"))
+    )
+
+
+def _tile_links(rows: DataFrame, tile: Column, columns: list[str], matcher: Matcher) -> DataFrame:
+    def spanning_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "tile"):
+            yield _stars(batch["node"].to_numpy(), matcher(batch))
+
+    dealt = rows.select(tile.alias("tile"), *columns).repartition("tile")
+    return dealt.sortWithinPartitions("tile").mapInArrow(spanning_links, _LINK_SCHEMA)
+
+
 def _stars(row_nodes: np.ndarray, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     """A link from each node to the smallest one that pairs of rows connect it with."""
     nodes, index = np.unique(row_nodes, return_inverse=True)
@@ -82,13 +122,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    moved = edges.join(lowest, "root", "left")
+    moved = join_totals(edges, lowest, "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    moved = edges.join(_lowest_neighbours(edges), "node")
+    moved = join_totals(edges, _lowest_neighbours(edges), "node")
     return moved.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

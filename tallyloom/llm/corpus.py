@@ -94,6 +94,16 @@ def as_records(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.struct(*map(column, docs.columns)).alias("record"))
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with aggregates by an integer ``key``, such that a hot key is split among tasks.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Joining on the
+    complement of the key gives the aggregates, which are already dealt by the key, one too.
+    """
+    same = F.bitwise_not(key) == F.bitwise_not("_key")
+    return rows.join(totals.withColumnRenamed(key, "_key"), same, how).drop("_key")
+
+
 def hash_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
     """About ``rows`` rows, or all if there are fewer, chosen by a hash of ``key`` alone."""
     return df.where(F.pmod(F.xxhash64(key), F.lit(max(df.count(), 1))) < rows)

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import spans
 from tallyloom.llm.batches import bounds_of, ranges, run_starts, small_batches
-from tallyloom.llm.components import connected_components, link_within_buckets
-from tallyloom.llm.corpus import as_records, one_row_per_id, settle
+from tallyloom.llm.components import connected_components, link_within_buckets, with_roots
+from tallyloom.llm.corpus import as_records, join_totals, one_row_per_id, settle
 from tallyloom.llm.hashing import (
     Words,
     minimum_runs,
@@ -101,10 +101,9 @@ def repeated_paragraphs(docs: DataFrame, rules: RepeatRules) -> DataFrame:
     members = members.select("node", "data", F.inline("buckets"))
     links = link_within_buckets(members, partial(_similar_pairs, rules), rules.tile_bytes)
 
-    rooted = distinct.join(connected_components(links), "node", "left")
-    rooted = rooted.select("node", "first", F.coalesce("root", "node").alias("root"))
+    rooted = with_roots(distinct.select("node", "first"), connected_components(links))
     keepers = rooted.groupBy("root").agg(F.min("first").alias("kept"))
-    judged = paragraphs.join(rooted.join(keepers, "root"), "node")
+    judged = paragraphs.join(join_totals(rooted, keepers, "root"), "node")
     return judged.where(F.col("place") != F.col("kept")).select("place.*", "kept")
 
 
@@ -171,8 +170,7 @@ def _colliding(distinct: DataFrame, rules: RepeatRules) -> DataFrame:
     name = F.when(F.count("*") > 1, F.bit_xor("node")).alias("bucket")
     buckets = banded.groupBy("band").agg(name, F.sum("load").alias("load")).dropna()
     memberships = (
-        banded.drop("load")
-        .join(buckets, "band")
+        join_totals(banded.drop("load"), buckets, "band")
         .groupBy("node")
         .agg(F.collect_set(F.struct("bucket", "load")).alias("buckets"))
     )

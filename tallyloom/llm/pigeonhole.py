@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import portions, ranges
 from tallyloom.llm.components import link_within_buckets
+from tallyloom.llm.corpus import join_totals
 
 BITS = 64
 
@@ -56,7 +57,7 @@ def hamming_links(
     useful = (F.count("*") > 1) & F.bool_or("stored") & F.bool_or("asks")
     loads = members.groupBy("bucket").agg(F.when(useful, F.count("*")).alias("load")).dropna()
     matcher = partial(_close_pairs, distance)
-    return link_within_buckets(members.join(loads, "bucket"), matcher, tile_size)
+    return link_within_buckets(join_totals(members, loads, "bucket"), matcher, tile_size)
 
 
 def cheapest_part_count(codes: int, distance: int) -> int:

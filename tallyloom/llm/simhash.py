@@ -14,8 +14,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.components import connected_components
-from tallyloom.llm.corpus import as_records, one_row_per_id, settle, text_or_empty
+from tallyloom.llm.components import connected_components, with_roots
+from tallyloom.llm.corpus import as_records, join_totals, one_row_per_id, settle, text_or_empty
 from tallyloom.llm.pigeonhole import hamming_links
 
 HASH_SEED = 42
@@ -54,10 +54,10 @@ def near_duplicate_groups(
     coded = settle(one_row_per_id(docs).select("doc_id", code.alias("node")))
     codes = settle(coded.groupBy("node").agg(F.min("doc_id").alias("first_id")))
 
-    roots = connected_components(hamming_links(codes.select("node"), max_distance))
-    rooted = codes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    links = hamming_links(codes.select("node"), max_distance)
+    rooted = with_roots(codes, connected_components(links))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = coded.join(rooted.join(names, "root"), "node")
+    named = coded.join(join_totals(rooted, names, "root"), "node")
     return named.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 
 

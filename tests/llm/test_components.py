@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 
 from tallyloom.llm.batches import whole_groups
-from tallyloom.llm.components import connected_components
+from tallyloom.llm.components import connected_components, link_within_buckets
+from tallyloom.llm.corpus import join_totals
+from tests.support.plan_guard import physical_plan
 
 
 def smallest_reachable(links):
@@ -35,6 +38,34 @@ def test_chains_and_stars_that_span_many_tasks_are_joined(scattered):
     assert dict(connected_components(table, 25).collect()) == smallest_reachable(links)
 
 
+def test_a_crowd_is_linked_in_linear_work_and_its_stray_members_still_meet(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    def same_kind(batch):
+        compared.add(len(batch))
+        # Nodes below 2,000 are all alike. The others match in pairs.
+        kinds = np.maximum(batch["node"].to_numpy(), 1999) // 2 + 10_000 * batch["tile"].to_numpy()
+        _, first, kind = np.unique(kinds, return_index=True, return_inverse=True)
+        yield first[kind], np.arange(len(batch))
+
+    members = spark.range(2006).selectExpr("id AS node", "7L AS bucket", "2006 AS load")
+    links = link_within_buckets(members, same_kind, tile_load=20)
+    expected = dict.fromkeys(range(1, 2000), 0) | {2001: 2000, 2003: 2002, 2005: 2004}
+    assert dict(connected_components(links).collect()) == expected
+    assert compared.value < 4 * 2006
+
+
+def test_a_hot_key_is_split_when_it_meets_its_total(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    rows = session.range(0, 50_000, 1, 4).selectExpr("id", "least(id, 500) AS key")
+    joined = join_totals(rows, rows.groupBy("key").count(), "key")
+    assert len(joined.collect()) == 50_000
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_no_group_is_divided_between_batches():
     keys = [[1, 1], [1], [], [2, 2], [2, 3, 4], [4], [5]]
     batches = [pa.record_batch({"key": pa.array(part, pa.int64())}) for part in keys]
