@@ -77,15 +77,15 @@ def repeated_spans(docs: DataFrame, length: int, shard_bytes: int, bucket_bytes:
     if not 0 < 2 * length <= shard_bytes <= MAX_SHARD_BYTES:
         raise ValueError(f"a shard must hold two windows, and at most {MAX_SHARD_BYTES} bytes")
     spark = docs.sparkSession
-    texts = spans.whole_texts(docs)
-    corpus_bytes = texts.agg(total(F.length("data"))).first()[0]
+    corpus_bytes = docs.agg(total(F.octet_length("text"))).first()[0]
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(corpus_bytes // bucket_bytes, tasks)
     frequent = spark.sparkContext.broadcast(_frequent_substrings(docs, corpus_bytes, length))
 
+    texts = _cut_texts(docs, shard_bytes, length - 1)
     runs = spans.occurrences(texts, partial(_all_anchored_runs, length, frequent))
-    suspects = spans.merged_spans(runs.where("recurs"))
-    suspects = settle(suspects.withColumn("spans", _no_longer_than(shard_bytes, length - 1)))
+    fitting = _no_longer_than(F.col("spans"), shard_bytes, length - 1)
+    suspects = settle(spans.merged_spans(runs.where("recurs")).withColumn("spans", fitting))
 
     in_shards = partial(_search_own_shard, length, shard_bytes, frequent, buckets)
     pieces = spans.read_spans(docs, suspects).mapInArrow(in_shards, _PIECE_SCHEMA)
@@ -204,11 +204,6 @@ def _frequent_substrings(docs: DataFrame, corpus_bytes: int, length: int) -> np.
 
     It comes from a sample of fixed size. Any table gives the same result, as all tasks share it.
     """
-    whole = F.array(F.struct(F.col("start"), F.length("data").alias("end")))
-    units = max(corpus_bytes // _SAMPLE_BYTES, 1)
-
-    def drawn(span: Column) -> Column:
-        return F.pmod(F.xxhash64("doc_id", span["start"]), F.lit(units)) == 0
 
     def frequent_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [flat_bytes(batch["data"])[0] for batch in small_batches(batches, "data")]
@@ -218,20 +213,24 @@ def _frequent_substrings(docs: DataFrame, corpus_bytes: int, length: int) -> np.
         common = ordered[_FREQUENT - 1 :][ordered[_FREQUENT - 1 :] == ordered[: 1 - _FREQUENT]]
         yield pa.record_batch({"slot": np.unique(common & _FREQUENT_SLOTS - 1)})
 
-    sample = (
-        spans.whole_texts(docs)
-        .withColumn("spans", whole)
-        .withColumn("span", F.explode(F.filter(_no_longer_than(_SAMPLE_UNIT, 0), drawn)))
-        .select(F.substring("data", F.col("span.start") + 1, _SAMPLE_UNIT).alias("data"))
-    )
+    one_in = F.lit(corpus_bytes // _SAMPLE_BYTES + 1)
+    drawn = F.pmod(F.xxhash64("doc_id", "start"), one_in) == 0
+    sample = _cut_texts(docs, _SAMPLE_UNIT, 0).where(drawn)
     slots = sample.repartition(1).mapInArrow(frequent_slots, "slot bigint").toArrow()["slot"]
     table = np.zeros(_FREQUENT_SLOTS, bool)
     table[slots.to_numpy()] = True
     return table
 
 
-def _no_longer_than(size: int, overlap: int) -> Column:
-    """The ``spans``, with each longer one cut into parts that overlap."""
+def _cut_texts(docs: DataFrame, size: int, overlap: int) -> DataFrame:
+    """All text as stretches of at most ``size`` bytes."""
+    whole = F.array(F.struct(F.col("start"), F.length("data").alias("end")))
+    parts = _no_longer_than(whole, size, overlap)
+    return spans.whole_texts(docs).select("doc_id", spans.excerpts(parts))
+
+
+def _no_longer_than(found: Column, size: int, overlap: int) -> Column:
+    """The spans, with each longer one cut into parts that overlap."""
 
     def parts(span: Column) -> Column:
         def part(start: Column) -> Column:
@@ -240,7 +239,7 @@ def _no_longer_than(size: int, overlap: int) -> Column:
         last = F.greatest(span["end"] - overlap - 1, span["start"])
         return F.transform(F.sequence(span["start"], last, F.lit(size - overlap)), part)
 
-    return F.flatten(F.transform("spans", parts))
+    return F.flatten(F.transform(found, parts))
 
 
 def _whole_characters(piece: Column) -> Column:

@@ -74,14 +74,18 @@ def merged_spans(spans: DataFrame) -> DataFrame:
 
 def read_spans(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """A stretch for each of the ``spans`` of ``wanted``, with whatever other fields they have."""
+    return whole_texts(docs).join(wanted, "doc_id").select("doc_id", excerpts(F.col("spans")))
 
-    def excerpts(data: Column) -> Column:
+
+def excerpts(spans: Column) -> Column:
+    """A generator of each span's fields, with its part of the row's ``data``."""
+
+    def read(data: Column) -> Column:
         return F.transform(
-            "spans", lambda span: span.withField("data", _between(data, span["start"], span["end"]))
+            spans, lambda span: span.withField("data", _between(data, span["start"], span["end"]))
         )
 
-    texts = whole_texts(docs).drop("start").join(wanted, "doc_id")
-    return texts.select("doc_id", F.inline(let(F.col("data"), excerpts)))
+    return F.inline(let(F.col("data"), read))
 
 
 def pieces_between(text: Column, spans: Column) -> Column:
