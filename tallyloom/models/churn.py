@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.models.features import Scaling, in_stable_order
 from tallyloom.sources import files
-from tallyloom.workspace import concurrently, materialize
+from tallyloom.workspace import concurrently
 
 MODEL_TYPES = {"logistic": LogisticRegressionModel, "forest": RandomForestClassificationModel}
 
 FOREST_TREES = 100
-# Each further level takes another pass over the rows and doubles the size of the forest.
-FOREST_DEPTH = 6
+# Held-out accuracy stops rising at this depth, while each further level still takes longer.
+FOREST_DEPTH = 12
 
 # A fit has converged once a Newton step moves no coefficient further than this.
 STEP_TOLERANCE = 1e-6
@@ -38,12 +38,13 @@ _MAX_NEWTON_STEPS = 10
 
 
 def _training_rows(
-    df: DataFrame, scaling: Scaling, key: str, label: str
-) -> tuple[DataFrame, float | None]:
-    """The rows as MLlib takes them, and their churn rate."""
-    rows = in_stable_order(df.select(key, label, *scaling.means), key, scaling.n_rows)
-    rows = materialize(rows.select(scaling.vector(), F.col(label).cast("double").alias("label")))
-    return rows, rows.agg(F.avg("label")).first()[0]
+    df: DataFrame, key: str, features: Sequence[str], label: str
+) -> tuple[Scaling, DataFrame, float | None]:
+    """The rows' scaling, the rows as MLlib takes them, and their churn rate."""
+    ordered = in_stable_order(df.select(key, label, *features), key)
+    scaling = Scaling.fit(ordered, features)
+    rows = ordered.select(scaling.vector(), F.col(label).cast("double").alias("label"))
+    return scaling, rows, rows.agg(F.avg("label")).first()[0]
 
 
 def _has_both_classes(churn_rate: float | None) -> bool:
@@ -77,8 +78,7 @@ class ChurnModels:
         forest_depth: int = FOREST_DEPTH,
     ) -> ChurnModels:
         """Fit the scaling and both classifiers on ``train`` alone."""
-        scaling = Scaling.fit(train, features)
-        rows, churn_rate = _training_rows(train, scaling, key, label)
+        scaling, rows, churn_rate = _training_rows(train, key, features, label)
         if not _has_both_classes(churn_rate):
             return cls(scaling, churn_rate, {})
         estimators = {
@@ -186,8 +186,7 @@ def explain(df: DataFrame, key: str, features: Sequence[str], label: str) -> Exp
     MLlib stops when the loss is nearly flat, which can leave the coefficients of correlated
     features wrong in their third digit. A few Newton steps, one pass each, finish the fit.
     """
-    scaling = Scaling.fit(df, features)
-    rows, churn_rate = _training_rows(df, scaling, key, label)
+    scaling, rows, churn_rate = _training_rows(df, key, features, label)
     if not _has_both_classes(churn_rate):
         return None
     model = _ridge_logistic(scaling.n_rows).fit(rows)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import column
+from tallyloom.workspace import materialize
+
+PARTITIONS_SETTING = "spark.tallyloom.trainingPartitions"
+DEFAULT_PARTITIONS = 8
 
 _LOTS = 1_000_000
-_MIN_ROWS_PER_TASK = 8_000
-_MAX_ROWS_PER_TASK = 500_000
 
 
 def is_held_out(key: str, fraction: float, seed: int) -> Column:
@@ -24,16 +25,14 @@ def is_held_out(key: str, fraction: float, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), column(key)), F.lit(_LOTS)) < fraction * _LOTS
 
 
-def in_stable_order(df: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """Spread rows evenly over tasks, in an order that their files have no say in.
+def in_stable_order(df: DataFrame, key: str) -> DataFrame:
+    """Checkpoint the rows in a layout that their files, their number and the cluster don't change.
 
-    MLlib draws random numbers by row position, so a seed alone does not make a fit repeatable.
+    MLlib draws random numbers by partition and row position, so a seed alone does not make a fit
+    repeatable. The number of partitions is the setting ``spark.tallyloom.trainingPartitions``.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        math.ceil(n_rows / _MAX_ROWS_PER_TASK), min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), cores)
-    )
-    return df.repartition(max(tasks, 1), key).sortWithinPartitions(key)
+    partitions = df.sparkSession.conf.get(PARTITIONS_SETTING, str(DEFAULT_PARTITIONS))
+    return materialize(df.repartition(int(partitions), key).sortWithinPartitions(key))
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,14 +21,32 @@ from tallyloom.workspace import concurrently, materialize
 
 MAX_LEAVES = 256
 
-# On few rows a run depends far more on where it starts, and costs next to nothing.
-_FEW_ROWS, _RUNS_ON_FEW_ROWS, _RUNS = 200, 24, 3
 
-# A run has converged when no mean moves further than this, in standard deviations.
-_TOLERANCE = 0.01
-_SEGMENT_ITERATIONS = 100
-# Leaves only have to be compact, so their k-means is not run to convergence.
-_LEAF_ITERATIONS = 8
+@dataclass(frozen=True)
+class Search:
+    """How k-means searches, at every size of table: the best of ``runs`` runs is kept.
+
+    A run has converged when no mean moves further than ``tolerance`` standard deviations, and is
+    stopped after ``max_iterations`` if it has not.
+    """
+
+    seed: int = 0
+    runs: int = 10
+    max_iterations: int = 300
+    tolerance: float = 1e-4
+
+
+class Run(NamedTuple):
+    """How one k-means run ended, and whether it is the one that was kept."""
+
+    seed: int
+    iterations: int
+    converged: bool
+    cost: float
+    kept: bool
+
+
+RUN_SCHEMA = "seed bigint, iterations int, converged boolean, cost double, kept boolean"
 
 
 @dataclass(frozen=True)
@@ -61,42 +80,36 @@ MERGE_SCHEMA = "node int, left int, right int, size bigint, height double"
 
 
 def kmeans_segments(
-    df: DataFrame, key: str, features: Sequence[str], k: int, seed: int
-) -> DataFrame:
-    """Add each row's ``segment`` and its squared distance to the segment's mean, ``distance2``.
-
-    The best of several k-means runs is kept.
-    """
-    scaling = Scaling.fit(df, features)
-    runs = _RUNS_ON_FEW_ROWS if scaling.n_rows < _FEW_ROWS else _RUNS
-    solvers = [_kmeans(k, seed + run, _SEGMENT_ITERATIONS) for run in range(runs)]
-    rows, clusters = _cluster(df, key, scaling, solvers)
+    df: DataFrame, key: str, features: Sequence[str], k: int, search: Search
+) -> tuple[DataFrame, list[Run]]:
+    """Add each row's ``segment`` and its squared distance to the segment's mean, ``distance2``."""
+    rows, clusters, runs = _cluster(df, key, features, k, search)
     segments = _by_size(clusters)
     centres = F.lit([group.centre.tolist() for group in segments]).cast("array<array<double>>")
     gaps = [F.col("_point")[axis] - F.col("_centre")[axis] for axis in range(len(features))]
-    return (
+    assigned = (
         _with_number(rows, segments, "segment")
         .withColumn("_centre", F.get(centres, "segment"))
         .select(*df.columns, "segment", sum(gap * gap for gap in gaps).alias("distance2"))
     )
+    return assigned, runs
 
 
 def ward_segments(
-    df: DataFrame, key: str, features: Sequence[str], k: int, seed: int
-) -> tuple[DataFrame, list[Merge]]:
-    """Add each row's ``leaf`` and ``segment``, and return the whole merge tree as well.
+    df: DataFrame, key: str, features: Sequence[str], k: int, search: Search
+) -> tuple[DataFrame, list[Merge], list[Run]]:
+    """Add each row's ``leaf`` and ``segment``; also return the merge tree and the leaves' runs.
 
     Ward's rule is quadratic in the number of groups, so Spark first condenses the rows into at
     most 256 leaves. Their sizes and means are all that the rule needs to merge them exactly.
     """
     if k < 1:
         raise ValueError(f"at least one segment is needed, not {k}")
-    solver = _kmeans(MAX_LEAVES, seed, _LEAF_ITERATIONS)
-    rows, clusters = _cluster(df, key, Scaling.fit(df, features), [solver])
+    rows, clusters, runs = _cluster(df, key, features, MAX_LEAVES, search)
     leaves = _by_size(clusters)
     merges = ward_tree(leaves)
     rows = _with_number(_with_number(rows, leaves, "leaf"), cut_tree(leaves, merges, k), "segment")
-    return rows.select(*df.columns, "leaf", "segment"), merges
+    return rows.select(*df.columns, "leaf", "segment"), merges, runs
 
 
 def ward_tree(leaves: Sequence[Group]) -> list[Merge]:
@@ -127,13 +140,12 @@ def cut_tree(leaves: Sequence[Group], merges: Sequence[Merge], k: int) -> list[G
     return _by_size(list(groups.values()))
 
 
-def _kmeans(k: int, seed: int, iterations: int) -> KMeans:
-    # MLlib's block solver fails if there are fewer distinct points than clusters.
-    return KMeans(k=k, seed=seed, maxIter=iterations, tol=_TOLERANCE, solver="row")
-
-
-def _fit(solver: KMeans, training: DataFrame) -> KMeansModel:
+def _fit(training: DataFrame, k: int, search: Search, seed: int) -> KMeansModel:
     """Fit a model, and seed it again for longer while far outliers leave it short of clusters."""
+    # MLlib's block solver fails if there are fewer distinct points than clusters.
+    solver = KMeans(
+        k=k, seed=seed, maxIter=search.max_iterations, tol=search.tolerance, solver="row"
+    )
     model = solver.fit(training)
     while len(model.clusterCenters()) < solver.getK():
         retry = solver.setInitSteps(4 * solver.getInitSteps()).fit(training)
@@ -144,22 +156,29 @@ def _fit(solver: KMeans, training: DataFrame) -> KMeansModel:
 
 
 def _cluster(
-    df: DataFrame, key: str, scaling: Scaling, solvers: Sequence[KMeans]
-) -> tuple[DataFrame, list[Group]]:
-    """The rows with their ``_point`` and ``_cluster`` from the best solver, and those clusters."""
+    df: DataFrame, key: str, features: Sequence[str], k: int, search: Search
+) -> tuple[DataFrame, list[Group], list[Run]]:
+    """The rows with their ``_point`` and ``_cluster`` from the best run, its clusters, all runs."""
+    ordered = in_stable_order(df.select(key, *features), key)
+    scaling = Scaling.fit(ordered, features)
     points = df.withColumn("_point", scaling.standardised())
     if not scaling.n_rows:
-        return points.withColumn("_cluster", F.lit(0)), []
+        return points.withColumn("_cluster", F.lit(0)), [], []
 
-    ordered = in_stable_order(df.select(key, *scaling.means), key, scaling.n_rows)
-    training = materialize(ordered.select(scaling.vector()))
-    models = concurrently(df.sparkSession, lambda solver: _fit(solver, training), solvers)
+    fit = partial(_fit, materialize(ordered.select(scaling.vector())), k, search)
+    models = concurrently(df.sparkSession, fit, range(search.seed, search.seed + search.runs))
     best = min(models, key=lambda model: model.summary.trainingCost).setPredictionCol("_cluster")
     rows = best.transform(points.select("*", scaling.vector()))
 
-    centre = F.array(*[F.avg(F.col("_point")[axis]) for axis in range(len(scaling.means))])
+    centre = F.array(*[F.avg(F.col("_point")[axis]) for axis in range(len(features))])
     summaries = rows.groupBy("_cluster").agg(F.count("*"), F.min(key), centre).collect()
-    return rows, [Group((no,), size, first, np.array(mean)) for no, size, first, mean in summaries]
+    clusters = [Group((no,), size, first, np.array(mean)) for no, size, first, mean in summaries]
+    return rows, clusters, [_outcome(model, model is best) for model in models]
+
+
+def _outcome(model: KMeansModel, kept: bool) -> Run:
+    iterations, cost = model.summary.numIter, model.summary.trainingCost
+    return Run(model.getSeed(), iterations, iterations < model.getMaxIter(), cost, kept)
 
 
 def _by_size(groups: Sequence[Group]) -> list[Group]:

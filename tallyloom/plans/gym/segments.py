@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.models.segments import MERGE_SCHEMA, kmeans_segments, ward_segments
+from tallyloom.models.segments import (
+    MERGE_SCHEMA,
+    RUN_SCHEMA,
+    Search,
+    kmeans_segments,
+    ward_segments,
+)
 from tallyloom.operators.distributions import box_stats
 from tallyloom.operators.reshaping import long_values
 from tallyloom.plans.gym.members import FEATURES, KEY, LABEL, QUANTITIES, incomplete_members
@@ -21,15 +27,20 @@ def member_segmentation_job(
     *,
     segments: int = 5,
     seed: int = 0,
+    runs: int = Search.runs,
+    max_iterations: int = Search.max_iterations,
+    tolerance: float = Search.tolerance,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Split members into k-means segments, with each segment's size and churn rate.
 
-    Delivers the ``members``, each segment's mean features in ``profiles``, and the members
-    ``left_out`` for missing values.
+    Delivers the ``members``, each segment's mean features in ``profiles``, the members
+    ``left_out`` for missing values, and each k-means run's ``convergence``.
     """
     members = load_table(spark, data_dir, "gym_members")
-    assigned = kmeans_segments(members.dropna(subset=FEATURES), KEY, FEATURES, segments, seed)
+    complete = members.dropna(subset=FEATURES)
+    search = Search(seed, runs, max_iterations, tolerance)
+    assigned, outcomes = kmeans_segments(complete, KEY, FEATURES, segments, search)
     profiles = materialize(
         assigned.groupBy("segment").agg(
             F.count("*").alias("segment_size"),
@@ -43,16 +54,25 @@ def member_segmentation_job(
         ),
         "profiles": profiles,
         "left_out": incomplete_members(members, FEATURES),
+        "convergence": literal_table(spark, outcomes, RUN_SCHEMA),
     }
     return publish(outputs, output_dir)["members"]
 
 
 def segment_feature_spread(
-    spark: SparkSession, data_dir: str, *, segments: int = 5, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    segments: int = 5,
+    seed: int = 0,
+    runs: int = Search.runs,
+    max_iterations: int = Search.max_iterations,
+    tolerance: float = Search.tolerance,
 ) -> DataFrame:
     """Box plot statistics of every non-binary feature within each k-means segment."""
     members = load_table(spark, data_dir, "gym_members").dropna(subset=FEATURES)
-    assigned = kmeans_segments(members, KEY, FEATURES, segments, seed)
+    search = Search(seed, runs, max_iterations, tolerance)
+    assigned, _ = kmeans_segments(members, KEY, FEATURES, segments, search)
     values = long_values(assigned, QUANTITIES, "feature", keep=["segment"])
     return box_stats(values, "value", ["segment", "feature"])
 
@@ -63,16 +83,22 @@ def hierarchical_segments(
     *,
     segments: int = 5,
     seed: int = 0,
+    runs: int = 1,
+    max_iterations: int = Search.max_iterations,
+    tolerance: float = Search.tolerance,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Condense members into leaves, merge those by Ward's rule, and cut the tree into segments.
 
-    Delivers the ``members`` and all ``merges``, from which a dendrogram can be drawn.
+    Delivers the ``members``, all ``merges``, from which a dendrogram can be drawn, and the
+    ``convergence`` of the k-means runs that make the leaves.
     """
     members = load_table(spark, data_dir, "gym_members").dropna(subset=FEATURES)
-    assigned, merges = ward_segments(members, KEY, FEATURES, segments, seed)
+    search = Search(seed, runs, max_iterations, tolerance)
+    assigned, merges, outcomes = ward_segments(members, KEY, FEATURES, segments, search)
     outputs = {
         "members": assigned.select(KEY, "leaf", "segment"),
         "merges": literal_table(spark, merges, MERGE_SCHEMA),
+        "convergence": literal_table(spark, outcomes, RUN_SCHEMA),
     }
     return publish(outputs, output_dir)["members"]

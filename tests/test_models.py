@@ -100,6 +100,26 @@ def test_scores_come_from_saved_models_that_saw_only_training_rows(spark, sample
     pd.testing.assert_frame_equal(refitted.drop(test.index), scores.drop(test.index))
 
 
+def test_a_seed_gives_the_same_models_on_any_cluster(spark, sample_dir, tmp_path, monkeypatch):
+    def results(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        session, folder = spark.newSession(), f"{tmp_path}/{cores}"
+        for setting in ("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"):
+            session.conf.set(setting, cores)
+        members = session.read.parquet(f"{sample_dir}/gym_members.parquet")
+        members.repartition(cores).write.parquet(f"{folder}/gym_members.parquet")
+        segments = gym.member_segmentation_job(session, folder, runs=2, max_iterations=9)
+        scores = gym.churn_risk_scores(session, folder, forest_depth=3)
+        return list(by_member(segments).segment), list(by_member(scores).p_forest)
+
+    assert results(2) == results(7)
+
+
+def test_a_run_that_is_cut_short_says_so(delivered, sample_dir):
+    runs = delivered(gym.hierarchical_segments, sample_dir, max_iterations=1)["convergence"]
+    assert_rows(runs.drop("cost"), [(0, 1, False, True)])
+
+
 def test_one_class_gives_scores_but_no_odds_ratios(spark, data_dir):
     folder = data_dir(gym_members=[member(number, age=number) for number in range(20)])
     scores = gym.churn_risk_scores(spark, folder)
@@ -138,6 +158,7 @@ def test_kmeans_segments_are_near_the_best_of_ten_runs(request, delivered, table
     distances = brute_force.squared_distances(z, brute_force.group_means(z, segments))
     np.testing.assert_allclose(result.distance2, distances[np.arange(len(z)), segments], atol=1e-9)
     assert distances.shape[1] == 5
+    assert [run.converged for run in outputs["convergence"].collect()] == [True] * 10
     assert (distances.argmin(axis=1) == segments).mean() >= 0.98
     best = min(brute_force.cost(z, brute_force.kmeans(z, 5, seed)) for seed in range(10))
     assert result.distance2.sum() <= 1.15 * best
