@@ -108,11 +108,16 @@ def repeated_paragraphs(docs: DataFrame, rules: RepeatRules) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame, rules: RepeatRules) -> DataFrame:
-    """The spans of the windows of ``min_words`` words that occurred before, by a 64-bit hash."""
-    bands = spans.occurrences(spans.whole_texts(docs), partial(_window_bands, rules.min_words))
-    colliding = settle(spans.read_spans(docs, spans.merged_spans(bands.where("recurs"))))
-    windows = spans.occurrences(colliding, partial(_window_contents, rules.min_words))
-    return windows.where("again").select("doc_id", "start", "end")
+    """Spans that cover just the windows of ``min_words`` words which occurred before.
+
+    Neighbouring windows with the same band are first compared as a whole run. Only where colliding
+    runs differ, as at the ends of a passage, are the texts read again to compare single windows.
+    """
+    runs = spans.occurrences(spans.whole_texts(docs), partial(_window_bands, rules.min_words))
+    runs = settle(runs.where(F.col("again") | F.col("varies")))
+    unsure = settle(spans.read_spans(docs, spans.merged_spans(runs.where(~F.col("again")))))
+    windows = spans.occurrences(unsure, partial(_window_contents, rules.min_words))
+    return runs.union(windows).where("again").select("doc_id", "start", "end")
 
 
 def _with_spans(docs: DataFrame, rules: RepeatRules) -> DataFrame:
@@ -218,7 +223,9 @@ def _window_bands(width: int, texts: pa.Array) -> KeyedSpans:
     starts = window_starts(words.bounds, width)
     hashes = window_hashes(words.hashes, shingle)
     bands, first, last = minimum_runs(hashes, width - shingle + 1, starts, words.bounds)
-    return _word_spans(words, bands, first, last + width)
+    windows = mix(window_hashes(hashes, width, shingle))[starts]
+    content = np.add.reduceat(windows, np.searchsorted(starts, first))
+    return _word_spans(words, bands, first, last + width)._replace(content=content)
 
 
 def _window_contents(width: int, texts: pa.Array) -> KeyedSpans:

@@ -18,17 +18,23 @@ from tallyloom.llm.batches import run_starts, small_batches
 from tallyloom.llm.corpus import let, text_or_empty
 from tallyloom.llm.hashing import mix
 
-_KEYED_SCHEMA = "key bigint, doc_id bigint, start int, end int, again boolean, recurs boolean"
+_KEYED_SCHEMA = """
+    key bigint, content bigint, doc_id bigint, start int, end int, recurs boolean, varies boolean,
+    again boolean"""
 _COMBINED_BYTES = 2**23
 
 
 class KeyedSpans(NamedTuple):
-    """Spans within some stretches: a 64-bit key, the stretch's number and offsets into it."""
+    """Spans within some stretches: a 64-bit key, the stretch's number and offsets into it.
+
+    ``content`` is a further hash that tells spans with the same key apart.
+    """
 
     key: np.ndarray
     stretch: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    content: np.ndarray | None = None
 
 
 def whole_texts(docs: DataFrame) -> DataFrame:
@@ -38,9 +44,13 @@ def whole_texts(docs: DataFrame) -> DataFrame:
 
 
 def occurrences(stretches: DataFrame, find: Callable[[pa.Array], KeyedSpans]) -> DataFrame:
-    """The spans that ``find`` gives for the stretches, each with two flags.
+    """The spans that ``find`` gives for the stretches, each with three flags.
+
+    - ``recurs``: another span has its key.
+    - ``varies``: a span with another content has its key.
+    - ``again``: an earlier one, by document and start, has its key and content. Only where the key
+      ``varies`` may this go unnoticed.
 
-    ``recurs``: another span has its key. ``again``: an earlier one has, by document and start.
     Spans whose key came before in their own batch are settled there and take no part in the
     comparison, so even the most frequent key sends only one row per batch to its task.
     """
@@ -50,14 +60,17 @@ def occurrences(stretches: DataFrame, find: Callable[[pa.Array], KeyedSpans]) ->
             parts = [_located(part, find(part["data"])) for part in small_batches([batch], "data")]
             yield _combined(*map(np.concatenate, zip(*parts)))
 
-    same_key = Window.partitionBy("key").orderBy("doc_id", "start")
-    earlier, later = (F.lag("key", step).over(same_key).isNotNull() for step in (1, -1))
+    in_order = Window.partitionBy("key").orderBy("content", "doc_id", "start")
+    same_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    differ = F.first("content").over(same_key) != F.last("content").over(same_key)
+    follows_equal = F.lag("content").over(in_order).eqNullSafe(F.col("content"))
     return stretches.mapInArrow(keyed, _KEYED_SCHEMA).select(
         "doc_id",
         "start",
         "end",
-        (F.col("again") | earlier).alias("again"),
-        (F.col("recurs") | earlier | later).alias("recurs"),
+        (F.col("recurs") | (F.count("*").over(same_key) > 1)).alias("recurs"),
+        (F.bool_or("varies").over(same_key) | differ).alias("varies"),
+        (F.col("again") | follows_equal).alias("again"),
     )
 
 
@@ -114,22 +127,28 @@ def _between(data: Column, start: Column, end: Column) -> Column:
 def _located(stretches: pa.RecordBatch, found: KeyedSpans) -> tuple[np.ndarray, ...]:
     doc_id, offset = (stretches[name].to_numpy()[found.stretch] for name in ("doc_id", "start"))
     start, end = (offset + edge.astype(np.int32) for edge in (found.start, found.end))
-    return found.key, doc_id, start, end
+    content = np.zeros_like(found.key) if found.content is None else found.content
+    return found.key, content, doc_id, start, end
 
 
 def _combined(
-    key: np.ndarray, doc_id: np.ndarray, start: np.ndarray, end: np.ndarray
+    key: np.ndarray, content: np.ndarray, doc_id: np.ndarray, start: np.ndarray, end: np.ndarray
 ) -> pa.RecordBatch:
+    """The spans with the flags that follow from this batch alone."""
     order = np.argsort(key)
     follows = ~run_starts(key[order])
     crowd = order[follows | np.roll(follows, -1)]
-    crowd = crowd[np.lexsort((start[crowd], doc_id[crowd], key[crowd]))]
-    later = crowd[~run_starts(key[crowd])]
-
-    recurs, again = np.zeros((2, len(key)), bool)
-    recurs[crowd], again[later] = True, True
-    # A settled span gets a key of its own.
-    own = mix(doc_id[later].view(np.uint64) + key[later])
-    key[later] = mix(own + start[later].astype(np.uint64))
-    columns = [key.view(np.int64), doc_id, start, end, again, recurs]
-    return pa.record_batch(columns, ["key", "doc_id", "start", "end", "again", "recurs"])
+    crowd = crowd[np.lexsort((start[crowd], doc_id[crowd], content[crowd], key[crowd]))]
+    new_key, new_content = run_starts(key[crowd]), run_starts(key[crowd], content[crowd])
+
+    flags = {name: np.zeros(len(key), bool) for name in ("recurs", "varies", "again")}
+    flags["recurs"][crowd] = True
+    flags["varies"][crowd] = np.isin(key[crowd], key[crowd[new_content & ~new_key]])
+    flags["again"][crowd] = ~new_content
+
+    # One span goes on to stand for each key. The others get keys of their own.
+    settled = crowd[~new_key]
+    own = mix(doc_id[settled].view(np.uint64) + key[settled])
+    key[settled] = mix(own + start[settled].astype(np.uint64))
+    hashes = {"key": key.view(np.int64), "content": content.view(np.int64)}
+    return pa.record_batch({**hashes, "doc_id": doc_id, "start": start, "end": end, **flags})
