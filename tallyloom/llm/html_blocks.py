@@ -64,6 +64,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Classes such as "has-sidebar" or "tag-social" say something about an element, not what it is.
 _DESCRIPTION = re.compile(r"(?<!\S)(?:tag|category)[-_]\S*|(?<![a-z])(?:has|with|no)[-_]\S*")
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _STYLED_AWAY = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -123,7 +125,7 @@ def page_blocks(html: str) -> list[Block]:
     for number, (text, _, slash, name, attributes) in enumerate(zip(*[iter(parts)] * 5), 1):
         seen = not stack[-1].marks & _UNSEEN
         if text and seen:
-            leaves.append((unescape(text), stack[-1].marks))
+            leaves.append((unescape(_LONG_NUMBER.sub(r"&#\1", text)), stack[-1].marks))
         if not name:
             continue
         name = name.lower()

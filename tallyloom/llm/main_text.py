@@ -22,6 +22,9 @@ from tallyloom.llm.corpus import hash_sample, text_or_empty
 from tallyloom.llm.html_blocks import ARTICLE, CLUTTER, Block, block_vectors, page_blocks
 from tallyloom.llm.page_layouts import InventedPage
 
+_LONGEST_WORD = 40
+_FILLER_WORDS = "lorem ipsum dolor sit amet consectetur adipiscing elit".split()
+
 
 def fit_labeller(
     pages: DataFrame,
@@ -49,8 +52,9 @@ def train_on(htmls: Sequence[str], invented_pages: int, epochs: int, seed: int)
     labelled = [(blocks, labels_from_markup(blocks)) for blocks in parsed]
 
     rng = random.Random(seed)
-    texts = [block.text for blocks in parsed for block in blocks] or ["lorem ipsum dolor"]
+    texts = [block.text for blocks in parsed for block in blocks]
     words = " ".join(rng.sample(texts, min(len(texts), 500))).split()
+    words = [word for word in words if len(word) <= _LONGEST_WORD] or _FILLER_WORDS
     for _ in range(invented_pages):
         page = InventedPage(words, rng)
         blocks = page_blocks(page.html)

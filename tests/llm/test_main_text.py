@@ -62,6 +62,7 @@ def labeller(pages):
         ("<p>in<b>line</b>\n\t &lt;i&gt;&nbsp;&#233;&amp;amp;", ["inline <i> é&amp;"]),
         ("<p>one<p><i>open<br>two", ["one", "open", "two"]),
         ("<a title='a>b' href=x>1 < 2</a></span></p>", ["1 < 2"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless numbers"),
         ("<div>a<div>b</div>c</div>", ["a", "b", "c"]),
         ("<p hidden>x</p><p style='display: none'>y</p><svg/><noscript><p>z</noscript>w", ["w"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d<p class='", ["a", "b", "c", "d"]),
