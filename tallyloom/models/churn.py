@@ -29,8 +29,8 @@ from tallyloom.workspace import concurrently
 MODEL_TYPES = {"logistic": LogisticRegressionModel, "forest": RandomForestClassificationModel}
 
 FOREST_TREES = 100
-# Held-out accuracy stops rising at this depth, while each further level still takes longer.
-FOREST_DEPTH = 12
+# Beyond this depth held-out accuracy gains less than its own error, while fits take much longer.
+FOREST_DEPTH = 10
 
 # A fit has converged once a Newton step moves no coefficient further than this.
 STEP_TOLERANCE = 1e-6
