@@ -10,7 +10,8 @@ from __future__ import annotations
 import base64
 import codecs
 import hashlib
-from collections.abc import Callable, Iterable, Mapping
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -28,6 +29,21 @@ from tallyloom.llm.corpus import with_computed_columns
 # The split into pre-tokens that goes with the common 50,000-token byte vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits added after Unicode 16, which tiktoken splits like symbols.
+_RECENT_CHARACTERS = re.compile(
+    r"[\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4"
+    r"\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959"
+    r"\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB"
+    r"\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF"
+    r"\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191"
+    r"\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24"
+    r"\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE"
+    r"\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    r"\U000323B0-\U00033479\U0003D000-\U0003FC3F]"
+)
+
 # Byte b is the letter U+0100 + b, none of which SentencePiece treats in a special way.
 _LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
 _TO_BYTES = {ord(letter): byte for byte, letter in enumerate(_LETTERS)}
@@ -124,20 +140,28 @@ class _Encoder:
     """Turns texts into packed 32-bit ids. A pre-token is merged once while it is remembered."""
 
     def __init__(self, processor: SentencePieceProcessor, pattern: str):
-        self._processor, self._split = processor, regex.compile(pattern).findall
+        self._processor, self._pattern = processor, regex.compile(pattern)
         self._packed = [rank.to_bytes(4, "little") for rank in _ranks(processor).tolist()]
         self._whole = dict(zip(_pieces(processor), self._packed))
         self._known: dict[str, bytes] = {}
         self._known_letters = 0
 
-    def packed_ids(self, texts: Iterable[str | None]) -> list[bytes]:
+    def packed_ids(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text."""
         if self._known_letters > _REMEMBERED_LETTERS:
             self._known, self._known_letters = {}, 0
-        split = [self._split(text or "") for text in texts]
-        self._learn(list(set(chain.from_iterable(split)).difference(self._known)))
+        split = [self._pattern.findall(text or "") for text in texts]
+        distinct = set(chain.from_iterable(split))
+        if _RECENT_CHARACTERS.search("".join(distinct)):
+            split = [self._split_recent_as_symbols(text or "") for text in texts]
+            distinct = set(chain.from_iterable(split))
+        self._learn(list(distinct.difference(self._known)))
         return [b"".join(map(self._known.__getitem__, pre_tokens)) for pre_tokens in split]
 
+    def _split_recent_as_symbols(self, text: str) -> list[str]:
+        masked = _RECENT_CHARACTERS.sub("\N{REPLACEMENT CHARACTER}", text)
+        return [text[found.start() : found.end()] for found in self._pattern.finditer(masked)]
+
     def _learn(self, pre_tokens: list[str]) -> None:
         spelled = list(map(_as_letters, map(str.encode, pre_tokens)))
         merged = self._processor.encode(spelled, num_threads=1)

@@ -57,6 +57,18 @@ def test_merges_follow_the_ranks_and_unreachable_tokens_count_when_whole(table):
     assert_like_tiktoken(table, ["abcab", "aaaaa", "xyz", "xyzxyz"], tokenizer, ranks)
 
 
+def test_each_character_of_the_planes_with_letters_is_split_as_by_tiktoken(table):
+    # A leading letter or digit merges with the next byte only if both are in one pre-token.
+    pairs = [lead + byte for lead in (b"a", b"1") for byte in BYTES]
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    characters = [chr(code) for code in (*range(0xD800), *range(0xE000, 0x40000))]
+    texts = [
+        "".join(f"a{each}\n1{each}\n" for each in characters[start : start + 4096])
+        for start in range(0, len(characters), 4096)
+    ]
+    assert_like_tiktoken(table, texts, bpe.Tokenizer(bpe.serialize_model(ranks)), ranks)
+
+
 def test_other_columns_and_repeated_rows_pass_and_unknown_ids_decode_to_nothing(table):
     tokenizer = bpe.Tokenizer(bpe.serialize_model(BYTES))
     schema = "doc_id bigint, text string, token_ids string"
