@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,19 +113,29 @@ def with_reading_numbers(docs: DataFrame) -> DataFrame:
     """Add ``reading_no`` from 0 to documents that were written ``in_training_order`` and read back.
 
     Spark takes files in any order, so whatever is made of them needs this number to be put right.
+    It follows from a row's file and its place there. Tasks play no part, as they are cut anew when
+    executors come or go. Rows that are not from Parquet files are numbered in their present order,
+    and an input column named ``reading_no`` is replaced.
     """
-    split = F.struct(F.input_file_name().alias("file"), F.input_file_block_start().alias("start"))
-    rows = docs.select(
+    try:
+        rows = _with_places_in_files(docs)
+    except AnalysisException:
+        rows = _with_places_in_files(settle(docs))
+    # By name alone, part 100000 would come before part 99999.
+    part = F.regexp_extract("file", r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
+    files = rows.groupBy("file").agg((F.max("row") + 1).alias("n")).withColumn("part", part)
+    starts = cumulative_weights(files, order=["part", "file"], weight="n").select("file", "below")
+    number = (F.col("below") + F.col("row")).alias("reading_no")
+    return lookup_join(rows, starts, ["file"]).select("record.*", number)
+
+
+def _with_places_in_files(docs: DataFrame) -> DataFrame:
+    origin = docs.metadataColumn("_metadata")
+    return docs.select(
         F.struct(*other_columns(docs, ["reading_no"])).alias("record"),
-        split.alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-        F.spark_partition_id().alias("task"),
+        origin["file_path"].alias("file"),
+        origin["row_index"].alias("row"),
     )
-    sizes = rows.groupBy("split", "task").agg(F.count("*").alias("n"), F.min("row").alias("first"))
-    starts = cumulative_weights(sizes, order=["split", "task"], weight="n")
-    number = F.col("below") + F.col("row") - F.col("first")
-    placed = lookup_join(rows, starts, ["split", "task"])
-    return placed.select("record.*", number.alias("reading_no"))
 
 
 def _documents(docs: DataFrame) -> DataFrame:
