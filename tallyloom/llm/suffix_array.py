@@ -25,24 +25,30 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     """
     if len(data) > MAX_SHARD_BYTES:
         raise ValueError(f"a shard has at most {MAX_SHARD_BYTES} bytes")
-    slots = np.arange(len(data))
-    order, group_of = np.empty(len(data), np.int64), np.zeros(len(data) + 1, np.int32)
+    positions = np.arange(len(data))
+    # A group's number is its first slot from 1, which leaves 0 for the empty suffix.
+    slots, group_of = positions.astype(np.int32) + 1, np.zeros(len(data) + 1, np.int32)
 
     # The length tells the end of the data from zero bytes; the offset makes the bytes sort signed.
     first_bytes = (eight_bytes(data, ">")[:-1] >> 24).view(np.int64) - 2**39
-    lengths = np.minimum(len(data) - slots, _FIRST_DEPTH)
-    keys, depth = (first_bytes << 3 | lengths) << _INDEX_BITS | slots, _FIRST_DEPTH
+    lengths = np.minimum(len(data) - positions, _FIRST_DEPTH)
+    keys, depth = (first_bytes << 3 | lengths) << _INDEX_BITS | positions, _FIRST_DEPTH
     while len(keys):
         keys.sort()
         starts = keys & MAX_SHARD_BYTES
-        begins = run_starts(keys >> _INDEX_BITS)
-        groups = np.maximum.accumulate(slots * begins) + 1
-        order[slots], group_of[starts] = starts, groups
+        keys >>= _INDEX_BITS
+        begins = run_starts(keys)
+        group_of[starts] = groups = np.maximum.accumulate(slots * begins)
 
         unfinished = np.flatnonzero(~(begins & np.roll(begins, -1)))
-        slots, starts, groups = slots[unfinished], starts[unfinished], groups[unfinished]
-        keys = (groups << _INDEX_BITS | group_of[starts + depth]) << _INDEX_BITS | starts
+        slots, starts = slots.take(unfinished), starts.take(unfinished)
+        keys = groups.take(unfinished).astype(np.int64)
+        for field in (group_of[depth:].take(starts), starts):
+            keys <<= _INDEX_BITS
+            keys |= field
         depth *= 2
+    order = np.empty(len(data), np.int64)
+    order[group_of[:-1] - 1] = positions
     return order
 
 
