@@ -88,6 +88,10 @@ class ChurnModels:
                 maxDepth=forest_depth,
                 featureSubsetStrategy="sqrt",
                 seed=seed,
+                # A row keeps its node in each tree, instead of descending anew for every level.
+                # These nodes are worth a checkpoint only where a level takes several passes.
+                cacheNodeIds=True,
+                checkpointInterval=forest_depth + 2,
             ),
         }
         fitted = concurrently(train.sparkSession, lambda each: each.fit(rows), estimators.values())
@@ -101,7 +105,7 @@ class ChurnModels:
         if not self.classifiers:
             guess = 0.5 if self.churn_rate is None else self.churn_rate
             return df.withColumns({f"p_{name}": F.lit(guess) for name in MODEL_TYPES})
-        rows = df.select("*", self.scaling.vector())
+        rows = self._alike_together(df).select("*", self.scaling.vector())
         for name, model in self.classifiers.items():
             score = f"p_{name}"
             only_probability = {
@@ -113,6 +117,13 @@ class ChurnModels:
             rows = rows.withColumn(score, vector_to_array(F.col(score))[1])
         return rows.drop("features")
 
+    def _alike_together(self, df: DataFrame) -> DataFrame:
+        """Put a task's similar rows side by side, so their paths through the trees stay cached."""
+        importances = self.classifiers["forest"].featureImportances.toArray()
+        point = self.scaling.standardised()
+        cell = [F.floor(point[axis]) for axis in np.argsort(-importances).tolist()]
+        return df.sortWithinPartitions(*cell)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the models to a new folder. The scaling comes last, and marks the save complete."""
         concurrently(
