@@ -13,10 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.models.features import Scaling, in_stable_order
+from tallyloom.models.kmeans import refine
+from tallyloom.sources.tables import literal_table
 from tallyloom.workspace import concurrently, materialize
 
 MAX_LEAVES = 256
@@ -35,6 +38,10 @@ class Search:
     max_iterations: int = 300
     tolerance: float = 1e-4
 
+    def __post_init__(self) -> None:
+        if not (self.max_iterations >= 0 and self.tolerance >= 0):
+            raise ValueError(f"neither iterations nor tolerance can be negative: {self}")
+
 
 class Run(NamedTuple):
     """How one k-means run ended, and whether it is the one that was kept."""
@@ -140,19 +147,33 @@ def cut_tree(leaves: Sequence[Group], merges: Sequence[Merge], k: int) -> list[G
     return _by_size(list(groups.values()))
 
 
-def _fit(training: DataFrame, k: int, search: Search, seed: int) -> KMeansModel:
-    """Fit a model, and seed it again for longer while far outliers leave it short of clusters."""
+def _start(training: DataFrame, k: int, seed: int) -> np.ndarray:
+    """A run's first centres, seeded again for longer while far outliers leave too few of them."""
     # MLlib's block solver fails if there are fewer distinct points than clusters.
-    solver = KMeans(
-        k=k, seed=seed, maxIter=search.max_iterations, tol=search.tolerance, solver="row"
-    )
-    model = solver.fit(training)
-    while len(model.clusterCenters()) < solver.getK():
-        retry = solver.setInitSteps(4 * solver.getInitSteps()).fit(training)
-        if len(retry.clusterCenters()) <= len(model.clusterCenters()):
+    solver = KMeans(k=k, seed=seed, maxIter=0, solver="row")
+    centres = solver.fit(training).clusterCenters()
+    while len(centres) < k:
+        retry = solver.setInitSteps(4 * solver.getInitSteps()).fit(training).clusterCenters()
+        if len(retry) <= len(centres):
             break
-        model = retry
-    return model
+        centres = retry
+    return np.array(centres)
+
+
+def _model_with(spark: SparkSession, centres: np.ndarray) -> KMeansModel:
+    """An MLlib model of exactly these centres in this order, which decides ties.
+
+    MLlib takes no centres from its caller, but draws all rows of a table that has no more than
+    ``k``. A first draw, of positions, tells in which order.
+    """
+    solver = KMeans(k=max(len(centres), 2), seed=0, maxIter=0, initMode="random", solver="row")
+
+    def drawn(points: np.ndarray) -> KMeansModel:
+        rows = literal_table(spark, zip(points.tolist()), "point array<double>")
+        return solver.fit(rows.select(array_to_vector(F.col("point")).alias("features")))
+
+    order = np.ravel(drawn(np.arange(len(centres))[:, None]).clusterCenters())
+    return drawn(centres[order.argsort()])
 
 
 def _cluster(
@@ -165,20 +186,22 @@ def _cluster(
     if not scaling.n_rows:
         return points.withColumn("_cluster", F.lit(0)), [], []
 
-    fit = partial(_fit, materialize(ordered.select(scaling.vector())), k, search)
-    models = concurrently(df.sparkSession, fit, range(search.seed, search.seed + search.runs))
-    best = min(models, key=lambda model: model.summary.trainingCost).setPredictionCol("_cluster")
-    rows = best.transform(points.select("*", scaling.vector()))
+    spark, seeds = df.sparkSession, range(search.seed, search.seed + search.runs)
+    start = partial(_start, materialize(ordered.select(scaling.vector())), k)
+    training, starts = ordered.select(scaling.standardised()), concurrently(spark, start, seeds)
+    fits = refine(training, scaling.n_rows, starts, search.max_iterations, search.tolerance)
+    best = min(fits, key=lambda fit: fit.cost)
+    model = _model_with(spark, best.centres).setPredictionCol("_cluster")
+    rows = model.transform(points.select("*", scaling.vector()))
 
     centre = F.array(*[F.avg(F.col("_point")[axis]) for axis in range(len(features))])
     summaries = rows.groupBy("_cluster").agg(F.count("*"), F.min(key), centre).collect()
     clusters = [Group((no,), size, first, np.array(mean)) for no, size, first, mean in summaries]
-    return rows, clusters, [_outcome(model, model is best) for model in models]
-
-
-def _outcome(model: KMeansModel, kept: bool) -> Run:
-    iterations, cost = model.summary.numIter, model.summary.trainingCost
-    return Run(model.getSeed(), iterations, iterations < model.getMaxIter(), cost, kept)
+    runs = [
+        Run(seed, fit.iterations, fit.iterations < search.max_iterations, fit.cost, fit is best)
+        for seed, fit in zip(seeds, fits)
+    ]
+    return rows, clusters, runs
 
 
 def _by_size(groups: Sequence[Group]) -> list[Group]:
