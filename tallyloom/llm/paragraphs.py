@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm import spans
 from tallyloom.llm.batches import bounds_of, ranges, run_starts, small_batches
 from tallyloom.llm.components import connected_components, link_within_buckets, with_roots
-from tallyloom.llm.corpus import as_records, join_totals, one_row_per_id, settle
+from tallyloom.llm.corpus import as_records, join_totals, one_row_per_id, settle, settle_in_buckets
 from tallyloom.llm.hashing import (
     Words,
     minimum_runs,
@@ -121,7 +121,8 @@ def repeated_windows(docs: DataFrame, rules: RepeatRules) -> DataFrame:
 
 
 def _with_spans(docs: DataFrame, rules: RepeatRules) -> DataFrame:
-    docs = one_row_per_id(docs)
+    # The texts are joined three times: to compare paragraphs, to compare windows, and to be cut.
+    docs = settle_in_buckets(one_row_per_id(docs), "doc_id")
     repeats = repeated_paragraphs(docs, rules).drop("kept").union(repeated_windows(docs, rules))
     found = as_records(docs).join(settle(spans.merged_spans(repeats)), "doc_id", "left")
     return found.withColumn("spans", F.coalesce("spans", F.array()))

@@ -7,9 +7,11 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyloom.llm.paragraphs import RepeatRules, find_repeats, remove_repeats
 from tests.llm.test_components import smallest_reachable
+from tests.support.plan_guard import physical_plan
 
 DOCS = "doc_id bigint, text string"
 
@@ -97,5 +99,33 @@ def test_removal_keeps_the_first_copy_and_every_other_column(table, prose):
     ]
 
 
+def test_joins_with_the_texts_shuffle_only_the_spans(scattered, prose, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **settings):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **settings)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    paragraph = prose(90)
+    found = find_repeats(scattered(DOCS, [(1, paragraph), (2, edited(paragraph, 80))]))
+    joins = [plan for plan in [*plans, physical_plan(found)] if "Join [doc_id" in plan]
+    assert [plan.count("Exchange hashpartitioning") for plan in joins] == [1, 1, 1]
+    assert found.sparkSession.catalog.listTables(pattern="tallyloom_*") == []
+
+
+def test_missing_and_repeated_ids_and_blank_texts(scattered, prose):
+    paragraph = prose(60)
+    rows = [(None, paragraph), (1, None), (1, paragraph), (2, "A"), (2, paragraph), (2, paragraph)]
+    rows += [(3, None), (4, ""), (5, " \n")]
+    assert sorted(find_repeats(scattered(DOCS, rows)).collect()) == [
+        (1, [], paragraph),
+        (2, [(0, len(paragraph.encode()))], ""),
+        (3, [], None),
+        (4, [], ""),
+        (5, [], " \n"),
+    ]
+
+
 def test_no_documents_give_no_rows(table):
     assert find_repeats(table(DOCS, [])).collect() == []
