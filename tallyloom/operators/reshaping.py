audience_taste_job: clean and count the plays once

Symptom: Each of the three reports cleaned the plays again, and the quality report shuffled all of them a second time.
Evidence: On a log of 300,000 rows the job read 2,674,980 rows and shuffled 23.7 MB in 10 exchanges; 11 MB of that only regrouped the clean plays.
Fix: Regroup only plays with an unknown source or an aliased topic, once, and build the top list and the weekday table from one small table of totals. crosstab_counts takes an optional weight.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 911 -> 688 s, shuffle 2.45 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 5.03 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 2868 -> 2382 s, shuffle 14.58 -> 8.73 GB, spill 7.04 -> 0.00 GB, read 36.48 -> 30.23 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 1040 -> 503 MB; with hot keys, at 1 GB of input CPU 778 -> 696 s, shuffle 2.42 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 4.94 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnOrName, column, stacked
+from tallyloom.functions.numeric import total
 
 
 def long_values(
@@ -42,12 +43,20 @@ def crosstab_counts(
     category: str,
     values: Sequence[str],
     other: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Zero-filled row counts per group: a column for each of ``values``, and one for the rest."""
+    """Zero-filled row counts per group: a column for each of ``values``, and one for the rest.
+
+    If rows already stand for several, ``weight`` names the column that says for how many.
+    """
+
+    def count(condition: Column) -> Column:
+        return total(weight, where=condition) if weight else F.count_if(condition)
+
     name = column(category)
-    counts = [F.count_if(name == value).alias(value) for value in values]
+    counts = [count(name == value).alias(value) for value in values]
     if other:
-        counts.append(F.count_if(name.isNull() | ~name.isin(list(values))).alias(other))
+        counts.append(count(name.isNull() | ~name.isin(list(values))).alias(other))
     return df.groupBy(*by).agg(*counts)
 
 

@@ -20,7 +20,7 @@ from tallyloom.operators.sketches import estimate_users, user_sketches
 from tallyloom.sources.outputs import publish
 from tallyloom.sources.store import StoredTable
 from tallyloom.sources.tables import read_table
-from tallyloom.workspace import new_folder, stage
+from tallyloom.workspace import new_folder, materialize, stage
 
 
 class TimeSlot(NamedTuple):
@@ -72,30 +72,36 @@ def audience_taste_job(
 
     moment = from_epoch("ts")
     in_slots = [F.when(slot.holds(moment), name) for name, slot in slots.items()]
-    counts = (
-        plays.withColumn("slot", F.explode(F.array(F.lit("all"), *in_slots)))
+    # Both reports add up these totals. Every play counts once in the slot numbered 0.
+    totals = materialize(
+        plays.select("*", F.posexplode(F.array(F.lit("all"), *in_slots)).alias("slot_no", "slot"))
         .dropna(subset=["slot"])
-        .groupBy("age_segment", "slot", "item_topic")
-        .agg(F.count("*").alias("plays"))
+        .groupBy("age_segment", "slot_no", "slot", "item_topic", weekday_name(moment).alias("day"))
+        .agg(F.sum(COPIES).alias("plays"))
     )
+    counts = totals.groupBy("age_segment", "slot", "item_topic").agg(F.sum("plays").alias("plays"))
     leaders = top_k(counts, [F.desc("plays"), "item_topic"], top, by=["age_segment", "slot"])
     outputs = {
         "top_topics": leaders.select("age_segment", "slot", "place", "item_topic", "plays"),
         "plays_by_weekday": crosstab_counts(
-            plays.withColumn("weekday", weekday_name(moment)), ["age_segment"], "weekday", WEEKDAYS
+            totals.where(F.col("slot_no") == 0), ["age_segment"], "day", WEEKDAYS, weight="plays"
         ),
-        "quality": quality_report({"raw": raw, "clean": collapse_repeats(plays)}),
+        "quality": quality_report({"raw": raw, "clean": plays}),
     }
     return publish(outputs, output_dir)["top_topics"]
 
 
 def _clean_plays(distinct_plays: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """The distinct clean plays, with the ``copies`` that differed only in the topic's spelling."""
     plays = distinct_plays.dropna(subset=["item_topic", "age_segment"])
-    plays = plays.fillna(UNKNOWN_SOURCE, ["source_topic"])
-    # Filling in the source can make rows equal, but only among those whose source is unknown.
-    unknown = F.col("source_topic") == UNKNOWN_SOURCE
-    plays = plays.where(~unknown).unionByName(plays.where(unknown).distinct())
-    return plays.withColumn("item_topic", recode("item_topic", aliases, F.col("item_topic")))
+    source, topic = F.col("source_topic"), F.col("item_topic")
+    # Cleaning makes rows equal only if their source is unknown or their topic has other spellings.
+    # All others stay distinct, and need no second shuffle.
+    has_aliases = topic.isin([*aliases, *aliases.values()])
+    may_merge = source.isNull() | (source == UNKNOWN_SOURCE) | has_aliases
+    filled = plays.where(may_merge).fillna(UNKNOWN_SOURCE, ["source_topic"]).distinct()
+    merged = stage(collapse_repeats(filled.withColumn("item_topic", recode(topic, aliases, topic))))
+    return merged.unionByName(plays.where(~may_merge.eqNullSafe(True)).withColumn(COPIES, F.lit(1)))
 
 
 def spelling_audit(
