regional_sales_job: stage sales lines only if they are read again

Symptom: The lines were always shuffled by part and supplier, written out and read back, though only a supplier table too large to broadcast needs more than one pass.
Evidence: For 600,000 lines that step shuffled 11 MB and staged 590,973 rows; the job read 1,833,088 rows in all.
Fix: lookup_join takes an optional step that runs only before it rereads the facts, and the staging moved there. regional_leaders shares the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 656 -> 583 s, shuffle 1.45 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 3.70 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 371 -> 136 MB; at 6 GB of input CPU 2616 -> 1978 s, shuffle 9.24 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 26.93 -> 23.49 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 822 -> 353 MB; with hot keys, at 1 GB of input CPU 566 -> 584 s, shuffle 1.28 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 3.67 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 271 -> 139 MB.

@@ -79,7 +79,11 @@ def null_safe_join(
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], settled: bool = False
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    settled: bool = False,
+    before_rereading: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Give each fact row the columns of the ``lookup`` row with its key, or nulls.
 
@@ -87,6 +91,9 @@ def lookup_join(
     measured first. If it fits ``spark.tallyloom.maxBroadcastBytes`` it is broadcast, and the
     facts do not move. Otherwise only the rows for hot keys are broadcast, and the remaining
     facts, which no key dominates, are shuffled. Pass ``settled`` for a checkpointed lookup.
+
+    A lookup that does not fit needs several passes over the facts. Only then do they first go
+    through ``before_rereading``, which can stage facts that are costly to compute.
     """
     if not on:
         return attach(facts, lookup)
@@ -94,6 +101,7 @@ def lookup_join(
     if _measured_bytes(lookup) <= max_broadcast_bytes(facts):
         return null_safe_join(facts, F.broadcast(lookup), on, "left")
 
+    facts = before_rereading(facts) if before_rereading else facts
     hot = materialize(null_safe_join(hot_keys(facts, on), lookup, on, "left"))
     cold_facts = null_safe_join(facts, F.broadcast(hot.select(*on)), on, "left_anti")
     return null_safe_join(cold_facts, lookup, on, "left").unionByName(

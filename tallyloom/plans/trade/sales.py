@@ -104,15 +104,16 @@ def _regional_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("s_suppkey").alias("supplier_id"), F.col("r_name").alias("region_name"))
     )
     sums = [F.sum("n_lines").alias("n_lines"), F.sum("amount").alias("amount")]
-    # The lines are read once. Only their totals are read again to find the busiest suppliers.
-    offers = stage(
-        _sales(spark, data_dir)
-        .withColumns({"has_amount": F.isnotnull("amount"), "n_lines": F.lit(1)})
-        .groupBy("title_id", "supplier_id", "has_amount")
-        .agg(*sums)
+    lines = _sales(spark, data_dir).withColumns(
+        {"has_amount": F.isnotnull("amount"), "n_lines": F.lit(1)}
     )
+
+    # The lines are read once. If the busiest suppliers must be found, only totals are read again.
+    def staged_totals(rows: DataFrame) -> DataFrame:
+        return stage(rows.groupBy("title_id", "supplier_id", "has_amount").agg(*sums))
+
     return (
-        lookup_join(offers, supplier_regions, ["supplier_id"])
+        lookup_join(lines, supplier_regions, ["supplier_id"], before_rereading=staged_totals)
         .groupBy("title_id", "region_name", "has_amount")
         .agg(*sums)
         .join(_parts(spark, data_dir).withColumn("has_part", F.lit(True)), "title_id", "left")
